@@ -8,15 +8,13 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from rollbook.defaults import END, REPORTED_TYPES, START
+from rollbook.defaults import END, PROBE_DAY, REPORTED_TYPES, START
 from rollbook.errors import ValidationError
 from rollbook.functions.dates import day_literal, days_of
 from rollbook.operators.selection import is_within, per_day, reported
 from rollbook.periods import Period
 from rollbook.sources.tables import Data, Tables
 
-# A day that is known to have reported activities.
-PROBE_DAY = "20220101"
 PROBES = ((PROBE_DAY, PROBE_DAY), ("20230601", "20230601"), (START, END), ("20190101", "20191231"))
 
 

@@ -62,20 +62,25 @@ def judged_records(files: DataFrame, prefix: str = HEADER_PREFIX) -> DataFrame:
     )
 
 
+def delivered_records(spark: SparkSession, data: Data) -> DataFrame:
+    """Every record of every file as it is, unchecked: an array of texts, null where empty.
+
+    A file's header is its record 0.
+    """
+    fields = F.transform("fields", csv_text.unescaped).alias("fields")
+    return _split(delivered_files(spark, data)).select("file_id", "record_no", fields)
+
+
 def compact_timestamp(spark: SparkSession, data: Data, prefix: str = HEADER_PREFIX) -> DataFrame:
     """The records of the two-column snapshot files, with their 14-digit values read as times.
 
     A value that names no real time gives null; it neither rolls over nor stops the job.
     """
-    text, fields = F.col("csv_text"), F.col("fields")
+    files, fields = Tables.of(spark, data)["export_file"], F.col("fields")
     expected = [prefix + HEADERS[column] for column in ("activity_id", "activity_date_time")]
     return (
-        Tables.of(spark, data)["export_file"]
-        .where(csv_text.header(text) == F.lit(expected))
-        .select("file_id", F.posexplode(csv_text.records(text)).alias("record_no", "record"))
-        .where(is_record())
-        .withColumn("fields", computed_once(csv_text.escaped_fields(F.col("record"))))
-        .where(F.size(fields) == len(expected))
+        _split(files.where(csv_text.header(F.col("csv_text")) == F.lit(expected)))
+        .where(is_record() & (F.size(fields) == len(expected)))
         .select(
             "file_id",
             csv_text.field_value(fields, 0).alias("id_text"),
@@ -90,6 +95,12 @@ def delivered_files(spark: SparkSession, data: Data) -> DataFrame:
     return use_all_cores(Tables.of(spark, data)["export_file"])
 
 
+def _split(files: DataFrame) -> DataFrame:
+    records = F.posexplode(csv_text.records(F.col("csv_text"))).alias("record_no", "record")
+    fields = computed_once(csv_text.escaped_fields(F.col("record")))
+    return files.select("file_id", records).withColumn("fields", fields)
+
+
 def _layout(header: Column, prefix: str) -> Column:
     """A header's width, what is wrong with it if anything, and where each report column is."""
     names = report_headers(prefix)

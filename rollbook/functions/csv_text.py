@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_BYTE_ORDER_MARK = "﻿"
+_BYTE_ORDER_MARK = "\ufeff"
 _QUOTED = r'(?:[^"]++|"")*+'
 _FIELD = rf'(?:"{_QUOTED}"?)?+(?:[^,\r\n]++|\r(?!\n))*+'
 _RECORD = rf"(?!\r?\n|\z|\A{_BYTE_ORDER_MARK}){_FIELD}(?:,{_FIELD})*+"
@@ -31,12 +31,16 @@ def escaped_fields(record: Column) -> Column:
     return F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(_CONTENT_AFTER_COMMA), 1)
 
 
-def field_value(fields: Column, index: Column | int) -> Column:
-    """The value of one of ``escaped_fields``, counting from 0; null if empty or absent."""
-    field = F.get(fields, index)
+def unescaped(field: Column) -> Column:
+    """The value of one of the ``escaped_fields``; null if it is empty."""
     return F.when(field != "", F.replace(field, F.lit('""'), F.lit('"')))
 
 
+def field_value(fields: Column, index: Column | int) -> Column:
+    """The value at a position, counting from 0; null if the field is empty or absent."""
+    return unescaped(F.get(fields, index))
+
+
 def header(text: Column) -> Column:
     """The fields of a file's first record; none if it has no record."""
     first = F.nullif(F.regexp_extract(text, _RECORD, 0), F.lit(""))

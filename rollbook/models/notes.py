@@ -3,28 +3,36 @@
 from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import NaiveBayes
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import LDA
 from pyspark.ml.feature import CountVectorizer, HashingTF, StopWordsRemover, StringIndexer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType
 
 from rollbook.functions.dates import month_of
+from rollbook.functions.text import computed_once
 from rollbook.operators.selection import dated, is_before, live
+from rollbook.operators.shaping import literal_rows
 from rollbook.operators.skew import use_all_cores
 from rollbook.periods import parse_day
+from rollbook.schemas import DAY, INT, LONG, TEXT, layout
 from rollbook.sources.tables import Data, Tables
-from rollbook.workspace import materialize, scratch_path
+from rollbook.workspace import materialize, materialize_measuring, scratch_path
+
+TOPICS = layout(
+    month_start=DAY,
+    topic_id=INT,
+    terms=TEXT,
+    activities=LONG,
+    share=DoubleType(),
+    shift=DoubleType(),
+)
 
 _MARKUP = r"</?[A-Za-z][^<>]*+>|&#?\w++;"
 _WORD = r"[\p{L}\p{M}]{2,}+"
-
-
-def words(column: str) -> Column:
-    """The different words of a whole text, in lower case and without markup. Null has none."""
-    plain = F.regexp_replace(F.coalesce(column, F.lit("")), _MARKUP, " ")
-    return F.array_distinct(F.regexp_extract_all(F.lower(plain), F.lit(_WORD), 0))
+_TERMS_PER_TOPIC = 8
 
 
 def type_classifier(
@@ -32,33 +40,33 @@ def type_classifier(
 ) -> DataFrame:
     """Suggest a type for the live activities that are untyped, undated or from the cutoff on.
 
-    A naive Bayes model learns from the words of the others in one pass, is saved, and is loaded
-    to score. With nothing to learn from, the suggestion and its confidence are null.
+    A logistic regression learns from the words of all the others, is saved, and is loaded to
+    score. With nothing to learn from, the suggestion and its confidence are null.
     """
-    known = is_before(parse_day(cutoff)) & F.col("activity_type_id").isNotNull()
-    subject_words = F.transform(words("subject"), lambda word: F.concat(F.lit("subject:"), word))
-    activities = live(Tables.of(spark, data).activities)
-    examples, others = (
-        use_all_cores(activities.where(condition)).select(
+    subject_words = F.transform(_words("subject"), lambda word: F.concat(F.lit("subject:"), word))
+    known_type = F.when(is_before(parse_day(cutoff)), F.col("activity_type_id"))
+    notes, found = materialize_measuring(
+        use_all_cores(live(Tables.of(spark, data).activities)).select(
             "activity_id",
             "activity_type_id",
-            F.concat(subject_words, words("details")).alias("words"),
-        )
-        for condition in (known, ~known.eqNullSafe(True))
+            known_type.alias("known_type"),
+            F.concat(subject_words, _words("details")).alias("words"),
+        ),
+        examples=F.count("known_type"),
     )
+    others = notes.where(F.col("known_type").isNull())
     predicted = confidence = F.lit(None)
-    if not activities.where(known).isEmpty():
+    if found["examples"]:
         path = model_path or scratch_path(spark, "type-model")
         stages = [
             StringIndexer(inputCol="known_type", outputCol="label"),
-            HashingTF(inputCol="words", outputCol="features", numFeatures=2**16, binary=True),
-            NaiveBayes(smoothing=0.05),
+            HashingTF(inputCol="words", outputCol="features", numFeatures=2**14, binary=True),
+            LogisticRegression(family="multinomial", maxIter=15, regParam=0.003),
         ]
-        labelled = examples.withColumnRenamed("activity_type_id", "known_type")
-        Pipeline(stages=stages).fit(labelled).save(path)
-        model = PipelineModel.load(path)
-        others = model.transform(others)
-        predicted = F.lit(list(model.stages[0].labels))[F.col("prediction").cast("int")]
+        Pipeline(stages=stages).fit(notes.dropna(subset="known_type")).save(path)
+        indexer, hasher, classifier = PipelineModel.load(path).stages
+        others = classifier.transform(hasher.transform(others))
+        predicted = F.lit(list(indexer.labels))[F.col("prediction").cast("int")]
         confidence = F.array_max(vector_to_array("probability"))
     return others.select(
         "activity_id",
@@ -68,17 +76,56 @@ def type_classifier(
     )
 
 
-def note_topics(spark: SparkSession, data: Data, topics: int = 10, seed: int = 0) -> DataFrame:
+def note_topics(
+    spark: SparkSession, data: Data, topics: int = 10, stock_share: float = 0.06, seed: int = 0
+) -> DataFrame:
     """The recurring themes of dated live activities, and their share of each month.
 
-    Themes come from latent Dirichlet allocation and are described by their ``terms``. An activity
-    counts for its strongest theme. ``shift`` is the month's share less the theme's overall share.
+    Themes come from latent Dirichlet allocation and are described by their ``terms``. Words in
+    more than ``stock_share`` of the notes are stock phrases and are ignored. An activity counts
+    for its strongest theme, or for none if no word is left. ``shift`` is the change in the theme's
+    share since the last month with notes.
     """
-    stop_words = F.lit(StopWordsRemover.loadDefaultStopWords("english"))
-    notes = materialize(
-        use_all_cores(dated(live(Tables.of(spark, data).activities))).select(
-            month_of().alias("month_start"),
-            F.array_except(F.concat(words("subject"), words("details")), stop_words).alias("words"),
-        )
+    notes = use_all_cores(dated(live(Tables.of(spark, data).activities))).select(
+        month_of().alias("month_start"),
+        F.array_union(_words("subject"), _words("details")).alias("all_words"),
     )
-    return notes
+    remover = StopWordsRemover(inputCol="all_words", outputCol="words", locale="en")
+    notes = materialize(remover.transform(notes).drop("all_words"))
+    counter = CountVectorizer(
+        inputCol="words", outputCol="features", vocabSize=2**15, minDF=0.0, maxDF=stock_share
+    ).fit(notes)
+    vocabulary = counter.vocabulary
+    if not vocabulary:
+        return literal_rows(spark, TOPICS, [])
+    counted = counter.transform(notes)
+    model = LDA(k=topics, seed=seed, maxIter=20, learningOffset=2.0).fit(counted)
+    terms = [
+        ", ".join(vocabulary[index] for index in topic.termIndices)
+        for topic in sorted(model.describeTopics(_TERMS_PER_TOPIC).collect())
+    ]
+    return _monthly_shares(model.transform(counted), terms)
+
+
+def _monthly_shares(notes: DataFrame, terms: list[str]) -> DataFrame:
+    strongest = F.array_max("weights")
+    by_topic = [F.count_if(F.col("topic") == topic) for topic in range(len(terms))]
+    earlier_share = F.lag("share").over(Window.partitionBy("topic_id").orderBy("month_start"))
+    return (
+        notes.withColumn("weights", computed_once(vector_to_array("topicDistribution")))
+        .where(strongest > 0)
+        .withColumn("topic", F.array_position("weights", strongest) - 1)
+        .groupBy("month_start")
+        .agg(F.count("*").alias("notes"), F.array(*by_topic).alias("counts"))
+        .select("month_start", "notes", F.posexplode("counts").alias("topic_id", "activities"))
+        .withColumn("terms", F.lit(terms)[F.col("topic_id")])
+        .withColumn("share", F.col("activities") / F.col("notes"))
+        .withColumn("shift", F.col("share") - earlier_share)
+        .select(TOPICS.names)
+    )
+
+
+def _words(column: str) -> Column:
+    """The different words of a whole text, in lower case and without markup. Null has none."""
+    plain = F.regexp_replace(F.coalesce(column, F.lit("")), _MARKUP, " ")
+    return F.array_distinct(F.regexp_extract_all(F.lower(plain), F.lit(_WORD), 0))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.operators.skew import HotKeys, hot_keys, spread_join
@@ -55,6 +55,12 @@ def components(edges: DataFrame) -> DataFrame:
     return labels
 
 
+def both_ways() -> Column:
+    """Select an edge's ``node`` and ``other`` once in each direction."""
+    back = F.struct(F.col("other").alias("node"), F.col("node").alias("other"))
+    return F.inline(F.array(F.struct("node", "other"), back))
+
+
 def _doubled(state: DataFrame, stride: int) -> DataFrame:
     """One pass. Before it, ``root`` is at most ``stride`` steps up, and descendants are counted
     if they are less than ``stride`` steps down."""
@@ -75,11 +81,7 @@ def _doubled(state: DataFrame, stride: int) -> DataFrame:
 
 def _proper(edges: DataFrame) -> tuple[DataFrame, dict]:
     """The edges once in each direction and without loops, stored and counted."""
-    both_ways = F.array(
-        F.struct("node", "other"),
-        F.struct(F.col("other").alias("node"), F.col("node").alias("other")),
-    )
-    proper = edges.where(F.col("node") != F.col("other")).select(F.inline(both_ways)).distinct()
+    proper = edges.where(F.col("node") != F.col("other")).select(both_ways()).distinct()
     return materialize_measuring(proper, edges=F.count("*"))
 
 
