@@ -35,12 +35,12 @@ _TIMES = [
 ]
 _NAMES = [
     *(None, "", " ", "NULL", "#1", "Doe, Sam", "doe, sam ", " DOE, SAM", "Doe, Sim", "Do, Sum"),
-    *("José", "jose", "José", "Ann\n\n;Bo", 'O"Hara', "Иван", "ИВАН", "Иваны", "🙂", "\ufffd"),
+    *("José", "jose", "Jose\u0301", "Ann\n\n;Bo", 'O"Hara', "Иван", "ИВАН", "Иваны", "🙂", "\ufffd"),
     *("Long " * 6 + "abc", "Long " * 6 + "a", "xLong " + "Long " * 9, "Long " * 10 + "y", "é" * 600),
 ]
 _TEXTS = [
     *(None, "", "Visit", " visit ", "NULL", 'said "no", twice', "back\\slash\\", "one\r\ntwo\rthree"),
-    *("<p>DAMP</p>lock", "unlock, damper, Heating_2", "élock", "locK", "🙂" * 255),
+    *("<p>DAMP</p>lock", "unlock, damper, Heating_2", "élock", "loc\u212a", "🙂" * 255),
 ]
 _EMAILS = [
     *(None, "", "a@example.org", " A@example.org", "A@EXAMPLE.ORG ", "b" * 250 + "@example.org"),

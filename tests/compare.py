@@ -2,15 +2,32 @@
 
 from __future__ import annotations
 
+import io
 from collections import Counter
+from collections.abc import Callable
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pytest
 from pyspark.sql import DataFrame
 
 from rollbook.schemas import TABLES
 
+_SLOW_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython")
+
+
+def each_job(*pairs: tuple[Callable, str]) -> pytest.MarkDecorator:
+    """Run a test once per ``job`` and the SQL for its ``expected`` result."""
+    return pytest.mark.parametrize("job, expected", pairs, ids=[job.__name__ for job, _ in pairs])
+
+
+def plan_of(result: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as printed:
+        result.explain("formatted")
+    return printed.getvalue()
+
 
 def duck(folder: str | Path, sql: str) -> pa.Table:
     """Run SQL over a folder's tables, each of which may be one file or a folder of files."""
@@ -32,6 +49,9 @@ def rows_of(result: DataFrame | pa.Table) -> Counter:
 
 
 def assert_matches(result: DataFrame, folder: str | Path, sql: str) -> None:
+    """Same columns, types and rows as the SQL gives, from a plan without any slow operator."""
+    plan = plan_of(result)
+    assert not [operator for operator in _SLOW_OPERATORS if operator in plan]
     actual, expected = result.toArrow(), duck(folder, sql)
     assert _columns(actual) == _columns(expected)
     found, wanted = rows_of(actual), rows_of(expected)

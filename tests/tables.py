@@ -1,13 +1,14 @@
-"""Build small input tables by hand."""
+"""Build small input tables by hand, and set the scene for a test."""
 
 from __future__ import annotations
 
 import csv
 import io
 from collections.abc import Iterable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from datetime import datetime
 from pathlib import Path
+from unittest import mock
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -80,6 +81,15 @@ def csv_text(*records: Sequence, header: Sequence[str] | None = None, ending: st
     return "".join(lines)
 
 
+class Stop(Exception):
+    """Stands for the application dying."""
+
+
+def stopping(table: object, method: str) -> AbstractContextManager:
+    """Make the application die when it gets to one of a table's methods."""
+    return mock.patch.object(table, method, side_effect=Stop)
+
+
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
     before = {name: spark.conf.get(name) for name in values}
