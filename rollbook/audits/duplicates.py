@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from rollbook.functions.text import match_key
 from rollbook.operators.forests import components
-from rollbook.operators.participants import areas, participants, primary
+from rollbook.operators.participants import areas, existing, primary
 from rollbook.operators.selection import dated, live
 from rollbook.operators.similarity import within_two_edits
-from rollbook.operators.skew import spread_join, with_group_totals
+from rollbook.operators.skew import with_group_totals
 from rollbook.schemas import TARGET
 from rollbook.sources.tables import Data, Tables
 from rollbook.workspace import materialize
@@ -23,26 +23,22 @@ def double_entries(spark: SparkSession, data: Data) -> DataFrame:
     """Live activities that repeat another's type, time, subject and set of targets.
 
     Subjects are compared without outer spaces and case. A set of targets is compared by its size
-    and a 180-bit digest, which adds up across tasks, so no mailing's targets are ever gathered.
+    and a 128-bit digest that adds up across tasks, so no mailing's targets are ever gathered.
     """
     tables = Tables.of(spark, data)
-    entry = ["activity_type_id", "activity_date_time", "subject"]
     typed = dated(live(tables.activities)).where(F.col("activity_type_id").isNotNull())
-    entries = typed.withColumn("subject", F.coalesce(match_key("subject"), F.lit("")))
-    entries = entries.select("activity_id", *entry)
-    repeated = entries.groupBy(entry).count().where(F.col("count") > 1)
-    suspects = materialize(spread_join(entries, repeated.select(entry), entry, "left_semi"))
-
-    digest = F.sha2(F.col("contact_id").cast("string"), 256)
-    words = [F.conv(digest.substr(at, 15), 16, 10).cast("long") for at in (1, 16, 31)]
+    digest = [F.bit_xor(F.xxhash64("contact_id", F.lit(seed))) for seed in range(2)]
     target_sets = (
-        participants(tables, suspects.select("activity_id"), TARGET)
+        existing(tables, tables.links(TARGET))
+        .distinct()
         .groupBy("activity_id")
-        .agg(F.array(F.count("*"), *map(F.bit_xor, words)).alias("targets"))
+        .agg(F.array(F.count("*"), *digest).alias("targets"))
     )
+    entry = ["activity_type_id", "activity_date_time", "subject", "targets"]
+    entries = typed.withColumn("subject", F.coalesce(match_key("subject"), F.lit("")))
     grouped = with_group_totals(
-        materialize(suspects.join(target_sets, "activity_id")),
-        [*entry, "targets"],
+        materialize(entries.join(target_sets, "activity_id").select("activity_id", *entry)),
+        entry,
         F.min("activity_id").alias("first_id"),
         F.count("*").alias("group_size"),
     )
@@ -57,7 +53,8 @@ def similar_contacts(spark: SparkSession, data: Data) -> DataFrame:
     tables = Tables.of(spark, data)
     named = tables.contacts.select("contact_id", match_key("sort_name").alias("name")).dropna()
     residents = tables.join_by_owner(areas(tables), named, "address")
-    return within_two_edits(residents, "contact_id", block="area", text="name")
+    pairs = within_two_edits(residents.select("contact_id", "area", "name"))
+    return pairs.withColumnRenamed("id", "contact_id")
 
 
 def duplicate_contact_clusters(spark: SparkSession, data: Data) -> DataFrame:

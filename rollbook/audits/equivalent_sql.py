@@ -135,7 +135,8 @@ LIST_TRUNCATION = f"""
             OVER (PARTITION BY activity_id, list_name ORDER BY number, item) - 3 AS ends_at
         FROM {list_items(linked(IS_REPORTED))}),
     lists AS (
-        SELECT activity_id, list_name, count(*) AS total_values, max(ends_at)::BIGINT AS total_bytes,
+        SELECT activity_id, list_name, count(*) AS total_values,
+            max(ends_at)::BIGINT AS total_bytes,
             count(*) FILTER (ends_at <= 1024) AS kept_values,
             string_agg(item, {SEPARATOR} ORDER BY number, item) AS text
         FROM items GROUP BY activity_id, list_name HAVING total_bytes > 1024)

@@ -11,7 +11,7 @@ from rollbook.sources.tables import Data, Tables
 
 
 def link_integrity(spark: SparkSession, data: Data) -> DataFrame:
-    """Per role, null and unknown ones too: repeats, dangling ends, and live activities that lack it.
+    """Per role, unknown ones too: repeats, dangling ends, and live activities that lack it.
 
     A pair of activity and contact is sound if both exist.
     """
@@ -19,7 +19,8 @@ def link_integrity(spark: SparkSession, data: Data) -> DataFrame:
     pairs = tables.links().groupBy("record_type_id", "activity_id", "contact_id").count()
     activities = tables.activities.select("activity_id", is_live().eqNullSafe(True).alias("live"))
     contacts = tables.contacts.select("contact_id", F.lit(True).alias("known"))
-    ends = tables.join_by_contact(tables.join_by_activity(pairs, activities, "left"), contacts, "left")
+    with_activity = tables.join_by_activity(pairs, activities, "left")
+    ends = tables.join_by_contact(with_activity, contacts, "left")
     has_activity, has_contact = F.col("live").isNotNull(), F.col("known").isNotNull()
     served = F.count_distinct(F.when(has_contact & F.col("live"), F.col("activity_id")))
 

@@ -18,7 +18,7 @@ _DOWNSTREAM_LISTS = ["assignee_name_act", "target_name_act", "source_email_act",
 
 
 def validate_contract(spark: SparkSession, data: Data) -> DataFrame:
-    """Check the downstream table's layout, required values and declared lengths; a row per check."""
+    """Check the downstream table's layout, required values and declared lengths, one row each."""
     return check_rows(Tables.of(spark, data).as_stored("report_target"))
 
 
@@ -59,7 +59,7 @@ def list_truncation(
 
 
 def list_unpack(spark: SparkSession, data: Data) -> DataFrame:
-    """Every name and mailbox in the downstream table's lists, with its activities and their dates."""
+    """Every name and mailbox in the downstream table's lists, with its activities and dates."""
     return (
         Tables.of(spark, data)["report_target"]
         .unpivot("activity_date_act", _DOWNSTREAM_LISTS, "list_name", "list")

@@ -97,7 +97,7 @@ def _refresh(spark: SparkSession, options: Namespace) -> dict:
 
 
 def _extract(spark: SparkSession, options: Namespace) -> dict:
-    """Copy the five source tables into a snapshot, which other commands can take as their source."""
+    """Copy the five source tables into a snapshot, which other commands can take as a source."""
     return Snapshot(spark, options.snapshot).store(_source(spark, options))
 
 

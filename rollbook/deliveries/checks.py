@@ -31,12 +31,15 @@ def file_outcomes(files: DataFrame) -> DataFrame:
         "file_name",
         F.size(csv_text.header(text)).alias("header_fields"),
         F.greatest(found - 1, F.lit(0)).cast("long").alias("records"),
-        F.when(found == 0, "no_header").when(found == 1, "no_rows").otherwise("ok").alias("outcome"),
+        F.when(found == 0, "no_header")
+        .when(found == 1, "no_rows")
+        .otherwise("ok")
+        .alias("outcome"),
     )
 
 
 def validate_files(spark: SparkSession, path: str) -> int:
-    """Fail unless every file at the path has a header and a record. Returns their records in all."""
+    """Fail unless every file at the path has a header and a record. Returns the record count."""
     by_outcome = (
         file_outcomes(read_deliveries(spark, path))
         .groupBy("outcome")

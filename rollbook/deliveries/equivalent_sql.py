@@ -18,7 +18,7 @@ DELIVERED_RECORDS = r"""
         FROM split)
     SELECT file_id, record_no,
         [nullif(IF(starts_with(field, '"'),
-            replace(regexp_extract(field, '^"((?:[^"]|"{2})*)', 1), repeat('"', 2), '"'), field), '')
+            replace(regexp_extract(field, '^"((?:[^"]|"")*)', 1), '""', '"'), field), '')
             FOR field IN raw] AS fields
     FROM numbered"""
 
@@ -81,7 +81,8 @@ COMPACT_TIMESTAMP = f"""
 
 EXPORT_CONSOLIDATION = f"""
     SELECT office, activity_id, file_id, target_name, activity_type_id, subject,
-        activity_date_time, status_id, count(*) OVER (PARTITION BY office, activity_id) AS deliveries
+        activity_date_time, status_id,
+        count(*) OVER (PARTITION BY office, activity_id) AS deliveries
     FROM {JUDGED_RECORDS} WHERE accepted AND activity_id IS NOT NULL
     QUALIFY 1 = row_number() OVER (
         PARTITION BY office, activity_id ORDER BY received_at DESC, file_id DESC, record_no DESC)"""
@@ -89,7 +90,7 @@ EXPORT_CONSOLIDATION = f"""
 EXPORT_DRIFT_AUDIT = f"""
     WITH layouts AS (
         SELECT file_id,
-            len([h FOR h IN {_HEADERS} IF NOT list_contains(header, h)])::INTEGER AS missing_headers,
+            len([h FOR h IN {_HEADERS} IF NOT list_contains(header, h)])::INT AS missing_headers,
             len([h FOR h IN header IF h IS NULL OR h NOT IN {_HEADERS}])::INTEGER AS extra_headers,
             header IS NOT DISTINCT FROM {_HEADERS} AS exact_layout,
             count(*) FILTER (len(fields) < len(header)) AS short_records,

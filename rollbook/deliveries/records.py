@@ -9,11 +9,11 @@ from rollbook.functions import csv_text
 from rollbook.functions.dates import compact_time, exported_time
 from rollbook.functions.text import computed_once, whole_number
 from rollbook.operators.skew import use_all_cores
-from rollbook.schemas import HEADER_PREFIX, HEADERS, REPORT, SUBJECT_WIDTH
+from rollbook.schemas import DOWNSTREAM_NAMES, HEADER_PREFIX, HEADERS, REPORT, SUBJECT_WIDTH, TEXT
 from rollbook.sources.tables import Data, Tables
 
 _FILE_COLUMNS = ("file_id", "office", "file_name", "received_at")
-_TEXT_COLUMNS = ("assignee_name", "target_name", "source_email", "target_email", "subject", "details")
+_TEXT_COLUMNS = [column for column in DOWNSTREAM_NAMES if REPORT[column].dataType == TEXT]
 
 
 def report_headers(prefix: str = HEADER_PREFIX) -> list[str]:

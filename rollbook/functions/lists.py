@@ -33,20 +33,28 @@ def items_within(limit_bytes: int, separator: str = SEPARATOR) -> int:
     return limit_bytes // len(separator) + 2
 
 
+def as_list(values: Column, separator: str = SEPARATOR, collation: str | None = None) -> Column:
+    """The list of an array's distinct non-null values; null if there are none.
+
+    Text sorts by code point and numbers by size. Under a ``collation``, the smallest of the
+    spellings that it deems equal stands for them all.
+    """
+    distinct = F.array_distinct(values)
+    if collation:
+        merged = _one_spelling_each(distinct, collation)
+        distinct = F.when(F.size(values) > 1, merged).otherwise(values)
+    joined = F.array_join(F.sort_array(distinct).cast("array<string>"), separator)
+    return F.when(F.array_max(values).isNotNull(), joined)
+
+
 def distinct_list(
     value: Column, separator: str = SEPARATOR, collation: str | None = None
 ) -> Column:
-    """Aggregate: the list of a group's distinct non-null values.
+    """Aggregate: the list of a group's values; see ``as_list``.
 
-    Text sorts by code point and numbers by size. Under a ``collation``, the smallest of the
-    spellings that it deems equal stands for them all. Repeats are dropped before the shuffle, so
-    a task never holds much more than the list that it has to return.
+    Repeats are dropped before the shuffle, so a task holds little more than the list it returns.
     """
-    values = F.collect_set(value)
-    if collation:
-        values = F.when(F.size(values) > 1, _one_spelling_each(values, collation)).otherwise(values)
-    joined = F.array_join(F.sort_array(values).cast("array<string>"), separator)
-    return F.when(F.size(F.collect_set(value)) > 0, joined)
+    return as_list(F.collect_set(value), separator, collation)
 
 
 def _one_spelling_each(values: Column, collation: str) -> Column:

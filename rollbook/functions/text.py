@@ -34,5 +34,5 @@ def cut_to_bytes(text: Column, limit: int) -> Column:
 
 
 def computed_once(value: Column) -> Column:
-    """Select a costly value so that later filters and projections reuse it rather than repeat it."""
+    """Select a costly value so that later filters and projections reuse it, not repeat it."""
     return F.explode(F.array(value))

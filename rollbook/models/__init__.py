@@ -1 +1 @@
-"""Predictions and groupings learned from the activity history, with Spark's MLlib and aggregates."""
+"""Predictions and groupings learned from the activity history."""

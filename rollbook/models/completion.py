@@ -8,10 +8,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.functions.dates import day_of
+from rollbook.models.training import train_chance_model, with_chance
 from rollbook.operators.participants import participants, with_mailbox
 from rollbook.operators.selection import dated, is_before, live
 from rollbook.operators.skew import spread_join
-from rollbook.models.training import train_chance_model, with_chance
 from rollbook.periods import Period
 from rollbook.schemas import ASSIGNEE, COMPLETED, TARGET
 from rollbook.sources.tables import Data, Tables
@@ -66,7 +66,8 @@ def _people_features(tables: Tables, activities: DataFrame) -> DataFrame:
         "activity_id", (known_outcome - F.col("usual")).alias("surprise")
     )
     links = materialize(participants(tables, surprises, ASSIGNEE, TARGET))
-    records = links.groupBy("contact_id", "record_type_id").agg(
+    person_in_role = ["contact_id", "record_type_id"]
+    records = links.groupBy(person_in_role).agg(
         F.sum("surprise").alias("total"), F.count("surprise").alias("seen")
     )
     zero, own = F.lit(0.0), F.col("surprise")
@@ -77,7 +78,7 @@ def _people_features(tables: Tables, activities: DataFrame) -> DataFrame:
         return F.when(F.col("record_type_id") == role, value)
 
     return (
-        spread_join(links, with_mailbox(tables, records, "mailbox"), ["contact_id", "record_type_id"])
+        spread_join(links, with_mailbox(tables, records, "mailbox"), person_in_role)
         .groupBy("activity_id")
         .agg(
             F.avg(of(ASSIGNEE, record)).alias("assignee_record"),

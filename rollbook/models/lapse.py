@@ -28,7 +28,7 @@ def lapse_model(
     months: int = 6,
     model_path: str | None = None,
 ) -> DataFrame:
-    """For everyone reached in the year before the cutoff, the chance of no touch in the next months.
+    """For everyone reached in the year before the cutoff, the chance of no touch for ``months``.
 
     The model learns from the same question asked that many months earlier, whose answer was known
     by the cutoff. It is saved, and loaded to score. ``lapsed`` is what really happened.
@@ -42,7 +42,7 @@ def lapse_model(
 
 
 def _standing(history: DataFrame, cutoff: date, horizon: date) -> DataFrame:
-    """The recently reached as they stood at the cutoff, and whether they lapsed until the horizon."""
+    """The recently reached as they stood at the cutoff, and whether they lapsed by the horizon."""
     past = is_before(cutoff)
     counts = [
         F.log1p(F.count_if(past & ~is_before(add_months(cutoff, -months)))).alias(f"in_{months}")

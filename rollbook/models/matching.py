@@ -42,6 +42,7 @@ _FIRST_GUESS = {
     "activities": {"shared": (0.10, 0.10, 0.05), "none": (0.90, 0.90, 0.95)},
 }
 _GUESS_WEIGHT = 20
+_SAME_PERSON, _HOUSEHOLD, _STRANGERS = range(3)
 _EM_STEPS = 100
 
 
@@ -90,6 +91,9 @@ def fit_classes(
         for field, guess in guesses.items():
             seen = has_level[field].T @ members + _GUESS_WEIGHT * guess
             chances[field] = seen / seen.sum(axis=0)
+        # These are what the classes mean. Left free, they would come to explain duplicates too.
+        for field, kind in (("name", _HOUSEHOLD), ("email", _STRANGERS)):
+            chances[field][:, kind] = guesses[field][:, kind]
     return shares, chances
 
 
@@ -102,16 +106,16 @@ def _posterior(shares: np.ndarray, chances: dict[str, np.ndarray]) -> Column:
     def joint(kind: int) -> Column:
         chance = F.lit(float(shares[kind]))
         for field, levels in _FIRST_GUESS.items():
-            by_level = F.map_from_arrays(F.lit(list(levels)), F.lit(chances[field][:, kind].tolist()))
+            learned = chances[field][:, kind].tolist()
+            by_level = F.map_from_arrays(F.lit(list(levels)), F.lit(learned))
             chance = chance * by_level[F.col(field)]
         return chance
 
-    same_person, household, strangers = map(joint, range(3))
-    return same_person / (same_person + household + strangers)
+    return joint(_SAME_PERSON) / (joint(_SAME_PERSON) + joint(_HOUSEHOLD) + joint(_STRANGERS))
 
 
 def _facts(tables: Tables, names: DataFrame) -> DataFrame:
-    """What existing contacts have in common with others: a ``kind``, its ``value``, the ``first_id``."""
+    """What contacts have in common with others: its ``kind``, ``value`` and ``first_id``."""
 
     def facts(rows: DataFrame, kind: str, value: Column) -> DataFrame:
         return rows.select("contact_id", F.lit(kind).alias("kind"), value.alias("value"))
@@ -143,8 +147,8 @@ def _candidates(facts: DataFrame, names: DataFrame) -> DataFrame:
         .groupBy("value", "name")
         .agg(F.min("contact_id").alias("contact_id"))
     )
-    close = within_two_edits(spellings, "contact_id", block="value", text="name")
-    return close.select(_PAIR).union(ties.select("first_id", "contact_id")).distinct()
+    close = within_two_edits(spellings.select("contact_id", "value", "name")).drop("edits")
+    return close.union(ties.select("first_id", "contact_id")).distinct().toDF(*_PAIR)
 
 
 def _compared(tables: Tables, pairs: DataFrame, names: DataFrame, facts: DataFrame) -> DataFrame:
@@ -158,7 +162,8 @@ def _compared(tables: Tables, pairs: DataFrame, names: DataFrame, facts: DataFra
     shared = _kinds_in_common(pairs, materialize(attended.union(described).distinct()))
 
     named = spread_join(pairs, names, "contact_id")
-    named = spread_join(named, names.toDF("other_id", "other"), "other_id", hot=hot_keys(pairs, "other_id"))
+    others = names.toDF("other_id", "other")
+    named = spread_join(named, others, "other_id", hot=hot_keys(pairs, "other_id"))
     edits = F.levenshtein("name", "other", 2)
 
     def share(kind: str) -> Column:
@@ -181,7 +186,7 @@ def _compared(tables: Tables, pairs: DataFrame, names: DataFrame, facts: DataFra
 
 
 def _kinds_in_common(pairs: DataFrame, held: DataFrame) -> DataFrame:
-    """Per pair, the ``kinds`` of item that both hold. The one who holds less is looked up in the other."""
+    """Per pair, the ``kinds`` of item that both hold, looked up from whoever holds fewer."""
     sizes = held.groupBy("contact_id").count().toDF("one", "size")
     ends = pairs.withColumn("one", F.explode(F.array(*_PAIR)))
     by_size = F.struct("size", "one")

@@ -7,7 +7,6 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rollbook.functions.dates import day_literal, day_of
 from rollbook.operators.participants import participants
 from rollbook.operators.ranking import top_per_group
 from rollbook.operators.selection import is_before, live
@@ -17,9 +16,8 @@ from rollbook.schemas import ASSIGNEE, TARGET
 from rollbook.sources.tables import Data, Tables
 from rollbook.workspace import materialize
 
-_HALF_LIFE_DAYS = 730
-# What similar members' assignees count for in all, in fresh pairings of the member's own.
-_NEIGHBOUR_WEIGHT = 2.0
+# What similar members' assignees count for in all, in visits of the member's own.
+_NEIGHBOUR_WEIGHT = 5.0
 
 
 def assignee_recommendation(
@@ -27,9 +25,9 @@ def assignee_recommendation(
 ) -> DataFrame:
     """The best assignees for every member who had one before the cutoff.
 
-    A member's own assignees score by their pairings, recent ones more. To that is added how the
-    pairings divide among the members who have the same main assignee, which brings in that
-    person's colleagues. The busiest assignees overall fill any places left.
+    A member's own assignees score by their pairings, a visit more than a mass mailing. To that
+    is added how the pairings divide among the members who have the same main assignee, which
+    brings in that person's colleagues. The busiest assignees overall fill any places left.
     """
     pairings = materialize(_pairings(Tables.of(spark, data), parse_day(cutoff)))
     best_first = [F.desc("score"), "assignee_id"]
@@ -67,14 +65,14 @@ def assignee_recommendation(
 
 
 def _pairings(tables: Tables, cutoff: date) -> DataFrame:
-    """Each target and different assignee who shared activities, scored by how many and how lately."""
-    age = F.datediff(day_literal(cutoff), day_of())
+    """Each target and different assignee who shared activities before the cutoff, with a score."""
+    past = live(tables.activities).where(is_before(cutoff)).select("activity_id")
     # As decimals, scores add up to the same in any order, so ties break the same way every time.
-    freshness = F.greatest(F.pow(0.5, age / _HALF_LIFE_DAYS), F.lit(0.01)).cast("decimal(8,6)")
-    past = live(tables.activities).where(is_before(cutoff))
-    assignees = participants(tables, past.select("activity_id", freshness.alias("score")), ASSIGNEE)
+    closeness = (1 / F.sqrt(F.count("*"))).cast("decimal(8,7)").alias("score")
+    targets = participants(tables, past, TARGET)
+    assignees = participants(tables, targets.groupBy("activity_id").agg(closeness), ASSIGNEE)
     pairs = grid_join(
-        participants(tables, past.select("activity_id"), TARGET),
+        targets,
         assignees.select("activity_id", F.col("contact_id").alias("assignee_id"), "score"),
         "activity_id",
         hot_left=tables.hot("activity_id", TARGET),

@@ -13,7 +13,9 @@ from rollbook.sources.tables import Data, Tables
 from rollbook.workspace import materialize_measuring
 
 
-def contact_segments(spark: SparkSession, data: Data, segments: int = 5, seed: int = 0) -> DataFrame:
+def contact_segments(
+    spark: SparkSession, data: Data, segments: int = 5, seed: int = 0
+) -> DataFrame:
     """Everyone who was reached, with their touches by type and a k-means segment.
 
     Counts are clustered on a log scale, so that a few very busy accounts do not claim the segments.

@@ -12,7 +12,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def train_chance_model(examples: DataFrame, features: Sequence[str], outcome: str, path: str) -> None:
+def train_chance_model(
+    examples: DataFrame, features: Sequence[str], outcome: str, path: str
+) -> None:
     """Fit a logistic regression for a true-or-false outcome, and save it to a new folder.
 
     Text features are categories. A null or unseen value adds nothing to the prediction.

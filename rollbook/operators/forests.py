@@ -10,7 +10,7 @@ from rollbook.workspace import materialize, materialize_measuring
 
 
 def climb(parents: DataFrame, count_descendants: bool = False) -> DataFrame:
-    """Each ``node`` of a forest with its ``root``, its ``depth`` and, if asked, its ``descendants``.
+    """Each ``node`` of a forest with its ``root``, ``depth`` and, if asked, its ``descendants``.
 
     ``parents`` has two columns, a node and its parent or null, and one row for every node. In each
     pass a node takes over the highest ancestor known to its own, which doubles how far it sees.

@@ -97,7 +97,8 @@ def page_rank(graph: Graph, iterations: int, damping: float = 0.85) -> DataFrame
     jumps = nodes.withColumns(
         {"next": F.lit(_EVERYONE), "weight": undirected * evenly, "to_hub": F.lit(False)}
     )
-    own_and_common = F.array_compact(F.array(F.when(F.col("receives"), F.col("node")), F.lit(_EVERYONE)))
+    own = F.when(F.col("receives"), F.col("node"))
+    own_and_common = F.array_compact(F.array(own, F.lit(_EVERYONE)))
     reduced = (
         shares.unionByName(jumps)
         .withColumn("node", F.explode(own_and_common))
@@ -130,14 +131,16 @@ def distances(graph: Graph, seeds: DataFrame) -> DataFrame:
     reached, hops, farthest = [newest], 0, 0
     while farthest == hops:
         graph = graph.without_edges_into(newest)
-        frontier = newest.where(F.col("hops") == hops).select("node", F.col("origin").alias("value"))
+        frontier = newest.where(F.col("hops") == hops).drop("hops").toDF("node", "value")
         walks = []
         for _ in range(_HOPS_PER_PASS):
             frontier, hops = graph.advance(frontier, F.col("value"), F.min), hops + 1
             walks.append(frontier.withColumn("hops", F.lit(hops)))
         nearest = F.min(F.struct("hops", F.col("value").alias("origin"))).alias("nearest")
         shortest = reduce(DataFrame.union, walks).groupBy("node").agg(nearest)
-        newest, found = materialize_measuring(shortest.select("node", "nearest.*"), far=F.max("hops"))
+        newest, found = materialize_measuring(
+            shortest.select("node", "nearest.*"), far=F.max("hops")
+        )
         reached.append(newest)
         farthest = found["far"]
     return reduce(DataFrame.union, reached)

@@ -27,7 +27,9 @@ def links_of(tables: Tables, activities: DataFrame, *roles: int) -> DataFrame:
 
 def existing(tables: Tables, links: DataFrame) -> DataFrame:
     """Only the links whose contact exists."""
-    return tables.join_by_contact(links, tables.contacts.select("contact_id"), "left_semi")
+    # Ids are unique. Spark would move a semi join ahead of the join that thins the links out.
+    known = tables.join_by_contact(links, tables.contacts.select("contact_id"))
+    return known.select(links.columns)
 
 
 def participants(tables: Tables, activities: DataFrame, *roles: int) -> DataFrame:

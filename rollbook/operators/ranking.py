@@ -12,7 +12,7 @@ from rollbook.operators.skew import Keys, key_names
 
 
 def page(rows: DataFrame, order: Keys, offset: int, size: int) -> DataFrame:
-    """One page of the rows. Each task keeps only its first ``offset + size``; nothing is sorted whole."""
+    """One page of the rows. Each task keeps only its first ``offset + size`` of them."""
     if offset < 0 or size < 1:
         raise ValueError(f"no page has offset {offset} and size {size}")
     return rows.orderBy(*key_names(order)).offset(offset).limit(size)

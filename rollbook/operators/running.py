@@ -9,7 +9,7 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from rollbook.operators.skew import HotKeys, is_hot
+from rollbook.operators.skew import HotKeys, is_hot, is_small, lane_count
 from rollbook.workspace import materialize
 
 _BLOCK = "_block"
@@ -109,8 +109,12 @@ class Timeline:
 
 
 def _in_blocks(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+    if is_small(rows):
+        ranged = rows.repartitionByRange(*order)
+    else:
+        ranged = rows.repartitionByRange(lane_count(rows.sparkSession), *order)
     # Range bounds are sampled anew for each plan, so the blocks are stored before they are used.
-    return materialize(rows.repartitionByRange(*order).withColumn(_BLOCK, F.spark_partition_id()))
+    return materialize(ranged.withColumn(_BLOCK, F.spark_partition_id()))
 
 
 def _window(partition: Sequence[str], order: Sequence[str], frame: Frame) -> WindowSpec:

@@ -39,10 +39,11 @@ def append_by_name(table: DataFrame, rows: DataFrame) -> DataFrame:
 
 
 def literal_rows(spark: SparkSession, schema: StructType, rows: Iterable[Sequence]) -> DataFrame:
-    """A few Python rows, such as a run's summary, as constants: no worker or time zone touches them."""
+    """A few Python rows, such as a run's summary, as constants that no time zone touches."""
 
     def constant(value: object, field: StructField) -> Column:
         return F.lit(None if value is None else str(value)).cast(field.dataType).alias(field.name)
 
     structs = [F.struct(*map(constant, row, schema)) for row in rows]
-    return spark.range(1, numPartitions=1).select(F.inline(F.array(*structs).cast(ArrayType(schema))))
+    table = F.array(*structs).cast(ArrayType(schema))
+    return spark.range(1, numPartitions=1).select(F.inline(table))

@@ -2,94 +2,113 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rollbook.operators.skew import grid_join, hot_keys, spread_join, use_all_cores
-from rollbook.workspace import materialize
+from rollbook.operators.skew import (
+    grid_join,
+    hot_keys,
+    lane_count,
+    spread_join,
+    with_group_totals,
+)
+from rollbook.workspace import materialize, materialize_measuring
 
 _EDITS = 2
-# Up to this length a text is known by its deletions, whose number grows with the square of it.
+# Up to this length a text can be known by its deletions, whose number grows with its square.
 _SHORT = 32
 _SPELLING = ["block", "text"]
 
 
-def within_two_edits(rows: DataFrame, id_column: str, block: str, text: str) -> DataFrame:
-    """Each pair of ids that share a ``block`` and whose ``text`` is at most two edits apart.
+def within_two_edits(members: DataFrame, crowded: int = 2000) -> DataFrame:
+    """Each pair of ids that share a block and whose texts are at most two edits apart.
 
-    Returns the smaller id, ``other_id`` and ``edits``, once per pair. An id has one text, but may
-    be in several blocks. Only distinct spellings are matched, through signatures that any two
-    close ones must share, so the work follows the number of matches and not the size of a block.
+    ``members`` has an id, a block and a text; an id has one text but may be in several blocks.
+    Returns the smaller ``id``, the ``other_id`` and ``edits``, once per pair.
     """
-    members = materialize(rows.select(id_column, block, text).toDF("id", *_SPELLING))
+    members = materialize(members.toDF("id", *_SPELLING))
     counted = members.groupBy(_SPELLING).count()
-    spellings = materialize(counted.withColumn("spelling", F.monotonically_increasing_id()))
-    shared = spellings.where(F.col("count") > 1).select(
-        *_SPELLING, F.col("text").alias("other_text"), F.lit(0).alias("edits")
-    )
-    matches = _close_spellings(spellings).unionByName(shared)
+    repeated = counted.where(F.col("count") > 1).select(*_SPELLING, "text", F.lit(0))
+    matches = close_spellings(counted, crowded).union(repeated)
 
     common = hot_keys(members, _SPELLING)
     halves = spread_join(members, matches, _SPELLING, hot=common).select(
         F.col("id").alias("first"), "block", F.col("other_text").alias("text"), "edits"
     )
     halves = materialize(halves)
-    crowded = hot_keys(halves, _SPELLING)
-    pairs = grid_join(halves, members, _SPELLING, hot_left=crowded, hot_right=common)
-    return (
-        pairs.where((F.col("edits") > 0) | (F.col("first") < F.col("id")))
-        .select(
-            F.least("first", "id").alias(id_column),
-            F.greatest("first", "id").alias("other_id"),
-            "edits",
-        )
-        .distinct()
+    pairs = grid_join(
+        halves, members, _SPELLING, hot_left=hot_keys(halves, _SPELLING), hot_right=common
     )
+    ends = F.least("first", "id").alias("id"), F.greatest("first", "id").alias("other_id")
+    once = (F.col("edits") > 0) | (F.col("first") < F.col("id"))
+    return pairs.where(once).select(*ends, "edits").distinct()
 
 
-def _close_spellings(spellings: DataFrame) -> DataFrame:
-    """Pairs of different spellings, each once: ``block``, ``text``, ``other_text`` and ``edits``."""
-    dealt = use_all_cores(spellings)
-    signed = _deletion_signatures(dealt).union(_segment_signatures(dealt))
-    # Signatures far outnumber the spellings, which Spark's size estimate does not know.
-    candidates = (
-        signed.hint("merge")
-        .join(signed.withColumnRenamed("spelling", "other"), "signature")
-        .where(F.col("spelling") < F.col("other"))
-        .select("spelling", "other")
-        .distinct()
+def close_spellings(spellings: DataFrame, crowded: int = 2000) -> DataFrame:
+    """Each close pair among distinct ``block`` and ``text``, with ``other_text`` and ``edits``.
+
+    Candidates are joined on signatures that any two close texts must share, so none is missed.
+    A third of a text is a cheap signature, and telling enough in an ordinary block. In a block of
+    more than ``crowded`` texts it is not, and the many but near-unique deletions are used instead.
+    """
+    numbered = spellings.select(*_SPELLING, F.monotonically_increasing_id().alias("one"))
+    spellings = materialize(numbered)
+    sized, found = materialize_measuring(
+        with_group_totals(spellings, "block", (F.count("*") > crowded).alias("crowded")),
+        crowded=F.max("crowded"),
     )
-    others = spellings.select("spelling", *_SPELLING).toDF("other", "block", "other_text")
+    length = F.length("text")
+    candidates = _sharing_a_third(sized.where(~F.col("crowded") | (length > _SHORT)))
+    if found["crowded"]:
+        short = sized.where(F.col("crowded") & (length <= _SHORT + _EDITS))
+        candidates = candidates.union(_sharing_a_deletion(short))
+    others = spellings.toDF("block", "other_text", "other")
+    edits = F.levenshtein("text", "other_text", _EDITS).alias("edits")
     return (
-        candidates.join(spellings, "spelling")
+        candidates.distinct()
+        .join(spellings, "one")
         .join(others, ["other", "block"])
-        .select(*_SPELLING, "other_text", F.levenshtein("text", "other_text", _EDITS).alias("edits"))
+        .select(*_SPELLING, "other_text", edits)
         .where(F.col("edits") > 0)
     )
 
 
-def _deletion_signatures(spellings: DataFrame) -> DataFrame:
+def _sharing_a_third(spellings: DataFrame) -> DataFrame:
+    """Two edits leave one third of the shorter text whole, at most two places from where it was."""
+    pieces = _EDITS + 1
+
+    def third_of(length: Column) -> Column:
+        return F.floor(F.greatest(length, F.lit(0)) / pieces).cast("int")
+
+    def signed(slack: int) -> DataFrame:
+        length, start = F.length("text"), F.col("piece") * F.col("width") + F.col("shift") + 1
+        segment = F.col("text").substr(start, F.col("width"))
+        return (
+            spellings.withColumn("piece", F.explode(F.lit(list(range(pieces)))))
+            .withColumn("width", F.explode(F.sequence(third_of(length - slack), third_of(length))))
+            .withColumn("shift", F.explode(F.lit(list(range(-slack, slack + 1)))))
+            .where(start > 0)
+            .select(F.xxhash64("block", "piece", segment).alias("signature"), "one")
+        )
+
+    pairs = _matched(signed(0), signed(_EDITS)).where(F.col("one") != F.col("other"))
+    return pairs.select(F.least("one", "other"), F.greatest("one", "other")).toDF("one", "other")
+
+
+def _sharing_a_deletion(spellings: DataFrame) -> DataFrame:
     """Two texts within two edits become equal when at most two characters are deleted from each."""
-    rows = spellings.where(F.length("text") <= _SHORT + _EDITS).withColumn("at", F.lit(1))
+    # Each row is about to become a hundred, so the rows are first dealt out thinly.
+    dealt = spellings.repartition(lane_count(spellings.sparkSession), "one")
+    rows = dealt.withColumn("at", F.lit(1))
     for _ in range(_EDITS):
         # Deleting the position after the end deletes nothing.
         rows = rows.withColumn("at", F.explode(F.sequence("at", F.length("text") + 1)))
         rows = rows.withColumn("text", F.overlay("text", F.lit(""), F.col("at"), F.lit(1)))
-    return rows.select(F.xxhash64(*_SPELLING).alias("signature"), "spelling")
+    signed = rows.select(F.xxhash64(*_SPELLING).alias("signature"), "one")
+    return _matched(signed, signed).where(F.col("one") < F.col("other"))
 
 
-def _segment_signatures(spellings: DataFrame) -> DataFrame:
-    """Two edits leave one third of the shorter text whole, at most two places from where it was."""
-    length, width = F.length("text"), F.col("width")
-    pieces = _EDITS + 1
-    widths = F.sequence(F.floor((length - _EDITS) / pieces), F.floor(length / pieces))
-    start = F.col("piece") * width + F.col("shift") + 1
-    segment = F.col("text").substr(start.cast("int"), width.cast("int"))
-    return (
-        spellings.where(length > _SHORT)
-        .withColumn("width", F.explode(widths))
-        .withColumn("piece", F.explode(F.lit(list(range(pieces)))))
-        .withColumn("shift", F.explode(F.lit(list(range(-_EDITS, _EDITS + 1)))))
-        .where(start > 0)
-        .select(F.xxhash64("block", "piece", segment).alias("signature"), "spelling")
-    )
+def _matched(signed: DataFrame, others: DataFrame) -> DataFrame:
+    # Spark's size estimate knows nothing of how many signatures a row gives, and would broadcast.
+    joined = signed.hint("merge").join(others.toDF("signature", "other"), "signature")
+    return joined.select("one", "other")

@@ -8,6 +8,7 @@ the hot keys are found first and salted; all other keys join as usual.
 from __future__ import annotations
 
 import math
+import re
 from collections.abc import Sequence
 from typing import Literal
 
@@ -38,8 +39,9 @@ def input_bytes(rows: DataFrame) -> int:
 
 def is_small(rows: DataFrame) -> bool:
     """Whether all the input behind ``rows`` is within the session's broadcast threshold."""
-    settings = rows.sparkSession._jsparkSession.sessionState().conf()
-    return input_bytes(rows) <= settings.autoBroadcastJoinThreshold()
+    threshold = rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").lower()
+    number, unit = re.fullmatch(r"\s*(-?\d+)([kmgtp]?)b?\s*", threshold).groups()
+    return input_bytes(rows) <= int(number) * 1024 ** "_kmgtp".index(unit)
 
 
 def use_all_cores(rows: DataFrame) -> DataFrame:
@@ -62,7 +64,7 @@ def hot_keys(rows: DataFrame, keys: Keys) -> HotKeys:
     fraction = min(max(_SAMPLE_BYTES / max(size, 1), _MIN_SAMPLE_FRACTION), 1.0) if known else 1.0
     hashed = rows.select(F.xxhash64(*key_names(keys)).alias("key"))
     counts = hashed.sample(fraction, seed=0).groupBy("key").count()
-    lane_rows = counts.agg(F.sum("count")).scalar() / _lanes(rows.sparkSession)
+    lane_rows = counts.agg(F.sum("count")).scalar() / lane_count(rows.sparkSession)
     hot = counts.where(F.col("count") > F.greatest(lane_rows, F.lit(1)))
     return frozenset(row.key for row in hot.collect())
 
@@ -86,10 +88,12 @@ def spread_join(
     to scan. The key columns must have the same types on both sides.
     """
     keys = key_names(on)
-    hot = hot_keys(left, keys) if hot is None else hot
+    if hot is None:
+        # A right side that Spark broadcasts meets the left rows where they are.
+        hot = NO_HOT_KEYS if is_small(right) else hot_keys(left, keys)
     if not hot:
         return left.join(right, keys, how)
-    lanes = F.when(is_hot(keys, hot), _lanes(left.sparkSession)).otherwise(1)
+    lanes = F.when(is_hot(keys, hot), lane_count(left.sparkSession)).otherwise(1)
     dealt = left.withColumn(_LANE, _own_lane(left, lanes))
     copied = right.withColumn(_LANE, F.explode(F.sequence(F.lit(0), lanes - 1)))
     return dealt.join(copied, [*keys, _LANE], how).drop(_LANE)
@@ -112,7 +116,7 @@ def grid_join(
     keys = key_names(on)
     if not hot_right:
         return spread_join(left, right, keys, how, hot=hot_left)
-    lanes = _lanes(left.sparkSession)
+    lanes = lane_count(left.sparkSession)
     long_left, long_right = is_hot(keys, hot_left), is_hot(keys, hot_right)
     square = F.when(long_left & long_right, math.isqrt(lanes))
     height = square.when(long_left, lanes).otherwise(1)
@@ -140,7 +144,7 @@ def with_group_totals(
     return spread_join(rows, rows.groupBy(*key_names(keys)).agg(*totals), keys, hot=hot)
 
 
-def _lanes(spark: SparkSession) -> int:
+def lane_count(spark: SparkSession) -> int:
     """Several lanes per shuffle partition, so that hashing them onto partitions comes out even."""
     return min(4 * int(spark.conf.get("spark.sql.shuffle.partitions")), _MAX_LANES)
 

@@ -5,7 +5,8 @@ from rollbook.plans.equivalent_sql import AREAS, IS_LIVE, IS_SELECTED, MAILBOXES
 TOUCHES = f"""(
     SELECT DISTINCT activity_id, contact_id, activity_date_time AS time, activity_type_id, status_id
     FROM {linked(f"{IS_LIVE} AND record_type_id = 3 AND activity_date_time IS NOT NULL")})"""
-_TARGETS = f"(SELECT DISTINCT activity_id, contact_id AS target FROM {linked('record_type_id = 3')})"
+_TARGETS = f"""(
+    SELECT DISTINCT activity_id, contact_id AS target FROM {linked("record_type_id = 3")})"""
 _SELECTED_TARGETS = linked(f"{IS_SELECTED} AND record_type_id = 3")
 
 ACTIVITY_ROLLUP = f"""
@@ -39,7 +40,8 @@ SOURCE_DIGEST = f"""
     SELECT contact_id AS source_id, date_trunc('week', activity_date_time)::DATE AS week_start,
         mailbox AS source_email, count(*) AS activities,
         count(*) FILTER (status_id = 1) AS scheduled, count(*) FILTER (NOT staffed) AS unassigned,
-        array_to_string(list(activity_id ORDER BY activity_date_time DESC, activity_id DESC)[:3], ',')
+        array_to_string(
+            list(activity_id ORDER BY activity_date_time DESC, activity_id DESC)[:3], ',')
             AS latest_ids
     FROM created LEFT JOIN {MAILBOXES} USING (contact_id) GROUP BY 1, 2, 3"""
 
@@ -56,7 +58,8 @@ CONTACT_ENGAGEMENT = f"""
 
 COHORT_RETENTION = f"""
     WITH visits AS (
-        SELECT *, date_trunc('month', min(time) OVER (PARTITION BY contact_id))::DATE AS cohort_month
+        SELECT *,
+            date_trunc('month', min(time) OVER (PARTITION BY contact_id))::DATE AS cohort_month
         FROM {TOUCHES}),
     cohorts AS (SELECT cohort_month, count(DISTINCT contact_id) AS size FROM visits GROUP BY ALL)
     SELECT cohort_month, date_diff('month', cohort_month, time)::INTEGER AS months_since,

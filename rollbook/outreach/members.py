@@ -18,7 +18,7 @@ from rollbook.sources.tables import Data, Tables
 
 
 def contact_engagement(spark: SparkSession, data: Data, as_of: str = AS_OF) -> DataFrame:
-    """One record per contact: active if reached in the year before ``as_of``, else lapsed or never."""
+    """A record per contact: active if reached in the year before ``as_of``, lapsed, or never."""
     tables, cutoff = Tables.of(spark, data), parse_day(as_of)
     past = live(tables.activities).where(is_before(cutoff))
     history = (
@@ -76,7 +76,7 @@ def cohort_retention(spark: SparkSession, data: Data) -> DataFrame:
 
 
 def follow_up_gaps(spark: SparkSession, data: Data) -> DataFrame:
-    """For each failed attempt to reach someone, their next completed activity and the wait for it."""
+    """For each failed attempt to reach someone, their next completed activity and the wait."""
     tables = Tables.of(spark, data)
     status = F.col("status_id")
     events = (
@@ -119,7 +119,8 @@ def touch_attribution(
 
     def event(at: Column, change: int) -> Column:
         # An outcome sorts before the periods that open or close at its own instant.
-        return F.struct(at.alias("at"), F.lit(change != 0).alias("edge"), F.lit(change).alias("step"))
+        edge = F.lit(change != 0).alias("edge")
+        return F.struct(at.alias("at"), edge, F.lit(change).alias("step"))
 
     marks = F.when(F.col("activity_type_id") == outcome_type, F.array(event(time, 0))).otherwise(
         F.array(event(time, 1), event(time + duration(days=days), -1))

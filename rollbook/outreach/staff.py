@@ -28,18 +28,16 @@ def activity_rollup(spark: SparkSession, data: Data) -> DataFrame:
     cell = ["month_start", "activity_type_id", "status_id"]
     activities = dated(live(tables.activities)).withColumn("month_start", month_of())
     activities = activities.select("activity_id", *cell)
-    # Both halves are reduced to their cells first, because the cube multiplies its input by eight.
-    counted = activities.groupBy(cell).count()
     reached = existing(tables, links_of(tables, activities, TARGET)).select(*cell, "contact_id")
+    # A contact has one row per cell at the most. With those in one partition, all eight groupings
+    # are deduplicated in place, where a cube would shuffle eight copies of every row.
+    by_contact = reached.distinct().repartition("contact_id")
+    people = _in_every_grouping(by_contact, cell, "contact_id").distinct()
+    counted = _in_every_grouping(activities.groupBy(cell).count(), cell, "count")
     return (
-        counted.unionByName(reached.distinct(), allowMissingColumns=True)
-        .cube(cell)
-        .agg(
-            F.grouping_id().cast("int").alias("rolled_up"),
-            F.sum("count").alias("activities"),
-            F.count_distinct("contact_id").alias("targets"),
-        )
-        .select("rolled_up", *cell, "activities", "targets")
+        counted.unionByName(people, allowMissingColumns=True)
+        .groupBy("rolled_up", *cell)
+        .agg(F.sum("count").alias("activities"), F.count("contact_id").alias("targets"))
     )
 
 
@@ -123,3 +121,13 @@ def source_digest(
         "unassigned",
         "latest_ids",
     )
+
+
+def _in_every_grouping(rows: DataFrame, keys: list[str], value: str) -> DataFrame:
+    """Each row once per subset of the keys. ``rolled_up`` has a bit for each key made null."""
+    masks = F.explode(F.lit(list(range(2 ** len(keys)))))
+    kept = [
+        F.when(F.getbit("rolled_up", F.lit(bit)) == 0, F.col(key)).alias(key)
+        for bit, key in enumerate(reversed(keys))
+    ]
+    return rows.withColumn("rolled_up", masks).select("rolled_up", *kept, value)

@@ -58,7 +58,8 @@ def list_items(links: str) -> str:
     """One row per activity, list and distinct item; ``number`` orders the id lists."""
     return f"""(
     SELECT DISTINCT activity_id, list_name, IF(kind = 'id', contact_id, NULL) AS number,
-        CASE kind WHEN 'id' THEN contact_id::VARCHAR WHEN 'name' THEN sort_name ELSE email END AS item
+        CASE kind WHEN 'id' THEN contact_id::VARCHAR WHEN 'name' THEN sort_name ELSE email END
+            AS item
     FROM {links} LEFT JOIN {_PRIMARY_EMAIL} USING (contact_id)
     JOIN (VALUES ('assignee_name', 1, 'name'), ('assignee_id', 1, 'id'), ('source_id', 2, 'id'),
                  ('source_email', 2, 'email'), ('target_name', 3, 'name'), ('target_id', 3, 'id'),
@@ -69,7 +70,8 @@ def list_items(links: str) -> str:
 
 def joined(value: str) -> str:
     """The aggregate that makes a list."""
-    return f"array_to_string(list_sort(list(DISTINCT {value}) FILTER ({value} IS NOT NULL)), {SEPARATOR})"
+    values = f"list(DISTINCT {value}) FILTER ({value} IS NOT NULL)"
+    return f"array_to_string(list_sort({values}), {SEPARATOR})"
 
 
 def cut(text: str) -> str:
@@ -106,7 +108,8 @@ def _lists_of_items() -> str:
 _LINKS = linked(IS_SELECTED)
 _CARDS = f"""(
     SELECT * FROM {_LINKS}
-    LEFT JOIN {_PRIMARY_EMAIL} USING (contact_id) LEFT JOIN {_PRIMARY_ADDRESS} USING (contact_id))"""
+    LEFT JOIN {_PRIMARY_EMAIL} USING (contact_id)
+    LEFT JOIN {_PRIMARY_ADDRESS} USING (contact_id))"""
 _TARGET = "sort_name AS target_name, contact_id AS target_id, email AS target_email"
 
 ACTIVITY_REPORT = f"SELECT * FROM {report()}"
@@ -180,7 +183,8 @@ _COLLATED_REPORT = f"""(
     SELECT lists.*, {ATTRIBUTES} FROM lists JOIN activity ON id = activity_id)"""
 
 PAGED_REPORT = f"""
-    SELECT *, count(*) OVER () AS found_rows FROM {_COLLATED_REPORT} ORDER BY activity_id LIMIT 50"""
+    SELECT *, count(*) OVER () AS found_rows FROM {_COLLATED_REPORT}
+    ORDER BY activity_id LIMIT 50"""
 
 COLLATED_REPORT_PAGES = f"""
     SELECT (row_number() OVER ids - 1) // 50 + 1 AS page_no,

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.defaults import END, REPORTED_TYPES, START
-from rollbook.functions.lists import distinct_list, items_within
+from rollbook.functions.lists import as_list, items_within
 from rollbook.operators.participants import distinct_emails, links_of, primary
 from rollbook.operators.ranking import top_per_group
 from rollbook.operators.selection import reported
@@ -96,17 +96,26 @@ def names_and_emails(tables: Tables) -> DataFrame:
 
 
 def role_lists(people: DataFrame, collation: str | None = None) -> DataFrame:
-    """Collapse ``listed_people`` into the seven lists of each activity."""
+    """Collapse ``listed_people`` into the seven lists of each activity.
 
-    def as_list(name: str) -> Column:
+    Repeats are dropped before the shuffle, so a task holds little more than the row it returns.
+    """
+
+    def gathered(role: int) -> Column:
+        values = F.struct(*[column for owner, column in LISTS.values() if owner == role])
+        return F.collect_set(F.when(F.col("record_type_id") == role, values)).alias(f"role_{role}")
+
+    def listed(name: str) -> Column:
+        role, column = LISTS[name]
         applied = None if is_id_list(name) else collation
-        return distinct_list(listed_value(name), collation=applied).alias(name)
+        return as_list(F.col(f"role_{role}.{column}"), collation=applied).alias(name)
 
-    return people.groupBy("activity_id").agg(*map(as_list, LISTS))
+    by_role = people.groupBy("activity_id").agg(*map(gathered, ROLES))
+    return by_role.select("activity_id", *map(listed, LISTS))
 
 
 def list_items(people: DataFrame, *keys: str) -> DataFrame:
-    """The lists in long form, for jobs that need their sizes or beginnings but not their whole text.
+    """The lists in long form, for jobs that need their sizes or beginnings, not their whole text.
 
     There is one row per key, ``list_name`` and distinct ``item``. Sorting by ``number`` (null in
     text lists) and then by ``item`` gives the order of the report.

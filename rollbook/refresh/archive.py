@@ -87,8 +87,10 @@ def monthly_backfill(
     return describe_months(archive, period)
 
 
-def window_refresh(spark: SparkSession, data: Data, start: str = START, end: str = END) -> DataFrame:
-    """Store the whole history, refresh one period from the source after its change feed, return it."""
+def window_refresh(
+    spark: SparkSession, data: Data, start: str = START, end: str = END
+) -> DataFrame:
+    """Store the whole history, refresh one period from the changed source, and return it all."""
     tables, period = Tables.of(spark, data), Period.parse(start, end)
     history = MonthlyTable(spark, scratch_path(spark, "history"), REPORT)
     history.replace(report_for(tables))

@@ -22,7 +22,8 @@ IS_INVALID = "(status_id IS NULL OR coalesce(length(subject), 0) > 255)"
 def _latest(name: str) -> str:
     return f"""(
     SELECT * FROM {name}_change
-    QUALIFY row_number() OVER (PARTITION BY {name}_id ORDER BY changed_at DESC, change_id DESC) = 1)"""
+    QUALIFY 1 = row_number()
+        OVER (PARTITION BY {name}_id ORDER BY changed_at DESC, change_id DESC))"""
 
 
 def _merged(name: str, columns: str) -> str:
@@ -53,7 +54,9 @@ def _day(text: str) -> str:
 
 _IS_VALID = f"count(*) > 0 AND count(*) FILTER ({IS_INVALID}) = 0"
 _REPORT_TEXTS = "assignee_name target_name source_email target_email subject details"
-_DETAIL_TEXTS = "target_name target_email subject details street_name street_address city postal_code"
+_DETAIL_TEXTS = (
+    "target_name target_email subject details street_name street_address city postal_code"
+)
 MERGED_ACTIVITY = _merged("activity", f"{ATTRIBUTES}, is_test, is_deleted, is_current_revision")
 
 REPORT_SYNC = _target_after(report(), _IS_VALID)
@@ -86,7 +89,8 @@ SYNC_SUMMARY = f"""
 DATABASE_SYNC = f"""
     WITH fresh AS {report("year(activity_date_time) IN (2023, 2024)")},
     valid AS (SELECT year(activity_date_time) AS year FROM fresh GROUP BY ALL HAVING {_IS_VALID})
-    SELECT {NINE_COLUMNS} FROM fresh WHERE year(activity_date_time) = (SELECT max(year) FROM valid)"""
+    SELECT {NINE_COLUMNS} FROM fresh
+    WHERE year(activity_date_time) = (SELECT max(year) FROM valid)"""
 
 REPORT_CSV_EXPORT = f"SELECT {REPORT_HEADERS} FROM {_through_csv(report(), _REPORT_TEXTS)}"
 
@@ -204,7 +208,8 @@ STATUS_HISTORY = """
     QUALIFY state <> 'absent'"""
 
 CONTACT_ERASURE = f"""
-    WITH erased AS (SELECT contact_id AS gone FROM {_latest("contact")} WHERE change_kind = 'delete'),
+    WITH erased AS (
+        SELECT contact_id AS gone FROM {_latest("contact")} WHERE change_kind = 'delete'),
     kept AS (SELECT activity_id FROM activity_contact WHERE contact_id NOT IN (FROM erased))
     SELECT gone AS contact_id,
         (SELECT count(*) FROM contact WHERE id = gone) AS contact_rows,

@@ -70,4 +70,5 @@ def _account(before: Tables, erased: DataFrame, links_left: DataFrame) -> DataFr
         )
     )
     counts = [rows_in("contact"), rows_in("email"), rows_in("address"), links]
-    return reduce(lambda rows, more: rows.join(more, "contact_id", "left"), counts, erased).fillna(0)
+    account = reduce(lambda rows, more: rows.join(more, "contact_id", "left"), counts, erased)
+    return account.fillna(0)

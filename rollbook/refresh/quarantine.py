@@ -44,7 +44,7 @@ def load_with_quarantine(
 
 
 def quarantine_load(spark: SparkSession, data: Data) -> DataFrame:
-    """Rehearse loading the whole report history: which activities fit, and why the others do not."""
+    """Rehearse loading the whole report history: which activities fit, and why others do not."""
     return load_with_quarantine(
         report_for(Tables.of(spark, data)),
         StoredTable(spark, scratch_path(spark, "target"), DOWNSTREAM),

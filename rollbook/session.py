@@ -16,7 +16,9 @@ _SETTINGS = {
 }
 
 
-def build_session(name: str = "rollbook", settings: Mapping[str, str] | None = None) -> SparkSession:
+def build_session(
+    name: str = "rollbook", settings: Mapping[str, str] | None = None
+) -> SparkSession:
     """Start or reuse a session. Master, memory and shuffle width come from ``spark-submit``."""
     builder = SparkSession.builder.appName(name).config(map={**_SETTINGS, **(settings or {})})
     return builder.getOrCreate()

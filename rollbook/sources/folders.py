@@ -37,7 +37,7 @@ class Folder:
             stream.close()
 
     def publish_text(self, name: str, text: str) -> bool:
-        """Make a new file appear whole. Returns false, and changes nothing, if the name is taken."""
+        """Make a new file appear whole. If the name is taken, change nothing and return false."""
         draft = self._path_of(self._path, f".draft-{uuid.uuid4().hex}")
         stream = self._files.create(draft, False)
         try:

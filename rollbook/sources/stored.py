@@ -30,6 +30,7 @@ from rollbook.sources.folders import Folder
 Marks = Mapping[str, Any]
 
 _PATCH, _REMOVED, _MONTH = "_patch", "_removed", "stored_month"
+_MAX_PARTS = 24
 _MAX_PATCHES = 8
 _MAX_PATCHED_SHARE = 0.25
 
@@ -139,9 +140,14 @@ class StoredTable(_VersionedTable):
         """Add these rows, and return how many they are."""
         current = self._current()
         part = self._write(self._fitted(rows, current))
-        added = sum(part.values())
-        self._publish(current, marks, parts=current.parts | part if added else current.parts)
-        return added
+        parts = current.parts | part
+        if len(parts) > _MAX_PARTS:
+            # Merging only the smaller half rewrites a row few times, however long it stays.
+            smaller = sorted(parts, key=parts.get)[: _MAX_PARTS // 2]
+            merged = self._write(self._scan(smaller, current.layout).hint("rebalance"))
+            parts = {name: count for name, count in parts.items() if name not in smaller} | merged
+        self._publish(current, marks, parts=parts)
+        return sum(part.values())
 
 
 class KeyedTable(_VersionedTable):

@@ -5,5 +5,6 @@ Every job reads tables from a ``folder`` as streams, keeps its checkpoint and it
 resume; without one it works in scratch space.
 
 Entries are backdated by months and changes arrive days late, and none may be lost. So no job sets
-a watermark, and state lives in RocksDB, where it may outgrow the executors' memory.
+a watermark. Aggregates keep their state in RocksDB, and rows that must be remembered for ever are
+kept in stored tables, so neither has to fit in the executors' memory.
 """

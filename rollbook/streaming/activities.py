@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from rollbook.functions.dates import day_of
 from rollbook.operators.participants import existing, links_of, with_mailbox
 from rollbook.operators.selection import dated, live
-from rollbook.operators.skew import hot_keys, spread_join
+from rollbook.operators.skew import spread_join
 from rollbook.schemas import (
     ASSIGNEE,
     COMPLETED,
@@ -23,8 +23,8 @@ from rollbook.schemas import (
 )
 from rollbook.sources.stored import KeyedTable, StoredTable
 from rollbook.sources.tables import Tables
-from rollbook.streaming.runner import CATCH_UP, Batch, Pace, first_arrivals, read_stream, run_stream
-from rollbook.workspace import scratch_path
+from rollbook.streaming.runner import CATCH_UP, Batch, Pace, read_stream, run_stream, seen_rows
+from rollbook.workspace import materialize, scratch_path
 
 DAILY_COUNTS = layout(
     activity_day=DAY,
@@ -41,9 +41,6 @@ LAST_TOUCH = layout(
     contact_id=LONG, touches=LONG, last_activity_id=LONG, last_touch=TIME, last_status_id=INT
 )
 
-# The links of one activity wait in this many parts of the join's state. A checkpoint fixes it.
-_JOIN_LANES = 16
-
 
 def stream_daily_counts(
     spark: SparkSession, folder: str, store: str | None = None, pace: Pace = CATCH_UP
@@ -70,37 +67,40 @@ def stream_assignment_notices(
 ) -> DataFrame:
     """Put one notice in an outbox for each existing assignee of a live, scheduled activity.
 
-    The activity and the link may arrive in either order, any time apart.
+    The activity and the link may arrive in either order, any time apart. So both are kept in narrow
+    tables, and each batch joins its new rows of one kind to all rows of the other.
     """
     store = store or scratch_path(spark, "notices")
-    outbox = StoredTable(spark, f"{store}/outbox", NOTICES)
-    every_lane = F.explode(F.sequence(F.lit(0), F.lit(_JOIN_LANES - 1))).alias("lane")
-    one_lane = F.pmod(F.hash("contact_id", F.spark_partition_id()), F.lit(_JOIN_LANES)).alias("lane")
-    scheduled = (
+    activities = (
         live(read_stream(spark, folder, "activity", pace))
         .where(F.col("status_id") == SCHEDULED)
-        .select(F.col("id").alias("activity_id"), "subject", "activity_date_time", every_lane)
+        .select(F.col("id").alias("activity_id"), "subject", "activity_date_time")
     )
-    assignments = (
+    links = (
         read_stream(spark, folder, "activity_contact", pace)
         .where(F.col("record_type_id") == ASSIGNEE)
-        .select("activity_id", F.col("contact_id").alias("assignee_id"), one_lane)
+        .select("activity_id", F.col("contact_id").alias("assignee_id"))
     )
+    scheduled = StoredTable(spark, f"{store}/scheduled", activities.schema)
+    assignments = StoredTable(spark, f"{store}/assignments", links.schema)
+    outbox = StoredTable(spark, f"{store}/outbox", NOTICES)
 
     def notify(batch: Batch) -> None:
+        is_link = F.col("assignee_id").isNotNull()
+        new_activities = batch.rows.where(~is_link).select(activities.columns)
+        new_links = batch.rows.where(is_link).select(links.columns)
+        batch.append(scheduled, new_activities)
+        batch.append(assignments, new_links)
+        matches = spread_join(new_links, scheduled.read(), "activity_id").union(
+            spread_join(assignments.read(), new_activities, "activity_id")
+        )
+        unsent = materialize(matches.distinct().join(outbox.read(), links.columns, "left_anti"))
         tables = Tables.from_parquet(spark, folder)
         people = with_mailbox(tables, tables.contacts, "assignee_email")
-        unsent = batch.rows.drop("lane").distinct()
-        unsent = unsent.join(outbox.read(), ["activity_id", "assignee_id"], "left_anti")
-        addressed = spread_join(
-            unsent,
-            people.withColumnRenamed("contact_id", "assignee_id"),
-            "assignee_id",
-            hot=hot_keys(batch.rows, "assignee_id"),
-        )
-        outbox.append(addressed.select(NOTICES.names))
+        assignees = people.withColumnRenamed("contact_id", "assignee_id")
+        outbox.append(spread_join(unsent, assignees, "assignee_id").select(NOTICES.names))
 
-    run_stream(assignments.join(scheduled, ["activity_id", "lane"]), notify, store, pace, "append")
+    run_stream(activities.unionByName(links, allowMissingColumns=True), notify, store, pace)
     return outbox.read()
 
 
@@ -110,10 +110,13 @@ def stream_last_touch(
     """Keep each member's number of touches and latest activity current as links arrive."""
     store = store or scratch_path(spark, "last-touch")
     table = KeyedTable(spark, f"{store}/members", LAST_TOUCH, ["contact_id"])
+    links = read_stream(spark, folder, "activity_contact", pace)
+    targets = links.where(F.col("record_type_id") == TARGET)
     latest = F.max(F.struct("last_touch", "last_activity_id", "last_status_id"))
 
     def add_touches(batch: Batch) -> None:
-        tables = Tables.from_parquet(spark, folder).replacing(activity_contact=batch.rows)
+        new_links = batch.first_arrivals(seen_rows(targets, store), "activity_id")
+        tables = Tables.from_parquet(spark, folder).replacing(activity_contact=new_links)
         activities = dated(live(tables.activities)).select(
             "activity_id", "activity_date_time", "status_id"
         )
@@ -127,7 +130,5 @@ def stream_last_touch(
             *[latest[name].alias(name) for name in LAST_TOUCH.names[2:]],
         )
 
-    links = read_stream(spark, folder, "activity_contact", pace)
-    new_targets = first_arrivals(links.where(F.col("record_type_id") == TARGET))
-    run_stream(new_targets, add_touches, store, pace, "update")
+    run_stream(targets, add_touches, store, pace)
     return table.read()

@@ -15,17 +15,12 @@ from rollbook.refresh.merge import stored_report
 from rollbook.schemas import LONG, TIME, layout
 from rollbook.sources.stored import KeyedTable
 from rollbook.sources.tables import Tables
-from rollbook.streaming.runner import (
-    CATCH_UP,
-    Batch,
-    Pace,
-    read_stream,
-    run_stream,
-    with_first_arrival,
-)
+from rollbook.streaming.runner import CATCH_UP, Batch, Pace, read_stream, run_stream, seen_rows
 from rollbook.workspace import scratch_path
 
-FEED_LAG = layout(hour_start=TIME, deliveries=LONG, changes=LONG, late_changes=LONG, max_lag_ms=LONG)
+FEED_LAG = layout(
+    hour_start=TIME, deliveries=LONG, changes=LONG, late_changes=LONG, max_lag_ms=LONG
+)
 
 
 def stream_report_upsert(
@@ -64,35 +59,25 @@ def stream_feed_lag(
     """
     store = store or scratch_path(spark, "feed-lag")
     table = KeyedTable(spark, f"{store}/hours", FEED_LAG, ["hour_start"])
+    feed = read_stream(spark, folder, "activity_change", pace)
+    deliveries = feed.select("change_id", "changed_at", "received_at")
+    hour = floor_to_minutes("changed_at", 60).alias("hour_start")
     lag = F.col("received_at") - F.col("changed_at")
-    change = F.struct(
-        "change_id",
-        (lag > duration(minutes=60)).alias("late"),
-        F.floor(in_seconds(lag) * 1000).cast("long").alias("lag_ms"),
-    )
-    # A stream can have one aggregate only. So each delivery is counted twice in it: under its
-    # change, to tell whether that is new, and under a null change, for the total of its hour.
-    deliveries = read_stream(spark, folder, "activity_change", pace).select(
-        floor_to_minutes("changed_at", 60).alias("hour_start"),
-        F.explode(F.array(change, F.lit(None))).alias("change"),
-    )
 
     def add_figures(batch: Batch) -> None:
-        new_change = F.col("is_new") & F.col("change").isNotNull()
-        hours = batch.rows.groupBy("hour_start").agg(
-            F.max("copies").alias("deliveries"),
-            F.count_if(new_change).alias("changes"),
-            F.count_if(new_change & F.col("change.late")).alias("late_changes"),
-            F.max("change.lag_ms").alias("max_lag_ms"),
+        new_changes = batch.first_arrivals(seen_rows(deliveries, store), "change_id")
+        delays = new_changes.groupBy(hour).agg(
+            F.count("*").alias("changes"),
+            F.count_if(lag > duration(minutes=60)).alias("late_changes"),
+            F.floor(in_seconds(F.max(lag)) * 1000).cast("long").alias("max_lag_ms"),
         )
+        delivered = batch.rows.groupBy(hour).agg(F.count("*").alias("deliveries"))
         batch.accumulate(
             table,
-            hours,
-            F.max("deliveries").alias("deliveries"),
-            F.sum("changes").alias("changes"),
-            F.sum("late_changes").alias("late_changes"),
+            delivered.unionByName(delays, allowMissingColumns=True),
+            *[F.sum(count).alias(count) for count in ("deliveries", "changes", "late_changes")],
             F.max("max_lag_ms").alias("max_lag_ms"),
         )
 
-    run_stream(with_first_arrival(deliveries), add_figures, store, pace, "update")
+    run_stream(deliveries, add_figures, store, pace)
     return table.read()

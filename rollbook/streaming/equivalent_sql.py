@@ -48,6 +48,7 @@ EDIT_SESSIONS = """
 FEED_LAG = """
     SELECT date_trunc('hour', changed_at) AS hour_start, count(*) AS deliveries,
         count(DISTINCT change_id) AS changes,
-        count(DISTINCT change_id) FILTER (received_at > changed_at + INTERVAL 1 HOUR) AS late_changes,
+        count(DISTINCT change_id) FILTER (received_at > changed_at + INTERVAL 1 HOUR)
+            AS late_changes,
         floor(max(epoch_us(received_at) - epoch_us(changed_at)) / 1000)::BIGINT AS max_lag_ms
     FROM activity_change GROUP BY ALL"""

@@ -38,5 +38,5 @@ def stream_csv_import(
         batch.append(ledger, entries)
 
     records = judged_records(read_stream(spark, folder, "export_file", pace))
-    run_stream(records, load, store, pace, "append")
+    run_stream(records, load, store, pace)
     return ledger.read()

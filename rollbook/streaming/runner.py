@@ -8,8 +8,9 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
-from rollbook.schemas import TABLES
+from rollbook.schemas import LONG, TABLES
 from rollbook.sources.stored import KeyedTable, Marks, StoredTable
 from rollbook.workspace import materialize
 
@@ -20,7 +21,7 @@ _ROCKSDB = {
     ),
     f"{_STATE}.rocksdb.changelogCheckpointing.enabled": "true",
 }
-_LAST_BATCH = "last_batch"
+_BATCH = "batch_no"
 
 
 @dataclass(frozen=True)
@@ -47,16 +48,31 @@ class Batch:
 
     @property
     def marks(self) -> Marks:
-        return {_LAST_BATCH: self.number}
+        return {_BATCH: self.number}
 
     def is_new_to(self, table: StoredTable | KeyedTable) -> bool:
-        return table.marks().get(_LAST_BATCH) != self.number
+        return table.marks().get(_BATCH) != self.number
 
     def append(self, table: StoredTable, rows: DataFrame) -> None:
         """Append rows derived from the batch, unless the table has them already."""
         if self.is_new_to(table):
             table.append(rows, self.marks)
 
+    def first_arrivals(self, seen: StoredTable, rising_id: str) -> DataFrame:
+        """The batch's distinct rows that no earlier batch brought. No value may be null.
+
+        ``seen`` remembers them, far more cheaply than stream state would. Only its files in the
+        batch's range of ``rising_id`` are read, which are few while ids arrive roughly in order.
+        """
+        if self.is_new_to(seen):
+            new, columns = self.rows.distinct(), self.rows.columns
+            if seen.exists():
+                id_range = self.rows.agg(F.min(rising_id), F.max(rising_id)).first()
+                earlier = seen.read().where(F.col(rising_id).between(*id_range))
+                new = new.join(earlier.join(new, columns, "left_semi"), columns, "left_anti")
+            seen.append(new.withColumn(_BATCH, F.lit(self.number).cast(LONG)), self.marks)
+        return seen.read().where(F.col(_BATCH) == self.number).drop(_BATCH)
+
     def accumulate(self, table: KeyedTable, increments: DataFrame, *totals: Column) -> None:
         """Combine increments with the stored rows of their keys, unless that was done already."""
         if self.is_new_to(table):
@@ -78,26 +94,14 @@ def read_stream(spark: SparkSession, folder: str, name: str, pace: Pace = CATCH_
     return reader.parquet(f"{folder}/{{{name}.parquet}}")
 
 
-def with_first_arrival(stream: DataFrame) -> DataFrame:
-    """Each distinct row of a batch with its ``copies`` so far, and whether it ``is_new``.
-
-    Unlike ``dropDuplicates``, an aggregate folds copies before the shuffle, so a row that is
-    delivered a great many times does not flood one task. It needs the update output mode.
-    """
-    batch_time = F.col("batch_time")
-    grouped = stream.withColumn("batch_time", F.current_timestamp()).groupBy(stream.columns)
-    return grouped.agg(
-        F.count("*").alias("copies"), (F.min(batch_time) == F.max(batch_time)).alias("is_new")
-    )
-
-
-def first_arrivals(stream: DataFrame) -> DataFrame:
-    """Every distinct row once, in the batch that first brings it."""
-    return with_first_arrival(stream).where("is_new").select(stream.columns)
+def seen_rows(stream: DataFrame, store: str) -> StoredTable:
+    """The table in which ``Batch.first_arrivals`` keeps each distinct row of a stream."""
+    schema = StructType([*stream.schema, StructField(_BATCH, LONG)])
+    return StoredTable(stream.sparkSession, f"{store}/seen", schema)
 
 
 def run_stream(
-    stream: DataFrame, apply: Callable[[Batch], None], store: str, pace: Pace, mode: str
+    stream: DataFrame, apply: Callable[[Batch], None], store: str, pace: Pace, mode: str = "append"
 ) -> None:
     """Hand each batch to ``apply`` until the stream has caught up, or for ever."""
 

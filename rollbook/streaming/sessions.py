@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from rollbook.functions.dates import duration, floor_to_minutes
 from rollbook.operators.changes import is_delete
 from rollbook.operators.skew import spread_join
-from rollbook.schemas import LONG, TEXT, TIME, layout
-from rollbook.sources.stored import KeyedTable, StoredTable
-from rollbook.streaming.runner import CATCH_UP, Batch, Pace, first_arrivals, read_stream, run_stream
+from rollbook.schemas import LONG, TIME, layout
+from rollbook.sources.stored import KeyedTable
+from rollbook.streaming.runner import CATCH_UP, Batch, Pace, read_stream, run_stream, seen_rows
 from rollbook.workspace import materialize_measuring, scratch_path
 
 SESSIONS = layout(
@@ -21,7 +21,6 @@ SESSIONS = layout(
     activities=LONG,
     deletes=LONG,
 )
-_EDITS = layout(change_id=LONG, changed_by=LONG, changed_at=TIME, activity_id=LONG, change_kind=TEXT)
 
 # A longer pause starts a new session. So an editor's changes in one clock slot of this length
 # always belong to the same session, and sessions can be formed from slots instead of changes.
@@ -37,22 +36,25 @@ def stream_edit_sessions(
     session windows offer neither without dropping late rows or rewriting every session.
     """
     store = store or scratch_path(spark, "edit-sessions")
-    edits = StoredTable(spark, f"{store}/edits", _EDITS)
+    feed = (
+        read_stream(spark, folder, "activity_change", pace)
+        .where(F.col("changed_by").isNotNull())
+        .select("change_id", "changed_by", "changed_at", "activity_id", "change_kind")
+    )
+    edits = seen_rows(feed, store)
     sessions = KeyedTable(spark, f"{store}/sessions", SESSIONS, ["changed_by", "session_start"])
 
     def extend_sessions(batch: Batch) -> None:
-        batch.append(edits, batch.rows)
+        new_edits = batch.first_arrivals(edits, "change_id")
         spans, found = materialize_measuring(
-            _affected_spans(sessions.read(), batch.rows), since=F.min("start").cast("string")
+            _affected_spans(sessions.read(), new_edits), since=F.min("start").cast("string")
         )
         # Older edits cannot be part of these sessions, and their files are skipped.
         recent = edits.read().where(F.col("changed_at") >= F.lit(found["since"]).cast(TIME))
         absorbed = spans.where(~F.col("fresh")).withColumnRenamed("start", "session_start")
         sessions.merge(_recounted(spans, recent), removed=absorbed)
 
-    feed = read_stream(spark, folder, "activity_change", pace).select(_EDITS.names)
-    new_edits = first_arrivals(feed.where(F.col("changed_by").isNotNull()))
-    run_stream(new_edits, extend_sessions, store, pace, "update")
+    run_stream(feed, extend_sessions, store, pace)
     return sessions.read()
 
 

@@ -36,10 +36,11 @@ _TIMES = [
 _NAMES = [
     *(None, "", " ", "NULL", "#1", "Doe, Sam", "doe, sam ", " DOE, SAM", "Doe, Sim", "Do, Sum"),
     *("José", "jose", "Jose\u0301", "Ann\n\n;Bo", 'O"Hara', "Иван", "ИВАН", "Иваны", "🙂", "\ufffd"),
-    *("Long " * 6 + "abc", "Long " * 6 + "a", "xLong " + "Long " * 9, "Long " * 10 + "y", "é" * 600),
+    *("Long " * 6 + "abc", "Long " * 6 + "a", "x" + "Long " * 10, "Long " * 10 + "y", "é" * 600),
 ]
 _TEXTS = [
-    *(None, "", "Visit", " visit ", "NULL", 'said "no", twice', "back\\slash\\", "one\r\ntwo\rthree"),
+    *(None, "", "Visit", " visit ", "NULL"),
+    *('said "no", twice', "back\\slash\\", "one\r\ntwo\rthree"),
     *("<p>DAMP</p>lock", "unlock, damper, Heating_2", "élock", "loc\u212a", "🙂" * 255),
 ]
 _EMAILS = [
@@ -101,7 +102,8 @@ def awkward_tables(seed: int = 0) -> dict[str, list[tuple]]:
         return pick([1, 1, 1, 0, None])
 
     def address(contact: int | None) -> tuple:
-        return contact, "Elm", pick([None, 1]), pick(_STREETS), pick(_TEXTS), pick(_CODES), primary()
+        street = "Elm", pick([None, 1]), pick(_STREETS)
+        return contact, *street, pick(_TEXTS), pick(_CODES), primary()
 
     return {
         "activity": activities,
@@ -155,7 +157,9 @@ def _export_files(dice: random.Random) -> list[tuple]:
         "\ufeff" + csv_text(*records(20)).removesuffix("\r\n"),
         csv_text(record(), record()[1:], [*record(), ""], [""], record(details="x," * 60_000)),
         csv_text(record(details="cut, off\nin the middle"))[:-8],
-        csv_text(*[["x", *one[::-1], ""] for one in records(20)], header=["a,b", *headers[::-1], ""]),
+        csv_text(
+            *[["x", *one[::-1], ""] for one in records(20)], header=["a,b", *headers[::-1], ""]
+        ),
         csv_text([*record(), 1], header=[*headers, headers[7]]),
         csv_text(record()[1:], header=headers[1:]),
         csv_text(*[[pick(numbers), time] for time in times], ["1"], [1, 2, 3], header=snapshot),

@@ -11,7 +11,9 @@ from rollbook.audits import duplicates, links, lists, volumes
 from rollbook.audits import equivalent_sql as sql
 from rollbook.errors import ValidationError
 from rollbook.operators.shaping import downstream
+from rollbook.operators.similarity import within_two_edits
 from rollbook.plans.report import activity_report
+from rollbook.sources.tables import Tables
 from tests.compare import assert_matches, each_job
 from tests.tables import activity, write_tables
 
@@ -83,6 +85,9 @@ def test_every_close_pair_of_names_is_found_whatever_their_length(spark, tmp_pat
         address=[(number, None, None, None, None, "01234", 1) for number in range(len(names))],
     )
     assert_matches(duplicates.similar_contacts(spark, source), source, sql.SIMILAR_CONTACTS)
+    named = Tables.from_parquet(spark, source)["contact"].where("sort_name <> ''")
+    in_a_crowd = within_two_edits(named.select("id", F.lit(1), "sort_name"), crowded=0)
+    assert_matches(in_a_crowd.withColumnRenamed("id", "contact_id"), source, sql.SIMILAR_CONTACTS)
 
 
 @pytest.mark.parametrize("holders, clusters", [(10, 1), (11, 11)])

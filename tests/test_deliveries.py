@@ -87,7 +87,8 @@ def test_import_sets_rejects_aside_with_reasons(spark, tmp_path):
     }
     inbox = tmp_path / "inbox"
     inbox.mkdir()
-    (inbox / "mixed.csv").write_text(csv_text(*faulty.values(), record(details="a\r\nb")), newline="")
+    mixed = csv_text(*faulty.values(), record(details="a\r\nb"))
+    (inbox / "mixed.csv").write_text(mixed, newline="")
     (inbox / "empty.csv").touch()
     (inbox / "other.csv").write_text("a,b\n")
     staging = StoredTable(spark, tmp_path / "staging", DOWNSTREAM)
@@ -99,7 +100,8 @@ def test_import_sets_rejects_aside_with_reasons(spark, tmp_path):
 
     reasons = sorted(rejects.read().select("record_no", "reason").collect())
     assert reasons == [(0, "missing_headers"), (0, "no_header"), *enumerate(faulty, start=1)]
-    assert loading.import_path(spark, str(inbox / "other.csv"), staging, rejects).loaded_records == 0
+    unusable = loading.import_path(spark, str(inbox / "other.csv"), staging, rejects)
+    assert unusable.loaded_records == 0
     assert [row.Activity_Details_act for row in staging.read().collect()] == ["a\r\nb"]
 
 

@@ -61,7 +61,8 @@ def test_width_profile(spark, folder):
 def test_heavy_contacts_among_more_people_than_the_sketch_holds(spark, tmp_path):
     planted = {-1: 30_000, -2: 200, -3: 150, -4: 99}
     links = [(1, contact, 3) for contact, count in planted.items() for _ in range(count)]
-    links += [(1, contact, 3) for contact in range(100_000 - len(links))] + [(1, 5, 1), (1, 5, None)]
+    links += [(1, contact, 3) for contact in range(100_000 - len(links))]
+    links += [(1, 5, 1), (1, 5, None)]
     found = approx_heavy_contacts(spark, write_tables(tmp_path, activity_contact=links)).collect()
 
     assert [row for row in found if row.record_type_id != 3] == [(1, 5, 1, 1)]

@@ -112,7 +112,10 @@ def test_types_with_little_to_learn_from(spark, tmp_path, past, expected):
 
 def test_topics_follow_a_change_of_theme(spark, tmp_path):
     dice = random.Random(0)
-    themes = {"01": ["boiler", "leak", "mould", "radiator"], "02": ["raffle", "stall", "prize", "cake"]}
+    themes = {
+        "01": ["boiler", "leak", "mould", "radiator"],
+        "02": ["raffle", "stall", "prize", "cake"],
+    }
     rows = [
         activity(n, f"2024-{month}-15", details=f"<p>The {' and '.join(dice.sample(words, 3))}</p>")
         for n, (month, words) in enumerate(list(themes.items()) * 600)
@@ -232,7 +235,8 @@ def test_matching_tells_re_entered_people_from_their_households(spark, tmp_path)
             if dice.random() < 0.2:
                 retyped = dice.choice([name.upper(), name[:3] + name[4:]])
                 moved = (word(), dice.choice([home[1], "99999"]))
-                planted.add((original, enter(retyped, *dice.choice([(email, moved), (None, home)]))))
+                again = enter(retyped, *dice.choice([(email, moved), (None, home)]))
+                planted.add((original, again))
     source = write_tables(tmp_path, contact=contacts, email=emails, address=addresses)
 
     pairs = learned_contact_matching(spark, source).collect()
@@ -251,4 +255,5 @@ def test_matching_sees_shared_activities_on_awkward_rows(spark, awkward, as_if_l
     pairs = learned_contact_matching(spark, awkward).collect()
     assert pairs and len({row[:2] for row in pairs}) == len(pairs)
     assert all(row.contact_id < row.other_id and 0 <= row.p_same_person <= 1 for row in pairs)
-    assert {row[:2] for row in pairs if row.activities == "shared"} == {r[:2] for r in pairs} & set(met)
+    sharing = {row[:2] for row in pairs if row.activities == "shared"}
+    assert sharing == {row[:2] for row in pairs} & set(met)

@@ -41,6 +41,13 @@ def test_a_reader_keeps_the_version_it_opened(spark, tmp_path):
     assert len(table.superseded_folders()) == 1
 
 
+def test_many_appends_are_merged_without_losing_rows(spark, tmp_path):
+    table = StoredTable(spark, tmp_path, NUMBERS)
+    for number in range(27):
+        assert table.append(spark.range(number, number + 1, numPartitions=1)) == 1
+    assert ids(table.read()) == list(range(27)) and len(table.read().inputFiles()) < 20
+
+
 def test_a_write_that_fails_midway_leaves_no_trace(spark, tmp_path):
     table = StoredTable(spark, tmp_path, NUMBERS)
     table.replace(spark.range(2))

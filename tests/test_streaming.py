@@ -25,7 +25,10 @@ JOBS = {
     changes.stream_feed_lag: (sql.FEED_LAG, ["activity_change"]),
     sessions.stream_edit_sessions: (sql.EDIT_SESSIONS, ["activity_change"]),
     activities.stream_daily_counts: (sql.DAILY_COUNTS, ["activity"]),
-    activities.stream_assignment_notices: (sql.ASSIGNMENT_NOTICES, ["activity", "activity_contact"]),
+    activities.stream_assignment_notices: (
+        sql.ASSIGNMENT_NOTICES,
+        ["activity", "activity_contact"],
+    ),
     activities.stream_last_touch: (sql.LAST_TOUCH, ["activity_contact"]),
 }
 every_stream = each_job(*[(job, expected) for job, (expected, _) in JOBS.items()])
@@ -40,7 +43,8 @@ def stopping_after_one_write():
         publish(*arguments)
         raise Stop
 
-    with pytest.MonkeyPatch.context() as patch, pytest.raises(StreamingQueryException, match="Stop"):
+    stopped = pytest.raises(StreamingQueryException, match="Stop")
+    with pytest.MonkeyPatch.context() as patch, stopped:
         patch.setattr(Folder, "publish_text", publish_and_stop)
         yield
 
@@ -70,7 +74,8 @@ def test_shuffled_batches_with_a_crash_match_the_sql(spark, tmp_path, job, expec
 
     assert_matches(job(spark, folder, store, Pace(files_per_batch=1)), folder, expected)
     if job is files.stream_csv_import:
-        assert_matches(StoredTable(spark, f"{store}/staging", DOWNSTREAM).read(), folder, CSV_IMPORT)
+        staging = StoredTable(spark, f"{store}/staging", DOWNSTREAM)
+        assert_matches(staging.read(), folder, CSV_IMPORT)
 
 
 def test_a_late_change_joins_two_sessions(spark, tmp_path):
@@ -80,7 +85,8 @@ def test_a_late_change_joins_two_sessions(spark, tmp_path):
         times = [f"2024-03-10 {time}" for time in clock_times]
         rows = [change(hash(time) % 10**9, "update", time, activity(1)) for time in times]
         add_file(folder, "activity_change", rows)
-        return sorted(row[1:] for row in sessions.stream_edit_sessions(spark, folder, store).collect())
+        stored = sessions.stream_edit_sessions(spark, folder, store)
+        return sorted(row[1:] for row in stored.collect())
 
     assert len(sessions_after("01:45", "02:45", "03:15:01")) == 3
     assert sessions_after("02:15", "01:15") == [
