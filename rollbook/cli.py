@@ -14,6 +14,7 @@ from dataclasses import asdict
 
 from pyspark.sql import SparkSession
 
+from rollbook import jobs
 from rollbook.audits.volumes import require_report_rows
 from rollbook.defaults import PROBE_DAY
 from rollbook.deliveries.checks import validate_files
@@ -38,6 +39,10 @@ Command = Callable[[SparkSession, Namespace], dict]
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command and print its summary as JSON. Returns 1, with the reason, if it fails."""
     options = _parser().parse_args(arguments)
+    if "run" not in options:
+        for name, job in jobs.all_jobs().items():
+            print(f"{name:28}{jobs.purpose(job)}")
+        return 0
     try:
         if "start" in options:
             Period.parse(options.start, options.end)
@@ -101,6 +106,16 @@ def _extract(spark: SparkSession, options: Namespace) -> dict:
     return Snapshot(spark, options.snapshot).store(_source(spark, options))
 
 
+def _run(spark: SparkSession, options: Namespace) -> dict:
+    """Run any job, and write its result to a new folder of Parquet."""
+    job = jobs.all_jobs().get(options.job)
+    if job is None:
+        raise RollbookError(f"there is no job {options.job!r}; `rollbook jobs` lists them")
+    data = options.source if jobs.is_stream(job) else _source(spark, options)
+    job(spark, data, **jobs.parameters(job, options.set)).write.parquet(options.output)
+    return {"output": options.output}
+
+
 def _source(spark: SparkSession, options: Namespace) -> Tables:
     if options.source.startswith("jdbc:"):
         database = Database.from_environment("ROLLBOOK_SOURCE", options.source)
@@ -152,4 +167,9 @@ def _parser() -> ArgumentParser:
     refresh.add_argument("--exports", required=True, help="folder that keeps the exports")
     extract = add("extract", _extract, source)
     extract.add_argument("--snapshot", required=True, help="folder of the snapshot")
+    run = add("run", _run, source)
+    run.add_argument("job")
+    run.add_argument("--output", required=True, help="folder to create")
+    run.add_argument("--set", action="append", default=[], metavar="NAME=VALUE")
+    commands.add_parser("jobs", help="List the jobs that the run command takes.")
     return parser

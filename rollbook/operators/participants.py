@@ -6,13 +6,12 @@ first, and the links are shuffled only once by activity and once by contact.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.functions.text import postal_area
 from rollbook.operators.selection import dated, live
 from rollbook.operators.skew import NO_HOT_KEYS, HotKeys, grid_join, hot_keys
-from rollbook.periods import Period
 from rollbook.schemas import TARGET
 from rollbook.sources.tables import Tables
 
@@ -37,13 +36,15 @@ def participants(tables: Tables, activities: DataFrame, *roles: int) -> DataFram
     return existing(tables, links_of(tables, activities, *roles)).distinct()
 
 
-def touches(tables: Tables, *columns: str, period: Period | None = None) -> DataFrame:
+def touches(tables: Tables, *columns: str, only: Column | None = None) -> DataFrame:
     """One row each time a person was reached: an existing target of a dated live activity.
 
     It has ``activity_id``, ``contact_id``, ``activity_date_time`` and the named activity columns.
+    ``only`` is a further condition on the activity.
     """
-    activities = dated(live(tables.activities), period)
-    narrow = activities.select("activity_id", "activity_date_time", *columns)
+    activities = dated(live(tables.activities))
+    chosen = activities if only is None else activities.where(only)
+    narrow = chosen.select("activity_id", "activity_date_time", *columns)
     return participants(tables, narrow, TARGET).drop("record_type_id")
 
 

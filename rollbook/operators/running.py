@@ -57,10 +57,12 @@ class Timeline:
     @classmethod
     def per_key(cls, rows: DataFrame, key: str, order: Sequence[str], hot: HotKeys) -> Timeline:
         """One sequence per value of ``key``, which must not be null. Hot keys are cut up."""
-        blocks = rows.withColumn(_BLOCK, F.lit(_UNSPLIT))
         if hot:
-            long = _in_blocks(rows.where(is_hot(key, hot)), [key, *order])
-            blocks = blocks.where(~is_hot(key, hot)).unionByName(long)
+            stored = materialize(rows)
+            short = stored.where(~is_hot(key, hot)).withColumn(_BLOCK, F.lit(_UNSPLIT))
+            blocks = short.unionByName(_in_blocks(stored.where(is_hot(key, hot)), [key, *order]))
+        else:
+            blocks = rows.withColumn(_BLOCK, F.lit(_UNSPLIT))
         return cls(blocks, (key,), tuple(order), bool(hot))
 
     @classmethod

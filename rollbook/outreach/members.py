@@ -11,7 +11,7 @@ from rollbook.defaults import AS_OF
 from rollbook.functions.dates import duration, in_seconds, month_of
 from rollbook.operators.participants import links_of, touches, with_mailbox
 from rollbook.operators.running import Running, Timeline
-from rollbook.operators.selection import dated, is_before, live, of_types
+from rollbook.operators.selection import dated, is_before, live
 from rollbook.periods import add_months, parse_day
 from rollbook.schemas import COMPLETED, LEFT_MESSAGE, TARGET, UNREACHABLE
 from rollbook.sources.tables import Data, Tables
@@ -79,11 +79,8 @@ def follow_up_gaps(spark: SparkSession, data: Data) -> DataFrame:
     """For each failed attempt to reach someone, their next completed activity and the wait."""
     tables = Tables.of(spark, data)
     status = F.col("status_id")
-    events = (
-        touches(tables, "status_id")
-        .where(status.isin(COMPLETED, LEFT_MESSAGE, UNREACHABLE))
-        .withColumn("failed", status != COMPLETED)
-    )
+    relevant = touches(tables, "status_id", only=status.isin(COMPLETED, LEFT_MESSAGE, UNREACHABLE))
+    events = relevant.withColumn("failed", status != COMPLETED)
     # At equal times a completed activity sorts first, so that only strictly later ones follow.
     order = ["activity_date_time", "failed", "activity_id"]
     success = F.when(~F.col("failed"), F.struct("activity_date_time", "activity_id"))
@@ -115,17 +112,17 @@ def touch_attribution(
     if outcome_type in outreach_types:
         raise ValueError(f"type {outcome_type} cannot be both outcome and outreach")
     tables = Tables.of(spark, data)
-    time, step = F.col("activity_date_time"), F.col("step")
+    time, kind, step = F.col("activity_date_time"), F.col("activity_type_id"), F.col("step")
 
     def event(at: Column, change: int) -> Column:
         # An outcome sorts before the periods that open or close at its own instant.
         edge = F.lit(change != 0).alias("edge")
         return F.struct(at.alias("at"), edge, F.lit(change).alias("step"))
 
-    marks = F.when(F.col("activity_type_id") == outcome_type, F.array(event(time, 0))).otherwise(
+    marks = F.when(kind == outcome_type, F.array(event(time, 0))).otherwise(
         F.array(event(time, 1), event(time + duration(days=days), -1))
     )
-    relevant = of_types(touches(tables, "activity_type_id"), [outcome_type, *outreach_types])
+    relevant = touches(tables, "activity_type_id", only=kind.isin(outcome_type, *outreach_types))
     events = relevant.select("contact_id", "activity_id", F.inline(marks))
     hot = tables.hot("contact_id", TARGET)
     # Decimal shares keep the difference of two long running sums exact.

@@ -56,6 +56,15 @@ class Folder:
         self._files.deleteOnExit(folder._path)
         return folder
 
+    @contextmanager
+    def disposable_subfolder(self) -> Iterator[Folder]:
+        """A new subfolder that is removed when the block ends."""
+        folder = self / uuid.uuid4().hex
+        try:
+            yield folder
+        finally:
+            self._files.delete(folder._path, True)
+
     @contextmanager
     def attempt(self) -> Iterator[str]:
         """Name a new subfolder to write into. If the block fails, what it wrote is removed."""

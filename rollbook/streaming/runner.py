@@ -12,7 +12,7 @@ from pyspark.sql.types import StructField, StructType
 
 from rollbook.schemas import LONG, TABLES
 from rollbook.sources.stored import KeyedTable, Marks, StoredTable
-from rollbook.workspace import materialize
+from rollbook.workspace import materialize, short_lived_scratch
 
 _STATE = "spark.sql.streaming.stateStore"
 _ROCKSDB = {
@@ -107,7 +107,8 @@ def run_stream(
 
     def handle(rows: DataFrame, number: int) -> None:
         # Stored first: state then advances exactly once, however often the batch is read.
-        apply(Batch(materialize(rows), number))
+        with short_lived_scratch(rows.sparkSession):
+            apply(Batch(materialize(rows), number))
 
     trigger = {"processingTime": pace.every} if pace.every else {"availableNow": True}
     writer = stream.writeStream.outputMode(mode).foreachBatch(handle).trigger(**trigger)

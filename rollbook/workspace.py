@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
@@ -17,7 +19,8 @@ from rollbook.sources.folders import Folder
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
-_scratch_folders: dict[str, str] = {}
+_application_folders: dict[str, str] = {}
+_block_folder: ContextVar[str | None] = ContextVar("block_folder", default=None)
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -34,13 +37,25 @@ def shared_root(spark: SparkSession) -> str:
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """A path that nothing uses yet. What is written there goes when the application ends."""
-    return f"{_scratch_folder(spark, shared_root(spark))}/{purpose}-{uuid.uuid4().hex}"
+    return f"{_block_folder.get() or _application_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
-def _scratch_folder(spark: SparkSession, root: str) -> str:
-    if root not in _scratch_folders:
-        _scratch_folders[root] = Folder(spark, root).temporary_subfolder("rollbook").path
-    return _scratch_folders[root]
+@contextmanager
+def short_lived_scratch(spark: SparkSession) -> Iterator[None]:
+    """Remove the block's scratch data at its end, so that a long run does not pile it up."""
+    with Folder(spark, _application_folder(spark)).disposable_subfolder() as folder:
+        token = _block_folder.set(folder.path)
+        try:
+            yield
+        finally:
+            _block_folder.reset(token)
+
+
+def _application_folder(spark: SparkSession) -> str:
+    root = shared_root(spark)
+    if root not in _application_folders:
+        _application_folders[root] = Folder(spark, root).temporary_subfolder("rollbook").path
+    return _application_folders[root]
 
 
 def materialize(rows: DataFrame) -> DataFrame:

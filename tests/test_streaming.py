@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 from contextlib import contextmanager
+from itertools import count
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -35,13 +36,15 @@ every_stream = each_job(*[(job, expected) for job, (expected, _) in JOBS.items()
 
 
 @contextmanager
-def stopping_after_one_write():
+def stopping_after(writes):
     """The worst moment to stop: a table has the batch, but the checkpoint does not know it."""
-    publish = Folder.publish_text
+    publish, done = Folder.publish_text, count(1)
 
     def publish_and_stop(*arguments):
-        publish(*arguments)
-        raise Stop
+        published = publish(*arguments)
+        if next(done) == writes:
+            raise Stop
+        return published
 
     stopped = pytest.raises(StreamingQueryException, match="Stop")
     with pytest.MonkeyPatch.context() as patch, stopped:
@@ -55,7 +58,7 @@ def test_one_batch_matches_the_sql(spark, small, job, expected):
 
 
 @every_stream
-def test_shuffled_batches_with_a_crash_match_the_sql(spark, tmp_path, job, expected):
+def test_shuffled_batches_with_crashes_match_the_sql(spark, tmp_path, job, expected):
     tables, dice = awkward_tables(), random.Random(0)
     streamed = {name: tables.pop(name) for name in JOBS[job][1]}
     streamed = {name: dice.sample(rows, len(rows)) for name, rows in streamed.items()}
@@ -69,8 +72,9 @@ def test_shuffled_batches_with_a_crash_match_the_sql(spark, tmp_path, job, expec
     job(spark, folder, store)
     deliver(1)
     deliver(2)
-    with stopping_after_one_write():
-        job(spark, folder, store, Pace(files_per_batch=1))
+    for writes in (1, 2):
+        with stopping_after(writes):
+            job(spark, folder, store, Pace(files_per_batch=1))
 
     assert_matches(job(spark, folder, store, Pace(files_per_batch=1)), folder, expected)
     if job is files.stream_csv_import:

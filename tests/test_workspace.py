@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 
 from rollbook.errors import RollbookError
-from rollbook.workspace import materialize, shared_root
+from rollbook.workspace import materialize, shared_root, short_lived_scratch
 
 
 def test_intermediate_results_go_to_the_sessions_shared_folder(spark):
@@ -15,6 +17,17 @@ def test_intermediate_results_go_to_the_sessions_shared_folder(spark):
     assert files and all(spark.conf.get("spark.checkpoint.dir") in file for file in files)
 
 
+def test_only_a_blocks_own_scratch_goes_at_its_end(spark):
+    def stored_file():
+        return Path(urlparse(materialize(spark.range(3)).inputFiles()[0]).path)
+
+    before = stored_file()
+    with short_lived_scratch(spark):
+        inside = stored_file()
+        assert inside.exists()
+    assert before.exists() and not inside.exists() and stored_file().exists()
+
+
 def test_a_cluster_never_falls_back_to_a_local_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RollbookError, match="spark.checkpoint.dir"):
