@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rollbook.functions.lists import set_digest
 from rollbook.functions.text import match_key
 from rollbook.operators.forests import components
 from rollbook.operators.participants import areas, existing, primary
@@ -22,17 +23,15 @@ MAX_MAILBOX_HOLDERS = 10
 def double_entries(spark: SparkSession, data: Data) -> DataFrame:
     """Live activities that repeat another's type, time, subject and set of targets.
 
-    Subjects are compared without outer spaces and case. A set of targets is compared by its size
-    and a 128-bit digest that adds up across tasks, so no mailing's targets are ever gathered.
+    Subjects are compared without outer spaces and case. Sets of targets are compared by digest.
     """
     tables = Tables.of(spark, data)
     typed = dated(live(tables.activities)).where(F.col("activity_type_id").isNotNull())
-    digest = [F.bit_xor(F.xxhash64("contact_id", F.lit(seed))) for seed in range(2)]
     target_sets = (
         existing(tables, tables.links(TARGET))
         .distinct()
         .groupBy("activity_id")
-        .agg(F.array(F.count("*"), *digest).alias("targets"))
+        .agg(set_digest("contact_id").alias("targets"))
     )
     entry = ["activity_type_id", "activity_date_time", "subject", "targets"]
     entries = typed.withColumn("subject", F.coalesce(match_key("subject"), F.lit("")))

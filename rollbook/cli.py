@@ -12,6 +12,7 @@ from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from dataclasses import asdict
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 from rollbook import jobs
@@ -47,7 +48,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
         if "start" in options:
             Period.parse(options.start, options.end)
         print(json.dumps(options.run(build_session(), options)))
-    except RollbookError as error:
+    except (RollbookError, AnalysisException) as error:
         print(f"rollbook: {error}", file=sys.stderr)
         return 1
     return 0

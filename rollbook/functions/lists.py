@@ -33,6 +33,14 @@ def items_within(limit_bytes: int, separator: str = SEPARATOR) -> int:
     return limit_bytes // len(separator) + 2
 
 
+def set_digest(column: str) -> Column:
+    """Aggregate over distinct values: their number and a 128-bit hash, equal for equal sets.
+
+    It adds up across tasks, so sets of any size are compared without being gathered.
+    """
+    return F.array(F.count(column), *[F.bit_xor(F.xxhash64(column, F.lit(n))) for n in range(2)])
+
+
 def as_list(values: Column, separator: str = SEPARATOR, collation: str | None = None) -> Column:
     """The list of an array's distinct non-null values; null if there are none.
 

@@ -204,5 +204,5 @@ def _kinds_in_common(pairs: DataFrame, held: DataFrame) -> DataFrame:
         hot_right=hot_keys(lesser, "lesser"),
     )
     greater = held.withColumnRenamed("contact_id", "greater")
-    common = probes.join(greater, greater.columns, "left_semi")
+    common = spread_join(probes, greater, greater.columns, "left_semi")
     return common.groupBy(_PAIR).agg(F.collect_set("kind").alias("kinds"))

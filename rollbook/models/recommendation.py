@@ -4,13 +4,13 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.operators.participants import participants
 from rollbook.operators.ranking import top_per_group
 from rollbook.operators.selection import is_before, live
-from rollbook.operators.skew import grid_join, spread_join
+from rollbook.operators.skew import spread_join, with_group_totals
 from rollbook.periods import parse_day
 from rollbook.schemas import ASSIGNEE, TARGET
 from rollbook.sources.tables import Data, Tables
@@ -18,6 +18,8 @@ from rollbook.workspace import materialize
 
 # What similar members' assignees count for in all, in visits of the member's own.
 _NEIGHBOUR_WEIGHT = 5.0
+# An activity with more assignees is an event. It shows who is active, but not who suits whom.
+_SMALL_TEAM = 8
 
 
 def assignee_recommendation(
@@ -29,57 +31,79 @@ def assignee_recommendation(
     is added how the pairings divide among the members who have the same main assignee, which
     brings in that person's colleagues. The busiest assignees overall fill any places left.
     """
-    pairings = materialize(_pairings(Tables.of(spark, data), parse_day(cutoff)))
-    best_first = [F.desc("score"), "assignee_id"]
-    # One spare candidate each, because a member may turn out to be that assignee.
-    shortlist = count + 1
-
-    mains = materialize(
-        top_per_group(pairings, "contact_id", best_first, 1).select(
-            "contact_id", F.col("assignee_id").alias("main_id")
-        )
-    )
-    circles = spread_join(pairings, mains, "contact_id").groupBy("main_id", "assignee_id")
-    circles = circles.agg(F.sum("score").alias("score"))
-    totals = circles.groupBy("main_id").agg(F.sum("score").alias("total"))
-    colleagues = top_per_group(circles, "main_id", best_first, shortlist).join(totals, "main_id")
-    borrowed = spread_join(mains, colleagues, "main_id").select(
-        "contact_id", "assignee_id", _NEIGHBOUR_WEIGHT * F.col("score") / F.col("total")
-    )
-
-    overall = pairings.groupBy("assignee_id").agg(F.sum("score").alias("score"))
-    busiest = overall.orderBy(best_first).limit(shortlist).agg(F.collect_list("assignee_id"))
-    fillers = mains.withColumn("busiest", busiest.scalar()).select(
-        "contact_id", F.explode("busiest"), F.lit(0.0)
-    )
-
+    tables = Tables.of(spark, data)
+    targets, assignees = _paired_people(tables, parse_day(cutoff))
+    own = materialize(_pairing_scores(tables, targets, assignees))
+    # One spare suggestion of each kind, because a member may turn out to be that assignee.
     scores = (
-        pairings.union(borrowed)
-        .union(fillers)
+        own.union(_colleague_scores(own, count + 1))
+        .union(_fillers(targets, assignees, count + 1))
         .where(F.col("contact_id") != F.col("assignee_id"))
         .groupBy("contact_id", "assignee_id")
         .agg(F.sum("score").alias("score"))
     )
-    ranked = top_per_group(scores, "contact_id", best_first, count)
+    ranked = top_per_group(scores, "contact_id", _best_first(), count)
     return ranked.select("contact_id", "rank_no", "assignee_id")
 
 
-def _pairings(tables: Tables, cutoff: date) -> DataFrame:
-    """Each target and different assignee who shared activities before the cutoff, with a score."""
+def _best_first() -> list[Column]:
+    return [F.desc("score"), F.asc("assignee_id")]
+
+
+def _paired_people(tables: Tables, cutoff: date) -> tuple[DataFrame, DataFrame]:
+    """The targets and the assignees of earlier activities with someone else in the other role."""
     past = live(tables.activities).where(is_before(cutoff)).select("activity_id")
-    # As decimals, scores add up to the same in any order, so ties break the same way every time.
-    closeness = (1 / F.sqrt(F.count("*"))).cast("decimal(8,7)").alias("score")
-    targets = participants(tables, past, TARGET)
-    assignees = participants(tables, targets.groupBy("activity_id").agg(closeness), ASSIGNEE)
-    pairs = grid_join(
-        targets,
-        assignees.select("activity_id", F.col("contact_id").alias("assignee_id"), "score"),
+    person, is_target = F.col("contact_id"), F.col("record_type_id") == TARGET
+    people = with_group_totals(
+        materialize(participants(tables, past, ASSIGNEE, TARGET)),
         "activity_id",
-        hot_left=tables.hot("activity_id", TARGET),
-        hot_right=tables.hot("activity_id", ASSIGNEE),
+        F.count_if(is_target).alias("targets"),
+        F.count_if(~is_target).alias("assignees"),
+        F.min(F.when(is_target, person)).alias("first_target"),
+        F.min(F.when(~is_target, person)).alias("first_assignee"),
+        hot=tables.hot("activity_id"),
+    )
+
+    def has_another(role: str) -> Column:
+        return (F.col(f"{role}s") > 1) | (F.col(f"first_{role}") != person)
+
+    assignees = people.where(~is_target & has_another("target"))
+    return (
+        people.where(is_target & has_another("assignee")).select("activity_id", "contact_id"),
+        assignees.withColumnRenamed("contact_id", "assignee_id"),
     )
+
+
+def _pairing_scores(tables: Tables, targets: DataFrame, assignees: DataFrame) -> DataFrame:
+    # As decimals, scores add up to the same in any order, so ties break the same way every time.
+    closeness = (1 / F.sqrt("targets")).cast("decimal(8,7)")
     return (
-        pairs.where(F.col("contact_id") != F.col("assignee_id"))
+        tables.join_by_activity(targets, assignees.where(F.col("assignees") <= _SMALL_TEAM))
+        .where(F.col("contact_id") != F.col("assignee_id"))
         .groupBy("contact_id", "assignee_id")
+        .agg(F.sum(closeness).alias("score"))
+    )
+
+
+def _colleague_scores(own: DataFrame, count: int) -> DataFrame:
+    """For each member, the usual assignees of all members who have the same main assignee."""
+    best = top_per_group(own, "contact_id", _best_first(), 1)
+    mains = materialize(best.select("contact_id", F.col("assignee_id").alias("main_id")))
+    circles = (
+        spread_join(own, mains, "contact_id")
+        .groupBy("main_id", "assignee_id")
         .agg(F.sum("score").alias("score"))
     )
+    totals = circles.groupBy("main_id").agg(F.sum("score").alias("total"))
+    colleagues = top_per_group(circles, "main_id", _best_first(), count).join(totals, "main_id")
+    return spread_join(mains, colleagues, "main_id").select(
+        "contact_id", "assignee_id", _NEIGHBOUR_WEIGHT * F.col("score") / F.col("total")
+    )
+
+
+def _fillers(targets: DataFrame, assignees: DataFrame, count: int) -> DataFrame:
+    """For each member, the busiest assignees overall, with a score of 0."""
+    overall = assignees.groupBy("assignee_id").agg(F.count("*").alias("score"))
+    busiest = overall.orderBy(_best_first()).limit(count).agg(F.collect_list("assignee_id"))
+    members = targets.select("contact_id").distinct().withColumn("busiest", busiest.scalar())
+    return members.select("contact_id", F.explode("busiest"), F.lit(0.0))

@@ -8,15 +8,12 @@ from pyspark.sql import functions as F
 from rollbook.defaults import END, START
 from rollbook.operators.forests import climb
 from rollbook.operators.graphs import Graph, distances, page_rank
-from rollbook.operators.participants import existing, links_of, participants
+from rollbook.operators.participants import crowded_activities, existing, links_of, participants
 from rollbook.operators.selection import dated, live, reported
 from rollbook.periods import Period
 from rollbook.schemas import ASSIGNEE, SOURCE, TARGET
 from rollbook.sources.tables import Data, Tables
-from rollbook.workspace import materialize, materialize_measuring
-
-# An activity with more sources than this becomes a hub, so edges never outgrow the links.
-_FEW_SOURCES = 4
+from rollbook.workspace import materialize
 
 
 def referral_chains(spark: SparkSession, data: Data) -> DataFrame:
@@ -78,7 +75,10 @@ def outreach_distance(
 
 
 def contact_graph(tables: Tables, activities: DataFrame, from_role: int, to_role: int) -> Graph:
-    """Edges between the different sources and targets of activities, weighted by their number."""
+    """Edges between the different sources and targets of activities, weighted by their number.
+
+    An activity with many sources becomes a hub, so the edges never outgrow the links by much.
+    """
 
     def in_role(rows: DataFrame, role: int) -> DataFrame:
         end = F.col("contact_id").alias("node" if role == from_role else "next")
@@ -86,17 +86,15 @@ def contact_graph(tables: Tables, activities: DataFrame, from_role: int, to_role
 
     people = materialize(participants(tables, activities.select("activity_id"), SOURCE, TARGET))
     sources = in_role(people, SOURCE)
-    crowded = sources.groupBy("activity_id").count().where(F.col("count") > _FEW_SOURCES)
-    hubs, found = materialize_measuring(crowded.select("activity_id"), hubs=F.count("*"))
+    hubs = crowded_activities(sources)
+    few = sources if hubs is None else tables.join_by_activity(sources, hubs, "left_anti")
     direct = (
-        tables.join_by_activity(
-            in_role(people, TARGET), tables.join_by_activity(sources, hubs, "left_anti")
-        )
+        tables.join_by_activity(in_role(people, TARGET), few)
         .where(F.col("node") != F.col("next"))
         .groupBy("node", "next", F.lit(False).alias("to_hub"))
         .agg(F.count("*").alias("weight"))
     )
-    if not found["hubs"]:
+    if hubs is None:
         return Graph(direct)
 
     at_hubs = materialize(tables.join_by_activity(people, hubs, "left_semi"))

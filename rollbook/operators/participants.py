@@ -14,6 +14,9 @@ from rollbook.operators.selection import dated, live
 from rollbook.operators.skew import NO_HOT_KEYS, HotKeys, grid_join, hot_keys
 from rollbook.schemas import TARGET
 from rollbook.sources.tables import Tables
+from rollbook.workspace import materialize_measuring
+
+_A_FEW = 4
 
 
 def links_of(tables: Tables, activities: DataFrame, *roles: int) -> DataFrame:
@@ -48,6 +51,16 @@ def touches(tables: Tables, *columns: str, only: Column | None = None) -> DataFr
     return participants(tables, narrow, TARGET).drop("record_type_id")
 
 
+def crowded_activities(in_one_role: DataFrame) -> DataFrame | None:
+    """The ids of the activities with more than a few of these participants, if there are any.
+
+    Elsewhere, pairing this role with another gives only a few rows per link. Here it would not.
+    """
+    counts = in_one_role.groupBy("activity_id").count().where(F.col("count") > _A_FEW)
+    crowded, found = materialize_measuring(counts.select("activity_id"), activities=F.count("*"))
+    return crowded if found["activities"] else None
+
+
 def primary(rows: DataFrame) -> DataFrame:
     """The primary rows of ``email`` or ``address`` that belong to some contact id."""
     owned = F.col("contact_id").isNotNull()

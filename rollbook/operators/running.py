@@ -97,7 +97,10 @@ class Timeline:
         return replace(self, _rows=rows)
 
     def _carried_in(self, totals: dict[str, Running]) -> DataFrame:
-        """Per block and key, the aggregates of that key's rows in the other blocks."""
+        """Per block and key, the aggregates of that key's rows in the other blocks.
+
+        These windows run over one row per block, so even the one without a key is tiny.
+        """
         per_block = (
             self._rows.where(F.col(_BLOCK) != _UNSPLIT)
             .groupBy(_BLOCK, *self._keys)

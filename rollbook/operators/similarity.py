@@ -16,7 +16,7 @@ from rollbook.workspace import materialize, materialize_measuring
 
 _EDITS = 2
 # Up to this length a text can be known by its deletions, whose number grows with its square.
-_SHORT = 32
+_SHORT = 64
 _SPELLING = ["block", "text"]
 
 

@@ -52,13 +52,16 @@ def use_all_cores(rows: DataFrame) -> DataFrame:
 
 
 def hot_keys(rows: DataFrame, keys: Keys) -> HotKeys:
+    """The keys that a join has to spread. Small input is broadcast instead, so it has none."""
+    return NO_HOT_KEYS if is_small(rows) else frequent_keys(rows, keys)
+
+
+def frequent_keys(rows: DataFrame, keys: Keys) -> HotKeys:
     """The keys that each hold more rows than one lane of a shuffle should.
 
     There can be no more of them than lanes, which bounds what is collected. They are counted on a
     sample, which only steers where rows are sent and never changes a result.
     """
-    if is_small(rows):
-        return NO_HOT_KEYS
     size = input_bytes(rows)
     known = size < _UNKNOWN_SIZE
     fraction = min(max(_SAMPLE_BYTES / max(size, 1), _MIN_SAMPLE_FRACTION), 1.0) if known else 1.0

@@ -12,6 +12,7 @@ from rollbook.functions.dates import duration, in_seconds, month_of
 from rollbook.operators.participants import links_of, touches, with_mailbox
 from rollbook.operators.running import Running, Timeline
 from rollbook.operators.selection import dated, is_before, live
+from rollbook.operators.skew import frequent_keys
 from rollbook.periods import add_months, parse_day
 from rollbook.schemas import COMPLETED, LEFT_MESSAGE, TARGET, UNREACHABLE
 from rollbook.sources.tables import Data, Tables
@@ -84,7 +85,7 @@ def follow_up_gaps(spark: SparkSession, data: Data) -> DataFrame:
     # At equal times a completed activity sorts first, so that only strictly later ones follow.
     order = ["activity_date_time", "failed", "activity_id"]
     success = F.when(~F.col("failed"), F.struct("activity_date_time", "activity_id"))
-    timeline = Timeline.per_key(events, "contact_id", order, tables.hot("contact_id", TARGET))
+    timeline = _per_person(tables, events, order)
     attempts = timeline.with_running(next=Running.min(success, "after")).rows.where("failed")
     wait = F.col("next.activity_date_time") - F.col("activity_date_time")
     return attempts.select(
@@ -124,12 +125,11 @@ def touch_attribution(
     )
     relevant = touches(tables, "activity_type_id", only=kind.isin(outcome_type, *outreach_types))
     events = relevant.select("contact_id", "activity_id", F.inline(marks))
-    hot = tables.hot("contact_id", TARGET)
     # Decimal shares keep the difference of two long running sums exact.
     credited = (step == 0) & (F.col("open") > 0)
     share = F.when(credited, F.lit(1).cast("decimal(1,0)") / F.col("open"))
     summed = (
-        Timeline.per_key(events, "contact_id", ["at", "edge", "activity_id"], hot)
+        _per_person(tables, events, ["at", "edge", "activity_id"])
         .with_running(open=Running.sum(step))
         .with_running(outcomes=Running.sum(credited.cast("int")), credit=Running.sum(share))
     )
@@ -145,5 +145,10 @@ def touch_attribution(
     )
 
 
+def _per_person(tables: Tables, events: DataFrame, order: Sequence[str]) -> Timeline:
+    hot = frequent_keys(tables.links(TARGET), "contact_id")
+    return Timeline.per_key(events, "contact_id", order, hot)
+
+
 def _month_number(day: str) -> Column:
     return F.year(day) * 12 + F.month(day)

@@ -7,11 +7,17 @@ from pyspark.sql import functions as F
 
 from rollbook.defaults import AS_OF, END, START
 from rollbook.functions.dates import month_of, week_of
-from rollbook.functions.lists import join_list
-from rollbook.operators.participants import existing, links_of, participants, with_mailbox
+from rollbook.functions.lists import join_list, set_digest
+from rollbook.operators.participants import (
+    crowded_activities,
+    existing,
+    links_of,
+    participants,
+    with_mailbox,
+)
 from rollbook.operators.ranking import top_per_group, with_rank
 from rollbook.operators.selection import dated, is_before, live, reported
-from rollbook.operators.skew import grid_join
+from rollbook.operators.skew import grid_join, hot_keys, spread_join
 from rollbook.periods import Period, parse_day
 from rollbook.schemas import ASSIGNEE, COMPLETED, SCHEDULED, SOURCE, TARGET
 from rollbook.sources.tables import Data, Tables
@@ -57,17 +63,9 @@ def assignee_workload(spark: SparkSession, data: Data, as_of: str = AS_OF) -> Da
         F.count_if(overdue).alias("overdue"),
         oldest["activity_id"].alias("oldest_overdue_id"),
     )
-    served = grid_join(
-        existing(tables, tables.links(TARGET)).withColumnRenamed("contact_id", "target_id"),
-        assigned.select("activity_id", "contact_id"),
-        "activity_id",
-        hot_left=tables.hot("activity_id", TARGET),
-        hot_right=tables.hot("activity_id", ASSIGNEE),
-    )
-    people = served.groupBy("contact_id").agg(F.count_distinct("target_id").alias("targets"))
     return (
         with_rank(loads, "activities", "contact_id", "workload_rank")
-        .join(people, "contact_id", "left")
+        .join(_people_served(tables, assigned), "contact_id", "left")
         .join(tables.contacts, "contact_id")
         .select(
             F.col("contact_id").alias("assignee_id"),
@@ -123,6 +121,46 @@ def source_digest(
     )
 
 
+def _people_served(tables: Tables, assigned: DataFrame) -> DataFrame:
+    """Per assignee, the exact number of distinct ``targets`` of their activities.
+
+    The many assignees of a crowded activity are not each paired with its targets. Those who share
+    the same crowded activities form a crew, whose targets are found once for all of them.
+    """
+    targets = existing(tables, tables.links(TARGET)).select(
+        "activity_id", F.col("contact_id").alias("target_id")
+    )
+
+    def pairs(assignments: DataFrame) -> DataFrame:
+        met = tables.join_by_activity(targets, assignments.select("activity_id", "contact_id"))
+        return met.select("contact_id", "target_id").distinct()
+
+    crowded = crowded_activities(assigned)
+    if crowded is None:
+        return pairs(assigned).groupBy("contact_id").agg(F.count("*").alias("targets"))
+
+    in_crowds = materialize(tables.join_by_activity(assigned, crowded, "left_semi"))
+    crew = set_digest("activity_id").alias("crew")
+    crews = materialize(in_crowds.groupBy("contact_id").agg(crew))
+    duties = tables.join_by_contact(in_crowds, crews).select("activity_id", "crew").distinct()
+    met = grid_join(
+        targets,
+        duties,
+        "activity_id",
+        hot_left=tables.hot("activity_id", TARGET),
+        hot_right=hot_keys(duties, "activity_id"),
+    )
+    by_crew = materialize(met.select("crew", "target_id").distinct())
+    personal = pairs(tables.join_by_activity(assigned, crowded, "left_anti"))
+    extra = tables.join_by_contact(personal, crews, "left").join(by_crew, by_crew.columns, "anti")
+    counts = spread_join(crews, by_crew.groupBy("crew").count(), "crew").drop("crew")
+    return (
+        counts.union(extra.groupBy("contact_id").count())
+        .groupBy("contact_id")
+        .agg(F.sum("count").alias("targets"))
+    )
+
+
 def _in_every_grouping(rows: DataFrame, keys: list[str], value: str) -> DataFrame:
     """Each row once per subset of the keys. ``rolled_up`` has a bit for each key made null."""
     masks = F.explode(F.lit(list(range(2 ** len(keys)))))

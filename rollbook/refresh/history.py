@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from rollbook.operators.changes import is_delete
 from rollbook.operators.running import Running, Timeline
-from rollbook.operators.skew import hot_keys
+from rollbook.operators.skew import frequent_keys
 from rollbook.schemas import INT, LONG, TIME, layout
 from rollbook.sources.stored import StoredTable
 from rollbook.sources.tables import Data, Tables
@@ -44,7 +44,7 @@ def status_runs(activities: DataFrame, changes: DataFrame) -> DataFrame:
     states = changed.distinct().unionByName(copied, allowMissingColumns=True)
     state, present = F.struct("absent", "status_id"), ~F.col("absent")
     runs = (
-        Timeline.per_key(states, "activity_id", order, hot_keys(changes, "activity_id"))
+        Timeline.per_key(states, "activity_id", order, frequent_keys(changes, "activity_id"))
         .with_running(previous=Running.max(F.struct(*order, state.alias("state")), "before"))
         .where(~state.eqNullSafe(F.col("previous.state")))
         .with_running(

@@ -1,4 +1,4 @@
-"""Apply the change feeds to stored tables, at a cost that follows the size of the change."""
+"""Apply the change feeds to stored tables, rewriting only the rows that they affect."""
 
 from __future__ import annotations
 

@@ -11,6 +11,8 @@ _SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
     # Split an overloaded join partition even when that costs the next step a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Iterative jobs run the same few plans again and again, more than the default cache holds.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording a Python call site for every column expression slows plan building.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

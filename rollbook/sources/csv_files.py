@@ -43,7 +43,7 @@ def read_deliveries(spark: SparkSession, path: str) -> DataFrame:
     """Files from elsewhere, in whatever state, as rows in the layout of ``export_file``.
 
     ``path`` is a file, folder or glob. A file's office is the name of its folder, and its id is a
-    hash of its path.
+    hash of its path. Files are read in parallel, but each as one value, which limits it to 2 GB.
     """
     found = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
     contents = found.select(

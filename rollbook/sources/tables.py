@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from rollbook.operators.skew import HotKeys, hot_keys, spread_join
+from rollbook.operators.skew import NO_HOT_KEYS, HotKeys, hot_keys, is_small, spread_join
 from rollbook.schemas import TABLES
 
 # An optional extra column of ``activity``: the calendar day of its date. A table that is
@@ -99,15 +99,19 @@ class Tables:
 
     def join_by_activity(self, links: DataFrame, other: DataFrame, how: str = "inner") -> DataFrame:
         """Join rows derived from links on ``activity_id``, spreading the hot activities."""
-        return spread_join(links, other, "activity_id", how, hot=self.hot("activity_id"))
+        return self._join_links(links, other, "activity_id", how)
 
     def join_by_contact(self, links: DataFrame, other: DataFrame, how: str = "inner") -> DataFrame:
         """Join rows derived from links on ``contact_id``, spreading the hot contacts."""
-        return spread_join(links, other, "contact_id", how, hot=self.hot("contact_id"))
+        return self._join_links(links, other, "contact_id", how)
 
     def join_by_owner(self, rows: DataFrame, people: DataFrame, table: str) -> DataFrame:
         """Join rows derived from ``email`` or ``address`` to one row per contact."""
         return spread_join(rows, people, "contact_id", hot=hot_keys(self[table], "contact_id"))
 
+    def _join_links(self, links: DataFrame, other: DataFrame, key: str, how: str) -> DataFrame:
+        hot = NO_HOT_KEYS if is_small(other) else self.hot(key)
+        return spread_join(links, other, key, how, hot=hot)
+
 
 Data = str | os.PathLike | Tables

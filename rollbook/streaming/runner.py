@@ -12,7 +12,7 @@ from pyspark.sql.types import StructField, StructType
 
 from rollbook.schemas import LONG, TABLES
 from rollbook.sources.stored import KeyedTable, Marks, StoredTable
-from rollbook.workspace import materialize, short_lived_scratch
+from rollbook.workspace import materialize, scratch_path, short_lived_scratch
 
 _STATE = "spark.sql.streaming.stateStore"
 _ROCKSDB = {
@@ -104,15 +104,19 @@ def run_stream(
     stream: DataFrame, apply: Callable[[Batch], None], store: str, pace: Pace, mode: str = "append"
 ) -> None:
     """Hand each batch to ``apply`` until the stream has caught up, or for ever."""
+    spark = stream.sparkSession
 
     def handle(rows: DataFrame, number: int) -> None:
-        # Stored first: state then advances exactly once, however often the batch is read.
-        with short_lived_scratch(rows.sparkSession):
-            apply(Batch(materialize(rows), number))
+        # Once stored, the batch can be read repeatedly without advancing the state again, and by
+        # the caller's session, in which adaptive execution is not switched off.
+        with short_lived_scratch(spark):
+            path = scratch_path(spark, "batch")
+            rows.write.parquet(path)
+            apply(Batch(spark.read.schema(rows.schema).parquet(path), number))
 
     trigger = {"processingTime": pace.every} if pace.every else {"availableNow": True}
     writer = stream.writeStream.outputMode(mode).foreachBatch(handle).trigger(**trigger)
-    with _state_on_disk(stream.sparkSession):
+    with _state_settings(spark):
         query = writer.option("checkpointLocation", f"{store}/checkpoint").start()
     try:
         query.awaitTermination()
@@ -121,11 +125,15 @@ def run_stream(
 
 
 @contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Use RocksDB unless the session says otherwise. A query copies its settings when it starts."""
-    unset = [name for name in _ROCKSDB if spark.conf.get(name, None) is None]
+def _state_settings(spark: SparkSession) -> Iterator[None]:
+    """One RocksDB store per core, unless the session says otherwise.
+
+    A query copies its settings when it starts, so the session gets its own back right after.
+    """
+    wanted = {**_ROCKSDB, "spark.sql.shuffle.partitions": spark.sparkContext.defaultParallelism}
+    unset = [name for name in wanted if spark.conf.get(name, None) is None]
     for name in unset:
-        spark.conf.set(name, _ROCKSDB[name])
+        spark.conf.set(name, wanted[name])
     try:
         yield
     finally:

@@ -34,7 +34,9 @@ def add_file(folder: Path | str, name: str, rows: Iterable[Sequence]) -> None:
     dataset.mkdir(parents=True, exist_ok=True)
     records = [dict(zip(schema.names, row, strict=True)) for row in rows]
     number = len(list(dataset.iterdir()))
-    pq.write_table(pa.Table.from_pylist(records, schema), dataset / f"{number}.parquet")
+    # Under a hidden name until it is whole, in case a stream is watching.
+    pq.write_table(pa.Table.from_pylist(records, schema), dataset / ".draft")
+    (dataset / ".draft").rename(dataset / f"{number}.parquet")
 
 
 def activity(activity_id: int, time: str | None = "2024-06-01 12:00", **values: object) -> tuple:

@@ -71,7 +71,7 @@ def test_double_entries_need_the_very_same_targets(spark, tmp_path):
 
 def test_every_close_pair_of_names_is_found_whatever_their_length(spark, tmp_path):
     dice, names = random.Random(1), []
-    for length in (1, 2, 3, 5, 8, 11, 14, 17, 23, 30, 31, 32, 33, 34, 35, 36, 70, 400):
+    for length in (1, 2, 3, 5, 8, 11, 14, 17, 23, 30, 31, 32, *range(62, 69), 400):
         original = dice.choices("abя🙂", k=length)
         for _ in range(14):
             name = list(original)

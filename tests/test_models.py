@@ -170,6 +170,18 @@ def test_everyone_gets_three_other_known_assignees(spark, awkward, as_if_large):
     assert all(len(set(found[target]) & known - {target}) == 3 for target in found)
 
 
+def test_members_known_only_from_an_event_get_its_staff(spark, tmp_path):
+    event = [(1, person, 1) for person in range(20)] + [(1, 0, 3), (1, 30, 3)]
+    alone = [(2, 31, 1), (2, 31, 3), (3, 32, 1)]
+    source = write_tables(
+        tmp_path,
+        activity=map(activity, (1, 2, 3)),
+        activity_contact=event + alone,
+        contact=[(person, None) for person in range(40)],
+    )
+    assert recommendations(spark, source) == {0: [1, 2, 3], 30: [0, 1, 2]}
+
+
 def test_segments_are_compact(spark, medium):
     members = frame(contact_segments(spark, medium))
     points = np.log1p(members.filter(like="touches").to_numpy())

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import random
+import time
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from itertools import count
 
@@ -82,6 +84,23 @@ def test_shuffled_batches_with_crashes_match_the_sql(spark, tmp_path, job, expec
         assert_matches(staging.read(), folder, CSV_IMPORT)
 
 
+def test_a_running_stream_picks_up_new_files(spark, tmp_path):
+    folder = write_tables(tmp_path, activity=[activity(1)])
+    pace = Pace(every="0 seconds")
+    with ThreadPoolExecutor() as pool:
+        running = pool.submit(activities.stream_daily_counts, spark, folder, pace=pace)
+        while not spark.streams.active and not running.done():
+            time.sleep(0.1)
+        [query] = spark.streams.active
+        try:
+            query.processAllAvailable()
+            add_file(folder, "activity", [activity(2)])
+            query.processAllAvailable()
+        finally:
+            query.stop()
+    assert [row.activities for row in running.result().collect()] == [2]
+
+
 def test_a_late_change_joins_two_sessions(spark, tmp_path):
     folder, store = write_tables(tmp_path / "tables"), str(tmp_path / "store")
 

@@ -28,7 +28,20 @@ def test_only_a_blocks_own_scratch_goes_at_its_end(spark):
     assert before.exists() and not inside.exists() and stored_file().exists()
 
 
+def session_without_a_shared_folder(master):
+    chosen = [None]
+    context = SimpleNamespace(
+        master=master, getCheckpointDir=lambda: chosen[-1], setCheckpointDir=chosen.append
+    )
+    return SimpleNamespace(conf={}, sparkContext=context)
+
+
+def test_a_local_session_gets_a_folder_of_its_own_once(tmp_path, monkeypatch):
+    monkeypatch.setattr("tempfile.tempdir", str(tmp_path))
+    session = session_without_a_shared_folder("local[2]")
+    assert [shared_root(session), shared_root(session)] == [str(*tmp_path.iterdir())] * 2
+
+
 def test_a_cluster_never_falls_back_to_a_local_folder():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RollbookError, match="spark.checkpoint.dir"):
-        shared_root(SimpleNamespace(conf={}, sparkContext=context))
+        shared_root(session_without_a_shared_folder("yarn"))
