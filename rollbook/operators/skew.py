@@ -37,11 +37,16 @@ def input_bytes(rows: DataFrame) -> int:
     return sum(int(str(leaves.apply(at).stats().sizeInBytes())) for at in range(leaves.size()))
 
 
+def broadcast_limit(spark: SparkSession) -> int:
+    """The session's broadcast threshold in bytes; negative if broadcasting is switched off."""
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").lower()
+    number, unit = re.fullmatch(r"\s*(-?\d+)([kmgtp]?)b?\s*", threshold).groups()
+    return int(number) * 1024 ** ("", "k", "m", "g", "t", "p").index(unit)
+
+
 def is_small(rows: DataFrame) -> bool:
     """Whether all the input behind ``rows`` is within the session's broadcast threshold."""
-    threshold = rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").lower()
-    number, unit = re.fullmatch(r"\s*(-?\d+)([kmgtp]?)b?\s*", threshold).groups()
-    return input_bytes(rows) <= int(number) * 1024 ** "_kmgtp".index(unit)
+    return input_bytes(rows) <= broadcast_limit(rows.sparkSession)
 
 
 def use_all_cores(rows: DataFrame) -> DataFrame:

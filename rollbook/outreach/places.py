@@ -9,9 +9,8 @@ from rollbook.defaults import END, START
 from rollbook.functions.lists import distinct_list
 from rollbook.functions.text import match_key
 from rollbook.operators.participants import areas, links_of, primary
-from rollbook.operators.selection import reported
+from rollbook.operators.pruning import open_period
 from rollbook.operators.skew import NO_HOT_KEYS, grid_join, hot_keys
-from rollbook.periods import Period
 from rollbook.schemas import TARGET
 from rollbook.sources.tables import Data, Tables
 from rollbook.workspace import materialize
@@ -28,7 +27,7 @@ def area_coverage(spark: SparkSession, data: Data, start: str = START, end: str
     residents = grid_join(
         everyone, areas(tables), "contact_id", "left", hot_left=NO_HOT_KEYS, hot_right=crowded
     )
-    visits = _visits(tables, _target_links(tables, Period.parse(start, end)), residents)
+    visits = _visits(tables, _target_links(*open_period(spark, tables, start, end)), residents)
     reached = F.when(F.col("activity_id").isNotNull(), F.col("contact_id"))
     return (
         residents.unionByName(visits, allowMissingColumns=True)
@@ -49,9 +48,9 @@ def household_mailing_list(
 
     A household is a primary street address and postal code, whatever their outer spaces and case.
     """
-    tables = Tables.of(spark, data)
+    tables, activities = open_period(spark, data, start, end)
     household = ["street_key", "postal_key"]
-    links = _target_links(tables, Period.parse(start, end))
+    links = _target_links(tables, activities)
     targeted = tables.contacts.join(links.select("contact_id").distinct(), "contact_id")
     homes = (
         primary(tables["address"])
@@ -77,9 +76,8 @@ def household_mailing_list(
     return people.join(history, household)
 
 
-def _target_links(tables: Tables, period: Period) -> DataFrame:
-    activities = reported(tables.activities, period).select("activity_id", "activity_date_time")
-    return links_of(tables, activities, TARGET)
+def _target_links(tables: Tables, activities: DataFrame) -> DataFrame:
+    return links_of(tables, activities.select("activity_id", "activity_date_time"), TARGET)
 
 
 def _visits(tables: Tables, links: DataFrame, places: DataFrame) -> DataFrame:

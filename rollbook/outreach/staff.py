@@ -15,10 +15,11 @@ from rollbook.operators.participants import (
     participants,
     with_mailbox,
 )
+from rollbook.operators.pruning import open_period
 from rollbook.operators.ranking import top_per_group, with_rank
-from rollbook.operators.selection import dated, is_before, live, reported
+from rollbook.operators.selection import dated, is_before, live
 from rollbook.operators.skew import grid_join, hot_keys, spread_join
-from rollbook.periods import Period, parse_day
+from rollbook.periods import parse_day
 from rollbook.schemas import ASSIGNEE, COMPLETED, SCHEDULED, SOURCE, TARGET
 from rollbook.sources.tables import Data, Tables
 from rollbook.workspace import materialize
@@ -88,8 +89,7 @@ def source_digest(
     It says how many they were, how many are still scheduled or have no assignee, and which are
     the latest.
     """
-    tables = Tables.of(spark, data)
-    activities = reported(tables.activities, Period.parse(start, end))
+    tables, activities = open_period(spark, data, start, end)
     assigned = existing(tables, links_of(tables, activities.select("activity_id"), ASSIGNEE))
     staffed = assigned.select("activity_id", F.lit(True).alias("staffed")).distinct()
     described = activities.select(

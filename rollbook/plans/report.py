@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from rollbook.defaults import END, REPORTED_TYPES, START
 from rollbook.functions.lists import as_list, items_within
 from rollbook.operators.participants import distinct_emails, links_of, primary
+from rollbook.operators.pruning import open_period, within_reach
 from rollbook.operators.ranking import top_per_group
 from rollbook.operators.selection import reported
 from rollbook.periods import Period
@@ -34,20 +35,22 @@ def activity_report(
     start: str = START,
     end: str = END,
     types: Sequence[int] = REPORTED_TYPES,
+    collation: str | None = None,
 ) -> DataFrame:
     """Each live activity of the types and days, with its assignees, targets and sources.
 
     A list holds the distinct names, ids or primary emails of the existing contacts in one role,
     and is null if there are none. Lists are sorted separately, so they do not line up by position;
     ``nested_report`` keeps each person's values together. Activities without contacts stay.
+    Text is compared exactly, unless a Spark ``collation`` is named.
     """
-    return report_for(Tables.of(spark, data), Period.parse(start, end), types)
+    period, tables = Period.parse(start, end), Tables.of(spark, data)
+    return report_of(tables, reported(tables.activities, period, types), collation)
 
 
 def nested_report(spark: SparkSession, data: Data, start: str = START, end: str = END) -> DataFrame:
     """The reported activities with an array of participants: role, id, name and emails of each."""
-    tables = Tables.of(spark, data)
-    activities = reported(tables.activities, Period.parse(start, end))
+    tables, activities = open_period(spark, data, start, end)
     people = tables.contacts.join(distinct_emails(tables), "contact_id", "left").withColumn(
         "emails", F.coalesce("emails", F.array())
     )
@@ -67,11 +70,9 @@ def nested_report(spark: SparkSession, data: Data, start: str = START, end: str
     )
 
 
-def report_for(
-    tables: Tables, period: Period | None = None, types: Sequence[int] = REPORTED_TYPES
-) -> DataFrame:
+def report_for(tables: Tables, period: Period | None = None) -> DataFrame:
     """The report for a period, or for every dated activity."""
-    return report_of(tables, reported(tables.activities, period, types))
+    return report_of(tables, reported(tables.activities, period))
 
 
 def report_of(tables: Tables, activities: DataFrame, collation: str | None = None) -> DataFrame:
@@ -80,7 +81,7 @@ def report_of(tables: Tables, activities: DataFrame, collation: str | None = Non
     All roles are aggregated in one pass, so an activity costs the sum of its roles' sizes rather
     than their product. Its long texts join last and are shuffled at most once.
     """
-    lists = role_lists(listed_people(tables, activities), collation)
+    lists = role_lists(listed_people(within_reach(tables, activities), activities), collation)
     return activities.join(lists, "activity_id", "left").select(REPORT.names)
 
 

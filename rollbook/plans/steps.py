@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from rollbook.defaults import END, REPORTED_TYPES, START
 from rollbook.functions.lists import LENIENT_COLLATION, distinct_list
 from rollbook.operators.participants import contact_cards, contact_rows, links_of
+from rollbook.operators.pruning import open_period
 from rollbook.operators.ranking import page, row_count
 from rollbook.operators.selection import dated, live, of_types, reported
 from rollbook.operators.shaping import downstream, with_headers
@@ -43,7 +44,7 @@ def role_links(
     spark: SparkSession, data: Data, start: str = START, end: str = END, role: int = TARGET
 ) -> DataFrame:
     """The reported activities' links in one role, repeated and dangling ones included."""
-    tables, activities = _reported(spark, data, start, end)
+    tables, activities = open_period(spark, data, start, end)
     return links_of(tables, activities.select("activity_id"), role)
 
 
@@ -51,7 +52,7 @@ def contact_lookup(
     spark: SparkSession, data: Data, start: str = START, end: str = END
 ) -> DataFrame:
     """The reported activities' links with their contact's name. Dangling links drop out here."""
-    tables, activities = _reported(spark, data, start, end)
+    tables, activities = open_period(spark, data, start, end)
     named = contact_rows(tables, links_of(tables, activities.select("activity_id"), *ROLES))
     return named.select("activity_id", "record_type_id", "contact_id", "sort_name")
 
@@ -86,12 +87,12 @@ def group_by_activity(
     spark: SparkSession, data: Data, start: str = START, end: str = END
 ) -> DataFrame:
     """The seven lists of each reported activity that has contacts, before its own columns join."""
-    return role_lists(listed_people(*_reported(spark, data, start, end)))
+    return role_lists(listed_people(*open_period(spark, data, start, end)))
 
 
 def found_rows(spark: SparkSession, data: Data, start: str = START, end: str = END) -> DataFrame:
     """How many rows the paged report has on all its pages together."""
-    return row_count(ids_with_contacts(*_reported(spark, data, start, end)))
+    return row_count(ids_with_contacts(*open_period(spark, data, start, end)))
 
 
 def activity_page(
@@ -103,7 +104,7 @@ def activity_page(
     page_size: int = PAGE_SIZE,
 ) -> DataFrame:
     """One page of the reported activities themselves, with or without contacts."""
-    _, activities = _reported(spark, data, start, end)
+    activities = reported(Tables.of(spark, data).activities, Period.parse(start, end))
     columns = activities.select("activity_id", *ACTIVITY_ATTRIBUTES)
     return page(columns, "activity_id", offset, page_size)
 
@@ -138,8 +139,8 @@ def widened_target_rows(
     spark: SparkSession, data: Data, start: str = START, end: str = END
 ) -> DataFrame:
     """The staged table with its target rows only."""
-    tables, activities = _reported(spark, data, start, end)
-    targets = widened_targets(tables, activities.select("activity_id"))
+    tables, activities = open_period(spark, data, start, end)
+    targets = widened_targets(tables, activities)
     return with_attributes(tables, targets, activities).select(*STAGED_COLUMNS)
 
 
@@ -147,13 +148,7 @@ def stacked_role_rows(
     spark: SparkSession, data: Data, start: str = START, end: str = END
 ) -> DataFrame:
     """The staged table's rows of all three roles, before the activity's own columns join."""
-    tables, activities = _reported(spark, data, start, end)
-    return stacked_roles(tables, activities.select("activity_id"))
-
-
-def _reported(spark: SparkSession, data: Data, start: str, end: str) -> tuple[Tables, DataFrame]:
-    tables = Tables.of(spark, data)
-    return tables, reported(tables.activities, Period.parse(start, end))
+    return stacked_roles(*open_period(spark, data, start, end))
 
 
 def _target_list(spark: SparkSession, data: Data, as_list: Column) -> DataFrame:

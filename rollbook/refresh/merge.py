@@ -13,6 +13,7 @@ from rollbook.operators.changes import (
     latest_of,
     written_rows,
 )
+from rollbook.operators.pruning import within_reach
 from rollbook.operators.selection import reported
 from rollbook.operators.shaping import downstream
 from rollbook.operators.skew import spread_join
@@ -95,7 +96,8 @@ def target_delta(spark: SparkSession, data: Data, start: str = START, end: str =
     """
     tables, period = Tables.of(spark, data), Period.parse(start, end)
     candidates = materialize(_changed_and_alike(tables, period))
-    lists = role_lists(listed_people(tables, candidates.select("activity_id").distinct()))
+    ids = candidates.select("activity_id").distinct()
+    lists = role_lists(listed_people(within_reach(tables, ids), ids))
     return (
         downstream(candidates.join(lists, "activity_id", "left"), "before", "after")
         .groupBy(DOWNSTREAM.names)

@@ -50,7 +50,7 @@ def validate_export(
 def ensure_table(spark: SparkSession, data: Data, path: str | None = None) -> DataFrame:
     """Return the stored downstream table, first creating it from the last load if it is absent."""
     target = StoredTable(spark, path or scratch_path(spark, "target"), DOWNSTREAM)
-    if not target.exists():
+    if target.ensure():
         target.replace(Tables.of(spark, data)["report_target"])
     return target.read()
 

@@ -52,10 +52,11 @@ def short_lived_scratch(spark: SparkSession) -> Iterator[None]:
 
 
 def _application_folder(spark: SparkSession) -> str:
-    root = shared_root(spark)
-    if root not in _application_folders:
-        _application_folders[root] = Folder(spark, root).temporary_subfolder("rollbook").path
-    return _application_folders[root]
+    application = spark.sparkContext.applicationId
+    if application not in _application_folders:
+        folder = Folder(spark, shared_root(spark)).temporary_subfolder("rollbook")
+        _application_folders[application] = folder.path
+    return _application_folders[application]
 
 
 def materialize(rows: DataFrame) -> DataFrame:
