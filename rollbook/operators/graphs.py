@@ -8,14 +8,15 @@ from functools import cached_property, reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rollbook.operators.skew import HotKeys, hot_keys, spread_join
+from rollbook.operators.skew import HotKeys, grid_join, hot_keys, spread_join
 from rollbook.workspace import materialize, materialize_measuring
 
 # The node through which PageRank hands out what all nodes receive alike. No real id is this small.
 _EVERYONE = -(2**63)
-# How many steps run as one Spark plan before their result is stored.
+# How many iterations run as one Spark plan before their result is stored.
 _RANK_STEPS_PER_PASS = 5
-_HOPS_PER_PASS = 4
+# Joining this many pairs of edges is worth it even if the graph itself is smaller.
+_CHEAP_PAIRS = 1_000_000
 
 
 class Graph:
@@ -23,12 +24,17 @@ class Graph:
 
     ``edges`` has ``node``, ``next``, ``weight`` and ``to_hub``. Where ``to_hub`` is set, ``next``
     names a hub, and the edge stands for one to each of the hub's ``exits`` (``hub``, ``next``).
+    The edges are stored when they are first used.
     """
 
     def __init__(self, edges: DataFrame, exits: DataFrame | None = None) -> None:
-        self.edges = materialize(edges.select("node", "next", "weight", "to_hub"))
+        self._planned = edges.select("node", "next", "weight", "to_hub")
         self.exits = exits
 
+    @cached_property
+    def edges(self) -> DataFrame:
+        return materialize(self._planned)
+
     @cached_property
     def busy_nodes(self) -> HotKeys:
         return hot_keys(self.edges, "node")
@@ -64,12 +70,16 @@ class Graph:
             weights = weights.union(via_hubs.select("node", F.col("weight") * F.col("count")))
         return weights.groupBy("node").agg(F.sum("weight").alias("out_weight"))
 
+    def unweighted(self) -> Graph:
+        return Graph(self._planned.withColumn("weight", F.lit(1)), self.exits)
+
     def without_edges_into(self, nodes: DataFrame) -> Graph:
         closed = nodes.select(F.col("node").alias("next"), F.lit(False).alias("to_hub"))
         edges = spread_join(self.edges, closed, ["next", "to_hub"], "left_anti")
         if self.exits is None:
             return Graph(edges)
-        return Graph(edges, materialize(spread_join(self.exits, closed, "next", "left_anti")))
+        exits = materialize(spread_join(self.exits, closed, "next", "left_anti"))
+        return Graph(edges.where(~F.col("to_hub"))) if exits.isEmpty() else Graph(edges, exits)
 
 
 def page_rank(graph: Graph, iterations: int, damping: float = 0.85) -> DataFrame:
@@ -123,24 +133,43 @@ def distances(graph: Graph, seeds: DataFrame) -> DataFrame:
     """Each reachable ``node`` with its ``hops`` from the nearest seed, and that seed as ``origin``.
 
     Of equally near seeds the smallest counts. This is a breadth-first search that drops the edges
-    into nodes it has reached, so the long thin end of a search runs on a small table.
+    into nodes it has reached. Whenever what is left is thin enough, every two edges in a row get a
+    shortcut, which doubles the hops that a pass covers. So long chains take few passes.
     """
     newest = materialize(
         seeds.toDF("node").select("node", F.lit(0).alias("hops"), F.col("node").alias("origin"))
     )
-    reached, hops, farthest = [newest], 0, 0
+    graph = graph.unweighted()
+    affordable = max(graph.edges.count(), _CHEAP_PAIRS)
+    reached, hops, farthest, span = [newest], 0, 0, 1
     while farthest == hops:
         graph = graph.without_edges_into(newest)
+        if hops and graph.exits is None and _edge_pairs(graph) <= affordable:
+            graph, span = _with_shortcuts(graph), 2 * span
         frontier = newest.where(F.col("hops") == hops).drop("hops").toDF("node", "value")
-        walks = []
-        for _ in range(_HOPS_PER_PASS):
-            frontier, hops = graph.advance(frontier, F.col("value"), F.min), hops + 1
-            walks.append(frontier.withColumn("hops", F.lit(hops)))
-        nearest = F.min(F.struct("hops", F.col("value").alias("origin"))).alias("nearest")
-        shortest = reduce(DataFrame.union, walks).groupBy("node").agg(nearest)
-        newest, found = materialize_measuring(
-            shortest.select("node", "nearest.*"), far=F.max("hops")
-        )
+        route = F.struct((F.col("weight") + hops).alias("hops"), F.col("value").alias("origin"))
+        arrived = graph.advance(frontier, route, F.min).select("node", "value.*")
+        newest, found = materialize_measuring(arrived, farthest=F.max("hops"))
         reached.append(newest)
-        farthest = found["far"]
+        hops, farthest = hops + span, found["farthest"]
     return reduce(DataFrame.union, reached)
+
+
+def _edge_pairs(graph: Graph) -> float:
+    """How many pairs of edges follow one another."""
+    ends = graph.edges.select(F.posexplode(F.array("node", "next")).alias("entering", "end"))
+    entering = F.sum("entering").cast("double")
+    through = ends.groupBy("end").agg((entering * (F.count("*") - entering)).alias("pairs"))
+    return through.agg(F.sum("pairs")).first()[0] or 0
+
+
+def _with_shortcuts(graph: Graph) -> Graph:
+    """The graph with an edge for every two in a row. Weights are lengths."""
+    first = graph.edges.select("node", "next", "weight").toDF("node", "via", "so_far")
+    second = graph.edges.withColumnRenamed("node", "via")
+    pairs = grid_join(
+        first, second, "via", hot_left=hot_keys(first, "via"), hot_right=graph.busy_nodes
+    )
+    shortcuts = pairs.select("node", "next", F.col("so_far") + F.col("weight"), "to_hub")
+    routes = graph.edges.union(shortcuts).where(F.col("node") != F.col("next"))
+    return Graph(routes.groupBy("node", "next", "to_hub").agg(F.min("weight").alias("weight")))

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from rollbook.operators.skew import NO_HOT_KEYS, HotKeys, hot_keys, is_small, spread_join
+from rollbook.operators.skew import HotKeys, hot_keys, is_small, spread_join
 from rollbook.schemas import TABLES
 
 # An optional extra column of ``activity``: the calendar day of its date. A table that is
@@ -110,8 +110,10 @@ class Tables:
         return spread_join(rows, people, "contact_id", hot=hot_keys(self[table], "contact_id"))
 
     def _join_links(self, links: DataFrame, other: DataFrame, key: str, how: str) -> DataFrame:
-        hot = NO_HOT_KEYS if is_small(other) else self.hot(key)
-        return spread_join(links, other, key, how, hot=hot)
+        """``other`` must have no more rows than the tables it comes from, whose size is checked."""
+        if is_small(other):
+            return links.join(F.broadcast(other), key, how)
+        return spread_join(links, other, key, how, hot=self.hot(key))
 
 
 Data = str | os.PathLike | Tables

@@ -62,11 +62,12 @@ def meetings(folder, cast):
 
 
 def test_a_long_chain_that_loops_back_is_followed_to_its_end(spark, tmp_path):
-    chain = [(None, person, person + 1) for person in range(1, 21)]
-    source = meetings(tmp_path, [(0, 0, 1), *chain, (None, 21, 3), (None, 50, 51)])
+    chain = [(None, person, person + 1) for person in range(1, 300)]
+    detours = [(None, 300, 3), (None, 40, 47), (None, 90, 20), (400, 400, 280)]
+    source = meetings(tmp_path, [(0, 0, 1), *chain, *detours, (None, 500, 501)])
     assert_matches(reach.outreach_distance(spark, source), source, sql.OUTREACH_DISTANCE)
     chains = {row.contact_id: row[1:] for row in reach.referral_chains(spark, source).collect()}
-    assert (chains[0], chains[21]) == ((None, 0, 0, 21), (20, 0, 21, 0))
+    assert (chains[0], chains[300]) == ((None, 0, 0, 300), (299, 0, 300, 0))
 
 
 def test_planted_teams_are_found_despite_a_shared_account(spark, tmp_path):
