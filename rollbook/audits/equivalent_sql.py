@@ -5,10 +5,12 @@ from rollbook.plans.equivalent_sql import (
     IN_2024,
     IS_LIVE,
     IS_REPORTED,
+    NINE_COLUMNS,
     SEPARATOR,
     cut,
     linked,
     list_items,
+    report,
 )
 
 SOURCE_SMOKE_CHECK = f"""
@@ -154,3 +156,17 @@ LIST_UNPACK = f"""
     SELECT list_name, item, count(*) AS activities, min(activity_date_act) AS first_date,
         max(activity_date_act) AS last_date
     FROM items GROUP BY ALL"""
+
+TARGET_RECONCILIATION = f"""
+    WITH expected AS (SELECT {NINE_COLUMNS} FROM {report("true")})
+    SELECT date_trunc('month', Activity_Date_act)::DATE AS month_start,
+        count(*) FILTER (side = 'report') AS report_rows,
+        count(*) FILTER (side = 'target') AS target_rows,
+        count(*) FILTER (side = 'missing') AS missing_rows,
+        count(*) FILTER (side = 'stale') AS stale_rows
+    FROM (
+        SELECT *, 'report' AS side FROM expected
+        UNION ALL SELECT *, 'target' FROM report_target
+        UNION ALL SELECT *, 'missing' FROM (FROM expected EXCEPT ALL FROM report_target)
+        UNION ALL SELECT *, 'stale' FROM (FROM report_target EXCEPT ALL FROM expected))
+    GROUP BY ALL"""

@@ -41,7 +41,7 @@ def judged_records(files: DataFrame, prefix: str = HEADER_PREFIX) -> DataFrame:
         .withColumn("layout", computed_once(_layout(F.col("header"), prefix)))
         .select(*_FILE_COLUMNS, "layout", F.posexplode_outer(csv_text.records(text)))
         .withColumn("fields", computed_once(csv_text.escaped_fields(F.col("col"))))
-        .withColumn("typed", computed_once(_typed_values()))
+        .withColumn("typed", _typed_values())
         .withColumn("record_no", F.coalesce("pos", F.lit(0)))
     )
     reason = (
@@ -53,11 +53,11 @@ def judged_records(files: DataFrame, prefix: str = HEADER_PREFIX) -> DataFrame:
         .when(F.col("typed.activity_date_time").isNull(), "bad_date")
         .when(F.length("typed.subject") > SUBJECT_WIDTH, "long_subject")
     )
-    return split.select(
+    return split.withColumn("reason", computed_once(reason)).select(
         *_FILE_COLUMNS,
         "record_no",
-        reason.alias("reason"),
-        F.when(reason.isNotNull(), F.col("col")).alias("record_text"),
+        "reason",
+        F.when(F.col("reason").isNotNull(), F.col("col")).alias("record_text"),
         "typed.*",
     )
 

@@ -7,7 +7,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from rollbook.audits import duplicates, links, lists, volumes
+from rollbook.audits import duplicates, links, lists, reconciliation, volumes
 from rollbook.audits import equivalent_sql as sql
 from rollbook.errors import ValidationError
 from rollbook.operators.shaping import downstream
@@ -15,7 +15,7 @@ from rollbook.operators.similarity import within_two_edits
 from rollbook.plans.report import activity_report
 from rollbook.sources.tables import Tables
 from tests.compare import assert_matches, each_job
-from tests.tables import activity, write_tables
+from tests.tables import activity, at, write_tables
 
 
 @each_job(
@@ -30,6 +30,7 @@ from tests.tables import activity, write_tables
     (lists.validate_contract, sql.VALIDATE_CONTRACT),
     (lists.list_truncation, sql.LIST_TRUNCATION),
     (lists.list_unpack, sql.LIST_UNPACK),
+    (reconciliation.target_reconciliation, sql.TARGET_RECONCILIATION),
 )
 def test_audit_matches_its_sql(spark, folder, job, expected):
     assert_matches(job(spark, folder), folder, expected)
@@ -58,6 +59,15 @@ def test_the_contract_check_names_what_failed(spark, tmp_path, spoil, named):
         lists.require_contract(spoil(rows))
 
 
+def test_reconciliation_counts_copies_and_tells_null_from_empty(spark, tmp_path):
+    row = (None, None, None, None, 35, "Visit", at("2024-06-01 12:00"), 2, None)
+    source = write_tables(
+        tmp_path, activity=map(activity, range(3)), report_target=[row, row, (*row[:-1], "")]
+    )
+    [june] = reconciliation.target_reconciliation(spark, source).collect()
+    assert june[1:] == (3, 3, 1, 1)
+
+
 def test_double_entries_need_the_very_same_targets(spark, tmp_path):
     targets = {1: [1, 4], 2: [4, 1, 1, 99], 3: [2, 3], 4: [1], 5: [99], 6: [99]}
     source = write_tables(

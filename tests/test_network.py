@@ -70,6 +70,17 @@ def test_a_long_chain_that_loops_back_is_followed_to_its_end(spark, tmp_path):
     assert (chains[0], chains[300]) == ((None, 0, 0, 300), (299, 0, 300, 0))
 
 
+def test_everyone_who_met_someone_is_in_one_community(spark, awkward, as_if_large):
+    met = duck_rows(
+        awkward,
+        f"""SELECT DISTINCT contact_id FROM {linked(f"{IS_LIVE} AND record_type_id IN (1, 2, 3)")}
+        QUALIFY count(DISTINCT contact_id) OVER (PARTITION BY activity_id) > 1""",
+    )
+    found = contact_communities(spark, awkward).collect()
+    assert sorted(row[:1] for row in found) == sorted(met)
+    assert all(row.community_id <= row.contact_id and 0 <= row.inside_share <= 1 for row in found)
+
+
 def test_planted_teams_are_found_despite_a_shared_account(spark, tmp_path):
     dice, desk, cast = random.Random(0), 9999, []
     for _ in range(4000):
