@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rollbook.deliveries.records import delivered_files, report_headers
+from rollbook.deliveries.records import delivered_files, expected_headers
 from rollbook.errors import ValidationError
 from rollbook.functions import csv_text
 from rollbook.functions.text import computed_once
@@ -67,7 +67,7 @@ def export_drift_audit(spark: SparkSession, data: Data, prefix: str = HEADER_PRE
     compared by SHA-256, so that no file's text has to be shuffled.
     """
     text, header = F.col("csv_text"), F.col("header")
-    names = report_headers(prefix)
+    names = expected_headers(prefix)
     widths = F.transform(csv_text.records(text), lambda one: F.size(csv_text.escaped_fields(one)))
     short = F.filter("widths", lambda width: width < F.size(header))
     long = F.filter("widths", lambda width: width > F.size(header))

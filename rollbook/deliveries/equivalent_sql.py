@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from rollbook.deliveries.records import report_headers
+from rollbook.deliveries.records import expected_headers
 from rollbook.plans.equivalent_sql import NINE_COLUMNS
 
-_HEADERS = str(report_headers())
+_HEADERS = str(expected_headers())
 
 DELIVERED_RECORDS = r"""
     WITH split AS (

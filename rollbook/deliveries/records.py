@@ -16,7 +16,7 @@ _FILE_COLUMNS = ("file_id", "office", "file_name", "received_at")
 _TEXT_COLUMNS = [column for column in DOWNSTREAM_NAMES if REPORT[column].dataType == TEXT]
 
 
-def report_headers(prefix: str = HEADER_PREFIX) -> list[str]:
+def expected_headers(prefix: str = HEADER_PREFIX) -> list[str]:
     return [prefix + HEADERS[column] for column in REPORT.names]
 
 
@@ -103,7 +103,7 @@ def _split(files: DataFrame) -> DataFrame:
 
 def _layout(header: Column, prefix: str) -> Column:
     """A header's width, what is wrong with it if anything, and where each report column is."""
-    names = report_headers(prefix)
+    names = expected_headers(prefix)
     known = F.filter(header, lambda name: name.isin(names))
     fault = (
         F.when(F.size(header) == 0, "no_header")

@@ -110,5 +110,6 @@ def _sharing_a_deletion(spellings: DataFrame) -> DataFrame:
 
 def _matched(signed: DataFrame, others: DataFrame) -> DataFrame:
     # Spark's size estimate knows nothing of how many signatures a row gives, and would broadcast.
-    joined = signed.hint("merge").join(others.toDF("signature", "other"), "signature")
-    return joined.select("one", "other")
+    joined = signed.hint("merge").alias("left").join(others.alias("right"), "signature")
+    # Renamed only now, so that a self-join can use one shuffle for both sides.
+    return joined.select("left.one", F.col("right.one").alias("other"))

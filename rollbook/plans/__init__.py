@@ -1 +1 @@
-"""The reports, as lazy DataFrame plans over the five source tables."""
+"""The reports, as DataFrame plans over the five source tables."""

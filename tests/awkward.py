@@ -8,7 +8,7 @@ from __future__ import annotations
 import random
 from datetime import timedelta
 
-from rollbook.deliveries.records import report_headers
+from rollbook.deliveries.records import expected_headers
 from tests.tables import at, csv_text, record
 
 _TIMES = [
@@ -127,7 +127,7 @@ def awkward_tables(seed: int = 0) -> dict[str, list[tuple]]:
 
 
 def _export_files(dice: random.Random) -> list[tuple]:
-    pick, headers = dice.choice, report_headers()
+    pick, headers = dice.choice, expected_headers()
     numbers = [*["35", "007"] * 8, "", "-1", " 7", "７", "1234567890", "7\n"]
     times = [
         *["2024-03-10 02:30:00", "20240229235959", "0001-01-01 00:00:00", "99991231235959"] * 4,

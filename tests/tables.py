@@ -15,7 +15,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from rollbook.deliveries.records import report_headers
+from rollbook.deliveries.records import expected_headers
 from rollbook.schemas import REPORT, TABLES
 
 at = datetime.fromisoformat
@@ -76,7 +76,7 @@ def record(**values: object) -> list:
 def csv_text(*records: Sequence, header: Sequence[str] | None = None, ending: str = "\r\n") -> str:
     """A file as Python's CSV writer makes it, by default under the report's headers."""
     lines = []
-    for fields in (report_headers() if header is None else header, *records):
+    for fields in (expected_headers() if header is None else header, *records):
         line = io.StringIO()
         csv.writer(line).writerow(fields)
         lines.append(line.getvalue().removesuffix("\r\n") + ending)
