@@ -20,6 +20,11 @@ class Folder:
     def __truediv__(self, name: str) -> Folder:
         return Folder(self.spark, f"{self.path}/{name}")
 
+    @property
+    def address(self) -> str:
+        """The path with its file system spelled out, for readers that lack Spark's defaults."""
+        return self._files.makeQualified(self._path).toString()
+
     def holds(self, name: str) -> bool:
         return self._files.exists(self._path_of(self._path, name))
 
@@ -37,11 +42,14 @@ class Folder:
             stream.close()
 
     def publish_text(self, name: str, text: str) -> bool:
+        return self.publish_bytes(name, text.encode())
+
+    def publish_bytes(self, name: str, content: bytes) -> bool:
         """Make a new file appear whole. If the name is taken, change nothing and return false."""
         draft = self._path_of(self._path, f".draft-{uuid.uuid4().hex}")
         stream = self._files.create(draft, False)
         try:
-            stream.write(bytearray(text.encode()))
+            stream.write(bytearray(content))
         finally:
             stream.close()
         if not self.holds(name) and self._files.rename(draft, self._path_of(self._path, name)):

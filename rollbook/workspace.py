@@ -51,6 +51,21 @@ def short_lived_scratch(spark: SparkSession) -> Iterator[None]:
             _block_folder.reset(token)
 
 
+@contextmanager
+def short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Free each action's shuffle files as soon as it ends, not at some later garbage collection.
+
+    This suits a run of steps that store their results, and so never read a shuffle again.
+    """
+    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
 def _application_folder(spark: SparkSession) -> str:
     application = spark.sparkContext.applicationId
     if application not in _application_folders:
