@@ -15,3 +15,7 @@ class ValidationError(RollbookError):
 
 class WriteConflictError(RollbookError):
     """Another writer changed a table first. Nothing was published, so the job can run again."""
+
+
+class UnreachableError(RollbookError):
+    """A database is not there, or does not accept the login."""

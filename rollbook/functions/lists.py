@@ -7,6 +7,8 @@ import re
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from rollbook.functions.text import bare_letters
+
 SEPARATOR = "\n\n;"
 
 # Treats spellings that differ in case, accents or trailing spaces as one value.
@@ -65,11 +67,24 @@ def distinct_list(
     return as_list(F.collect_set(value), separator, collation)
 
 
+def spelling_keys(text: Column, collation: str) -> list[Column]:
+    """What two texts must agree in to be one value.
+
+    By itself the lenient collation would also merge ligatures, wide and raised forms, the two kana
+    and texts with invisible characters. A second key keeps those apart.
+    """
+    keys = [F.collate(text, collation).alias("collated")]
+    if collation == LENIENT_COLLATION:
+        keys.append(bare_letters(F.rtrim(text)).alias("bare"))
+    return keys
+
+
 def _one_spelling_each(values: Column, collation: str) -> Column:
     """Sort and compare neighbours; ``array_distinct`` is quadratic on collated text."""
 
     def keyed(value: Column) -> Column:
-        return F.struct(F.collate(value, collation).alias("key"), value.alias("spelling"))
+        key = F.struct(*spelling_keys(value, collation))
+        return F.struct(key.alias("key"), value.alias("spelling"))
 
     def first_of_each(ordered: Column) -> Column:
         kept = F.filter(ordered, lambda item, at: ~item.key.eqNullSafe(F.get(ordered, at - 1).key))

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import unicodedata
+from functools import cache
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -15,6 +18,12 @@ def match_key(column: str) -> Column:
     return F.when(F.trim(column) != "", F.lower(F.trim(column)))
 
 
+def bare_letters(text: Column) -> Column:
+    """The text in lower case and without accents, whether they are composed or combining."""
+    unaccented = F.regexp_replace(F.translate(F.lower(text), *_accented()), r"\p{M}", "")
+    return F.when(F.length(text) == F.octet_length(text), F.lower(text)).otherwise(unaccented)
+
+
 def postal_area(column: str) -> Column:
     """A postal code without its extension and outer spaces; null if nothing is left."""
     return null_if_empty(F.trim(F.substring_index(column, "-", 1)))
@@ -36,3 +45,14 @@ def cut_to_bytes(text: Column, limit: int) -> Column:
 def computed_once(value: Column) -> Column:
     """Select a costly value so that later filters and projections reuse it, not repeat it."""
     return F.explode(F.array(value))
+
+
+@cache
+def _accented() -> tuple[str, str]:
+    """The small letters that Unicode composes of another and marks, and that other for each."""
+    bases = {"ς": "σ"}
+    for letter in map(chr, range(0x10000)):
+        base, *marks = unicodedata.normalize("NFD", letter)
+        if letter.isalpha() and letter == letter.lower() and any(map(unicodedata.combining, marks)):
+            bases[letter] = base
+    return "".join(bases), "".join(bases.values())

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from rollbook.functions.text import postal_area
 from rollbook.operators.selection import dated, live
-from rollbook.operators.skew import NO_HOT_KEYS, HotKeys, grid_join, hot_keys
+from rollbook.operators.skew import NO_HOT_KEYS, HotKeys, grid_join
 from rollbook.schemas import TARGET
 from rollbook.sources.tables import Tables
 from rollbook.workspace import materialize_measuring
@@ -75,8 +75,7 @@ def contact_cards(tables: Tables, *primaries: str) -> tuple[DataFrame, HotKeys]:
     """
     cards, hot = tables.contacts, NO_HOT_KEYS
     for name in primaries:
-        rows = primary(tables[name])
-        crowded = hot_keys(rows, "contact_id")
+        rows, crowded = primary(tables[name]), tables.hot_owners(name)
         cards = grid_join(cards, rows, "contact_id", "left", hot_left=hot, hot_right=crowded)
         hot |= crowded
     return cards, hot

@@ -6,17 +6,46 @@ report on a single day, because it learns how few the activities are only after
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from dataclasses import dataclass
+from functools import reduce
+from operator import or_
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.operators.selection import reported
 from rollbook.operators.skew import broadcast_limit, is_small
 from rollbook.periods import Period
+from rollbook.schemas import PERSONAL
 from rollbook.sources.tables import Data, Tables
 from rollbook.workspace import materialize_measuring
 
 _ID_BYTES = 8
-_OWNER = {"contact": "id", "email": "contact_id", "address": "contact_id"}
+# Ids that fill less of their range than this are described by up to 2 ** _BUCKET_BITS + 1 ranges.
+_DENSE_SHARE = 1 / 16
+_BUCKET_BITS = 5
+
+
+@dataclass(frozen=True)
+class IdRanges:
+    """A few ranges that hold all of ``count`` ids, as a filter that scans can skip files by."""
+
+    count: int
+    ranges: tuple[tuple[int, int], ...]
+
+    @classmethod
+    def of(cls, rows: DataFrame, column: str) -> IdRanges:
+        """Scattered ids get a range per bucket, so a stray id does not widen the others' range."""
+        extremes = F.min(column), F.max(column)
+        count, low, high = rows.agg(F.count(column), *extremes).first()
+        if not count or count > _DENSE_SHARE * (high - low):
+            return cls(count, ((low, high),) if count else ())
+        bucket = F.shiftright(column, max((high - low).bit_length() - _BUCKET_BITS, 0))
+        buckets = rows.dropna(subset=column).groupBy(bucket).agg(*extremes).collect()
+        return cls(count, tuple(sorted(row[1:] for row in buckets)))
+
+    def hold(self, column: str) -> Column:
+        return reduce(or_, (F.col(column).between(*ends) for ends in self.ranges), F.lit(False))
 
 
 def open_period(spark: SparkSession, data: Data, start: str, end: str) -> tuple[Tables, DataFrame]:
@@ -29,16 +58,16 @@ def open_period(spark: SparkSession, data: Data, start: str, end: str) -> tuple[
 def within_reach(tables: Tables, activities: DataFrame) -> Tables:
     """The tables without links and people that cannot belong to any of these activities.
 
-    The activities' range of ids always reaches the scan of the links. Activity ids, and then
+    The activities' ranges of ids always reach the scan of the links. Activity ids, and then
     contact ids, are also broadcast as filters, each only if a count shows that they fit.
     """
     if is_small(tables.links()):
         return tables
     few = broadcast_limit(tables.spark) // _ID_BYTES
     ids = activities.select("activity_id")
-    count, low, high = ids.agg(F.count("*"), F.min("activity_id"), F.max("activity_id")).first()
-    links = tables.links().where(F.col("activity_id").between(low, high))
-    if count > few:
+    reach = IdRanges.of(ids, "activity_id")
+    links = tables.links().where(reach.hold("activity_id"))
+    if reach.count > few:
         return tables.replacing(activity_contact=links)
 
     links, found = materialize_measuring(_among(links, "activity_id", ids), links=F.count("*"))
@@ -49,10 +78,19 @@ def within_reach(tables: Tables, activities: DataFrame) -> Tables:
 
     def narrowed(name: str) -> DataFrame:
         rows = tables[name]
-        return _among(rows, _OWNER[name], people) if name in _OWNER else rows
+        return _among(rows, PERSONAL[name], people) if name in PERSONAL else rows
 
     return Tables(tables.spark, narrowed).replacing(activity_contact=links)
 
 
+def people_within(tables: Tables, contacts: IdRanges) -> Tables:
+    """The tables with only the contacts, emails and addresses in these ranges of contact ids."""
+    narrowed = {
+        name: tables[name].where(contacts.hold(PERSONAL[name]))
+        for name in ("contact", "email", "address")
+    }
+    return tables.replacing(**narrowed)
+
+
 def _among(rows: DataFrame, column: str, few_ids: DataFrame) -> DataFrame:
     return rows.join(F.broadcast(few_ids.toDF(column)), column, "left_semi")

@@ -10,12 +10,18 @@ from pyspark.sql import functions as F
 from rollbook.operators.running import Running, Timeline
 from rollbook.operators.skew import Keys, key_names
 
+# Up to this many leading rows are gathered in one task to cut a page from them.
+_SHALLOW_ROWS = 10_000
+
 
 def page(rows: DataFrame, order: Keys, offset: int, size: int) -> DataFrame:
-    """One page of the rows. Each task keeps only its first ``offset + size`` of them."""
+    """One page of the rows. For a deep one they are numbered, so no task gathers those before."""
     if offset < 0 or size < 1:
         raise ValueError(f"no page has offset {offset} and size {size}")
-    return rows.orderBy(*key_names(order)).offset(offset).limit(size)
+    if offset + size <= _SHALLOW_ROWS:
+        return rows.orderBy(*key_names(order)).offset(offset).limit(size)
+    on_page = _numbered(rows, order).where(F.col("_number").between(offset + 1, offset + size))
+    return on_page.orderBy("_number").drop("_number")
 
 
 def row_count(rows: DataFrame, name: str = "found_rows") -> DataFrame:
@@ -27,10 +33,9 @@ def with_page_numbers(rows: DataFrame, order: Keys, size: int) -> DataFrame:
     """Deal all rows into pages: ``page_no`` and ``row_no`` count from 1, without gaps."""
     if size < 1:
         raise ValueError(f"no page has size {size}")
-    timeline = Timeline.overall(rows, key_names(order))
     return (
-        timeline.with_running(_number=Running.sum(F.lit(1)))
-        .rows.withColumn("page_no", F.expr(f"(_number - 1) div {size:d} + 1"))
+        _numbered(rows, order)
+        .withColumn("page_no", F.expr(f"(_number - 1) div {size:d} + 1"))
         .withColumn("row_no", ((F.col("_number") - 1) % size + 1).cast("int"))
         .drop("_number")
     )
@@ -57,3 +62,7 @@ def top_per_group(
     """
     number = F.row_number().over(Window.partitionBy(*key_names(keys)).orderBy(*order))
     return rows.withColumn(rank, number).where(F.col(rank) <= count)
+
+
+def _numbered(rows: DataFrame, order: Keys) -> DataFrame:
+    return Timeline.overall(rows, key_names(order)).with_running(_number=Running.sum(F.lit(1))).rows

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.operators.skew import (
+    frequent_keys,
     grid_join,
     hot_keys,
     lane_count,
@@ -58,7 +59,8 @@ def close_spellings(spellings: DataFrame, crowded: int = 2000) -> DataFrame:
         crowded=F.max("crowded"),
     )
     length = F.length("text")
-    candidates = _sharing_a_third(sized.where(~F.col("crowded") | (length > _SHORT)))
+    by_thirds = sized.where(~F.col("crowded") | (length > _SHORT))
+    candidates = _sharing_a_third(by_thirds, found["crowded"])
     if found["crowded"]:
         short = sized.where(F.col("crowded") & (length <= _SHORT + _EDITS))
         candidates = candidates.union(_sharing_a_deletion(short))
@@ -73,7 +75,7 @@ def close_spellings(spellings: DataFrame, crowded: int = 2000) -> DataFrame:
     )
 
 
-def _sharing_a_third(spellings: DataFrame) -> DataFrame:
+def _sharing_a_third(spellings: DataFrame, crowded: bool) -> DataFrame:
     """Two edits leave one third of the shorter text whole, at most two places from where it was."""
     pieces = _EDITS + 1
 
@@ -91,7 +93,7 @@ def _sharing_a_third(spellings: DataFrame) -> DataFrame:
             .select(F.xxhash64("block", "piece", segment).alias("signature"), "one")
         )
 
-    pairs = _matched(signed(0), signed(_EDITS)).where(F.col("one") != F.col("other"))
+    pairs = _matched(signed(0), signed(_EDITS), crowded).where(F.col("one") != F.col("other"))
     return pairs.select(F.least("one", "other"), F.greatest("one", "other")).toDF("one", "other")
 
 
@@ -105,11 +107,16 @@ def _sharing_a_deletion(spellings: DataFrame) -> DataFrame:
         rows = rows.withColumn("at", F.explode(F.sequence("at", F.length("text") + 1)))
         rows = rows.withColumn("text", F.overlay("text", F.lit(""), F.col("at"), F.lit(1)))
     signed = rows.select(F.xxhash64(*_SPELLING).alias("signature"), "one")
-    return _matched(signed, signed).where(F.col("one") < F.col("other"))
+    return _matched(signed, signed, crowded=True).where(F.col("one") < F.col("other"))
 
 
-def _matched(signed: DataFrame, others: DataFrame) -> DataFrame:
+def _matched(signed: DataFrame, others: DataFrame, crowded: bool) -> DataFrame:
+    """Join on the signature. Only in a crowded block can one be so common as to be a hot key."""
     # Spark's size estimate knows nothing of how many signatures a row gives, and would broadcast.
-    joined = signed.hint("merge").alias("left").join(others.alias("right"), "signature")
+    signed = signed.hint("merge")
+    if crowded and (hot := frequent_keys(signed, "signature")):
+        others = others.withColumnRenamed("one", "other")
+        return grid_join(signed, others, "signature", hot_left=hot, hot_right=hot).drop("signature")
+    joined = signed.alias("left").join(others.alias("right"), "signature")
     # Renamed only now, so that a self-join can use one shuffle for both sides.
     return joined.select("left.one", F.col("right.one").alias("other"))

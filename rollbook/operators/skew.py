@@ -9,11 +9,14 @@ from __future__ import annotations
 
 import math
 import re
-from collections.abc import Sequence
+from collections.abc import Hashable, Mapping, Sequence
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, DatetimeType, NumericType
+
+from rollbook.workspace import materialize
 
 # Hot keys are held as 64-bit hashes, so one representation serves any type or number of columns.
 HotKeys = frozenset[int]
@@ -49,6 +52,12 @@ def is_small(rows: DataFrame) -> bool:
     return input_bytes(rows) <= broadcast_limit(rows.sparkSession)
 
 
+def is_fixed_width(rows: DataFrame) -> bool:
+    """Whether no column can be far larger in memory than in a compressed file, as a text can."""
+    fixed = NumericType | BooleanType | DatetimeType
+    return all(isinstance(column.dataType, fixed) for column in rows.schema)
+
+
 def use_all_cores(rows: DataFrame) -> DataFrame:
     """Deal a scan out before costly per-row work, but only if it has fewer splits than cores."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
@@ -62,19 +71,29 @@ def hot_keys(rows: DataFrame, keys: Keys) -> HotKeys:
 
 
 def frequent_keys(rows: DataFrame, keys: Keys) -> HotKeys:
-    """The keys that each hold more rows than one lane of a shuffle should.
+    """The keys that each hold more rows than one lane of a shuffle should."""
+    return frequent_hashes(rows, {"all": F.xxhash64(*key_names(keys))})["all"]
+
 
-    There can be no more of them than lanes, which bounds what is collected. They are counted on a
-    sample, which only steers where rows are sent and never changes a result.
+def frequent_hashes(rows: DataFrame, hashes: Mapping[Hashable, Column]) -> dict[Hashable, HotKeys]:
+    """``frequent_keys`` for several hashed keys in one pass. A null hash leaves its row out.
+
+    No key can have more of them than there are lanes, which bounds what is collected. They are
+    counted on a sample, which only steers where rows are sent and never changes a result.
     """
-    size = input_bytes(rows)
+    size, lanes = input_bytes(rows), lane_count(rows.sparkSession)
     known = size < _UNKNOWN_SIZE
     fraction = min(max(_SAMPLE_BYTES / max(size, 1), _MIN_SAMPLE_FRACTION), 1.0) if known else 1.0
-    hashed = rows.select(F.xxhash64(*key_names(keys)).alias("key"))
-    counts = hashed.sample(fraction, seed=0).groupBy("key").count()
-    lane_rows = counts.agg(F.sum("count")).scalar() / lane_count(rows.sparkSession)
-    hot = counts.where(F.col("count") > F.greatest(lane_rows, F.lit(1)))
-    return frozenset(row.key for row in hot.collect())
+    sampled = rows.sample(fraction, seed=0).select(F.posexplode(F.array(*hashes.values())))
+    # The count without a key is the total of its kind, and so comes first.
+    counts = sampled.dropna().groupingSets([["pos", "col"], ["pos"]], "pos", "col").count()
+    largest = counts.orderBy(F.desc("count"), "col").take(len(hashes) * (lanes + 1))
+    lane_rows = {kind: max(count / lanes, 1) for kind, key, count in largest if key is None}
+    hot = [row for row in largest if row.col is not None and row["count"] > lane_rows[row.pos]]
+    return {
+        name: frozenset(row.col for row in hot if row.pos == kind)
+        for kind, name in enumerate(hashes)
+    }
 
 
 def is_hot(keys: Keys, hot: HotKeys) -> Column:
@@ -88,12 +107,14 @@ def spread_join(
     how: str = "inner",
     *,
     hot: HotKeys | None = None,
+    hot_in: Keys | None = None,
 ) -> DataFrame:
     """An inner, left, semi or anti equi-join whose left side may be dominated by a few keys.
 
     The left rows of a hot key are dealt over many lanes, and its right rows are copied to each.
     Without ``hot`` the keys are found in an extra pass over ``left``, which should then be cheap
-    to scan. The key columns must have the same types on both sides.
+    to scan. ``hot_in`` names the key columns that ``hot`` was found in, if those are not all of
+    them. The key columns must have the same types on both sides.
     """
     keys = key_names(on)
     if hot is None:
@@ -101,7 +122,7 @@ def spread_join(
         hot = NO_HOT_KEYS if is_small(right) else hot_keys(left, keys)
     if not hot:
         return left.join(right, keys, how)
-    lanes = F.when(is_hot(keys, hot), lane_count(left.sparkSession)).otherwise(1)
+    lanes = F.when(is_hot(hot_in or keys, hot), lane_count(left.sparkSession)).otherwise(1)
     dealt = left.withColumn(_LANE, _own_lane(left, lanes))
     copied = right.withColumn(_LANE, F.explode(F.sequence(F.lit(0), lanes - 1)))
     return dealt.join(copied, [*keys, _LANE], how).drop(_LANE)
@@ -124,6 +145,12 @@ def grid_join(
     keys = key_names(on)
     if not hot_right:
         return spread_join(left, right, keys, how, hot=hot_left)
+    if how == "left":
+        # No single cell can tell that a left row has no match at all, so both sides are read again.
+        left, right = _stored(left), _stored(right)
+        matched = grid_join(left, right, keys, hot_left=hot_left, hot_right=hot_right)
+        alone = spread_join(left, right.select(keys).distinct(), keys, "left_anti", hot=hot_left)
+        return matched.unionByName(alone, allowMissingColumns=True)
     lanes = lane_count(left.sparkSession)
     long_left, long_right = is_hot(keys, hot_left), is_hot(keys, hot_right)
     square = F.when(long_left & long_right, math.isqrt(lanes))
@@ -134,12 +161,7 @@ def grid_join(
     column = F.explode(F.sequence(own, height * width - 1, width))
     lines = left.withColumn(_LANE, _own_lane(left, height)).withColumn(_LANE, line)
     columns = right.withColumn(_LANE, _own_lane(right, width)).withColumn(_LANE, column)
-    matched = lines.join(columns, [*keys, _LANE]).drop(_LANE)
-    if how == "inner":
-        return matched
-    # No single cell can tell that a left row has no match at all.
-    unmatched = spread_join(left, right.select(keys).distinct(), keys, "left_anti", hot=hot_left)
-    return matched.unionByName(unmatched, allowMissingColumns=True)
+    return lines.join(columns, [*keys, _LANE]).drop(_LANE)
 
 
 def with_group_totals(
@@ -157,6 +179,12 @@ def lane_count(spark: SparkSession) -> int:
     return min(4 * int(spark.conf.get("spark.sql.shuffle.partitions")), _MAX_LANES)
 
 
+def _stored(rows: DataFrame) -> DataFrame:
+    """The rows, computed once if it takes more than one table to make them."""
+    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return materialize(rows) if leaves.size() > 1 else rows
+
+
 def _own_lane(rows: DataFrame, lanes: Column) -> Column:
     """A lane that is the same when a lost task runs again, which ``rand`` would not be.
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -44,8 +45,9 @@ def activity_report(
     ``nested_report`` keeps each person's values together. Activities without contacts stay.
     Text is compared exactly, unless a Spark ``collation`` is named.
     """
-    period, tables = Period.parse(start, end), Tables.of(spark, data)
-    return report_of(tables, reported(tables.activities, period, types), collation)
+    select = partial(reported, period=Period.parse(start, end), types=types)
+    tables = Tables.of(spark, data).steady(select)
+    return report_of(tables, select(tables.activities), collation)
 
 
 def nested_report(spark: SparkSession, data: Data, start: str = START, end: str = END) -> DataFrame:

@@ -10,19 +10,11 @@ from pyspark.sql import functions as F
 from rollbook.errors import ValidationError
 from rollbook.operators.changes import is_delete, latest_changes
 from rollbook.operators.skew import hot_keys, spread_join
-from rollbook.schemas import TABLES
+from rollbook.schemas import PERSONAL, TABLES
 from rollbook.sources.snapshot import Snapshot
 from rollbook.sources.tables import Data, Tables
 from rollbook.workspace import concurrently, materialize, scratch_path
 
-# The tables that hold something about a person, and the column that names them.
-_PERSONAL = {
-    "contact": "id",
-    "email": "contact_id",
-    "address": "contact_id",
-    "activity_contact": "contact_id",
-}
-
 
 def erase_contacts(tables: Tables, changes: DataFrame, cleaned: Snapshot) -> DataFrame:
     """Store the four personal tables without the contacts whose latest change deletes them.
@@ -35,14 +27,14 @@ def erase_contacts(tables: Tables, changes: DataFrame, cleaned: Snapshot) -> Dat
     erased = materialize(deleted.select("contact_id"))
 
     def clean(name: str) -> None:
-        column, stored = _PERSONAL[name], cleaned.table(name)
+        column, stored = PERSONAL[name], cleaned.table(name)
         ids, hot = erased.toDF(column), hot_keys(tables[name], column)
         kept = spread_join(tables[name], ids, column, "left_anti", hot=hot)
         stored.replace(kept.select(TABLES[name].names))
         if not spread_join(stored.read(), ids, column, "left_semi", hot=hot).isEmpty():
             raise ValidationError(f"an erased contact remains in {name}")
 
-    concurrently(tables.spark, clean, _PERSONAL)
+    concurrently(tables.spark, clean, PERSONAL)
     return _account(tables, erased, cleaned.table("activity_contact").read())
 
 
@@ -55,7 +47,7 @@ def contact_erasure(spark: SparkSession, data: Data) -> DataFrame:
 
 def _account(before: Tables, erased: DataFrame, links_left: DataFrame) -> DataFrame:
     def rows_in(name: str) -> DataFrame:
-        owner = F.col(_PERSONAL[name]).alias("contact_id")
+        owner = F.col(PERSONAL[name]).alias("contact_id")
         return before[name].groupBy(owner).agg(F.count("*").alias(f"{name}_rows"))
 
     lost = before.join_by_contact(before.links(), erased, "left_semi")

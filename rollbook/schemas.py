@@ -15,7 +15,7 @@ SCHEDULED, COMPLETED, CANCELLED, LEFT_MESSAGE, UNREACHABLE, NOT_NEEDED = 1, 2, 3
 DELETE = "delete"
 
 INT, LONG, TEXT = T.IntegerType(), T.LongType(), T.StringType()
-DAY, TIME = T.DateType(), T.TimestampNTZType()
+DAY, TIME, FLAG = T.DateType(), T.TimestampNTZType(), T.BooleanType()
 
 
 def layout(**columns: T.DataType) -> T.StructType:
@@ -101,6 +101,14 @@ SOURCE_TABLES = {
     "address": layout(contact_id=LONG, **_ADDRESS, is_primary=INT),
 }
 
+# The tables that hold something about a person, and the column that names them.
+PERSONAL = {
+    "contact": "id",
+    "email": "contact_id",
+    "address": "contact_id",
+    "activity_contact": "contact_id",
+}
+
 # Every table that a job can read.
 TABLES = {
     **SOURCE_TABLES,

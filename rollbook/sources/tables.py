@@ -3,14 +3,23 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
+from contextlib import AbstractContextManager, nullcontext
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from rollbook.operators.skew import HotKeys, hot_keys, is_small, spread_join
-from rollbook.schemas import TABLES
+from rollbook.operators.skew import (
+    NO_HOT_KEYS,
+    HotKeys,
+    frequent_hashes,
+    hot_keys,
+    is_fixed_width,
+    is_small,
+    spread_join,
+)
+from rollbook.schemas import ROLES, TABLES
 
 # An optional extra column of ``activity``: the calendar day of its date. A table that is
 # partitioned by it, or a database that computes it, can skip the days that a job does not need.
@@ -36,6 +45,7 @@ class Tables:
         self._read_as_stored = read_as_stored or read
         self._opened: dict[str, DataFrame] = {}
         self._hot: dict[tuple[str, int | None], HotKeys] = {}
+        self._hot_owners: dict[str, HotKeys] = {}
 
     @classmethod
     def of(cls, spark: SparkSession, data: Data) -> Tables:
@@ -76,6 +86,17 @@ class Tables:
             changed._hot = self._hot
         return changed
 
+    def held_still(self, names: Iterable[str]) -> AbstractContextManager:
+        """A block during which nobody changes the named tables. Files need nothing for that."""
+        return nullcontext()
+
+    def steady(self, select: Callable[[DataFrame], DataFrame]) -> Tables:
+        """Tables from which to report on the ``select``-ed activities, that will not change.
+
+        Files are that already. A live database makes a consistent copy.
+        """
+        return self
+
     @property
     def activities(self) -> DataFrame:
         """``activity``, with its key named as in the tables that point to it."""
@@ -93,10 +114,24 @@ class Tables:
 
     def hot(self, key: str, role: int | None = None) -> HotKeys:
         """The activities (mass mailings) or contacts (shared accounts) with too many links."""
-        if (key, role) not in self._hot:
-            self._hot[key, role] = hot_keys(self.links(role) if role else self.links(), key)
+        if is_small(self.links()):
+            return NO_HOT_KEYS
+        if not self._hot:
+            roles = {None: F.lit(True)} | {each: F.col("record_type_id") == each for each in ROLES}
+            hashes = {
+                (name, each): F.when(holds, F.xxhash64(name))
+                for name in ("activity_id", "contact_id")
+                for each, holds in roles.items()
+            }
+            self._hot.update(frequent_hashes(self.links(), hashes))
         return self._hot[key, role]
 
+    def hot_owners(self, table: str) -> HotKeys:
+        """The contacts with too many rows in ``email`` or ``address``."""
+        if table not in self._hot_owners:
+            self._hot_owners[table] = hot_keys(self[table], "contact_id")
+        return self._hot_owners[table]
+
     def join_by_activity(self, links: DataFrame, other: DataFrame, how: str = "inner") -> DataFrame:
         """Join rows derived from links on ``activity_id``, spreading the hot activities."""
         return self._join_links(links, other, "activity_id", how)
@@ -107,11 +142,11 @@ class Tables:
 
     def join_by_owner(self, rows: DataFrame, people: DataFrame, table: str) -> DataFrame:
         """Join rows derived from ``email`` or ``address`` to one row per contact."""
-        return spread_join(rows, people, "contact_id", hot=hot_keys(self[table], "contact_id"))
+        return spread_join(rows, people, "contact_id", hot=self.hot_owners(table))
 
     def _join_links(self, links: DataFrame, other: DataFrame, key: str, how: str) -> DataFrame:
         """``other`` must have no more rows than the tables it comes from, whose size is checked."""
-        if is_small(other):
+        if is_small(other) and is_fixed_width(other):
             return links.join(F.broadcast(other), key, how)
         return spread_join(links, other, key, how, hot=self.hot(key))
 

@@ -7,7 +7,7 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
-from contextvars import ContextVar
+from contextvars import ContextVar, copy_context
 from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
@@ -74,15 +74,16 @@ def _application_folder(spark: SparkSession) -> str:
     return _application_folders[application]
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, **options: str) -> DataFrame:
     """Compute ``rows`` once into scratch Parquet and return a scan of the result.
 
     This cuts lineage like a checkpoint. In addition, readers prune columns, and Spark knows the
-    true size when it decides whether the table is small enough to broadcast.
+    true size when it decides whether the table is small enough to broadcast. ``options`` go to the
+    Parquet writer.
     """
     spark = rows.sparkSession
     path = scratch_path(spark, "rows")
-    rows.write.parquet(path)
+    rows.write.options(**options).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
@@ -101,5 +102,8 @@ def concurrently(
 ) -> list[Result]:
     """Submit a handful of independent Spark actions side by side, so none waits on a straggler."""
     with ThreadPoolExecutor() as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
+        running = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(action), item)
+            for item in items
+        ]
         return [future.result() for future in running]

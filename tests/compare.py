@@ -2,10 +2,8 @@
 
 from __future__ import annotations
 
-import io
 from collections import Counter
 from collections.abc import Callable
-from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -24,9 +22,9 @@ def each_job(*pairs: tuple[Callable, str]) -> pytest.MarkDecorator:
 
 
 def plan_of(result: DataFrame) -> str:
-    with redirect_stdout(io.StringIO()) as printed:
-        result.explain("formatted")
-    return printed.getvalue()
+    return result.sparkSession._jvm.PythonSQLUtils.explainString(
+        result._jdf.queryExecution(), "formatted"
+    )
 
 
 def duck(folder: str | Path, sql: str) -> pa.Table:

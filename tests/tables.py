@@ -12,11 +12,12 @@ from unittest import mock
 
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrameWriter, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from rollbook.deliveries.records import expected_headers
 from rollbook.schemas import REPORT, TABLES
+from tests.compare import plan_of
 
 at = datetime.fromisoformat
 
@@ -102,3 +103,16 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
     finally:
         for name, value in before.items():
             spark.conf.set(name, value)
+
+
+@contextmanager
+def written_plans() -> Iterator[list[str]]:
+    """The plan of everything that is written as Parquet during the block."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def noting(writer: DataFrameWriter, path: str) -> None:
+        plans.append(plan_of(writer._df))
+        write(writer, path)
+
+    with mock.patch.object(DataFrameWriter, "parquet", noting):
+        yield plans

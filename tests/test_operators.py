@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from rollbook.functions.lists import LENIENT_COLLATION, distinct_list
 from rollbook.functions.text import cut_to_bytes
 from rollbook.operators.forests import climb, components
+from rollbook.operators.pruning import IdRanges
 from rollbook.operators.ranking import page, top_per_group, with_page_numbers, with_rank
 from rollbook.operators.running import Running, Timeline
 from rollbook.operators.skew import grid_join, hot_keys, spread_join
@@ -101,6 +102,18 @@ def test_limits_are_applied_before_the_shuffle(spark):
         page(skewed(spark), "id", -1, 50)
 
 
+def test_a_deep_page_gathers_no_rows_before_it(spark, many_tasks):
+    deep = page(spark.range(90_000, 0, -3), "id", 20_000, 3)
+    assert "TakeOrderedAndProject" not in plan_of(deep)
+    assert deep.collect() == [(60_003,), (60_006,), (60_009,)]
+
+
+def test_a_stray_id_does_not_widen_the_range_of_the_others(spark):
+    ids = spark.range(9000, 9010).union(spark.range(3, 4))
+    assert IdRanges.of(ids, "id") == IdRanges(11, ((3, 3), (9000, 9009)))
+    assert spark.range(9).where(IdRanges.of(ids.limit(0), "id").hold("id")).isEmpty()
+
+
 def test_a_deep_tree_takes_few_passes(spark):
     path = spark.range(300).select("id", F.nullif(F.col("id") - 1, F.lit(-1)))
     found = climb(path, count_descendants=True).collect()
