@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from functools import cached_property, reduce
+from itertools import accumulate, count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,6 +18,8 @@ _EVERYONE = -(2**63)
 _RANK_STEPS_PER_PASS = 5
 # Joining this many pairs of edges is worth it even if the graph itself is smaller.
 _CHEAP_PAIRS = 1_000_000
+# Most searches end within this many steps, and need no shortcuts.
+_PLAIN_STEPS = 2
 
 
 class Graph:
@@ -28,12 +31,12 @@ class Graph:
     """
 
     def __init__(self, edges: DataFrame, exits: DataFrame | None = None) -> None:
-        self._planned = edges.select("node", "next", "weight", "to_hub")
+        self.planned = edges.select("node", "next", "weight", "to_hub")
         self.exits = exits
 
     @cached_property
     def edges(self) -> DataFrame:
-        return materialize(self._planned)
+        return materialize(self.planned)
 
     @cached_property
     def busy_nodes(self) -> HotKeys:
@@ -70,17 +73,6 @@ class Graph:
             weights = weights.union(via_hubs.select("node", F.col("weight") * F.col("count")))
         return weights.groupBy("node").agg(F.sum("weight").alias("out_weight"))
 
-    def unweighted(self) -> Graph:
-        return Graph(self._planned.withColumn("weight", F.lit(1)), self.exits)
-
-    def without_edges_into(self, nodes: DataFrame) -> Graph:
-        closed = nodes.select(F.col("node").alias("next"), F.lit(False).alias("to_hub"))
-        edges = spread_join(self.edges, closed, ["next", "to_hub"], "left_anti")
-        if self.exits is None:
-            return Graph(edges)
-        exits = materialize(spread_join(self.exits, closed, "next", "left_anti"))
-        return Graph(edges.where(~F.col("to_hub"))) if exits.isEmpty() else Graph(edges, exits)
-
 
 def page_rank(graph: Graph, iterations: int, damping: float = 0.85) -> DataFrame:
     """Each ``node`` on an edge with its weighted PageRank ``score``. The scores add up to 1.
@@ -132,44 +124,78 @@ def page_rank(graph: Graph, iterations: int, damping: float = 0.85) -> DataFrame
 def distances(graph: Graph, seeds: DataFrame) -> DataFrame:
     """Each reachable ``node`` with its ``hops`` from the nearest seed, and that seed as ``origin``.
 
-    Of equally near seeds the smallest counts. This is a breadth-first search that drops the edges
-    into nodes it has reached. Whenever what is left is thin enough, every two edges in a row get a
-    shortcut, which doubles the hops that a pass covers. So long chains take few passes.
+    Of equally near seeds the smallest counts. Each pass extends the routes that have just improved,
+    and drops the edges into nodes whose route is final. Two edges in a row also get a shortcut,
+    which doubles the hops that a pass covers. So long chains take few passes.
     """
-    newest = materialize(
-        seeds.toDF("node").select("node", F.lit(0).alias("hops"), F.col("node").alias("origin"))
-    )
-    graph = graph.unweighted()
+    value, weight = F.col("value"), F.col("weight")
+    start = F.struct(F.lit(0).alias("length"), F.col("seed").alias("origin")).alias("value")
+    routes = seeds.toDF("seed").select(_place("seed", False).alias("node"), start)
+    graph = _with_hubs_as_nodes(graph)
     affordable = max(graph.edges.count(), _CHEAP_PAIRS)
-    reached, hops, farthest, span = [newest], 0, 0, 1
-    while farthest == hops:
-        graph = graph.without_edges_into(newest)
-        if hops and graph.exits is None and _edge_pairs(graph) <= affordable:
-            graph, span = _with_shortcuts(graph), 2 * span
-        frontier = newest.where(F.col("hops") == hops).drop("hops").toDF("node", "value")
-        route = F.struct((F.col("weight") + hops).alias("hops"), F.col("value").alias("origin"))
-        arrived = graph.advance(frontier, route, F.min).select("node", "value.*")
-        newest, found = materialize_measuring(arrived, farthest=F.max("hops"))
-        reached.append(newest)
-        hops, farthest = hops + span, found["farthest"]
-    return reduce(DataFrame.union, reached)
-
-
-def _edge_pairs(graph: Graph) -> float:
-    """How many pairs of edges follow one another."""
-    ends = graph.edges.select(F.posexplode(F.array("node", "next")).alias("entering", "end"))
-    entering = F.sum("entering").cast("double")
-    through = ends.groupBy("end").agg((entering * (F.count("*") - entering)).alias("pairs"))
-    return through.agg(F.sum("pairs")).first()[0] or 0
+    routes, finished = routes.withColumn("improved", F.lit(True)), []
+    for steps in count():
+        nearest = F.min(F.when(F.col("improved"), value["length"]))
+        routes, found = materialize_measuring(routes, nearest=nearest)
+        if found["nearest"] is None:
+            break
+        # Every route still to be found extends an improved one, and so is longer than these.
+        is_final = value["length"] <= found["nearest"]
+        finished.append(routes.where(is_final))
+        closed = finished[-1].select(F.col("node").alias("next"))
+        graph = Graph(spread_join(graph.edges, closed, "next", "left_anti"))
+        if steps >= _PLAIN_STEPS:
+            graph = _with_shortcuts(graph, affordable)
+        extended = value.withField("length", value["length"] + weight)
+        arrived = graph.advance(routes.where("improved"), extended, F.min)
+        waiting = routes.where(~is_final).select("node", value.alias("known"))
+        routes = waiting.join(arrived, "node", "full").select(
+            "node",
+            F.least("known", value).alias("value"),
+            F.coalesce(value < F.col("known"), value.isNotNull()).alias("improved"),
+        )
+    people = reduce(DataFrame.union, finished, routes).where(~F.col("node.is_hub"))
+    hops = F.shiftright(value["length"], 1).alias("hops")
+    return people.select(F.col("node.id").alias("node"), hops, "value.origin")
+
 
+def _place(column: str, is_hub: Column | bool) -> Column:
+    return F.struct(F.col(column).alias("id"), F.lit(is_hub).alias("is_hub"))
 
-def _with_shortcuts(graph: Graph) -> Graph:
-    """The graph with an edge for every two in a row. Weights are lengths."""
+
+def _with_hubs_as_nodes(graph: Graph) -> Graph:
+    """The graph with lengths for weights: a hop is 2 long, and a hub lies halfway along it."""
+    to_hub = F.col("to_hub")
+    length = F.when(to_hub, 1).otherwise(2)
+    edges = graph.planned.select(_place("node", False), _place("next", to_hub), length)
+    if graph.exits is not None:
+        exits = graph.exits.select(_place("hub", True), _place("next", False), F.lit(1))
+        edges = edges.union(exits)
+    return Graph(edges.toDF("node", "next", "weight").withColumn("to_hub", F.lit(False)))
+
+
+def _with_shortcuts(graph: Graph, affordable: int) -> Graph:
+    """The graph with an edge for every two that meet at a quiet node.
+
+    Nodes are taken from the quietest up while their pairs of edges stay affordable, so a busy
+    junction is crossed step by step but does not hold up the chains elsewhere.
+    """
+    ends = graph.edges.select(F.posexplode(F.array("node", "next")).alias("entering", "via"))
+    entering = F.sum("entering").cast("double")
+    through = ends.groupBy("via").agg((entering * (F.count("*") - entering)).alias("pairs"))
+    through = through.where("pairs > 0").withColumn("magnitude", F.floor(F.log2("pairs")))
+    costs = dict(sorted(through.groupBy("magnitude").sum("pairs").collect()))
+    totals = zip(costs, accumulate(costs.values()))
+    fitting = [magnitude for magnitude, total in totals if total <= affordable]
+    if not fitting:
+        return graph
     first = graph.edges.select("node", "next", "weight").toDF("node", "via", "so_far")
+    hot = hot_keys(first, "via")
+    if len(fitting) < len(costs):
+        busy = through.where(F.col("magnitude") > fitting[-1]).select("via")
+        first = spread_join(first, busy, "via", "left_anti", hot=hot)
     second = graph.edges.withColumnRenamed("node", "via")
-    pairs = grid_join(
-        first, second, "via", hot_left=hot_keys(first, "via"), hot_right=graph.busy_nodes
-    )
+    pairs = grid_join(first, second, "via", hot_left=hot, hot_right=graph.busy_nodes)
     shortcuts = pairs.select("node", "next", F.col("so_far") + F.col("weight"), "to_hub")
     routes = graph.edges.union(shortcuts).where(F.col("node") != F.col("next"))
     return Graph(routes.groupBy("node", "next", "to_hub").agg(F.min("weight").alias("weight")))

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import math
 import random
 from collections import Counter
+from itertools import product
 
 import pytest
 
@@ -12,7 +14,7 @@ from rollbook.network import reach
 from rollbook.network.communities import contact_communities
 from rollbook.plans.equivalent_sql import IS_LIVE, linked
 from tests.compare import assert_matches, duck_rows, each_job
-from tests.tables import activity, write_tables
+from tests.tables import activity, add_file, write_tables, written_plans
 
 
 @each_job(
@@ -70,6 +72,43 @@ def test_a_long_chain_that_loops_back_is_followed_to_its_end(spark, tmp_path):
     assert (chains[0], chains[300]) == ((None, 0, 0, 300), (299, 0, 300, 0))
 
 
+def test_a_long_chain_takes_few_passes_although_there_are_hubs(spark, tmp_path):
+    steps = [(person, person + 1) for person in [*range(300), *range(600, 640)]]
+    source = meetings(tmp_path, [(0, None, None), *[(None, *step) for step in steps]])
+    events = {1000: ([150, 401, 402, 403, 404], [160, 600]), 1001: (range(401, 406), [406, 290])}
+    add_file(source, "activity", map(activity, events))
+    add_file(source, "contact", [(person, None) for person in range(401, 407)])
+    for event, (sources, targets) in events.items():
+        links = [(event, one, 2) for one in sources] + [(event, one, 3) for one in targets]
+        add_file(source, "activity_contact", links)
+        steps += product(sources, targets)
+    hops, queue = {0: 0}, [0]
+    for person in queue:
+        for following in [end for start, end in steps if start == person and end not in hops]:
+            hops[following] = hops[person] + 1
+            queue.append(following)
+
+    with written_plans() as plans:
+        found = reach.outreach_distance(spark, source).dropna().collect()
+
+    assert sorted(found) == sorted((person, length, 0) for person, length in hops.items())
+    assert sum("FullOuter" in plan for plan in plans) <= math.log2(300) + 4
+
+
+@pytest.mark.parametrize("pair", [(1, 2), (998, 999), (1, 999)])
+def test_two_constant_colleagues_end_up_together_whatever_their_ids(spark, tmp_path, pair):
+    links = [(n, person, 1) for n in range(30) for person in (*pair, 100 + n)]
+    source = write_tables(
+        tmp_path,
+        activity=map(activity, range(30)),
+        activity_contact=links,
+        contact={(person, None) for _, person, _ in links},
+    )
+    found = {row.contact_id: row for row in contact_communities(spark, source).collect()}
+    assert found[pair[0]].community_id == found[pair[1]].community_id
+    assert all(row.inside_share > 0 for row in found.values())
+
+
 def test_everyone_who_met_someone_is_in_one_community(spark, awkward, as_if_large):
     met = duck_rows(
         awkward,
