@@ -28,21 +28,24 @@ def completion_model(
     start: str = "20250101",
     end: str = "20250331",
     model_path: str | None = None,
+    retrain: bool = True,
 ) -> DataFrame:
     """The chance that each live activity of the period is completed, next to what happened.
 
     The model learns from the activities before the period, is saved, and is loaded to score. It
     sees type, hour and weekday, the record of the people involved, and whether they have an email.
+    Without ``retrain``, the latest model at ``model_path`` scores as it is.
     """
     period, path = Period.parse(start, end), model_path or scratch_path(spark, "completion-model")
     described = materialize(_features(Tables.of(spark, data), period))
-    train_chance_model(described.where("past"), _FEATURES, "completed", path)
+    if retrain:
+        train_chance_model(described.where("past"), _FEATURES, "completed", path)
     scored = with_chance(described.where(~F.col("past")), path, "p_completed")
     return scored.select("activity_id", "completed", "p_completed")
 
 
 def _features(tables: Tables, period: Period) -> DataFrame:
-    activities = (
+    activities = materialize(
         dated(live(tables.activities), Period(date.min, period.last))
         .where(F.col("status_id").isNotNull())
         .select(
@@ -61,7 +64,7 @@ def _people_features(tables: Tables, activities: DataFrame) -> DataFrame:
     """A person's record is how much more often their past activities were completed than is usual
     for the type. An activity's own outcome is left out of the record that describes it."""
     known_outcome = F.when(F.col("past"), F.col("completed").cast("double"))
-    usual = activities.groupBy("kind").agg(F.avg(known_outcome).alias("usual"))
+    usual = materialize(activities.groupBy("kind").agg(F.avg(known_outcome).alias("usual")))
     surprises = spread_join(activities, usual, "kind", "left").select(
         "activity_id", (known_outcome - F.col("usual")).alias("surprise")
     )

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import timedelta
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -13,10 +13,10 @@ from rollbook.functions.dates import day_literal, days_of
 from rollbook.operators.selection import per_day, reported
 from rollbook.periods import Period
 from rollbook.sources.tables import Data, Tables
+from rollbook.workspace import materialize
 
-_HISTORY = timedelta(weeks=156)
 # A weekday's or month's factor counts as if this many more activities had come just as expected.
-_SHRINKAGE = 20
+_SHRINKAGE = 10
 
 
 def volume_forecast(
@@ -25,44 +25,63 @@ def volume_forecast(
     start: str = "20250101",
     end: str = "20250331",
     types: Sequence[int] = REPORTED_TYPES,
+    half_life_days: float = 730,
 ) -> DataFrame:
     """Per type and day of the period, the ``forecast`` from earlier days and the ``actual`` count.
 
     The forecast is the type's linear trend, times a factor for the weekday and one for the month
-    of the year. Bursts are trimmed before anything is fitted. All windows here run over daily
-    totals, so the calendar bounds them.
+    of the year. It learns from every month that has any activity, but a day counts half as much
+    for each ``half_life_days`` of its age, so placeholder dates decades ago bend nothing. Bursts
+    are trimmed first. All windows here run over daily totals, so the calendar bounds them.
     """
     period = Period.parse(start, end)
-    with_history = Period(period.first - _HISTORY, period.last)
-    activities = reported(Tables.of(spark, data).activities, with_history, types)
-    counts = per_day(activities, "activity_type_id").withColumnRenamed("activities", "actual")
+    activities = reported(Tables.of(spark, data).activities, Period(date.min, period.last), types)
+    counts = materialize(per_day(activities, "activity_type_id"))
+    day, actual, fitted = F.col("activity_day"), F.col("actual"), F.col("forecast")
+    whole_month = F.explode(F.sequence(F.trunc(day, "month"), F.last_day(day)))
     days = (
-        days_of(spark, with_history, "activity_day")
+        days_of(spark, period, "activity_day")
+        .union(counts.select(whole_month))
+        .distinct()
         .withColumn("activity_type_id", F.explode(F.lit(list(types))))
         .join(counts, ["activity_day", "activity_type_id"], "left")
-        .fillna(0)
+        .withColumn("actual", F.coalesce("activities", F.lit(0)))
     )
 
-    day, actual, fitted = F.col("activity_day"), F.col("actual"), F.col("forecast")
     same_type = Window.partitionBy("activity_type_id")
-    ahead = F.datediff(day, day_literal(period.first))
+    ahead = F.datediff(day, day_literal(period.first)).cast("double")
     in_use = day >= F.min(F.when(actual > 0, day)).over(same_type)
     seen, ceiling = F.col("seen"), F.percentile("seen", 0.99).over(same_type) + 1
-    level, slope = (fit(seen, ahead).over(same_type) for fit in (F.regr_intercept, F.regr_slope))
     return (
         days.withColumn("seen", F.when((ahead < 0) & in_use, actual))
         .withColumn("seen", F.when(seen > ceiling, ceiling).otherwise(seen))
-        .withColumn("forecast", F.greatest(level + slope * ahead, F.lit(0.0)))
+        .withColumn("weight", F.when(seen.isNotNull(), F.pow(2.0, ahead / half_life_days)))
+        .withColumn("forecast", F.greatest(_trend(ahead), F.lit(0.0)))
         .withColumn("forecast", fitted * _factor("activity_type_id", F.weekday(day)))
         .withColumn("forecast", fitted * _factor(F.month(day)))
-        .where(ahead >= 0)
+        .where(day.between(day_literal(period.first), day_literal(period.last)))
         .select("activity_type_id", "activity_day", "actual", "forecast")
     )
 
 
+def _trend(time: Column) -> Column:
+    """The weighted least-squares line through the type's past days, at each ``time``."""
+
+    def mean(value: Column) -> Column:
+        same_type, weight = Window.partitionBy("activity_type_id"), F.col("weight")
+        return F.try_divide(F.sum(weight * value).over(same_type), F.sum(weight).over(same_type))
+
+    seen = F.col("seen")
+    # One more day of variance keeps the line flat where there is a single day to learn from.
+    variance = mean(time * time) - mean(time) * mean(time) + 1
+    slope = (mean(time * seen) - mean(time) * mean(seen)) / variance
+    return mean(seen) + slope * (time - mean(time))
+
+
 def _factor(*alike: Column | str) -> Column:
     """By how much the past days that are alike in these respects exceeded the forecast so far."""
-    group = Window.partitionBy(*alike)
-    seen = F.sum("seen").over(group)
-    expected = F.sum(F.when(F.col("seen").isNotNull(), F.col("forecast"))).over(group)
+    seen, expected = (
+        F.sum(F.col("weight") * F.col(name)).over(Window.partitionBy(*alike))
+        for name in ("seen", "forecast")
+    )
     return F.coalesce((seen + _SHRINKAGE) / (expected + _SHRINKAGE), F.lit(1.0))

@@ -27,16 +27,19 @@ def lapse_model(
     cutoff: str = "20241001",
     months: int = 6,
     model_path: str | None = None,
+    retrain: bool = True,
 ) -> DataFrame:
     """For everyone reached in the year before the cutoff, the chance of no touch for ``months``.
 
     The model learns from the same question asked that many months earlier, whose answer was known
     by the cutoff. It is saved, and loaded to score. ``lapsed`` is what really happened.
+    Without ``retrain``, the latest model at ``model_path`` scores as it is.
     """
     day, path = parse_day(cutoff), model_path or scratch_path(spark, "lapse-model")
     history = materialize(touches(Tables.of(spark, data), "status_id"))
-    earlier = materialize(_standing(history, add_months(day, -months), day))
-    train_chance_model(earlier, _FEATURES, "lapsed", path)
+    if retrain:
+        earlier = materialize(_standing(history, add_months(day, -months), day))
+        train_chance_model(earlier, _FEATURES, "lapsed", path)
     scored = with_chance(_standing(history, day, add_months(day, months)), path, "p_lapse")
     return scored.select("contact_id", "last_touch", "lapsed", "p_lapse")
 

@@ -15,14 +15,14 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rollbook.audits.duplicates import MAX_MAILBOX_HOLDERS
 from rollbook.functions.text import match_key, postal_area
 from rollbook.operators.similarity import within_two_edits
 from rollbook.operators.skew import grid_join, hot_keys, spread_join, with_group_totals
 from rollbook.sources.tables import Data, Tables
-from rollbook.workspace import materialize
+from rollbook.workspace import materialize, materialize_measuring
 
 _PAIR = ["contact_id", "other_id"]
+_FACT = ["kind", "value"]
 
 # First guesses at how often each level occurs among pairs that are the same person, that share a
 # household, and that are strangers. Learning starts from them; they decide only where data is thin.
@@ -33,7 +33,11 @@ _FIRST_GUESS = {
         "different": (0.01, 0.96, 0.98),
         "unknown": (0.02, 0.03, 0.02),
     },
-    "email": {"same": (0.50, 0.10, 1e-9), "none": (0.50, 0.90, 1.0)},
+    "email": {
+        "same": (0.48, 0.10, 1e-9),
+        "common": (0.02, 0.01, 1e-9),
+        "none": (0.50, 0.89, 1.0),
+    },
     "address": {
         "same_home": (0.50, 0.98, 1e-8),
         "same_area": (0.10, 0.01, 0.02),
@@ -46,26 +50,34 @@ _SAME_PERSON, _HOUSEHOLD, _STRANGERS = range(3)
 _EM_STEPS = 100
 
 
-def learned_contact_matching(spark: SparkSession, data: Data) -> DataFrame:
+def learned_contact_matching(spark: SparkSession, data: Data, rare_holders: int = 10) -> DataFrame:
     """Pairs of contacts that may be one person: how they agree, and the chance ``p_same_person``.
 
-    Contacts with the same name, email or home are each paired with the first of them, and close
-    spellings are paired within a postal area or mailbox. So pairs grow with the contacts, not with
-    their square; follow chains of likely pairs to gather all records of a person.
+    Every pair is scored that has equal or close names and an area or email in common, that shares
+    both an email and a home, or that shares a name, email or home with at most ``rare_holders``
+    holders. A more common value is weak evidence by itself, so its holders are only paired with the
+    first of them on that ground. Such an email is a level of its own, whose weight is learned.
     """
     tables = Tables.of(spark, data)
     names = tables.contacts.select("contact_id", match_key("sort_name").alias("name"))
-    facts = materialize(_facts(tables, names))
+    holders = F.col("holders")
+    is_common_email = (F.col("kind") == "email") & (holders > rare_holders)
+    facts, found = materialize_measuring(
+        _facts(tables, names).withColumn("rare", holders <= rare_holders),
+        common_email_pairs=F.sum(F.when(is_common_email, (holders - 1) / 2)),
+    )
     pairs = materialize(_candidates(facts, names))
     compared = materialize(_compared(tables, pairs, names, facts))
-    # One row per combination of levels: 48 at the most.
+    # One row per combination of levels: 72 at the most.
     patterns = {row[:-1]: row[-1] for row in compared.groupBy(*_FIRST_GUESS).count().collect()}
-    shares, chances = fit_classes(patterns, math.comb(names.count(), 2))
+    all_pairs = math.comb(names.count(), 2)
+    by_chance = (found["common_email_pairs"] or 0) / max(all_pairs, 1)
+    shares, chances = fit_classes(patterns, all_pairs, by_chance)
     return compared.withColumn("p_same_person", _posterior(shares, chances))
 
 
 def fit_classes(
-    counted: Mapping[tuple[str, ...], int], all_pairs: int
+    counted: Mapping[tuple[str, ...], int], all_pairs: int, common_email_share: float
 ) -> tuple[np.ndarray, dict[str, np.ndarray]]:
     """Expectation maximisation: each class's share of all pairs, and each level's chance in it.
 
@@ -76,6 +88,9 @@ def fit_classes(
     counts = np.array([counted.get(pattern, 0) for pattern in patterns], dtype=float)
     unseen = np.array([not _makes_candidate(*pattern[:3]) for pattern in patterns])
     guesses = {field: np.array(list(levels.values())) for field, levels in _FIRST_GUESS.items()}
+    # Any two contacts may share a common email by chance, whatever their class.
+    guesses["email"][list(_FIRST_GUESS["email"]).index("common")] += common_email_share
+    guesses["email"] /= guesses["email"].sum(axis=0)
     has_level = {
         field: np.array([[pattern[at] == level for level in levels] for pattern in patterns])
         for at, (field, levels) in enumerate(_FIRST_GUESS.items())
@@ -115,7 +130,7 @@ def _posterior(shares: np.ndarray, chances: dict[str, np.ndarray]) -> Column:
 
 
 def _facts(tables: Tables, names: DataFrame) -> DataFrame:
-    """What contacts have in common with others: its ``kind``, ``value`` and ``first_id``."""
+    """What contacts share with others: its ``kind``, ``value``, ``holders`` and ``first_id``."""
 
     def facts(rows: DataFrame, kind: str, value: Column) -> DataFrame:
         return rows.select("contact_id", F.lit(kind).alias("kind"), value.alias("value"))
@@ -131,24 +146,35 @@ def _facts(tables: Tables, names: DataFrame) -> DataFrame:
     )
     grouped = with_group_totals(
         materialize(held.dropna().distinct()),
-        ["kind", "value"],
+        _FACT,
         F.min("contact_id").alias("first_id"),
         F.count("*").alias("holders"),
     )
-    placeholder = (F.col("kind") == "email") & (F.col("holders") > MAX_MAILBOX_HOLDERS)
-    return grouped.where((F.col("holders") > 1) & ~placeholder).drop("holders")
+    return grouped.where(F.col("holders") > 1)
 
 
 def _candidates(facts: DataFrame, names: DataFrame) -> DataFrame:
     kind = F.col("kind")
-    ties = facts.where((kind != "area") & (F.col("first_id") != F.col("contact_id")))
-    spellings = (
-        spread_join(facts.where(kind.isin("area", "email")), names.dropna(), "contact_id")
-        .groupBy("value", "name")
-        .agg(F.min("contact_id").alias("contact_id"))
+    named = spread_join(facts.where(kind.isin("area", "email")), names.dropna(), "contact_id")
+    alike = within_two_edits(named.select("contact_id", "value", "name")).drop("edits")
+
+    emails, homes = (
+        facts.where(kind == name).select("contact_id", F.col("value").alias(name))
+        for name in ("email", "home")
     )
-    close = within_two_edits(spellings.select("contact_id", "value", "name")).drop("edits")
-    return close.union(ties.select("first_id", "contact_id")).distinct().toDF(*_PAIR)
+    hoarders = hot_keys(facts, "contact_id")
+    both = grid_join(emails, homes, "contact_id", hot_left=hoarders, hot_right=hoarders)
+    single = facts.where(kind != "area")
+    blocks = materialize(
+        both.select(F.xxhash64("email", "home").alias("block"), "contact_id").union(
+            single.where("rare").select(F.xxhash64(*_FACT), "contact_id")
+        )
+    )
+    others, hot = blocks.toDF("block", "other_id"), hot_keys(blocks, "block")
+    mates = grid_join(blocks, others, "block", hot_left=hot, hot_right=hot)
+    ties = single.select("first_id", "contact_id")
+    pairs = mates.select(_PAIR).union(alike).union(ties)
+    return pairs.where(F.col("contact_id") < F.col("other_id")).distinct()
 
 
 def _compared(tables: Tables, pairs: DataFrame, names: DataFrame, facts: DataFrame) -> DataFrame:
@@ -157,8 +183,9 @@ def _compared(tables: Tables, pairs: DataFrame, names: DataFrame, facts: DataFra
     attended = tables.join_by_contact(tables.links(), involved, "left_semi").select(
         "contact_id", F.lit("activity").alias("kind"), F.col("activity_id").alias("item")
     )
+    kind = F.when((F.col("kind") == "email") & ~F.col("rare"), "common").otherwise(F.col("kind"))
     # The first holder and a hash of the value name a fact in eight bytes.
-    described = facts.select("contact_id", "kind", F.xxhash64("first_id", "value"))
+    described = facts.select("contact_id", kind, F.xxhash64("first_id", "value"))
     shared = _kinds_in_common(pairs, materialize(attended.union(described).distinct()))
 
     named = spread_join(pairs, names, "contact_id")
@@ -176,7 +203,10 @@ def _compared(tables: Tables, pairs: DataFrame, names: DataFrame, facts: DataFra
         .when(edits < 0, "different")
         .otherwise("unknown")
         .alias("name"),
-        F.when(share("email"), "same").otherwise("none").alias("email"),
+        F.when(share("email"), "same")
+        .when(share("common"), "common")
+        .otherwise("none")
+        .alias("email"),
         F.when(share("home"), "same_home")
         .when(share("area"), "same_area")
         .otherwise("none")

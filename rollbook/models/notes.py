@@ -2,46 +2,43 @@
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizer, HashingTF, StopWordsRemover, StringIndexer
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.feature import HashingTF, StopWordsRemover, StringIndexer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType
 
 from rollbook.functions.dates import month_of
-from rollbook.functions.text import computed_once
+from rollbook.models.training import load_model, save_model
+from rollbook.operators.ranking import top_per_group
 from rollbook.operators.selection import dated, is_before, live
-from rollbook.operators.shaping import literal_rows
 from rollbook.operators.skew import use_all_cores
 from rollbook.periods import parse_day
-from rollbook.schemas import DAY, INT, LONG, TEXT, layout
 from rollbook.sources.tables import Data, Tables
 from rollbook.workspace import materialize, materialize_measuring, scratch_path
 
-TOPICS = layout(
-    month_start=DAY,
-    topic_id=INT,
-    terms=TEXT,
-    activities=LONG,
-    share=DoubleType(),
-    shift=DoubleType(),
-)
+NO_THEME = -1
 
 _MARKUP = r"</?[A-Za-z][^<>]*+>|&#?\w++;"
 _WORD = r"[\p{L}\p{M}]{2,}+"
 _TERMS_PER_TOPIC = 8
+_WORD_BUCKETS = 2**16
 
 
 def type_classifier(
-    spark: SparkSession, data: Data, cutoff: str = "20250101", model_path: str | None = None
+    spark: SparkSession,
+    data: Data,
+    cutoff: str = "20250101",
+    model_path: str | None = None,
+    retrain: bool = True,
 ) -> DataFrame:
     """Suggest a type for the live activities that are untyped, undated or from the cutoff on.
 
     A logistic regression learns from the words of all the others, is saved, and is loaded to
-    score. With nothing to learn from, the suggestion and its confidence are null.
+    score. With nothing to learn from, the suggestion and its confidence are null. Without
+    ``retrain``, the latest model at ``model_path`` scores as it is.
     """
     subject_words = F.transform(_words("subject"), lambda word: F.concat(F.lit("subject:"), word))
     known_type = F.when(is_before(parse_day(cutoff)), F.col("activity_type_id"))
@@ -56,15 +53,16 @@ def type_classifier(
     )
     others = notes.where(F.col("known_type").isNull())
     predicted = confidence = F.lit(None)
-    if found["examples"]:
-        path = model_path or scratch_path(spark, "type-model")
+    path = model_path or scratch_path(spark, "type-model")
+    if retrain and found["examples"]:
         stages = [
             StringIndexer(inputCol="known_type", outputCol="label"),
             HashingTF(inputCol="words", outputCol="features", numFeatures=2**14, binary=True),
             LogisticRegression(family="multinomial", maxIter=15, regParam=0.003),
         ]
-        Pipeline(stages=stages).fit(notes.dropna(subset="known_type")).save(path)
-        indexer, hasher, classifier = PipelineModel.load(path).stages
+        save_model(spark, Pipeline(stages=stages).fit(notes.dropna(subset="known_type")), path)
+    if found["examples"] or not retrain:
+        indexer, hasher, classifier = load_model(spark, path).stages
         others = classifier.transform(hasher.transform(others))
         predicted = F.lit(list(indexer.labels))[F.col("prediction").cast("int")]
         confidence = F.array_max(vector_to_array("probability"))
@@ -81,47 +79,57 @@ def note_topics(
 ) -> DataFrame:
     """The recurring themes of dated live activities, and their share of each month.
 
-    Themes come from latent Dirichlet allocation and are described by their ``terms``. Words in
-    more than ``stock_share`` of the notes are stock phrases and are ignored. An activity counts
-    for its strongest theme, or for none if no word is left. ``shift`` is the change in the theme's
-    share since the last month with notes.
+    Themes are clusters of all the notes by the cosine of their hashed words, and are described by
+    their most frequent ``terms``. Words in more than ``stock_share`` of the notes are stock phrases
+    that tell no theme from another. An activity with no other word counts for topic -1, which has
+    no terms, so a month's rows add up to its activities. ``shift`` is the change in the theme's
+    share since the last month with activities.
     """
-    notes = use_all_cores(dated(live(Tables.of(spark, data).activities))).select(
-        month_of().alias("month_start"),
-        F.array_union(_words("subject"), _words("details")).alias("all_words"),
+    words = F.array_union(_words("subject"), _words("details"))
+    activities = use_all_cores(dated(live(Tables.of(spark, data).activities)))
+    notes, found = materialize_measuring(
+        activities.select(month_of().alias("month_start"), words.alias("all_words")),
+        notes=F.count("*"),
     )
-    remover = StopWordsRemover(inputCol="all_words", outputCol="words", locale="en")
-    notes = materialize(remover.transform(notes).drop("all_words"))
-    counter = CountVectorizer(
-        inputCol="words", outputCol="features", vocabSize=2**15, minDF=0.0, maxDF=stock_share
-    ).fit(notes)
-    vocabulary = counter.vocabulary
-    if not vocabulary:
-        return literal_rows(spark, TOPICS, [])
-    counted = counter.transform(notes)
-    model = LDA(k=topics, seed=seed, maxIter=20, learningOffset=2.0).fit(counted)
-    terms = [
-        ", ".join(vocabulary[index] for index in topic.termIndices)
-        for topic in sorted(model.describeTopics(_TERMS_PER_TOPIC).collect())
+    # There are no more of these than the words of an average note, divided by the share.
+    counts = notes.select(F.explode("all_words").alias("word")).groupBy("word").count()
+    stock = counts.where(F.col("count") > stock_share * found["notes"]).collect()
+    ignored = [row.word for row in stock] + StopWordsRemover.loadDefaultStopWords("english")
+    remover = StopWordsRemover(inputCol="all_words", outputCol="words", caseSensitive=True)
+    notes = remover.setStopWords(ignored).transform(notes).drop("all_words")
+    return _monthly_shares(materialize(_with_themes(notes, topics, seed)), topics)
+
+
+def _with_themes(notes: DataFrame, topics: int, seed: int) -> DataFrame:
+    worded = notes.where(F.size("words") > 0)
+    blank = notes.where(F.size("words") == 0).withColumn("topic_id", F.lit(NO_THEME))
+    if worded.isEmpty():
+        return blank
+    stages = [
+        HashingTF(inputCol="words", outputCol="features", numFeatures=_WORD_BUCKETS, binary=True),
+        KMeans(k=topics, seed=seed, distanceMeasure="cosine", predictionCol="topic_id", tol=1e-3),
     ]
-    return _monthly_shares(model.transform(counted), terms)
+    return Pipeline(stages=stages).fit(worded).transform(worded).drop("features").union(blank)
+
 
+def _monthly_shares(notes: DataFrame, topics: int) -> DataFrame:
+    uses = notes.select("topic_id", F.explode("words").alias("word")).groupBy("topic_id", "word")
+    frequent = top_per_group(uses.count(), "topic_id", [F.desc("count"), "word"], _TERMS_PER_TOPIC)
+    in_order = F.sort_array(F.collect_list(F.struct("rank_no", "word")))["word"]
+    terms = frequent.groupBy("topic_id").agg(F.array_join(in_order, ", ").alias("terms"))
 
-def _monthly_shares(notes: DataFrame, terms: list[str]) -> DataFrame:
-    strongest = F.array_max("weights")
-    by_topic = [F.count_if(F.col("topic") == topic) for topic in range(len(terms))]
+    ids = list(range(NO_THEME, topics))
+    by_topic = F.array(*[F.count_if(F.col("topic_id") == topic) for topic in ids])
+    counts = F.map_from_arrays(F.lit(ids), by_topic)
     earlier_share = F.lag("share").over(Window.partitionBy("topic_id").orderBy("month_start"))
     return (
-        notes.withColumn("weights", computed_once(vector_to_array("topicDistribution")))
-        .where(strongest > 0)
-        .withColumn("topic", F.array_position("weights", strongest) - 1)
-        .groupBy("month_start")
-        .agg(F.count("*").alias("notes"), F.array(*by_topic).alias("counts"))
-        .select("month_start", "notes", F.posexplode("counts").alias("topic_id", "activities"))
-        .withColumn("terms", F.lit(terms)[F.col("topic_id")])
+        notes.groupBy("month_start")
+        .agg(F.count("*").alias("notes"), counts.alias("counts"))
+        .select("month_start", "notes", F.explode("counts").alias("topic_id", "activities"))
+        .join(terms, "topic_id", "left")
         .withColumn("share", F.col("activities") / F.col("notes"))
         .withColumn("shift", F.col("share") - earlier_share)
-        .select(TOPICS.names)
+        .select("month_start", "topic_id", "terms", "activities", "share", "shift")
     )
 
 

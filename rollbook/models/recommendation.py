@@ -7,10 +7,11 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rollbook.operators.participants import participants
+from rollbook.functions.lists import set_digest
+from rollbook.operators.participants import crowded_activities, participants
 from rollbook.operators.ranking import top_per_group
 from rollbook.operators.selection import is_before, live
-from rollbook.operators.skew import spread_join, with_group_totals
+from rollbook.operators.skew import grid_join, hot_keys, spread_join, with_group_totals
 from rollbook.periods import parse_day
 from rollbook.schemas import ASSIGNEE, TARGET
 from rollbook.sources.tables import Data, Tables
@@ -18,8 +19,6 @@ from rollbook.workspace import materialize
 
 # What similar members' assignees count for in all, in visits of the member's own.
 _NEIGHBOUR_WEIGHT = 5.0
-# An activity with more assignees is an event. It shows who is active, but not who suits whom.
-_SMALL_TEAM = 8
 
 
 def assignee_recommendation(
@@ -27,14 +26,16 @@ def assignee_recommendation(
 ) -> DataFrame:
     """The best assignees for every member who had one before the cutoff.
 
-    A member's own assignees score by their pairings, a visit more than a mass mailing. To that
-    is added how the pairings divide among the members who have the same main assignee, which
-    brings in that person's colleagues. The busiest assignees overall fill any places left.
+    A member's own assignees score by their pairings, each the less the more targets and assignees
+    its activity has. To that is added how the pairings divide among the members who have the same
+    main assignee, which brings in that person's colleagues. The busiest assignees overall fill any
+    places left.
     """
     tables = Tables.of(spark, data)
     targets, assignees = _paired_people(tables, parse_day(cutoff))
-    own = materialize(_pairing_scores(tables, targets, assignees))
     # One spare suggestion of each kind, because a member may turn out to be that assignee.
+    own = _pairing_scores(tables, targets, assignees, count + 1)
+    own = materialize(own.where(F.col("contact_id") != F.col("assignee_id")))
     scores = (
         own.union(_colleague_scores(own, count + 1))
         .union(_fillers(targets, assignees, count + 1))
@@ -74,14 +75,41 @@ def _paired_people(tables: Tables, cutoff: date) -> tuple[DataFrame, DataFrame]:
     )
 
 
-def _pairing_scores(tables: Tables, targets: DataFrame, assignees: DataFrame) -> DataFrame:
+def _pairing_scores(
+    tables: Tables, targets: DataFrame, assignees: DataFrame, count: int
+) -> DataFrame:
+    """The ``score`` of all pairings of a member with each assignee who can be among their best.
+
+    Large teams are not paired person by person. Those who served on the same large teams form a
+    crew, and a member's score for the crew holds for everyone in it. So it is enough to name a
+    crew's first ``count`` people, and those whom the member has also met in a small team.
+    """
     # As decimals, scores add up to the same in any order, so ties break the same way every time.
-    closeness = (1 / F.sqrt("targets")).cast("decimal(8,7)")
-    return (
-        tables.join_by_activity(targets, assignees.where(F.col("assignees") <= _SMALL_TEAM))
-        .where(F.col("contact_id") != F.col("assignee_id"))
-        .groupBy("contact_id", "assignee_id")
-        .agg(F.sum(closeness).alias("score"))
+    closeness = (1 / F.sqrt("targets") / F.sqrt("assignees")).cast("decimal(8,7)")
+    teams = assignees.select("activity_id", "assignee_id", closeness.alias("score"))
+    pair, total = ["contact_id", "assignee_id"], F.sum("score").alias("score")
+    events = crowded_activities(teams)
+    small = teams if events is None else tables.join_by_activity(teams, events, "left_anti")
+    personal = tables.join_by_activity(targets, small).select(*pair, "score")
+    if events is None:
+        return personal.groupBy(pair).agg(total)
+
+    large = materialize(tables.join_by_activity(teams, events, "left_semi"))
+    crews = materialize(large.groupBy("assignee_id").agg(set_digest("activity_id").alias("crew")))
+    duties = materialize(spread_join(large, crews, "assignee_id").drop("assignee_id").distinct())
+    served = grid_join(
+        targets,
+        duties,
+        "activity_id",
+        hot_left=tables.hot("activity_id", TARGET),
+        hot_right=hot_keys(duties, "activity_id"),
+    )
+    by_crew = materialize(served.groupBy("contact_id", "crew").agg(total.alias("crew_score")))
+    named = spread_join(by_crew, top_per_group(crews, "crew", ["assignee_id"], count), "crew")
+    candidates = personal.union(named.select(*pair, F.lit(0))).groupBy(pair).agg(total)
+    placed = spread_join(materialize(candidates), crews, "assignee_id", "left")
+    return spread_join(placed, by_crew, ["contact_id", "crew"], "left").select(
+        *pair, (F.col("score") + F.coalesce("crew_score", F.lit(0))).alias("score")
     )
 
 

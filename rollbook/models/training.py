@@ -1,4 +1,4 @@
-"""Fitting, saving and scoring, shared by the models that predict a chance."""
+"""Versions of saved models, and fitting and scoring for the models that predict a chance."""
 
 from __future__ import annotations
 
@@ -8,14 +8,35 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rollbook.errors import RollbookError
+from rollbook.sources.folders import Folder
+
+
+def save_model(spark: SparkSession, model: PipelineModel, path: str) -> None:
+    """Save the next version of the model at ``path``. It counts only once it is written whole."""
+    versions = Folder(spark, path) / "versions"
+    with (Folder(spark, path) / "models").attempt() as name:
+        model.save(f"{path}/models/{name}")
+    number = _latest_version(versions) + 1
+    while not versions.publish_text(str(number), name):
+        number += 1
+
+
+def load_model(spark: SparkSession, path: str) -> PipelineModel:
+    """The latest version saved at ``path``."""
+    versions = Folder(spark, path) / "versions"
+    if not (number := _latest_version(versions)):
+        raise RollbookError(f"no model has been saved at {path}")
+    return PipelineModel.load(f"{path}/models/{versions.read_text(str(number))}")
+
 
 def train_chance_model(
     examples: DataFrame, features: Sequence[str], outcome: str, path: str
 ) -> None:
-    """Fit a logistic regression for a true-or-false outcome, and save it to a new folder.
+    """Fit a logistic regression for a true-or-false outcome, and save it as a new version.
 
     Text features are categories. A null or unseen value adds nothing to the prediction.
     """
@@ -28,10 +49,15 @@ def train_chance_model(
         FeatureHasher(inputCols=list(features), outputCol="features", numFeatures=2**14),
         LogisticRegression(maxIter=25, regParam=0.01, tol=1e-4),
     ]
-    Pipeline(stages=stages).fit(labelled.unionByName(prior, allowMissingColumns=True)).save(path)
+    model = Pipeline(stages=stages).fit(labelled.unionByName(prior, allowMissingColumns=True))
+    save_model(examples.sparkSession, model, path)
 
 
 def with_chance(rows: DataFrame, path: str, name: str) -> DataFrame:
-    """Add the chance that the model saved at ``path`` predicts for each row."""
-    scored = PipelineModel.load(path).transform(rows)
+    """Add the chance that the latest model at ``path`` predicts for each row."""
+    scored = load_model(rows.sparkSession, path).transform(rows)
     return scored.select(*rows.columns, vector_to_array("probability")[1].alias(name))
+
+
+def _latest_version(versions: Folder) -> int:
+    return max((int(name) for name in versions.names() if name.isdecimal()), default=0)

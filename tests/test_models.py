@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import random
 from collections import Counter, defaultdict
+from datetime import date, timedelta
 from string import ascii_lowercase
 
 import numpy as np
@@ -14,6 +15,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from rollbook.errors import RollbookError
 from rollbook.models.completion import completion_model
 from rollbook.models.forecast import volume_forecast
 from rollbook.models.lapse import lapse_model
@@ -52,7 +54,7 @@ def test_completion_beats_the_rate_of_the_type(spark, medium, tmp_path):
     types = dict(duck_rows(medium, "SELECT id, activity_type_id FROM activity"))
     scored = frame(completion_model(spark, medium, model_path=str(tmp_path / "model")))
     by_type = pd.Series([dict(rates)[types[number]] for number in scored.activity_id])
-    assert (tmp_path / "model" / "metadata").exists()
+    assert list(tmp_path.glob("model/models/*/metadata"))
     assert area_under_curve(scored.completed, scored.p_completed) > 0.01 + area_under_curve(
         scored.completed, by_type
     )
@@ -95,6 +97,18 @@ def test_lapse_ignores_everything_from_the_cutoff_on(spark, awkward):
     assert chances[0] == pytest.approx(chances[1], abs=1e-6)
 
 
+def test_a_model_is_saved_in_versions_and_scores_without_retraining(spark, small, tmp_path):
+    def chances(**options):
+        scored = lapse_model(spark, small, model_path=str(tmp_path), **options)
+        return dict(scored.select("contact_id", "p_lapse").collect())
+
+    with pytest.raises(RollbookError, match="no model"):
+        chances(retrain=False)
+    first, second = chances(), chances(months=3)
+    assert chances(retrain=False) == second != first
+    assert sorted(file.name for file in tmp_path.glob("versions/[0-9]")) == ["1", "2"]
+
+
 def test_types_are_suggested_accurately_and_with_honest_confidence(spark, medium):
     typed = frame(type_classifier(spark, medium)).dropna()
     accuracy = (typed.activity_type_id == typed.predicted_type_id).mean()
@@ -130,6 +144,20 @@ def test_topics_follow_a_change_of_theme(spark, tmp_path):
     assert (january.activities, january.shift) == (600, None) and february.shift > 0.9
 
 
+def test_the_topics_of_a_month_add_up_to_its_activities(spark, small):
+    topics = note_topics(spark, small)
+    assert topics.where("topic_id = -1 AND terms IS NULL AND activities > 0").count() > 0
+    assert_matches(
+        topics.groupBy("month_start").agg(
+            *[F.sum(name).alias(name) for name in ("activities", "share")]
+        ),
+        small,
+        f"""SELECT date_trunc('month', activity_date_time)::DATE AS month_start,
+            count(*) AS activities, 1::DOUBLE AS share
+        FROM activity WHERE {IS_LIVE} AND month_start IS NOT NULL GROUP BY ALL""",
+    )
+
+
 def pairings(folder):
     """Who each target had as assignees before 2025, how often, and who from then on."""
     earlier, later = defaultdict(Counter), defaultdict(Counter)
@@ -182,6 +210,23 @@ def test_members_known_only_from_an_event_get_its_staff(spark, tmp_path):
     assert recommendations(spark, source) == {0: [1, 2, 3], 30: [0, 1, 2]}
 
 
+def test_a_member_gets_their_own_team_of_any_size_before_busier_strangers(spark, tmp_path):
+    teams = {size: range(1000 * size, 1001 * size) for size in (8, 9, 200)}
+    visits = [*list(teams.items()) * 3, *[(1, (2, 3, 4))] * 20]
+    # Member 5 met one of the nine alone as well, and another in a second large team.
+    visits += [(5, teams[9]), (5, [9008]), (5, [9007, *range(9100, 9110)])]
+    links = [(n, member, 3) for n, (member, _) in enumerate(visits)]
+    links += [(n, person, 1) for n, (_, team) in enumerate(visits) for person in team]
+    source = write_tables(
+        tmp_path,
+        activity=map(activity, range(len(visits))),
+        activity_contact=links,
+        contact={(person, None) for _, person, _ in links},
+    )
+    expected = {member: list(team[:3]) for member, team in teams.items()}
+    assert recommendations(spark, source) == expected | {1: [2, 3, 4], 5: [9008, 9007, 9000]}
+
+
 def test_segments_are_compact(spark, medium):
     members = frame(contact_segments(spark, medium))
     points = np.log1p(members.filter(like="touches").to_numpy())
@@ -225,6 +270,45 @@ def test_the_forecast_ignores_the_days_it_predicts(spark, awkward):
     assert len(forecasts[0]) == 270 and min(forecasts[0]) >= 0
 
 
+def test_the_forecast_reads_all_history_but_is_not_bent_by_placeholder_dates(spark, tmp_path):
+    days = [date(2018, 1, 1) + timedelta(n) for n in range(730)] * 2 + [date(1970, 1, 1)] * 500
+    source = write_tables(tmp_path, activity=[activity(n, str(day)) for n, day in enumerate(days)])
+    forecasts = frame(volume_forecast(spark, source, types=[35])).forecast
+    assert list(forecasts) == pytest.approx([2] * 90, abs=0.01)
+
+
+def test_matching_scores_twins_although_others_held_their_facts_first(spark, tmp_path):
+    others = range(20, 60)
+    home = (None, None, "1 Elm St", None, "01234", 1)
+    source = write_tables(
+        tmp_path,
+        contact=[
+            *[(n, "Doe, Sam") for n in (1, 5, 9)], (2, "Roe"), *[(n, str(n) * 3) for n in others]
+        ],
+        address=[(n, *home) for n in (2, 5, 9)],
+        email=[(n, "none@x.test", 1) for n in others],
+    )
+    pairs = {
+        row[:2]: row for row in learned_contact_matching(spark, source, rare_holders=2).collect()
+    }
+    assert pairs[5, 9].p_same_person > 0.9 > 0.1 > pairs[2, 5].p_same_person
+    assert pairs[20, 21].email == "common" and pairs[20, 21].p_same_person < 0.01
+
+
+def test_matching_scores_every_pair_with_the_same_name_and_home(spark, large):
+    twins = duck_rows(
+        large,
+        """WITH homes AS (
+            SELECT id, lower(trim(sort_name)) AS name, lower(trim(street_address)) AS street,
+                trim(split_part(postal_code, '-', 1)) AS area
+            FROM contact JOIN address ON id = contact_id WHERE '' NOT IN (name, street, area))
+        SELECT DISTINCT a.id AS one, b.id AS other
+        FROM homes a JOIN homes b USING (name, street, area) WHERE one < other""",
+    )
+    scored = learned_contact_matching(spark, large).where("name = 'same' AND address = 'same_home'")
+    assert sorted(row[:2] for row in scored.collect()) == sorted(twins) != []
+
+
 def test_matching_tells_re_entered_people_from_their_households(spark, tmp_path):
     dice = random.Random(0)
 
