@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from rollbook.functions.dates import day_of
 from rollbook.operators.participants import existing, links_of, with_mailbox
+from rollbook.operators.pruning import IdRanges, people_within
 from rollbook.operators.selection import dated, live
 from rollbook.operators.skew import spread_join
 from rollbook.schemas import (
@@ -68,7 +69,8 @@ def stream_assignment_notices(
     """Put one notice in an outbox for each existing assignee of a live, scheduled activity.
 
     The activity and the link may arrive in either order, any time apart. So both are kept in narrow
-    tables, and each batch joins its new rows of one kind to all rows of the other.
+    tables, and each batch joins its new rows of one kind to the stored rows of the other. Every
+    stored or static table is read only in the ranges of ids that the batch mentions.
     """
     store = store or scratch_path(spark, "notices")
     activities = (
@@ -91,11 +93,16 @@ def stream_assignment_notices(
         new_links = batch.rows.where(is_link).select(links.columns)
         batch.append(scheduled, new_activities)
         batch.append(assignments, new_links)
-        matches = spread_join(new_links, scheduled.read(), "activity_id").union(
-            spread_join(assignments.read(), new_activities, "activity_id")
+        mentioned = IdRanges.of(batch.rows, "activity_id").hold("activity_id")
+        known, assigned, sent = (
+            each.read().where(mentioned) for each in (scheduled, assignments, outbox)
         )
-        unsent = materialize(matches.distinct().join(outbox.read(), links.columns, "left_anti"))
-        tables = Tables.from_parquet(spark, folder)
+        matches = spread_join(new_links, known, "activity_id").union(
+            spread_join(assigned, new_activities, "activity_id")
+        )
+        unsent = materialize(matches.distinct().join(sent, links.columns, "left_anti"))
+        addressed = IdRanges.of(unsent, "assignee_id")
+        tables = people_within(Tables.from_parquet(spark, folder), addressed)
         people = with_mailbox(tables, tables.contacts, "assignee_email")
         assignees = people.withColumnRenamed("contact_id", "assignee_id")
         outbox.append(spread_join(unsent, assignees, "assignee_id").select(NOTICES.names))
@@ -107,7 +114,10 @@ def stream_assignment_notices(
 def stream_last_touch(
     spark: SparkSession, folder: str, store: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
-    """Keep each member's number of touches and latest activity current as links arrive."""
+    """Keep each member's number of touches and latest activity current as links arrive.
+
+    Activities, contacts and members are read only in the ranges of ids that a batch mentions.
+    """
     store = store or scratch_path(spark, "last-touch")
     table = KeyedTable(spark, f"{store}/members", LAST_TOUCH, ["contact_id"])
     links = read_stream(spark, folder, "activity_contact", pace)
@@ -116,8 +126,10 @@ def stream_last_touch(
 
     def add_touches(batch: Batch) -> None:
         new_links = batch.first_arrivals(seen_rows(targets, store), "activity_id")
+        mentioned, people = (IdRanges.of(new_links, key) for key in ("activity_id", "contact_id"))
         tables = Tables.from_parquet(spark, folder).replacing(activity_contact=new_links)
-        activities = dated(live(tables.activities)).select(
+        tables = people_within(tables, people)
+        activities = dated(live(tables.activities.where(mentioned.hold("activity_id")))).select(
             "activity_id", "activity_date_time", "status_id"
         )
         touched = existing(tables, links_of(tables, activities)).select(
@@ -128,6 +140,7 @@ def stream_last_touch(
             touched.toDF(*LAST_TOUCH.names),
             F.sum("touches").alias("touches"),
             *[latest[name].alias(name) for name in LAST_TOUCH.names[2:]],
+            within=people.hold("contact_id"),
         )
 
     run_stream(targets, add_touches, store, pace)

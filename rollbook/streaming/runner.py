@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
+from rollbook.operators.pruning import IdRanges
 from rollbook.schemas import LONG, TABLES
 from rollbook.sources.stored import KeyedTable, Marks, StoredTable
 from rollbook.workspace import materialize, scratch_path, short_lived_scratch
@@ -62,23 +63,31 @@ class Batch:
         """The batch's distinct rows that no earlier batch brought. No value may be null.
 
         ``seen`` remembers them, far more cheaply than stream state would. Only its files in the
-        batch's range of ``rising_id`` are read, which are few while ids arrive roughly in order.
+        batch's ranges of ``rising_id`` are read, which are few while ids arrive roughly in order.
         """
         if self.is_new_to(seen):
             new, columns = self.rows.distinct(), self.rows.columns
             if seen.exists():
-                id_range = self.rows.agg(F.min(rising_id), F.max(rising_id)).first()
-                earlier = seen.read().where(F.col(rising_id).between(*id_range))
+                earlier = seen.read().where(IdRanges.of(self.rows, rising_id).hold(rising_id))
                 new = new.join(earlier.join(new, columns, "left_semi"), columns, "left_anti")
             seen.append(new.withColumn(_BATCH, F.lit(self.number).cast(LONG)), self.marks)
         return seen.read().where(F.col(_BATCH) == self.number).drop(_BATCH)
 
-    def accumulate(self, table: KeyedTable, increments: DataFrame, *totals: Column) -> None:
-        """Combine increments with the stored rows of their keys, unless that was done already."""
+    def accumulate(
+        self,
+        table: KeyedTable,
+        increments: DataFrame,
+        *totals: Column,
+        within: Column | str = "true",
+    ) -> None:
+        """Combine increments with the stored rows of their keys, unless that was done already.
+
+        ``within`` is a condition that all those keys meet, by which the scan can skip files.
+        """
         if self.is_new_to(table):
             if table.exists():
                 increments = materialize(increments)
-                stored = table.read().join(increments, table.key, "left_semi")
+                stored = table.read().where(within).join(increments, table.key, "left_semi")
                 increments = increments.unionByName(stored)
             table.merge(increments.groupBy(table.key).agg(*totals), marks=self.marks)
 

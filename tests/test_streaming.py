@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import re
 import time
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -20,7 +21,7 @@ from rollbook.streaming import equivalent_sql as sql
 from rollbook.streaming.runner import Pace
 from tests.awkward import awkward_tables
 from tests.compare import assert_matches, each_job
-from tests.tables import Stop, activity, add_file, at, change, write_tables
+from tests.tables import Stop, activity, add_file, at, change, write_tables, written_plans
 
 JOBS = {
     files.stream_csv_import: (sql.FILE_LEDGER, ["export_file"]),
@@ -84,6 +85,33 @@ def test_shuffled_batches_with_crashes_match_the_sql(spark, tmp_path, job, expec
         assert_matches(staging.read(), folder, CSV_IMPORT)
 
 
+@pytest.mark.parametrize(
+    "job, tables",
+    [
+        (activities.stream_assignment_notices, "scheduled assignments outbox contact email"),
+        (activities.stream_last_touch, "activity contact members"),
+    ],
+)
+def test_a_batchs_ids_reach_every_stored_and_static_scan(spark, tmp_path, job, tables):
+    folder = write_tables(
+        tmp_path / "tables",
+        activity=[activity(n, status_id=1) for n in range(1000)],
+        activity_contact=[(n, n, role) for n in range(500) for role in (1, 3)],
+        contact=[(n, None) for n in range(1000)],
+    )
+    job(spark, folder, f"{tmp_path}/store")
+    add_file(folder, "activity_contact", [(777, 888, 1), (777, 888, 3)])
+
+    with written_plans() as plans:
+        assert job(spark, folder, f"{tmp_path}/store").count() == 501
+
+    for name in tables.split():
+        scans = re.findall(rf"Location: .*/{name}(?:/data|\.parquet).*\n(.*)", "".join(plans))
+        assert scans and all(
+            re.search(r"LessThanOrEqual\(\w*id,(777|888)\)", scan) for scan in scans
+        )
+
+
 def test_a_running_stream_picks_up_new_files(spark, tmp_path):
     folder = write_tables(tmp_path, activity=[activity(1)])
     pace = Pace(every="0 seconds")
