@@ -15,7 +15,13 @@ from rollbook.sources.csv_files import read_deliveries
 from rollbook.sources.tables import Data
 from rollbook.workspace import materialize
 
-_FAULTS = {"no_header": "no header", "no_rows": "a header but no rows"}
+_FAULTS = {
+    "endless_record": "a record that does not end",
+    "no_header": "no header",
+    "no_rows": "a header but no rows",
+}
+# The numbers in the names of the part files that one Spark write leaves in a folder.
+_PART_NUMBERS = r"(?<=/part-)\d+-([0-9a-f-]{36})-c\d+"
 
 
 def csv_validation(spark: SparkSession, data: Data) -> DataFrame:
@@ -26,22 +32,36 @@ def csv_validation(spark: SparkSession, data: Data) -> DataFrame:
 def file_outcomes(files: DataFrame) -> DataFrame:
     """The ``outcome`` of each file: no_header, no_rows or ok. Names and widths are not checked."""
     text, found = F.col("csv_text"), F.col("found")
-    return files.withColumn("found", computed_once(F.size(csv_text.records(text)))).select(
+    counted = files.withColumn("found", computed_once(F.size(csv_text.records(text)))).select(
         "file_id",
         "file_name",
         F.size(csv_text.header(text)).alias("header_fields"),
-        F.greatest(found - 1, F.lit(0)).cast("long").alias("records"),
-        F.when(found == 0, "no_header")
-        .when(found == 1, "no_rows")
+        F.when(text.isNotNull(), F.greatest(found - 1, F.lit(0))).cast("long").alias("records"),
+    )
+    return counted.withColumn("outcome", _outcome())
+
+
+def _outcome() -> Column:
+    return (
+        F.when(F.col("records").isNull(), "endless_record")
+        .when(F.col("header_fields") == 0, "no_header")
+        .when(F.col("records") == 0, "no_rows")
         .otherwise("ok")
-        .alias("outcome"),
     )
 
 
 def validate_files(spark: SparkSession, path: str) -> int:
-    """Fail unless every file at the path has a header and a record. Returns the record count."""
+    """Fail unless every file at the path has a header and a record. Returns the record count.
+
+    The part files of one export count as one file. Each needs a header, but Spark writes the first
+    of them even if all the rows are in the others.
+    """
+    records = F.when(F.bool_and(F.col("records").isNotNull()), F.sum("records"))
     by_outcome = (
         file_outcomes(read_deliveries(spark, path))
+        .groupBy(F.regexp_replace("file_name", _PART_NUMBERS, "*-$1-*").alias("file_name"))
+        .agg(F.min("header_fields").alias("header_fields"), records.alias("records"))
+        .withColumn("outcome", _outcome())
         .groupBy("outcome")
         .agg(
             F.count("*").alias("files"),

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.deliveries.records import delivered_files, is_accepted, judged_records
+from rollbook.operators.shaping import literal_rows
 from rollbook.schemas import HEADER_PREFIX, INT, LONG, TEXT, TIME, layout
-from rollbook.sources.stored import KeyedTable
+from rollbook.sources.stored import KeyedTable, StoredTable
 from rollbook.sources.tables import Data
 from rollbook.workspace import materialize, scratch_path
 
@@ -25,6 +26,7 @@ CONSOLIDATED = layout(
     record_no=INT,
 )
 _KEY = ["office", "activity_id"]
+_BATCHES = layout(batch=TEXT)
 
 
 def consolidated_table(spark: SparkSession, path: str) -> KeyedTable:
@@ -39,14 +41,19 @@ def consolidate(
     Batches may come in any order. ``batch`` names this one, so that running it again after a stop
     does not count its deliveries twice.
     """
-    if batch in table.marks():
-        return
+    # The table names only its last batch. That name is put on record before the next replaces it.
+    earlier = StoredTable(table.spark, f"{table.path}/batches", _BATCHES)
+    last = table.marks().get("batch")
+    if last is not None:
+        if batch == last or not earlier.read().where(F.col("batch") == batch).isEmpty():
+            return
+        earlier.append(literal_rows(table.spark, _BATCHES, [(last,)]))
     usable = judged_records(files, prefix).where(is_accepted() & F.col("activity_id").isNotNull())
     current = _winners(usable.withColumn("deliveries", F.lit(1)))
     if table.exists():
         arrived = materialize(current)
         current = _winners(arrived.unionByName(table.read().join(arrived, _KEY, "left_semi")))
-    table.merge(current, marks={batch: "applied"})
+    table.merge(current, marks={"batch": batch})
 
 
 def export_consolidation(spark: SparkSession, data: Data) -> DataFrame:

@@ -34,15 +34,19 @@ def judged_records(files: DataFrame, prefix: str = HEADER_PREFIX) -> DataFrame:
     Each file also gives a row with ``record_no`` 0, which stands for the file as a whole. A row
     with a ``reason`` is rejected and keeps its ``record_text``. A file is rejected unless its
     header has each report header exactly once; their order and extra columns do not matter.
+    A file may come in the pieces that ``read_deliveries`` makes.
     """
-    text = F.col("csv_text")
+    text, place, skipped = F.col("csv_text"), F.col("pos"), F.col("skipped").cast("int")
+    if "skipped" not in files.columns:
+        files = files.withColumn("skipped", F.lit(0))
     split = (
         files.withColumn("header", computed_once(csv_text.header(text)))
-        .withColumn("layout", computed_once(_layout(F.col("header"), prefix)))
-        .select(*_FILE_COLUMNS, "layout", F.posexplode_outer(csv_text.records(text)))
+        .withColumn("layout", computed_once(_layout(text, F.col("header"), prefix)))
+        .select(*_FILE_COLUMNS, "layout", "skipped", F.posexplode_outer(csv_text.records(text)))
+        .where((skipped == 0) | ~place.eqNullSafe(0))
         .withColumn("fields", computed_once(csv_text.escaped_fields(F.col("col"))))
         .withColumn("typed", _typed_values())
-        .withColumn("record_no", F.coalesce("pos", F.lit(0)))
+        .withColumn("record_no", F.when(place > 0, place + skipped).otherwise(0))
     )
     reason = (
         F.when(~is_record() | F.col("layout.fault").isNotNull(), F.col("layout.fault"))
@@ -101,12 +105,13 @@ def _split(files: DataFrame) -> DataFrame:
     return files.select("file_id", records).withColumn("fields", fields)
 
 
-def _layout(header: Column, prefix: str) -> Column:
+def _layout(text: Column, header: Column, prefix: str) -> Column:
     """A header's width, what is wrong with it if anything, and where each report column is."""
     names = expected_headers(prefix)
     known = F.filter(header, lambda name: name.isin(names))
     fault = (
-        F.when(F.size(header) == 0, "no_header")
+        F.when(text.isNull(), "endless_record")
+        .when(F.size(header) == 0, "no_header")
         .when(F.size(F.array_distinct(known)) < len(names), "missing_headers")
         .when(F.size(known) > len(names), "repeated_headers")
     )

@@ -10,6 +10,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from rollbook.operators.running import Running, Timeline
+from rollbook.operators.skew import frequent_keys, spread_join
+from rollbook.workspace import materialize
+
 _DIALECT = {
     "header": True,
     "encoding": "UTF-8",
@@ -22,6 +26,10 @@ _DIALECT = {
 }
 # A file with multi-line values cannot be split for reading, so no file may grow too large.
 _RECORDS_PER_FILE = 250_000
+# A delivered file that is larger than this is parsed in pieces of about this size.
+_PIECE_BYTES = 16 << 20
+# No record is this long, unless a stray quote has swallowed the rest of its file.
+_LONGEST_RECORD = 256 << 20
 
 
 def write_csv(rows: DataFrame, path: str) -> None:
@@ -43,24 +51,90 @@ def read_deliveries(spark: SparkSession, path: str) -> DataFrame:
     """Files from elsewhere, in whatever state, as rows in the layout of ``export_file``.
 
     ``path`` is a file, folder or glob. A file's office is the name of its folder, and its id is a
-    hash of its path. Files are read in parallel, but each as one value, which limits it to 2 GB.
+    hash of its path. A large file comes as several rows. Each holds the header and a run of whole
+    records, after the number of records that it has ``skipped``. A piece with a record that is too
+    long to hold has no text.
     """
     found = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
-    contents = found.select(
-        _plain_path(F.col("_metadata.file_path")).alias("file_name"),
-        F.col("modificationTime").cast("timestamp_ntz").alias("received_at"),
-        F.col("content").cast("string").alias("csv_text"),
+    is_large = F.col("length") > _PIECE_BYTES
+    contents = found.where(~is_large).select(
+        *_identity(), F.col("content").cast("string").alias("csv_text")
     )
     # A scan skips files of zero bytes, which are the very ones that a check has to report.
-    listed = spark.createDataFrame([(name,) for name in found.inputFiles()], "path string")
-    names = listed.select(_plain_path(F.col("path")).alias("file_name"))
-    empty = names.join(contents, "file_name", "left_anti").withColumn("csv_text", F.lit(""))
-    return contents.unionByName(empty, allowMissingColumns=True).select(
+    empty = _listing(found).join(found.select(*_identity()), "file_name", "left_anti")
+    files = contents.unionByName(empty.withColumn("csv_text", F.lit("")), allowMissingColumns=True)
+    files = files.withColumn("skipped", F.lit(0).cast("long"))
+    if not found.where(is_large).isEmpty():
+        files = files.unionByName(_pieces_of_large_files(spark, path))
+    return files.select(
         F.xxhash64("file_name").alias("file_id"),
         F.split_part("file_name", F.lit("/"), F.lit(-2)).alias("office"),
+        "*",
+    )
+
+
+def _identity() -> list[Column]:
+    return [
+        _plain_path(F.col("_metadata.file_path")).alias("file_name"),
+        F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("received_at"),
+    ]
+
+
+def _listing(found: DataFrame) -> DataFrame:
+    """The ``file_name`` of everything that Spark has listed. The names stay in its JVM."""
+    spark, jvm = found.sparkSession, found.sparkSession._jvm
+    names = jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(found._jdf.inputFiles())
+    listed = spark._jsparkSession.createDataset(names, jvm.org.apache.spark.sql.Encoders.STRING())
+    return DataFrame(listed.toDF(), spark).select(_plain_path(F.col("value")).alias("file_name"))
+
+
+def _pieces_of_large_files(spark: SparkSession, path: str) -> DataFrame:
+    lines = materialize(_lines_of_large_files(spark, path))
+    whole = F.col("at") + F.octet_length("line") - F.col("record_at") <= _LONGEST_RECORD
+    ordered = F.sort_array(F.collect_list(F.when(whole, F.struct("at", "line"))))
+    text = F.when(F.bool_and(whole), F.array_join(ordered["line"], ""))
+    headers = lines.where("record_no = 0").groupBy("file_name").agg(text.alias("header"))
+    piece = F.when(F.col("record_no") > 1, F.floor(F.col("record_at") / _PIECE_BYTES)).otherwise(0)
+    pieces = lines.groupBy("file_name", "received_at", piece.alias("piece")).agg(
+        text.alias("text"), F.greatest(F.min("record_no") - 1, F.lit(0)).alias("skipped")
+    )
+    headed = F.when(F.col("piece") > 0, F.concat("header", "text")).otherwise(F.col("text"))
+    return spread_join(pieces, materialize(headers), "file_name", "left").select(
+        "file_name", "received_at", headed.alias("csv_text"), "skipped"
+    )
+
+
+def _lines_of_large_files(spark: SparkSession, path: str) -> DataFrame:
+    """Each ``line`` with the byte it is ``at``, and its record's ``record_no`` and ``record_at``.
+
+    Lines are read by many tasks. One begins a record if an even number of quotes came before it.
+    """
+    text = spark.read.text(path, lineSep="\n", recursiveFileLookup=True)
+    lines = text.where(F.col("_metadata.file_size") > _PIECE_BYTES).select(
+        *_identity(),
+        "_metadata.file_block_start",
+        F.monotonically_increasing_id().alias("number"),
+        F.concat("value", F.lit("\n")).alias("line"),
+    )
+    size, line = F.octet_length("line"), F.col("line")
+    quotes = size - F.octet_length(F.replace(line, F.lit('"'), F.lit("")))
+    at = F.col("bytes_so_far") - size
+    begins = ((F.col("quotes_so_far") - quotes) % 2 == 0) & ~line.isin("\n", "\r\n")
+    order, hot = ["file_block_start", "number"], frequent_keys(lines, "file_name")
+    timeline = (
+        Timeline.per_key(lines, "file_name", order, hot)
+        .with_running(bytes_so_far=Running.sum(size), quotes_so_far=Running.sum(quotes))
+        .with_running(
+            begun=Running.sum(begins.cast("int")), record_at=Running.max(F.when(begins, at))
+        )
+    )
+    return timeline.rows.select(
         "file_name",
         "received_at",
-        "csv_text",
+        "line",
+        at.alias("at"),
+        (F.col("begun") - 1).alias("record_no"),
+        F.coalesce("record_at", F.lit(0)).alias("record_at"),
     )
 
 

@@ -14,10 +14,13 @@ from rollbook.deliveries import checks, consolidation, loading, records
 from rollbook.deliveries import equivalent_sql as sql
 from rollbook.errors import ValidationError
 from rollbook.schemas import DOWNSTREAM
+from rollbook.sources import csv_files
 from rollbook.sources.stored import StoredTable
 from rollbook.sources.tables import Tables
-from tests.compare import assert_matches, each_job
+from tests.awkward import awkward_tables
+from tests.compare import assert_matches, each_job, rows_of
 from tests.tables import at, csv_text, record, write_tables
+from tests.tables import settings as session_settings
 
 
 @each_job(
@@ -76,6 +79,37 @@ def test_validation_fails_if_nothing_was_delivered(spark, tmp_path):
         checks.validate_files(spark, str(tmp_path))
 
 
+def test_an_export_whose_first_partition_is_empty_validates(spark, tmp_path):
+    rows = spark.range(40, numPartitions=4)
+    csv_files.write_csv(rows.where("id >= 25"), f"{tmp_path}/late")
+    assert checks.validate_files(spark, str(tmp_path)) == 15
+    csv_files.write_csv(rows.where("id >= 99"), f"{tmp_path}/none")
+    with pytest.raises(ValidationError, match="1 file.*no rows.*none"):
+        checks.validate_files(spark, str(tmp_path))
+
+
+def test_large_files_give_the_same_records_in_pieces(spark, tmp_path, monkeypatch):
+    for number, *_, text in awkward_tables()["export_file"]:
+        (tmp_path / f"{number} a.csv").write_text(text + "\n" * bool(text), "utf-8", newline="")
+    whole = rows_of(records.judged_records(csv_files.read_deliveries(spark, str(tmp_path))))
+    monkeypatch.setattr(csv_files, "_PIECE_BYTES", 700)
+
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "20000"}):
+        pieces = csv_files.read_deliveries(spark, str(tmp_path))
+
+    assert pieces.where("skipped > 0").count() > 20
+    assert rows_of(records.judged_records(pieces)) == whole
+
+
+def test_a_record_without_end_does_not_stop_the_other_files(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(csv_files, "_PIECE_BYTES", 700)
+    monkeypatch.setattr(csv_files, "_LONGEST_RECORD", 2000)
+    (tmp_path / "good.csv").write_text(csv_text(*[record()] * 90))
+    (tmp_path / "stray.csv").write_text(csv_text() + '"' + csv_text(*[record()] * 90))
+    judged = records.judged_records(csv_files.read_deliveries(spark, str(tmp_path)))
+    assert dict(judged.groupBy("reason").count().collect()) == {None: 91, "endless_record": 1}
+
+
 def test_import_sets_rejects_aside_with_reasons(spark, tmp_path):
     faulty = {
         "too_few_fields": record()[1:],
@@ -111,3 +145,4 @@ def test_consolidation_takes_batches_in_any_order_and_only_once(spark, awkward,
     for batch in (2, 0, 2, 1):
         consolidation.consolidate(files.where(F.col("file_id") % 3 == batch), table, str(batch))
     assert_matches(table.read().drop("received_at", "record_no"), awkward, sql.EXPORT_CONSOLIDATION)
+    assert table.marks() == {"batch": "1"}
