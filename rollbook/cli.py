@@ -25,6 +25,7 @@ from rollbook.operators.rules import BASIC_RULES, DECLARED_RULES
 from rollbook.periods import Period
 from rollbook.plans.custom_sql import load_sql, run_sql
 from rollbook.refresh.export import export_report, refresh_through_csv
+from rollbook.refresh.preflight import require_ready
 from rollbook.refresh.sync import Target, sync
 from rollbook.schemas import DOWNSTREAM, HEADER_PREFIX
 from rollbook.session import build_session
@@ -95,6 +96,14 @@ def _sync(spark: SparkSession, options: Namespace) -> dict:
     return asdict(summary)
 
 
+def _preflight(spark: SparkSession, options: Namespace) -> dict:
+    """Check that a target database accepts the login, and that its table can hold the report."""
+    target = _target(spark, options)
+    if not isinstance(target, DatabaseTable):
+        raise RollbookError("only a target database can be checked; give its JDBC URL")
+    return asdict(require_ready(spark, _source(spark, options), target, options.start, options.end))
+
+
 def _refresh(spark: SparkSession, options: Namespace) -> dict:
     """Export the report as CSV, validate the export, and replace the target's rows from it."""
     source, target = _source(spark, options), _target(spark, options)
@@ -164,6 +173,7 @@ def _parser() -> ArgumentParser:
     syncing = add("sync", _sync, source, target, days)
     syncing.add_argument("--dry-run", action="store_true", help="validate, but write nothing")
     syncing.add_argument("--narrow", action="store_true", help="also check the lists' lengths")
+    add("preflight", _preflight, source, target, days)
     refresh = add("refresh", _refresh, source, target, days)
     refresh.add_argument("--exports", required=True, help="folder that keeps the exports")
     extract = add("extract", _extract, source)
