@@ -170,3 +170,22 @@ TARGET_RECONCILIATION = f"""
         UNION ALL SELECT *, 'missing' FROM (FROM expected EXCEPT ALL FROM report_target)
         UNION ALL SELECT *, 'stale' FROM (FROM report_target EXCEPT ALL FROM expected))
     GROUP BY ALL"""
+
+MAILBOX_AUDIT = f"""
+    WITH held AS (
+        SELECT contact_id, email, is_primary, lower(trim(email, ' ')) AS mailbox,
+            count(DISTINCT contact_id) OVER (PARTITION BY mailbox) AS holders,
+            string_split(mailbox, '@') AS halves, string_split(halves[2], '.') AS domain
+        FROM email JOIN contact ON id = contact_id WHERE email IS NOT NULL),
+    judged AS (
+        SELECT DISTINCT contact_id, email,
+            CASE WHEN regexp_matches(mailbox, '[^!-~]') OR len(halves) <> 2 OR halves[1] = ''
+                    OR len(domain) < 2 OR list_contains(domain, '') THEN 'malformed'
+                WHEN holders > 10 OR domain[-1] = 'invalid' THEN 'placeholder'
+                WHEN holders > 1 THEN 'shared' END AS problem, holders
+        FROM held WHERE is_primary = 1),
+    listed AS (
+        SELECT DISTINCT contact_id, activity_id,
+            IF(record_type_id = 2, 'source_email', 'target_email') AS list_name
+        FROM {linked(f"{IS_REPORTED} AND record_type_id IN (2, 3)")})
+    SELECT * FROM judged LEFT JOIN listed USING (contact_id) WHERE problem IS NOT NULL"""

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from rollbook.audits.equivalent_sql import DUPLICATE_CONTACT_CLUSTERS
 from rollbook.plans.equivalent_sql import (
     ATTRIBUTES,
     DETAIL_HEADERS,
@@ -11,8 +12,10 @@ from rollbook.plans.equivalent_sql import (
     IS_SELECTED,
     NINE_COLUMNS,
     REPORT_HEADERS,
+    SEPARATOR,
     TARGET_DETAIL,
     linked,
+    list_items,
     report,
 )
 
@@ -219,3 +222,31 @@ CONTACT_ERASURE = f"""
         (SELECT count(DISTINCT activity_id) FROM activity_contact
             WHERE contact_id = gone AND activity_id NOT IN (FROM kept)) AS orphaned_activities
     FROM erased"""
+
+_LISTS = f"""
+    SELECT activity_id, list_name, string_agg(item, {SEPARATOR} ORDER BY number, item) AS list
+    FROM {list_items(linked(IS_REPORTED))} GROUP BY ALL"""
+
+CONTACT_MERGE = f"""
+    WITH clusters AS ({DUPLICATE_CONTACT_CLUSTERS}),
+    folded AS (
+        SELECT cluster_id AS id, coalesce(
+            first(sort_name ORDER BY contact_id) FILTER (trim(sort_name, ' ') <> ''),
+            first(sort_name ORDER BY contact_id)) AS sort_name
+        FROM contact JOIN clusters ON contact.id = contact_id GROUP BY cluster_id),
+    moved AS (
+        SELECT activity_id, cluster_id AS contact_id, record_type_id
+        FROM activity_contact JOIN clusters USING (contact_id)),
+    kept AS (
+        SELECT cluster_id, email, is_primary FROM email JOIN clusters USING (contact_id)
+        WHERE is_primary = 1
+        QUALIFY contact_id = coalesce(min(contact_id) FILTER (trim(email, ' ') <> '')
+            OVER (PARTITION BY cluster_id), contact_id)),
+    earlier AS ({_LISTS}),
+    later AS (
+        WITH contact AS (FROM folded), activity_contact AS (FROM moved),
+            email(contact_id, email, is_primary) AS (FROM kept)
+        {_LISTS})
+    SELECT activity_id, list_name, earlier.list AS list_before, later.list AS list_after
+    FROM earlier FULL JOIN later USING (activity_id, list_name)
+    WHERE earlier.list IS DISTINCT FROM later.list"""

@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import random
+import re
 
 import pytest
 from pyspark.sql import functions as F
 
-from rollbook.audits import duplicates, links, lists, reconciliation, volumes
+from rollbook.audits import duplicates, links, lists, mailboxes, reconciliation, volumes
 from rollbook.audits import equivalent_sql as sql
 from rollbook.errors import ValidationError
 from rollbook.operators.shaping import downstream
@@ -15,7 +16,7 @@ from rollbook.operators.similarity import within_two_edits
 from rollbook.plans.report import activity_report
 from rollbook.sources.tables import Tables
 from tests.compare import assert_matches, each_job
-from tests.tables import activity, at, write_tables
+from tests.tables import activity, at, write_tables, written_plans
 
 
 @each_job(
@@ -24,6 +25,7 @@ from tests.tables import activity, at, write_tables
     (volumes.volume_anomalies, sql.VOLUME_ANOMALIES),
     (links.link_integrity, sql.LINK_INTEGRITY),
     (links.primary_conflicts, sql.PRIMARY_CONFLICTS),
+    (mailboxes.mailbox_audit, sql.MAILBOX_AUDIT),
     (duplicates.double_entries, sql.DOUBLE_ENTRIES),
     (duplicates.similar_contacts, sql.SIMILAR_CONTACTS),
     (duplicates.duplicate_contact_clusters, sql.DUPLICATE_CONTACT_CLUSTERS),
@@ -109,3 +111,12 @@ def test_a_widely_held_email_ties_nobody(spark, tmp_path, holders, clusters):
     )
     found = duplicates.duplicate_contact_clusters(spark, source)
     assert found.select("cluster_id").distinct().count() == clusters
+
+
+def test_long_names_that_share_a_third_are_matched_by_many_tasks(spark):
+    names = [(n, "area", "x" * 60 + f"{n:03}" * 3) for n in range(200)]
+    names.append((200, "area", names[7][2] + "y"))
+    members = spark.createDataFrame(names, "id long, block string, text string")
+    with written_plans() as plans:
+        assert within_two_edits(members, crowded=50).collect() == [(7, 200, 1)]
+    assert any(re.search(r"hashpartitioning\(signature#\w+, _lane", plan) for plan in plans)
