@@ -1,7 +1,7 @@
 """A toxicity classifier: logistic regression on character n-grams scaled by naive Bayes.
 
-A feature says whether a text holds an n-gram at all, so one insult weighs as much in a book as in
-a line. It is multiplied by the n-gram's log-count ratio between toxic and clean texts (Wang and
+A feature counts an n-gram's first few occurrences, so one insult weighs as much in a book as in a
+line. It is multiplied by the n-gram's log-count ratio between toxic and clean texts (Wang and
 Manning, "Baselines and Bigrams", 2012). N-grams lie within words, and ignore case and punctuation.
 """
 
@@ -26,6 +26,9 @@ from rollbook.workspace import materialize_measuring
 _COUNTED_BYTES = 2 << 20
 _SIEVE_BITS = 20
 _CERTAIN = 10.0
+_BIAS_SHRINKAGE = 0.1
+# Further occurrences of an n-gram in the same text add nothing.
+_MAX_COUNT = 4
 
 
 @dataclass(frozen=True)
@@ -34,7 +37,7 @@ class ToxicitySettings:
 
     Fitting sees at most ``examples_per_class`` labelled texts of each class. All their n-grams are
     counted; the ``max_features`` that set toxic texts apart most clearly enter the regression.
-    ``sparsity`` is its L1 penalty and ``shrinkage`` its L2 penalty.
+    Both classes weigh the same in it. ``sparsity`` is its L1 penalty and ``shrinkage`` its L2.
     """
 
     ngram_lengths: tuple[int, ...] = (4, 5, 6, 7, 8)
@@ -44,7 +47,7 @@ class ToxicitySettings:
     smoothing: float = 1.0
     sparsity: float = 2.0
     shrinkage: float = 10.0
-    iterations: int = 30
+    iterations: int = 20
 
 
 @dataclass(frozen=True)
@@ -61,15 +64,15 @@ class Vocabulary:
         return sieve
 
     def find(self, texts: Sequence[str | None]) -> tuple[np.ndarray, np.ndarray]:
-        """The distinct pairs of a text's number and a feature that it holds, in order."""
+        """A text's number and a feature for every occurrence that counts, in order."""
         pairs = [np.zeros(0, np.int64)]
         for owners, hashes, fits in _ngrams(texts, self.lengths):
             likely = self._sieve.take((hashes >> (64 - _SIEVE_BITS)).view(np.int64))
             at = np.flatnonzero(likely & fits)
             features = np.searchsorted(self.hashes, hashes[at], "right") - 1
             known = self.hashes[features] == hashes[at]
-            pairs.append(np.unique(owners[at][known].astype(np.int64) << 32 | features[known]))
-        return np.divmod(np.unique(np.concatenate(pairs)), 1 << 32)
+            pairs.append(_counted(owners[at][known].astype(np.int64) << 32 | features[known]))
+        return np.divmod(_counted(np.concatenate(pairs)), 1 << 32)
 
 
 @dataclass(frozen=True)
@@ -126,17 +129,17 @@ def _telling_ngrams(
     sample: DataFrame, toxic: int, clean: int, settings: ToxicitySettings
 ) -> tuple[Vocabulary, np.ndarray]:
     """The n-grams that speak most for toxicity, and their log-count ratios."""
-    counted = map_batches(
-        sample, partial(_count, settings.ngram_lengths), "ngram long, toxic long, clean long"
-    )
-    counts = counted.groupBy("ngram").agg(*[F.sum(name).alias(name) for name in ("toxic", "clean")])
+    sums = ("toxic", "clean", "toxic_texts")
+    schema = ", ".join(f"{name} long" for name in ("ngram", *sums))
+    counted = map_batches(sample, partial(_count, settings.ngram_lengths), schema)
+    counts = counted.groupBy("ngram").agg(*[F.sum(name).alias(name) for name in sums])
     # The same share is added on both sides, so that an n-gram nobody has seen has a ratio of 0.
     unseen = settings.smoothing / max(toxic, clean)
     ratio = F.log((F.col("toxic") / toxic + unseen) / (F.col("clean") / clean + unseen))
     best = (
         counts.withColumn("ratio", ratio)
-        .where((F.col("ratio") >= settings.min_ratio) & (F.col("toxic") >= min(toxic, 2)))
-        .orderBy((F.col("toxic") * F.col("ratio")).desc(), "ngram")
+        .where((F.col("ratio") >= settings.min_ratio) & (F.col("toxic_texts") >= min(toxic, 2)))
+        .orderBy((F.col("toxic_texts") * F.col("ratio")).desc(), "ngram")
         .limit(settings.max_features)
         .toArrow()
     )
@@ -146,16 +149,20 @@ def _telling_ngrams(
 
 
 def _count(lengths: tuple[int, ...], batches: Batches) -> Batches:
-    """Per slice of the examples, how many texts of each class hold each n-gram."""
+    """Per slice of the examples, each n-gram's occurrences by class and its toxic texts."""
     for batch in text_slices(batches, _COUNTED_BYTES):
-        held = [_distinct_ngrams(text, lengths) for text in batch["text"].to_pylist()]
+        held = [_counted_ngrams(text, lengths) for text in batch["text"].to_pylist()]
         is_toxic = np.repeat(batch["label"].to_numpy() == 1, [len(each) for each in held])
+        is_first = np.concatenate([run_starts(each) for each in held])
         held = np.concatenate(held).view(np.int64)
         ngrams, total = np.unique(held, return_counts=True)
-        in_toxic, times = np.unique(held[is_toxic], return_counts=True)
-        toxic = np.zeros_like(total)
-        toxic[np.searchsorted(ngrams, in_toxic)] = times
-        yield pa.record_batch({"ngram": ngrams, "toxic": toxic, "clean": total - toxic})
+        toxic, texts = (
+            np.diff(np.searchsorted(np.sort(held[chosen]), ngrams, "right"), prepend=0)
+            for chosen in (is_toxic, is_toxic & is_first)
+        )
+        yield pa.record_batch(
+            {"ngram": ngrams, "toxic": toxic, "clean": total - toxic, "toxic_texts": texts}
+        )
 
 
 def _describe(vocabulary: Vocabulary, batches: Batches) -> Batches:
@@ -171,31 +178,38 @@ def _describe(vocabulary: Vocabulary, batches: Batches) -> Batches:
 def _regress(
     design: pa.Table, ratios: np.ndarray, settings: ToxicitySettings
 ) -> tuple[np.ndarray, float, float]:
-    """Elastic-net logistic regression by coordinate descent with damped Newton steps."""
+    """Logistic regression with non-negative weights, by damped Newton steps on one at a time."""
     labels, extents = design["label"].to_numpy(), design["extent"].to_numpy()
+    balance = (np.bincount(labels).max() / np.bincount(labels))[labels]
     lists = design["features"].combine_chunks()
     features, rows = lists.flatten().to_numpy(), pc.list_parent_indices(lists).to_numpy()
     ends = np.cumsum(np.bincount(features, minlength=len(ratios)))
-    holders = np.split(rows[np.argsort(features, kind="stable")], ends[:-1])
+    by_feature = np.split(rows[np.argsort(features)], ends[:-1])
+    columns = [np.unique(holders, return_counts=True) for holders in by_feature]
     base = np.column_stack([np.ones(len(labels)), extents])
     weights, line, margins = np.zeros(len(ratios)), np.zeros(2), np.zeros(len(labels))
+
+    def derivatives(some: np.ndarray | slice = slice(None)) -> tuple[np.ndarray, np.ndarray]:
+        chance = logistic(margins[some])
+        return balance[some] * (labels[some] - chance), balance[some] * chance * (1 - chance)
+
     for _ in range(settings.iterations):
-        chance = logistic(margins)
-        curvature = base.T @ (base * (chance * (1 - chance))[:, None]) + 0.1 * np.eye(2)
-        step = np.linalg.solve(curvature, base.T @ (labels - chance) - 0.1 * line)
+        slopes, bends = derivatives()
+        curvature = base.T @ (base * bends[:, None]) + _BIAS_SHRINKAGE * np.eye(2)
+        step = np.linalg.solve(curvature, base.T @ slopes - _BIAS_SHRINKAGE * line)
         step /= max(np.abs(step).max(), 1)
         line += step
         margins += base @ step
-        pull = ratios * np.bincount(features, (labels - logistic(margins))[rows], len(ratios))
+        pull = ratios * np.bincount(features, derivatives()[0][rows], len(ratios))
         active = np.flatnonzero((weights > 0) | (pull > settings.sparsity))
         for feature in active[np.argsort(-pull[active], kind="stable")]:
-            own, ratio, weight = holders[feature], ratios[feature], weights[feature]
-            chance = logistic(margins[own])
-            slope = ratio * (labels[own] - chance).sum() - settings.shrinkage * weight
-            bend = ratio**2 * (chance @ (1 - chance)) + settings.shrinkage
-            change = min(max((slope - settings.sparsity) / bend, -weight, -1 / ratio), 1 / ratio)
+            (holders, counts), ratio, weight = columns[feature], ratios[feature], weights[feature]
+            values, (slopes, bends) = counts * ratio, derivatives(holders)
+            slope = values @ slopes - settings.shrinkage * weight - settings.sparsity
+            bend = values**2 @ bends + settings.shrinkage
+            change = min(max(slope / bend, -weight, -1 / ratio), 1 / ratio)
             weights[feature] += change
-            margins[own] += change * ratio
+            margins[holders] += change * values
     return weights, float(line[0]), float(line[1])
 
 
@@ -203,9 +217,15 @@ def _extent(texts: Sequence[str | None]) -> np.ndarray:
     return np.log1p(np.array([len(text or "") for text in texts]) / 1000)
 
 
-def _distinct_ngrams(text: str, lengths: tuple[int, ...]) -> np.ndarray:
-    hashes = np.sort(np.concatenate([hashes[fits] for _, hashes, fits in _ngrams([text], lengths)]))
-    return hashes[run_starts(hashes)]
+def _counted_ngrams(text: str, lengths: tuple[int, ...]) -> np.ndarray:
+    return _counted(np.concatenate([hashes[fits] for _, hashes, fits in _ngrams([text], lengths)]))
+
+
+def _counted(values: np.ndarray) -> np.ndarray:
+    """The values in order, each at most ``_MAX_COUNT`` times."""
+    values = np.sort(values)
+    later = values[_MAX_COUNT:]
+    return np.concatenate([values[:_MAX_COUNT], later[later != values[: len(later)]]])
 
 
 def _ngrams(
