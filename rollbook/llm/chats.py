@@ -46,7 +46,8 @@ def format_chats(
     ``conversations`` has ``conv_id``, ``turn``, ``role`` and ``text``. The result has ``conv_id``,
     ``part``, ``n_turns``, ``copies``, ``text`` and ``trained_spans``, each span a ``start`` (from
     0) and a ``length`` in characters. Equal conversations give one, under the smallest id, and
-    ``copies`` counts them. One of over ``max_turns`` turns continues in rows with a higher ``part``.
+    ``copies`` counts them. One of over ``max_turns`` turns continues in rows with a higher
+    ``part``.
 
     Turn numbers only give the order: nulls come last, and ties are put in the order of a digest of
     role and text. Repeated rows count once. A null role is ``unknown``, a null text is empty, and
@@ -116,7 +117,8 @@ def _rendered(turns: DataFrame, template: ChatTemplate) -> DataFrame:
         length = F.length(turn["text"]) + len(template.closing)
         more = F.array_append(done["spans"], F.struct(start.alias("start"), length.alias("length")))
         spans = F.when(turn["role"] == template.trained_role, more).otherwise(done["spans"])
-        return F.struct((start + length + len(template.separator)).alias("end"), spans.alias("spans"))
+        end = start + length + len(template.separator)
+        return F.struct(end.alias("end"), spans.alias("spans"))
 
     in_order = F.sort_array(F.collect_set(F.struct("turn", "digest", "role", "text")))
     grouped = turns.groupBy("conv_id", "part", "copies").agg(in_order.alias("turns"))

@@ -13,7 +13,8 @@ WITH vectors AS (
     FROM vectors asking JOIN vectors stored ON asking.vec_id <> stored.vec_id
     WHERE asking.vec_id % 100 = 0
 )
-SELECT query_id, (row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id))::INT AS rank,
+SELECT query_id,
+       (row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id))::INT AS rank,
        vec_id, score
 FROM scored QUALIFY rank <= 10
 """
@@ -57,7 +58,8 @@ WITH turns AS (
            sum(length(role) + length(text) + 24) OVER in_order AS ends_at
     FROM turns
     WINDOW in_order AS (
-        PARTITION BY conv_id ORDER BY turn NULLS LAST, md5(concat_ws(':', length(role), role, text)))
+        PARTITION BY conv_id
+        ORDER BY turn NULLS LAST, md5(concat_ws(':', length(role), role, text)))
 ), whole AS (
     SELECT conv_id, list([role, text] ORDER BY place) AS said,
            string_agg(rendered, '' ORDER BY place) AS text,

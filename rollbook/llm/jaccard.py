@@ -17,7 +17,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from fractions import Fraction
 from functools import partial
-from typing import NamedTuple
+from typing import NamedTuple, TypeVar
 
 import numpy as np
 import pyarrow as pa
@@ -36,6 +36,8 @@ _SUFFIX_RANGES = 32
 _SHINGLES_PER_SLICE = 1 << 18
 _PAIR = ["doc_id", "other_id"]
 
+Counts = TypeVar("Counts", Column, np.ndarray)
+
 
 @dataclass(frozen=True)
 class Similarity:
@@ -53,7 +55,7 @@ class Similarity:
         """The threshold as a fraction, so that every comparison is between whole numbers."""
         return Fraction(self.threshold).limit_denominator(1_000_000)
 
-    def covers(self, overlap: Column | np.ndarray, size: Column | np.ndarray) -> Column | np.ndarray:
+    def covers(self, overlap: Counts, size: Counts) -> Counts:
         """Whether a set of ``size`` can be similar to any with which it shares ``overlap``."""
         return overlap * self.ratio.denominator >= size * self.ratio.numerator
 
@@ -77,7 +79,8 @@ def similar_pairs(docs: DataFrame, similarity: Similarity = Similarity()) -> Lin
     with short_lived_shuffles(docs.sparkSession):
         members, sets, prefixes = _index(docs, similarity)
         entries = prefixes.withColumn("side", F.lit(0))
-        return Links(members, _verified(_candidates(entries, entries, similarity), sets, similarity))
+        candidates = _candidates(entries, entries, similarity)
+        return Links(members, _verified(candidates, sets, similarity))
 
 
 def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -136,7 +139,7 @@ def _index(docs: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFram
 def _rare_first(sets: DataFrame, similarity: Similarity) -> DataFrame:
     """Per ``doc_id``, its ``size`` and its ``shared`` shingles by the number of sets holding them.
 
-    The shingles that only this set holds would come first. They match nothing, so they are left out.
+    Shingles that only this set holds would come first. They match nothing, so they are left out.
     """
     held = sets.select(
         "doc_id",
@@ -147,7 +150,8 @@ def _rare_first(sets: DataFrame, similarity: Similarity) -> DataFrame:
     in_order = F.sort_array(F.collect_list(F.struct("count", "shingle")))["shingle"]
     ranked = spread_join(held, holders, "shingle").repartition("doc_id")
     ranked = ranked.groupBy("doc_id", "size").agg(in_order.alias("shared"))
-    return materialize(ranked.where(similarity.covers(F.size("shared").cast("long"), F.col("size"))))
+    hopeful = similarity.covers(F.size("shared").cast("long"), F.col("size"))
+    return materialize(ranked.where(hopeful))
 
 
 def _prefixes(similarity: Similarity, batches: Batches) -> Batches:
@@ -178,7 +182,7 @@ def _prefixes(similarity: Similarity, batches: Batches) -> Batches:
 
 
 def _leader_candidates(prefixes: DataFrame, similarity: Similarity) -> DataFrame:
-    """Pair the holders of a prefix shingle with the one in which the fewest rarer ones precede it."""
+    """Pair the holders of a prefix shingle with the one in whose set it comes earliest."""
     entry = F.struct("doc_id", "size", "rest", "suffix").alias("other")
     leader = F.min(F.struct(F.col("size") - F.col("rest"), entry))["other"].alias("other")
     met = with_group_totals(prefixes, "shingle", leader)
@@ -220,13 +224,14 @@ def _candidates(
         hot_right=hot_keys(indexed, keys),
     )
     larger = F.struct("size", "doc_id") > F.struct("other.size", "other.doc_id")
-    return materialize(_filtered(met.where(larger & (F.col(apart) != F.col("other.apart"))), similarity))
+    wanted = met.where(larger & (F.col(apart) != F.col("other.apart")))
+    return materialize(_filtered(wanted, similarity))
 
 
 def _filtered(met: DataFrame, similarity: Similarity) -> DataFrame:
     """The distinct pairs that pass the length, positional and suffix filters at some shingle.
 
-    A similar pair passes at the first shingle it shares, since its whole overlap lies from there on.
+    A similar pair passes at the first shingle it shares, as its whole overlap lies from there on.
     """
     size, other = F.col("size"), F.col("other")
     by_length = F.least(size, other["size"])

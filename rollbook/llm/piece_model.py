@@ -18,7 +18,7 @@ from rollbook.llm.batches import offsets_of
 from rollbook.llm.words import Words, concatenated, cut_texts
 
 # A run of characters that pieces could join without end is cut after about this many bytes.
-LONGEST_WORD = 1024
+LONGEST_WORD = 256
 # A merge's number has two halves that each end in its place. This moves it one character on.
 NEXT_PLACE = (1 << 31) + 1
 

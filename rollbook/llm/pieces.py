@@ -155,8 +155,8 @@ def _by_region(batches: Batches) -> Batches:
 
 def _distinct_words(model: PieceModel, batches: Batches) -> Batches:
     for batch in _by_region(batches):
-        parts = text_slices([batch], _CUT_BYTES)
-        words = pa.chunked_array(model.words(part["text"]).values.unique() for part in parts).unique()
+        cut = (model.words(part["text"]) for part in text_slices([batch], _CUT_BYTES))
+        words = pa.chunked_array([each.values.unique() for each in cut]).unique()
         yield pa.record_batch({"region": pa.repeat(batch["region"][0], len(words)), "word": words})
 
 

@@ -42,12 +42,14 @@ class Syncmers:
         The text is framed by blank tokens, so that every token is part of an anchor even in a text
         of one word. The first positions can therefore be negative. Null or blank text has none.
         """
-        return self._chosen(text, lambda at, kmer: F.struct(at.alias("position"), kmer.alias("hash")))
+        return self._chosen(
+            text, lambda at, kmer: F.struct(at.alias("position"), kmer.alias("hash"))
+        )
 
     def fingerprint(self, text: Column | str) -> Column:
         """32 bits of each distinct anchor, in hexadecimal and sorted; empty if there is none."""
         hashes = self._chosen(text, lambda _, kmer: F.shiftrightunsigned(kmer, 32))
-        return F.array_join(F.transform(F.sort_array(F.array_distinct(hashes)), _hexadecimal), " ")
+        return F.array_join(F.transform(F.sort_array(F.array_distinct(hashes)), F.hex), " ")
 
     def _chosen(self, text: Column | str, describe: Callable[[Column, Column], Column]) -> Column:
         margin = self.k - 1 - self.s // 2
@@ -64,7 +66,9 @@ class Syncmers:
                 return F.least(first, last) <= F.least(*between, last, first)
 
             inner = F.transform(starts(self.s), lambda at: F.xxhash64(*_run(hashes, at, self.s)))
-            chosen = _once(inner, lambda all: F.filter(starts(self.k), lambda at: closed(all, at)))
+            chosen = _once(
+                inner, lambda smers: F.filter(starts(self.k), lambda at: closed(smers, at))
+            )
             found = F.transform(
                 chosen, lambda at: describe(at - margin, F.xxhash64(*_run(hashes, at, self.k)))
             )
@@ -77,8 +81,8 @@ def likeness(fingerprint: Column | str, other: Column | str) -> Column:
     """The Jaccard similarity of two fingerprints' anchors. Two empty fingerprints have 1."""
 
     def jaccard(both: Column) -> Column:
-        total = F.size(both[0]) + F.size(both[1])
-        return _once(F.size(F.array_intersect(both[0], both[1])), lambda same: same / (total - same))
+        shared = F.size(F.array_intersect(both[0], both[1]))
+        return _once(shared, lambda same: same / (F.size(both[0]) + F.size(both[1]) - same))
 
     return _once(F.array(F.split(fingerprint, " "), F.split(other, " ")), jaccard)
 
@@ -117,10 +121,6 @@ def _run(values: Column, at: Column, length: int) -> list[Column]:
     return [values[at + step] if step else values[at] for step in range(length)]
 
 
-def _hexadecimal(number: Column) -> Column:
-    return F.hex(number)
-
-
 def _once(value: Column, use: Callable[[Column], Column]) -> Column:
     """``use(value)``, with the value computed once however often a lambda in there refers to it."""
     return F.transform(F.array(value), lambda computed: use(computed))[0]

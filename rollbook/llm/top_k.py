@@ -58,8 +58,9 @@ def top_k(
     block = F.col("block")
     line = F.sequence(block * down, (block + 1) * down - 1)
     column = F.sequence(block, F.lit(across * down - 1), F.lit(down))
-    cells = asked.select("vec_id", "vector", F.lit(True).alias("asks"), F.explode(line).alias("cell"))
-    cells = cells.union(stored.select("vec_id", "vector", F.lit(False), F.explode(column)))
+    cells = asked.withColumns({"asks": F.lit(True), "cell": F.explode(line)}).union(
+        stored.withColumns({"asks": F.lit(False), "cell": F.explode(column)})
+    )
 
     tasks = min(across * down, int(cells.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     dealt = cells.repartitionById(tasks, (F.col("cell") % tasks).cast("int"))
