@@ -2,18 +2,13 @@
 
 from __future__ import annotations
 
-import zlib
 from collections.abc import Callable
-from dataclasses import dataclass
-from functools import partial
+from dataclasses import dataclass, replace
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.llm import pieces
-from rollbook.llm.batches import column_function
 from rollbook.llm.chats import format_chats
 from rollbook.llm.corpus import ids_and_texts, in_parallel, read_table
 from rollbook.llm.jaccard import Similarity, near_duplicate_groups
@@ -114,15 +109,14 @@ def packed_pieces(spark: SparkSession, folder: str, tokenizers: str | None = Non
 
 
 def packing_list(docs: DataFrame, tokenizers: str | None = None) -> DataFrame:
-    """The pieces of ``docs``, each of which ends in id 1, with the CRC-32 of their 32-bit ids."""
+    """The pieces of ``docs``, each of which ends in id 1, with their 32-bit ids and a checksum."""
     path = tokenizer_path(VOCABULARY, tokenizers)
-    tokenizer = Tokenizer.load(path, end=1, match_specials=True)
-    checksum = column_function(docs.sparkSession, partial(_checksums, tokenizer.dtype), "long")
+    tokenizer = replace(Tokenizer.load(path, end=1, match_specials=True), dtype="<u4")
     return pieces_of(pack(docs, tokenizer, SEQUENCE_LENGTH), tokenizer).select(
         "doc_id",
         "start",
         "length",
-        checksum("ids").alias("ids_crc32"),
+        F.crc32("ids").alias("ids_crc32"),
         "doc_tokens",
         "sequence_id",
         "offset",
@@ -149,8 +143,3 @@ def training_shards(
         key,
         ShardLayout(SEQUENCE_LENGTH, tokenizer.dtype, tokenizer.end_id),
     )
-
-
-def _checksums(dtype: str, ids: pa.Array) -> pa.Array:
-    widened = (np.frombuffer(each.as_buffer(), dtype).astype("<u4") for each in ids)
-    return pa.array(map(zlib.crc32, widened), pa.int64())
