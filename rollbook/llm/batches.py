@@ -26,8 +26,14 @@ _supplied_applications: set[str] = set()
 
 def map_batches(rows: DataFrame, task: Callable[[Batches], Batches], schema: str) -> DataFrame:
     """``mapInArrow`` with a task that may use this library."""
+
+    def run(batches: Batches) -> Batches:
+        yield from task(batches)
+        # The worker lives on, and should not keep this task's memory from the next kind of task.
+        pa.default_memory_pool().release_unused()
+
     _supply_library(rows.sparkSession)
-    return rows.mapInArrow(task, schema)
+    return rows.mapInArrow(run, schema)
 
 
 def column_function(

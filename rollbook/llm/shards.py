@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.errors import RollbookError, WriteConflictError
-from rollbook.llm.batches import Batches, column_function, groups, map_batches, mixed, offsets_of
+from rollbook.llm.batches import Batches, groups, map_batches, mixed, offsets_of
 from rollbook.llm.files import read_range, whole_file
 from rollbook.sources.folders import Folder
 from rollbook.workspace import materialize
@@ -83,20 +83,22 @@ def write_shards(
     target = Folder(spark, folder)
     if target.holds(_MANIFEST):
         raise WriteConflictError(f"{folder} already holds shards")
-    # Stored once, so that the numbering holds when tasks run again. The ids stay compressed
-    # through the shuffle.
-    given = sequences.select("ids", F.col("doc_ids").cast("array<long>").alias("doc_ids"))
-    compressed = map_batches(given, partial(_compress, layout), "ids binary, doc_ids array<long>")
-    staged = materialize(compressed.withColumn("row", F.monotonically_increasing_id()))
+    # Stored once, so that the numbering holds when tasks run again.
+    numbered = sequences.select(
+        F.monotonically_increasing_id().alias("row"),
+        "ids",
+        F.col("doc_ids").cast("array<long>").alias("doc_ids"),
+    )
+    staged = materialize(numbered, compression="zstd")
     firsts = _first_numbers(staged)
     total = int(firsts[-1])
 
-    slot = column_function(spark, partial(_slots, firsts, key), "long")("row")
+    place = partial(_place, layout, firsts, key)
     shards = max(math.ceil(total / layout.per_shard), 1)
     tasks = min(shards, int(spark.conf.get("spark.sql.shuffle.partitions")))
     # Slots are dense, so equal ranges of them need no sampling, and each holds whole shards.
     ranges = (
-        staged.select(slot.alias("slot"), "ids", "doc_ids")
+        map_batches(staged, place, "slot long, ids binary, doc_ids array<long>")
         .withColumn("shard", F.expr(f"slot div {layout.per_shard:d}"))
         .repartitionById(tasks, F.expr(f"int(shard * {tasks} div {shards})"))
         .sortWithinPartitions("slot")
@@ -129,12 +131,8 @@ def _first_numbers(staged: DataFrame) -> np.ndarray:
     return offsets_of(sizes.astype(np.int64))
 
 
-def _slots(firsts: np.ndarray, key: str, rows: pa.Array) -> pa.Array:
-    part, place = np.divmod(rows.to_numpy(), 1 << _ROW_BITS)
-    return pa.array(permuted(firsts[part] + place, int(firsts[-1]), key))
-
-
-def _compress(layout: ShardLayout, batches: Batches) -> Batches:
+def _place(layout: ShardLayout, firsts: np.ndarray, key: str, batches: Batches) -> Batches:
+    """Give each row its slot, and compress its ids, on which the shuffle's codec gains little."""
     compressor = zstandard.ZstdCompressor()
 
     def compressed(ids: bytes) -> bytes:
@@ -144,7 +142,9 @@ def _compress(layout: ShardLayout, batches: Batches) -> Batches:
 
     for batch in batches:
         frames = [compressed(ids.as_py() or b"") for ids in batch["ids"]]
-        yield batch.set_column(0, "ids", pa.array(frames, pa.binary()))
+        part, place = np.divmod(batch["row"].to_numpy(), 1 << _ROW_BITS)
+        slots = permuted(firsts[part] + place, int(firsts[-1]), key)
+        yield pa.record_batch({"slot": slots, "ids": frames, "doc_ids": batch["doc_ids"]})
 
 
 def _write(folder: str, layout: ShardLayout, batches: Batches) -> Batches:

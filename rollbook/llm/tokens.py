@@ -24,7 +24,7 @@ from rollbook.errors import RollbookError
 from rollbook.llm.batches import offsets_of
 from rollbook.llm.words import concatenated, cut_texts
 
-_REMEMBERED_BYTES = 192 << 20
+_REMEMBERED_BYTES = 96 << 20
 # What Python spends on a remembered word besides its characters and ids.
 _ENTRY_BYTES = 120
 _WORDS_PER_LINE = 64
@@ -101,7 +101,10 @@ def _word_starts(data: np.ndarray, firsts: np.ndarray) -> np.ndarray:
 
 
 class _Memory:
-    """The ids of the words that this process has met. When it is full it starts afresh."""
+    """The ids of the words that this process has met.
+
+    When it is full it forgets the half that it met last, since those tend to be the rare ones.
+    """
 
     def __init__(self, tokenizer: Tokenizer) -> None:
         self._parsed = tokenizers.Tokenizer.from_str(tokenizer.definition)
@@ -114,7 +117,9 @@ class _Memory:
 
     def ids_of(self, words: Sequence[str]) -> list[bytes]:
         if self._size > _REMEMBERED_BYTES:
-            self._known, self._size = {}, 0
+            while self._size > _REMEMBERED_BYTES // 2:
+                word, ids = self._known.popitem()
+                self._size -= len(word) + len(ids) + _ENTRY_BYTES
         found = list(map(self._known.get, words))
         learned = dict(self._encode([word for word, ids in zip(words, found) if ids is None]))
         self._known.update(learned)
