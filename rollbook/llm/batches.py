@@ -111,7 +111,7 @@ def _supply_library(spark: SparkSession) -> None:
             archive.writestr(name, source)
     folder = Folder(spark, scratch_path(spark, "code"))
     folder.publish_bytes("rollbook-source.zip", content.getvalue())
-    context.addPyFile(f"{folder.path}/rollbook-source.zip")
+    context.addPyFile(f"{folder.address}/rollbook-source.zip")
     _supplied_applications.add(context.applicationId)
 
 

@@ -22,8 +22,8 @@ def examples(docs: DataFrame, labels: DataFrame, per_class: int) -> DataFrame:
 
     ``labels`` has ``doc_id`` and ``label``; only 0 and 1 count, and only for ids that ``docs`` has.
     The ids with the smallest hashes are taken, so the choice is repeatable, and only they are
-    broadcast. A text counts once per label, however many copies it has. ``draw`` is a hash of the
-    example, for putting the examples in a repeatable random order.
+    broadcast. Of rows that share an id the greatest text counts, and a text counts once per label
+    however many copies it has. ``draw`` is a hash that puts the examples in a random order.
     """
     texts = ids_and_texts(docs)
     known = (
@@ -35,8 +35,13 @@ def examples(docs: DataFrame, labels: DataFrame, per_class: int) -> DataFrame:
         known.where(F.col("label") == label).orderBy(F.xxhash64("doc_id")).limit(per_class)
         for label in (0, 1)
     )
-    chosen = texts.join(F.broadcast(negative.union(positive)), "doc_id")
-    return chosen.select("text", "label").distinct().withColumn("draw", F.xxhash64("text", "label"))
+    return (
+        texts.join(F.broadcast(negative.union(positive)), "doc_id")
+        .groupBy("doc_id", "label")
+        .agg(F.max("text").alias("text"))
+        .select("text", "label", F.xxhash64("text", "label").alias("draw"))
+        .distinct()
+    )
 
 
 def probability(spark: SparkSession, log_odds: LogOdds, text: Column | str) -> Column:

@@ -11,6 +11,7 @@ from hypothesis import strategies as st
 
 from rollbook.llm import equivalent_sql as sql
 from rollbook.llm import jobs
+from rollbook.llm.__main__ import main
 from rollbook.llm.top_k import SortedLists, quantized, top_k
 from tests.compare import plan_of
 from tests.llm.corpus import assert_matches_sql, table
@@ -79,3 +80,8 @@ def test_only_finite_vectors_are_quantized(spark):
     rows = table(spark, enumerate(given_rows), "n int, embedding array<float>")
     found = sorted(rows.select("n", quantized("embedding", 1024)).collect())
     assert [vector for _, vector in found] == [[512, -1], [], None, None, None, None]
+
+
+def test_the_job_runs_from_the_command_line(spark, small, tmp_path):
+    main(f"nearest_vectors --source {small} --output {tmp_path}/out --set k=2".split())
+    assert {row.rank for row in spark.read.parquet(f"{tmp_path}/out").collect()} == {1, 2}
