@@ -114,7 +114,7 @@ def test_a_widely_held_email_ties_nobody(spark, tmp_path, holders, clusters):
 
 
 def test_long_names_that_share_a_third_are_matched_by_many_tasks(spark):
-    names = [(n, "area", "x" * 60 + f"{n:03}" * 3) for n in range(200)]
+    names = [(n, "area", "x" * 60 + chr(0x4E00 + n) * 9) for n in range(200)]
     names.append((200, "area", names[7][2] + "y"))
     members = spark.createDataFrame(names, "id long, block string, text string")
     with written_plans() as plans:
