@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import ctypes
 import io
+import sys
 import zipfile
 from collections.abc import Callable, Iterable, Iterator
 from importlib import resources
@@ -29,8 +31,7 @@ def map_batches(rows: DataFrame, task: Callable[[Batches], Batches], schema: str
 
     def run(batches: Batches) -> Batches:
         yield from task(batches)
-        # The worker lives on, and should not keep this task's memory from the next kind of task.
-        pa.default_memory_pool().release_unused()
+        _release_memory()
 
     _supply_library(rows.sparkSession)
     return rows.mapInArrow(run, schema)
@@ -100,6 +101,13 @@ def mixed(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> 31)
 
 
+def _release_memory() -> None:
+    """A worker lives on, and its two allocators would each keep the most that any task needed."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
+
+
 def _supply_library(spark: SparkSession) -> None:
     """Send the library's source to the executors once, so that it need not be installed there."""
     context = spark.sparkContext

@@ -8,10 +8,10 @@ from __future__ import annotations
 
 import os
 import string
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
 from functools import lru_cache
-from itertools import chain
+from itertools import pairwise
 from operator import itemgetter
 from pathlib import Path
 
@@ -24,9 +24,9 @@ from rollbook.errors import RollbookError
 from rollbook.llm.batches import offsets_of
 from rollbook.llm.words import concatenated, cut_texts
 
-_REMEMBERED_BYTES = 96 << 20
-# What Python spends on a remembered word besides its characters and ids.
-_ENTRY_BYTES = 120
+_REMEMBERED_BYTES = 32 << 20
+_ENTRIES = pa.schema({"word": pa.string(), "ids": pa.binary()})
+_MAX_CHUNKS = 256
 _WORDS_PER_LINE = 64
 _PROBE = "It's  a probe,\n\nof words:12 cafés...   (and\tthe_rest).\n"
 
@@ -87,8 +87,8 @@ class Tokenizer:
         """For each text its ids and then the end id, as bytes. Null counts as empty."""
         words = cut_texts(texts, _word_starts)
         coded = words.values.dictionary_encode()
-        known = _memory(self).ids_of(coded.dictionary.to_numpy(zero_copy_only=False).tolist())
-        ids = concatenated(pa.array(known, pa.binary()).take(coded.indices), words.bounds)
+        known = _memory(self).ids_of(coded.dictionary)
+        ids = concatenated(known.take(coded.indices), words.bounds)
         return pc.binary_join_element_wise(ids, np.array(self.end_id, self.dtype).tobytes(), b"")
 
 
@@ -112,21 +112,22 @@ class _Memory:
         self._parsed.no_truncation()
         self._parsed.no_padding()
         self._dtype = tokenizer.dtype
-        self._known: dict[str, bytes] = {}
-        self._size = 0
-
-    def ids_of(self, words: Sequence[str]) -> list[bytes]:
-        if self._size > _REMEMBERED_BYTES:
-            while self._size > _REMEMBERED_BYTES // 2:
-                word, ids = self._known.popitem()
-                self._size -= len(word) + len(ids) + _ENTRY_BYTES
-        found = list(map(self._known.get, words))
-        learned = dict(self._encode([word for word, ids in zip(words, found) if ids is None]))
-        self._known.update(learned)
-        self._size += sum(map(len, chain(learned, learned.values()))) + _ENTRY_BYTES * len(learned)
-        return [learned[word] if ids is None else ids for word, ids in zip(words, found)]
-
-    def _encode(self, words: Sequence[str]) -> Iterator[tuple[str, bytes]]:
+        self._known = _ENTRIES.empty_table()
+
+    def ids_of(self, words: pa.Array) -> pa.Array:
+        """The ids of some distinct words."""
+        if self._known.nbytes > _REMEMBERED_BYTES:
+            self._known = self._known[: len(self._known) // 2]
+        if self._known["word"].num_chunks > _MAX_CHUNKS:
+            self._known = self._known.combine_chunks()
+        found = self._known.filter(pc.is_in(self._known["word"], words))
+        new = words.filter(pc.invert(pc.is_in(words, found["word"])))
+        encoded = dict(self._encode(new.to_numpy(zero_copy_only=False)))
+        learned = pa.table([list(encoded), list(encoded.values())], schema=_ENTRIES)
+        self._known, found = (pa.concat_tables([each, learned]) for each in (self._known, found))
+        return found["ids"].combine_chunks().take(pc.index_in(words, found["word"]))
+
+    def _encode(self, words: Iterable[str]) -> Iterator[tuple[str, bytes]]:
         """A call costs as much as a word, so words of a blank and letters go many to a line."""
         plain = []
         for word in words:
@@ -142,7 +143,7 @@ class _Memory:
             ends = list(map(itemgetter(1), encoding.offsets))
             bounds = np.searchsorted(ends, offsets_of(list(map(len, line))), "right")
             content, cuts = ids.tobytes(), (bounds * ids.itemsize).tolist()
-            yield from zip(line, [content[a:b] for a, b in zip(cuts, cuts[1:])])
+            yield from zip(line, [content[a:b] for a, b in pairwise(cuts)])
 
 
 @lru_cache(maxsize=1)

@@ -23,7 +23,7 @@ from rollbook.llm.characters import BLANK, ngram_hashes, stretches
 from rollbook.llm.supervision import examples, logistic, probability
 from rollbook.workspace import materialize_measuring
 
-_COUNTED_BYTES = 2 << 20
+_COUNTED_BYTES = 1 << 20
 _SIEVE_BITS = 20
 _CERTAIN = 10.0
 _BIAS_SHRINKAGE = 0.1
