@@ -26,7 +26,7 @@ def mailbox_audit(spark: SparkSession, data: Data) -> DataFrame:
     owners = faulty.select("contact_id").distinct()
     links = tables.join_by_contact(tables.links(SOURCE, TARGET), owners, "left_semi")
     list_name = F.when(F.col("record_type_id") == SOURCE, "source_email").otherwise("target_email")
-    listed = (
+    listed = materialize(
         tables.join_by_activity(links, reported(tables.activities).select("activity_id"))
         .select("contact_id", "activity_id", list_name.alias("list_name"))
         .distinct()

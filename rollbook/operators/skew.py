@@ -16,8 +16,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DatetimeType, NumericType
 
-from rollbook.workspace import materialize
-
 # Hot keys are held as 64-bit hashes, so one representation serves any type or number of columns.
 HotKeys = frozenset[int]
 NO_HOT_KEYS: HotKeys = frozenset()
@@ -27,7 +25,7 @@ _MAX_LANES = 4096
 _SAMPLE_BYTES = 4 * 1024 * 1024
 _MIN_SAMPLE_FRACTION = 0.001
 _UNKNOWN_SIZE = 2**63 - 1
-_LANE = "_lane"
+_LANE, _MATCHED = "_lane", "_matched"
 
 
 def key_names(keys: Keys) -> list[str]:
@@ -140,17 +138,12 @@ def grid_join(
     """An equi-join in which a key may be hot on either side, or on both.
 
     A hot key's matches are laid out as a grid of cells, each joined by its own task: a left row
-    goes to one line of cells and a right row to one column, so that they meet exactly once.
+    goes to one line of cells and a right row to one column, so that they meet exactly once. The
+    left side is read once, so joins can be chained.
     """
     keys = key_names(on)
     if not hot_right:
         return spread_join(left, right, keys, how, hot=hot_left)
-    if how == "left":
-        # No single cell can tell that a left row has no match at all, so both sides are read again.
-        left, right = _stored(left), _stored(right)
-        matched = grid_join(left, right, keys, hot_left=hot_left, hot_right=hot_right)
-        alone = spread_join(left, right.select(keys).distinct(), keys, "left_anti", hot=hot_left)
-        return matched.unionByName(alone, allowMissingColumns=True)
     lanes = lane_count(left.sparkSession)
     long_left, long_right = is_hot(keys, hot_left), is_hot(keys, hot_right)
     square = F.when(long_left & long_right, math.isqrt(lanes))
@@ -161,7 +154,15 @@ def grid_join(
     column = F.explode(F.sequence(own, height * width - 1, width))
     lines = left.withColumn(_LANE, _own_lane(left, height)).withColumn(_LANE, line)
     columns = right.withColumn(_LANE, _own_lane(right, width)).withColumn(_LANE, column)
-    return lines.join(columns, [*keys, _LANE]).drop(_LANE)
+    if how == "inner":
+        return lines.join(columns, [*keys, _LANE]).drop(_LANE)
+    # No single cell can tell that a left row has no match at all. The few hot keys that do have
+    # right rows are looked up instead, and any other unmatched row is kept in its first cell.
+    key = F.xxhash64(*keys)
+    present = right.where(long_right).dropna(subset=keys).agg(F.collect_set(key)).scalar()
+    alone = ~F.array_contains(present, key) & (own % width == 0)
+    joined = lines.join(columns.withColumn(_MATCHED, F.lit(True)), [*keys, _LANE], "left")
+    return joined.where(F.col(_MATCHED) | alone).drop(_LANE, _MATCHED)
 
 
 def with_group_totals(
@@ -179,12 +180,6 @@ def lane_count(spark: SparkSession) -> int:
     return min(4 * int(spark.conf.get("spark.sql.shuffle.partitions")), _MAX_LANES)
 
 
-def _stored(rows: DataFrame) -> DataFrame:
-    """The rows, computed once if it takes more than one table to make them."""
-    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
-    return materialize(rows) if leaves.size() > 1 else rows
-
-
 def _own_lane(rows: DataFrame, lanes: Column) -> Column:
     """A lane that is the same when a lost task runs again, which ``rand`` would not be.
 

@@ -70,6 +70,13 @@ def test_a_grid_join_spreads_keys_that_are_hot_on_either_side(spark, many_tasks,
     assert largest_task_share(joined) < 0.3
 
 
+def test_a_left_grid_join_keeps_a_hot_key_that_the_right_side_lacks(spark, many_tasks):
+    left, right = skewed(spark), spark.range(1, 50).select(F.col("id").alias("key"), F.lit("found"))
+    hot = hot_keys(left, "key")
+    joined = grid_join(left, right, "key", "left", hot_left=hot, hot_right=hot)
+    assert rows_of(joined) == rows_of(left.join(right, "key", "left"))
+
+
 def test_running_aggregates_carry_across_blocks(spark, many_tasks):
     value = F.when(F.col("id") % 1000 > 700, F.hash("id"))
     rows = skewed(spark)
