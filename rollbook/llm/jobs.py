@@ -57,8 +57,8 @@ class Screening:
 
     def keep(self, docs: DataFrame, labels: DataFrame, predicted: int) -> DataFrame:
         """The rows with the given prediction, with all their columns."""
-        verdict = (self.score(docs, labels) >= self.threshold).cast("int")
-        return in_parallel(docs).where(verdict == predicted)
+        prediction = (self.score(docs, labels) >= self.threshold).cast("int")
+        return in_parallel(docs).where(prediction == predicted)
 
 
 QUALITY = Screening(fit_quality, "quality", folds=4, held_out_fold=2, threshold=0.7)

@@ -61,14 +61,15 @@ class Syncmers:
             def starts(length: int) -> Column:
                 return F.sequence(F.lit(0), F.size(hashes) - length)
 
-            def closed(inner: Column, at: Column) -> Column:
-                first, *between, last = _run(inner, at, self.k - self.s + 1)
-                return F.least(first, last) <= F.least(*between, last, first)
+            def closed(smers: Column, at: Column) -> Column:
+                inside = _run(smers, at, self.k - self.s + 1)
+                return F.least(inside[0], inside[-1]) == F.least(*inside)
+
+            def syncmer_starts(smers: Column) -> Column:
+                return F.filter(starts(self.k), lambda at: closed(smers, at))
 
             inner = F.transform(starts(self.s), lambda at: F.xxhash64(*_run(hashes, at, self.s)))
-            chosen = _once(
-                inner, lambda smers: F.filter(starts(self.k), lambda at: closed(smers, at))
-            )
+            chosen = _once(inner, syncmer_starts)
             found = F.transform(
                 chosen, lambda at: describe(at - margin, F.xxhash64(*_run(hashes, at, self.k)))
             )
