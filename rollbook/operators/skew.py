@@ -24,6 +24,7 @@ Keys = str | Sequence[str]
 _MAX_LANES = 4096
 _SAMPLE_BYTES = 4 * 1024 * 1024
 _MIN_SAMPLE_FRACTION = 0.001
+_WIDE_ROW_BYTES = 16 * 1024
 _UNKNOWN_SIZE = 2**63 - 1
 _LANE, _MATCHED = "_lane", "_matched"
 
@@ -76,7 +77,7 @@ def frequent_keys(rows: DataFrame, keys: Keys) -> HotKeys:
 def frequent_hashes(rows: DataFrame, hashes: Mapping[Hashable, Column]) -> dict[Hashable, HotKeys]:
     """``frequent_keys`` for several hashed keys in one pass. A null hash leaves its row out.
 
-    No key can have more of them than there are lanes, which bounds what is collected. They are
+    Each has no more frequent values than there are lanes, which bounds what is collected. They are
     counted on a sample, which only steers where rows are sent and never changes a result.
     """
     size, lanes = input_bytes(rows), lane_count(rows.sparkSession)
@@ -85,6 +86,9 @@ def frequent_hashes(rows: DataFrame, hashes: Mapping[Hashable, Column]) -> dict[
     sampled = rows.sample(fraction, seed=0).select(F.posexplode(F.array(*hashes.values())))
     # The count without a key is the total of its kind, and so comes first.
     counts = sampled.dropna().groupingSets([["pos", "col"], ["pos"]], "pos", "col").count()
+    # No lane is this short, and without a floor every task would send in its own largest keys.
+    floor = max(size * fraction / lanes / _WIDE_ROW_BYTES, 1) if known else 1
+    counts = counts.where(F.col("count") > floor)
     largest = counts.orderBy(F.desc("count"), "col").take(len(hashes) * (lanes + 1))
     lane_rows = {kind: max(count / lanes, 1) for kind, key, count in largest if key is None}
     hot = [row for row in largest if row.col is not None and row["count"] > lane_rows[row.pos]]
