@@ -11,13 +11,13 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 from sentencepiece import SentencePieceProcessor
-from sentencepiece.sentencepiece_model_pb2 import ModelProto, TrainerSpec
+from sentencepiece.sentencepiece_model_pb2 import ModelProto, NormalizerSpec, TrainerSpec
 
 from rollbook.errors import RollbookError
 from rollbook.llm.batches import offsets_of
 from rollbook.llm.words import Words, concatenated, cut_texts
 
-# A run of characters that pieces could join without end is cut after about this many bytes.
+# No lattice spans more bytes than this. A longer word is cut at places on its cheapest path.
 LONGEST_WORD = 256
 # A merge's number has two halves that each end in its place. This moves it one character on.
 NEXT_PLACE = (1 << 31) + 1
@@ -107,13 +107,28 @@ class PieceModel:
         starts[1:] |= self.separable.ravel()[data[:-1].astype(np.uint16) << 8 | data[1:]]
         bounds = np.append(np.flatnonzero(starts), len(data))
         for word in np.flatnonzero(np.diff(bounds) > LONGEST_WORD):
-            # A character has up to three more bytes, and a cut moves back to its first.
-            for cut in range(bounds[word], bounds[word + 1], LONGEST_WORD - 3):
-                while data[cut] & 0xC0 == 0x80:
-                    cut -= 1
-                starts[cut] = True
+            start, stop = bounds[word : word + 2]
+            starts[start + self._safe_cuts(data[start:stop].tobytes().decode())] = True
         return starts
 
+    def _safe_cuts(self, word: str) -> np.ndarray:
+        """Byte offsets, at most ``LONGEST_WORD`` apart, at which a cut changes no id.
+
+        In a run such as "aaa..." they depend on the whole run, so SentencePiece is asked where its
+        pieces end. Between two such places, the word's cheapest path is the part's own.
+        """
+        processor, cuts, at = _verbatim_processor(self.serialized), [0], 0
+        for number, piece in zip(processor.encode(word), processor.encode(word, out_type=str)):
+            if number == self.unknown_id:
+                sizes = [len(character.encode()) for character in piece.replace(_SPACE, " ")]
+            else:
+                sizes = [len(self.surfaces[number].as_py())]
+            for size in sizes:
+                if at + size - cuts[-1] > LONGEST_WORD:
+                    cuts.append(at)
+                at += size
+        return np.array(cuts)
+
 
 def _pieces(model: ModelProto) -> dict[str, tuple[int, float]]:
     """The id and score of every piece that stands for its own text."""
@@ -151,3 +166,13 @@ def _merges(piece: str, ranks: Mapping[str, int]) -> list[int] | None:
 @lru_cache(maxsize=1)
 def _processor(serialized: bytes) -> SentencePieceProcessor:
     return SentencePieceProcessor(model_proto=serialized)
+
+
+@lru_cache(maxsize=1)
+def _verbatim_processor(serialized: bytes) -> SentencePieceProcessor:
+    """The same model for text that is normalized already."""
+    model = ModelProto.FromString(serialized)
+    model.normalizer_spec.CopyFrom(
+        NormalizerSpec(name="identity", add_dummy_prefix=False, remove_extra_whitespaces=False)
+    )
+    return SentencePieceProcessor(model_proto=model.SerializeToString())

@@ -49,8 +49,8 @@ def encode(docs: DataFrame, model: PieceModel, region_bytes: int = 1 << 30) -> D
 
     They are lossless if decoding gives the text back. A null or empty text has no ids. Rows with a
     null or repeated ``doc_id`` are encoded like any other. A word of over ``LONGEST_WORD`` bytes is
-    encoded in parts, which decode alike but may differ from the library's ids where they meet.
-    ``region_bytes`` of stored input share a lexicon; it has no effect on the result.
+    solved in parts, and ``region_bytes`` of stored input share a lexicon. Neither has an effect on
+    the result.
     """
     spark = docs.sparkSession
     texts = _in_regions(ids_and_texts(docs), region_bytes)

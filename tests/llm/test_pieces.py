@@ -44,13 +44,16 @@ def test_odd_rows_and_ties_get_the_librarys_ids_in_any_region(spark, model, libr
     dice = random.Random(0)
     runs = [unit * n + "x" * (n % 2) for unit in (" ", "=", "a", "th", "\r") for n in range(36)]
     glued = [library.decode(dice.choices(range(259, 32_000), k=40)).replace(" ", "") for _ in runs]
-    rows = [row for row in odd_rows() if row[1] != "a" * 3000] + list(enumerate(runs + glued, 100))
+    rows = [*odd_rows(), *enumerate(runs + glued, 100)]
     assert_encoded_as(library, rows, encode(documents(spark, rows, 5), model, region_bytes=20_000))
 
 
-def test_endless_words_decode_to_themselves(spark, model):
-    rows = [(1, "a" * 3000), (2, " " * 1100 + "x"), (3, "б" + "на" * 700)]
+def test_endless_words_get_the_librarys_ids_and_decode_to_themselves(spark, model, library):
+    dice = random.Random(0)
+    jumbles = ["".join(dice.choices(letters, k=5000)) for letters in ("ACGT", "etaoin", "-=")]
+    rows = list(enumerate(["a" * 3000, " " * 1100 + "x", "б" + "на" * 700, "=" * 257, *jumbles]))
     encoded = encode(spark.createDataFrame(rows, "doc_id long, text string"), model)
+    assert_encoded_as(library, rows, encoded)
     assert sorted(encoded.select("doc_id", decode(spark, "ids", model)).collect()) == rows
 
 
@@ -70,6 +73,7 @@ def test_a_unigram_model_gets_the_librarys_ids(spark, tmp_path):
     path = tmp_path / "unigram.model"
     path.write_bytes(written.SerializeToString())
     rows = [(n, "".join(dice.choices("aaabbbccc é", k=n))) for n in range(80)]
+    rows += [(n, "".join(dice.choices("abc", k=n))) for n in range(250, 1500, 125)]
 
     result = encode(documents(spark, rows), PieceModel.load(str(path)))
 
