@@ -16,9 +16,11 @@ _JOBS = {
         jobs.quality_scores,
         jobs.toxicity_scores,
         jobs.near_duplicates,
+        jobs.document_fingerprints,
         jobs.nearest_vectors,
         jobs.formatted_chats,
         jobs.piece_ids,
+        jobs.token_file_counts,
         jobs.packed_pieces,
         jobs.training_shards,
     )
@@ -28,7 +30,7 @@ _JOBS = {
 def main(arguments: Sequence[str] | None = None) -> None:
     parser = ArgumentParser(prog="python -m rollbook.llm", description=__doc__)
     parser.add_argument("job", choices=_JOBS)
-    parser.add_argument("--source", required=True, help="folder of <table>.parquet")
+    parser.add_argument("--source", required=True, help="folder of <table>.parquet or of *.bin")
     parser.add_argument("--output", required=True, help="folder to create")
     parser.add_argument("--set", action="append", default=[], metavar="NAME=VALUE")
     options = parser.parse_args(arguments)

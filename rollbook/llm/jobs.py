@@ -16,6 +16,8 @@ from rollbook.llm.packing import pack, pieces_of
 from rollbook.llm.piece_model import PieceModel
 from rollbook.llm.quality import QualityModel, fit_quality
 from rollbook.llm.shards import ShardLayout, write_shards
+from rollbook.llm.syncmers import Syncmers, fingerprints
+from rollbook.llm.token_counts import document_lengths
 from rollbook.llm.tokens import Tokenizer, tokenizer_path
 from rollbook.llm.top_k import quantized, top_k
 from rollbook.llm.toxicity import ToxicityModel, fit_toxicity
@@ -83,6 +85,11 @@ def near_duplicates(
     return near_duplicate_groups(docs, Similarity(words, threshold))
 
 
+def document_fingerprints(spark: SparkSession, folder: str, k: int = 8, s: int = 2) -> DataFrame:
+    """Fingerprint every document by its closed syncmers of ``k`` words."""
+    return fingerprints(in_parallel(read_table(spark, folder, "documents")), Syncmers(k, s))
+
+
 def nearest_vectors(
     spark: SparkSession, folder: str, k: int = 10, every: int = 100, scale: int = 1024
 ) -> DataFrame:
@@ -103,6 +110,14 @@ def piece_ids(spark: SparkSession, folder: str, tokenizers: str | None = None) -
     return pieces.encode(read_table(spark, folder, "documents"), model)
 
 
+def token_file_counts(
+    spark: SparkSession, folder: str, tokenizers: str | None = None
+) -> DataFrame:
+    """Count the tokens of every document in the flat ``*.bin`` token files of a folder."""
+    tokenizer = Tokenizer.load(tokenizer_path(VOCABULARY, tokenizers), END_OF_TEXT)
+    return document_lengths(spark, folder, tokenizer.end_id, tokenizer.dtype)
+
+
 def packed_pieces(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
     """Pack all documents into sequences, and list where each of their pieces went."""
     return packing_list(read_table(spark, folder, "documents"), tokenizers).drop("ids")
