@@ -17,20 +17,16 @@ from rollbook.sources.folders import Folder
 
 def save_model(spark: SparkSession, model: PipelineModel, path: str) -> None:
     """Save the next version of the model at ``path``. It counts only once it is written whole."""
-    versions = Folder(spark, path) / "versions"
     with (Folder(spark, path) / "models").attempt() as name:
         model.save(f"{path}/models/{name}")
-    number = _latest_version(versions) + 1
-    while not versions.publish_text(str(number), name):
-        number += 1
+    (Folder(spark, path) / "versions").publish_version(name.encode())
 
 
 def load_model(spark: SparkSession, path: str) -> PipelineModel:
     """The latest version saved at ``path``."""
-    versions = Folder(spark, path) / "versions"
-    if not (number := _latest_version(versions)):
+    if not (name := (Folder(spark, path) / "versions").latest_version()):
         raise RollbookError(f"no model has been saved at {path}")
-    return PipelineModel.load(f"{path}/models/{versions.read_text(str(number))}")
+    return PipelineModel.load(f"{path}/models/{name.decode()}")
 
 
 def train_chance_model(
@@ -57,7 +53,3 @@ def with_chance(rows: DataFrame, path: str, name: str) -> DataFrame:
     """Add the chance that the latest model at ``path`` predicts for each row."""
     scored = load_model(rows.sparkSession, path).transform(rows)
     return scored.select(*rows.columns, vector_to_array("probability")[1].alias(name))
-
-
-def _latest_version(versions: Folder) -> int:
-    return max((int(name) for name in versions.names() if name.isdecimal()), default=0)

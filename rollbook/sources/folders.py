@@ -35,9 +35,12 @@ class Folder:
         return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._path))
 
     def read_text(self, name: str) -> str:
+        return self.read_bytes(name).decode()
+
+    def read_bytes(self, name: str) -> bytes:
         stream = self._files.open(self._path_of(self._path, name))
         try:
-            return bytes(stream.readAllBytes()).decode()
+            return bytes(stream.readAllBytes())
         finally:
             stream.close()
 
@@ -57,6 +60,17 @@ class Folder:
         self._files.delete(draft, False)
         return False
 
+    def publish_version(self, content: bytes) -> None:
+        """Publish a file under the next free number."""
+        number = self._last_number() + 1
+        while not self.publish_bytes(str(number), content):
+            number += 1
+
+    def latest_version(self) -> bytes | None:
+        """The content of the file with the highest number, if there is any."""
+        number = self._last_number()
+        return self.read_bytes(str(number)) if number else None
+
     def temporary_subfolder(self, purpose: str) -> Folder:
         """Make a new subfolder that is removed when the application ends."""
         folder = self / f"{purpose}-{uuid.uuid4().hex}"
@@ -82,3 +96,6 @@ class Folder:
         except Exception:
             self._files.delete(self._path_of(self._path, name), True)
             raise
+
+    def _last_number(self) -> int:
+        return max((int(name) for name in self.names() if name.isdecimal()), default=0)
