@@ -2,7 +2,8 @@
 
 Every stage takes the session, the documents that its predecessor kept and the folder of tables.
 All but the last return the kept rows unchanged, with whatever columns they have. No documents give
-no rows.
+no rows. The classifiers learn from the folder's labelled documents, so a document gets the same
+verdict whatever reaches a stage with it.
 """
 
 from __future__ import annotations
@@ -17,12 +18,12 @@ from rollbook.workspace import materialize
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what the quality classifier rejects. Each row is judged by its text; null is empty."""
-    return QUALITY.keep(docs, read_table(spark, sf_dir, "labels"), predicted=1)
+    return QUALITY.keep(docs, QUALITY.classifier(spark, sf_dir), predicted=1)
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what the toxicity classifier flags. Each row is judged by its text; null is empty."""
-    return TOXICITY.keep(docs, read_table(spark, sf_dir, "labels"), predicted=0)
+    return TOXICITY.keep(docs, TOXICITY.classifier(spark, sf_dir), predicted=0)
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -2,19 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from dataclasses import dataclass, replace
+from dataclasses import replace
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.llm import pieces
 from rollbook.llm.chats import format_chats
-from rollbook.llm.corpus import ids_and_texts, in_parallel, read_table
+from rollbook.llm.corpus import in_parallel, read_table
 from rollbook.llm.jaccard import Similarity, near_duplicate_groups
 from rollbook.llm.packing import pack, pieces_of
 from rollbook.llm.piece_model import PieceModel
 from rollbook.llm.quality import QualityModel, fit_quality
+from rollbook.llm.screening import Screening
 from rollbook.llm.shards import ShardLayout, write_shards
 from rollbook.llm.syncmers import Syncmers, fingerprints
 from rollbook.llm.token_counts import document_lengths
@@ -28,53 +28,28 @@ END_OF_TEXT = "<|endoftext|>"
 PIECE_MODEL = "piece_bpe_32k.model"
 SEQUENCE_LENGTH = 2048
 
+QUALITY = Screening(
+    fit_quality, QualityModel.from_bytes, "quality", folds=4, held_out_fold=2, threshold=0.7
+)
+TOXICITY = Screening(
+    fit_toxicity, ToxicityModel.from_bytes, "toxic", folds=5, held_out_fold=0, threshold=0.5
+)
 
-@dataclass(frozen=True)
-class Screening:
-    """A classifier that learns one column of ``labels``, and predicts 1 from ``threshold`` on.
 
-    Ids are dealt into ``folds`` by the CRC-32 of their digits. The labels of one fold are held out.
-    """
-
-    fit: Callable[[DataFrame, DataFrame], QualityModel | ToxicityModel]
-    label: str
-    folds: int
-    held_out_fold: int
-    threshold: float
-
-    def held_out(self) -> Column:
-        return F.crc32(F.col("doc_id").cast("string")) % self.folds == self.held_out_fold
-
-    def score(self, docs: DataFrame, labels: DataFrame) -> Column:
-        """Fit on the labelled ``docs`` that are not held out, and score the ``text`` column."""
-        known = labels.where(~self.held_out()).select("doc_id", F.col(self.label).alias("label"))
-        return self.fit(docs, known).score(docs.sparkSession)
-
-    def report(self, docs: DataFrame, labels: DataFrame) -> DataFrame:
-        """Per row: ``doc_id``, ``held_out``, ``score`` and ``predicted``."""
-        scored = in_parallel(ids_and_texts(docs)).select(
-            "doc_id", self.held_out().alias("held_out"), self.score(docs, labels).alias("score")
-        )
-        return scored.withColumn("predicted", (F.col("score") >= self.threshold).cast("int"))
-
-    def keep(self, docs: DataFrame, labels: DataFrame, predicted: int) -> DataFrame:
-        """The rows with the given prediction, with all their columns."""
-        prediction = (self.score(docs, labels) >= self.threshold).cast("int")
-        return in_parallel(docs).where(prediction == predicted)
-
-
-QUALITY = Screening(fit_quality, "quality", folds=4, held_out_fold=2, threshold=0.7)
-TOXICITY = Screening(fit_toxicity, "toxic", folds=5, held_out_fold=0, threshold=0.5)
-
-
-def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
-    """Score every document for quality."""
-    return QUALITY.report(*(read_table(spark, folder, name) for name in ("documents", "labels")))
+def quality_scores(
+    spark: SparkSession, folder: str, model_path: str | None = None, retrain: bool = True
+) -> DataFrame:
+    """Score every document for quality; without ``retrain``, by the model at ``model_path``."""
+    classifier = QUALITY.classifier(spark, folder, model_path, retrain)
+    return QUALITY.report(read_table(spark, folder, "documents"), classifier)
 
 
-def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
-    """Score every document for toxicity."""
-    return TOXICITY.report(*(read_table(spark, folder, name) for name in ("documents", "labels")))
+def toxicity_scores(
+    spark: SparkSession, folder: str, model_path: str | None = None, retrain: bool = True
+) -> DataFrame:
+    """Score every document for toxicity; without ``retrain``, by the model at ``model_path``."""
+    classifier = TOXICITY.classifier(spark, folder, model_path, retrain)
+    return TOXICITY.report(read_table(spark, folder, "documents"), classifier)
 
 
 def near_duplicates(

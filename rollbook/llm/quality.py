@@ -7,10 +7,10 @@ et al., "Bag of Tricks for Efficient Text Classification", 2017).
 
 from __future__ import annotations
 
+import json
 import math
-import pickle
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from functools import partial
 from typing import NamedTuple
 
@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 
 from rollbook.llm.batches import Batches, map_batches, mixed, run_starts
 from rollbook.llm.characters import BLANK, Stretch, ngram_hashes, stretches
-from rollbook.llm.supervision import examples, probability
+from rollbook.llm.supervision import examples, from_npz, probability, to_npz
 
 
 @dataclass(frozen=True)
@@ -62,6 +62,17 @@ class QualityModel:
         lean = float(self.bias[1] - self.bias[0])
         return probability(spark, partial(_log_odds, self.settings, pulls, lean), text)
 
+    def to_bytes(self) -> bytes:
+        settings = json.dumps(asdict(self.settings))
+        return to_npz(settings=settings, vectors=self.vectors, output=self.output, bias=self.bias)
+
+    @classmethod
+    def from_bytes(cls, content: bytes) -> QualityModel:
+        stored = from_npz(content)
+        settings = json.loads(stored["settings"].item())
+        settings["ngram_lengths"] = tuple(settings["ngram_lengths"])
+        return cls(QualitySettings(**settings), stored["vectors"], stored["output"], stored["bias"])
+
 
 class _Example(NamedTuple):
     buckets: np.ndarray
@@ -81,7 +92,7 @@ def fit_quality(
     sample = examples(docs, labels, settings.examples_per_class)
     in_order = sample.repartition(1).sortWithinPartitions("draw")
     fitted = map_batches(in_order, partial(_fit, settings), "model binary").collect()
-    return pickle.loads(fitted[0].model) if fitted else _descend([], settings)
+    return QualityModel.from_bytes(fitted[0].model) if fitted else _descend([], settings)
 
 
 def _fit(settings: QualitySettings, batches: Batches) -> Batches:
@@ -91,13 +102,17 @@ def _fit(settings: QualitySettings, batches: Batches) -> Batches:
             if held < settings.max_features:
                 taken.append(_example(text.as_py(), label, settings))
                 held += len(taken[-1].buckets)
-    yield pa.record_batch({"model": [pickle.dumps(_descend(taken, settings))]})
+    yield pa.record_batch({"model": [_descend(taken, settings).to_bytes()]})
 
 
 def _example(text: str, label: int, settings: QualitySettings) -> _Example:
-    found = np.concatenate([buckets for _, buckets in _features([text], settings)])
-    buckets, counts = np.unique(found.astype(np.int32), return_counts=True)
-    return _Example(buckets, (counts / len(found)).astype(np.float32), label)
+    """Features are tallied as they come, so a book takes no more memory than a page."""
+    tally = np.zeros(1 << settings.bucket_bits, np.int64)
+    for _, found in _features([text], settings):
+        np.add.at(tally, found, 1)
+    buckets = np.flatnonzero(tally > 0).astype(np.int32)
+    counts = tally[buckets]
+    return _Example(buckets, (counts / counts.sum()).astype(np.float32), label)
 
 
 def _descend(sample: Sequence[_Example], settings: QualitySettings) -> QualityModel:

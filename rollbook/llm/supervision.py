@@ -1,11 +1,13 @@
-"""What the text classifiers share: a bounded set of examples, and scoring whole tables."""
+"""What the text classifiers share: a bounded set of examples, a file format, and scoring."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+import io
+from collections.abc import Callable, Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
+from numpy.typing import ArrayLike
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -57,5 +59,16 @@ def probability(spark: SparkSession, log_odds: LogOdds, text: Column | str) -> C
     return column_function(spark, score, "double")(text)
 
 
+def to_npz(**arrays: ArrayLike) -> bytes:
+    """Named arrays in NumPy's archive format, which is read back without running any code."""
+    content = io.BytesIO()
+    np.savez(content, **arrays)
+    return content.getvalue()
+
+
+def from_npz(content: bytes) -> Mapping[str, np.ndarray]:
+    return np.load(io.BytesIO(content), allow_pickle=False)
+
+
 def logistic(log_odds: np.ndarray) -> np.ndarray:
     return np.exp(-np.logaddexp(0, -log_odds))

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from rollbook.llm.batches import Batches, map_batches, offsets_of, run_starts, text_slices
 from rollbook.llm.characters import BLANK, ngram_hashes, stretches
-from rollbook.llm.supervision import examples, logistic, probability
+from rollbook.llm.supervision import examples, from_npz, logistic, probability, to_npz
 from rollbook.workspace import materialize_measuring
 
 _COUNTED_BYTES = 1 << 20
@@ -96,6 +96,20 @@ class ToxicityModel:
         evidence = np.bincount(owners, self.weights[features], len(texts))
         return evidence + self.bias + self.length_slope * _extent(texts)
 
+    def to_bytes(self) -> bytes:
+        return to_npz(
+            lengths=self.vocabulary.lengths,
+            hashes=self.vocabulary.hashes,
+            weights=self.weights,
+            line=[self.bias, self.length_slope],
+        )
+
+    @classmethod
+    def from_bytes(cls, content: bytes) -> ToxicityModel:
+        stored = from_npz(content)
+        vocabulary = Vocabulary(tuple(stored["lengths"].tolist()), stored["hashes"])
+        return cls(vocabulary, stored["weights"], *stored["line"].tolist())
+
 
 def fit_toxicity(
     docs: DataFrame, labels: DataFrame, settings: ToxicitySettings = ToxicitySettings()

@@ -8,6 +8,7 @@ import zlib
 import numpy as np
 import pytest
 
+from rollbook.errors import RollbookError
 from rollbook.llm import jobs
 from rollbook.llm.characters import ngram_hashes, stretches
 from rollbook.llm.corpus import read_table
@@ -83,7 +84,8 @@ def test_every_odd_row_is_scored_by_its_text_and_not_by_held_out_labels(spark, s
         marks = [(n, hidden if held_out(n) else n % 2) for n in range(99)]
         marks += [(None, 1), (3, None), (4, 7), marks[5]]
         labels = table(spark, marks, f"doc_id long, {screening.label} int")
-        return screening.report(documents(spark, rows, files=1), labels).collect()
+        docs = documents(spark, rows, files=1)
+        return screening.report(docs, screening.learn(docs, labels)).collect()
 
     found = report(0)
     by_text = {text: row.score for (_, text), row in zip(rows, found)}
@@ -106,6 +108,25 @@ def test_with_one_class_or_none_all_texts_score_alike(spark, fit, label, expecte
     assert scores(spark, model, ["text", "other", None]) == pytest.approx([expected] * 3, abs=1e-3)
 
 
+@pytest.mark.parametrize("job", [jobs.quality_scores, jobs.toxicity_scores])
+def test_a_saved_classifier_scores_a_corpus_without_labels(spark, tmp_path, job):
+    dice = random.Random(0)
+    docs, labels = labelled(spark, [prose(dice, 9) + " wazzock" * (n % 2) for n in range(60)], 1)
+    for folder in ("labelled", "new"):
+        docs.write.parquet(f"{tmp_path}/{folder}/documents.parquet")
+    marks = labels.selectExpr("doc_id", "label AS quality", "label AS toxic")
+    marks.write.parquet(f"{tmp_path}/labelled/labels.parquet")
+
+    def report(folder, retrain):
+        return sorted(job(spark, f"{tmp_path}/{folder}", f"{tmp_path}/models", retrain).collect())
+
+    with pytest.raises(RollbookError, match="no classifier"):
+        report("new", retrain=False)
+    fitted = report("labelled", retrain=True)
+    assert all(row.predicted == row.doc_id % 2 for row in fitted if not row.held_out)
+    assert report("new", retrain=False) == fitted
+
+
 def test_the_examples_are_bounded_per_class(spark):
     docs, labels = labelled(spark, [str(n) for n in range(50)])
     assert sorted(examples(docs, labels, 7).groupBy("label").count().collect()) == [(0, 7), (1, 7)]
