@@ -4,8 +4,8 @@ The substrings of each distinct word are joined to the piece table. The matches
 word's lattice; they are grouped by word, and a Viterbi fold finds the cheapest path. The ids are
 those of the SentencePiece library, for unigram and for BPE models (see ``PieceModel.piece_table``).
 
-Texts are never shuffled. The corpus is divided into regions of bounded size, the words of a region
-are solved once into a stored lexicon, and each task looks its words up in its region's lexicon.
+Texts are never shuffled. The corpus is divided into regions of bounded size, each with a stored
+lexicon in which its tasks look their words up. A word is solved once for a district of 64 regions.
 """
 
 from __future__ import annotations
@@ -38,8 +38,11 @@ from rollbook.sources.folders import Folder
 from rollbook.workspace import materialize, scratch_path, short_lived_shuffles
 
 _CUT_BYTES = 1 << 20
-# The words of this much stored input make one task's lattices.
+# The words of this much stored input make one task's lattices. Beyond so many tasks, each spills.
 _SOLVED_BYTES = 4 << 20
+_MAX_TASKS = 100_000
+# One for each bit of a long.
+_REGIONS_PER_DISTRICT = 64
 # This many neighbouring rows of a file are in the same region.
 _ROWS_TOGETHER = 1 << 16
 
@@ -58,7 +61,7 @@ def encode(docs: DataFrame, model: PieceModel, region_bytes: int = 1 << 30) -> D
     words = map_batches(texts, partial(_distinct_words, model), "region int, word string")
     lexicon = Folder(spark, scratch_path(spark, "lexicon"))
     with short_lived_shuffles(spark):
-        solved = segment(words.repartition(tasks, "region", "word").distinct(), model)
+        solved = _lexicons(words, model, min(tasks, _MAX_TASKS))
         solved.hint("rebalance", "region").write.partitionBy("region").parquet(lexicon.path)
     look_up = partial(_look_up, model, lexicon.address)
     return map_batches(texts, look_up, "doc_id long, ids array<int>, lossless boolean")
@@ -94,6 +97,26 @@ def segment(words: DataFrame, model: PieceModel) -> DataFrame:
     return lattices.select(*words.columns, _viterbi(model, table).alias("ids"))
 
 
+def _lexicons(words: DataFrame, model: PieceModel, tasks: int) -> DataFrame:
+    """Each distinct ``region`` and ``word``, with its ``ids``.
+
+    The regions of a district that use a word are the bits of a number, which its lattice carries.
+    """
+    size = _REGIONS_PER_DISTRICT
+    distinct = (
+        words.withColumn("district", F.expr(f"int(region div {size})"))
+        .repartition(tasks, "district", "word")
+        .groupBy("district", "word")
+        .agg(F.expr(f"bit_or(shiftleft(1L, region % {size}))").alias("regions"))
+    )
+    return (
+        segment(distinct, model)
+        .withColumn("bit", F.explode(F.sequence(F.lit(0), F.lit(size - 1))))
+        .where(F.bit_get("regions", "bit") == 1)
+        .select((F.col("district") * size + F.col("bit")).alias("region"), "word", "ids")
+    )
+
+
 def _viterbi(model: PieceModel, table: pa.Table) -> Column:
     """Fold the ``edges`` by their ends. The state holds the cheapest path to each place so far."""
     if model.is_bpe:

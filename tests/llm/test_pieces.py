@@ -48,6 +48,11 @@ def test_odd_rows_and_ties_get_the_librarys_ids_in_any_region(spark, model, libr
     assert_encoded_as(library, rows, encode(documents(spark, rows, 5), model, region_bytes=20_000))
 
 
+def test_a_word_reaches_its_regions_in_any_district(spark, model, library):
+    rows = [(n, f"words that all share and number{n}") for n in range(16)]
+    assert_encoded_as(library, rows, encode(documents(spark, rows, 8), model, region_bytes=200))
+
+
 def test_endless_words_get_the_librarys_ids_and_decode_to_themselves(spark, model, library):
     dice = random.Random(0)
     jumbles = ["".join(dice.choices(letters, k=5000)) for letters in ("ACGT", "etaoin", "-=")]
