@@ -24,17 +24,19 @@ from rollbook.workspace import materialize
 def document_lengths(
     spark: SparkSession, folder: str, end_id: int, dtype: str = "<u2", block_tokens: int = 1 << 22
 ) -> DataFrame:
-    """Per document in the folder's ``*.bin`` files: where it is, and how many tokens it has.
+    """Per document in the ``*.bin`` files below a folder: where it is, and how many tokens it has.
 
-    The columns are ``document_no`` (from 0, through the files by name), ``file``, ``start`` (in
-    tokens), ``n_tokens`` (without the end id) and ``terminated``. Two end ids in a row enclose an
-    empty document. What follows a file's last end id is a document that is not terminated; none
-    continues in the next file. Empty files, and bytes after the last whole id, hold nothing.
+    The columns are ``document_no`` (from 0, in the order of ``file``), ``file`` (its path from the
+    folder), ``start`` (in tokens), ``n_tokens`` (without the end id) and ``terminated``. Two end
+    ids in a row enclose an empty document. What follows a file's last end id is a document that is
+    not terminated; none continues in the next file. Empty files, and bytes after the last whole id,
+    hold nothing.
     """
     if block_tokens < 1:
         raise ValueError("a block must hold a token")
-    blocks = _blocks(spark, folder, np.dtype(dtype).itemsize, block_tokens)
-    search = partial(_search, Folder(spark, folder).address, end_id, dtype, block_tokens)
+    address = Folder(spark, folder).address
+    blocks = _blocks(spark, address, np.dtype(dtype).itemsize, block_tokens)
+    search = partial(_search, address, end_id, dtype, block_tokens)
     schema = "file string, file_tokens long, first long, ends array<long>"
     found = materialize(map_batches(blocks, search, schema))
 
@@ -60,11 +62,12 @@ def document_lengths(
     )
 
 
-def _blocks(spark: SparkSession, folder: str, width: int, block_tokens: int) -> DataFrame:
+def _blocks(spark: SparkSession, address: str, width: int, block_tokens: int) -> DataFrame:
     """The ``first`` token of each block of each ``file``. Only the listing is read here."""
-    listing = spark.read.format("binaryFile").option("pathGlobFilter", "*.bin").load(folder)
-    # The listing has URIs, in which a plus stands for itself.
-    name = F.url_decode(F.replace(F.substring_index("path", "/", -1), F.lit("+"), F.lit("%2B")))
+    listing = spark.read.load(
+        address, format="binaryFile", pathGlobFilter="*.bin", recursiveFileLookup=True
+    )
+    name = F.substr("path", F.lit(len(address.rstrip("/")) + 2))
     files = listing.select(name.alias("file"), F.expr(f"length div {width}").alias("file_tokens"))
     firsts = F.sequence(F.lit(0), F.col("file_tokens") - 1, F.lit(block_tokens))
     blocks = files.where("file_tokens > 0").withColumn("first", F.explode(firsts))

@@ -205,5 +205,15 @@ def test_the_scan_finds_documents_across_blocks(spark, tmp_path, dtype, block_to
     ) == expected
 
 
+def test_token_files_are_found_in_subfolders_and_under_any_name(spark, tmp_path):
+    folder = tmp_path / "50% a+b"
+    names = ["100%.bin", "a%20b.bin", "books/0.bin", "lang=é/deep/0.bin", "web/0.bin"]
+    for size, name in enumerate(names):
+        (folder / name).parent.mkdir(parents=True, exist_ok=True)
+        np.array([5] * size + [0], "<u2").tofile(folder / name)
+    found = document_lengths(spark, f"{folder}/", 0).collect()
+    assert sorted(found) == [(n, name, 0, n, True) for n, name in enumerate(names)]
+
+
 def test_a_folder_without_token_files_has_no_documents(spark, tmp_path):
     assert document_lengths(spark, str(tmp_path), 0).count() == 0
