@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from rollbook.llm.batches import Batches, map_batches, offsets_of, slices
 from rollbook.llm.corpus import ids_and_texts, in_parallel, one_per_id
 from rollbook.llm.shingles import private_counts, set_digests, shingle_sets
-from rollbook.operators.forests import components
+from rollbook.operators.forests import both_ways, components
 from rollbook.operators.skew import grid_join, hot_keys, spread_join, with_group_totals
 from rollbook.workspace import materialize, materialize_measuring, short_lived_shuffles
 
@@ -83,6 +83,19 @@ def similar_pairs(docs: DataFrame, similarity: Similarity = Similarity()) -> Lin
         return Links(members, _verified(candidates, sets, similarity))
 
 
+def link_counts(links: Links) -> DataFrame:
+    """The members, each with ``n_links``: how many other documents are similar to it.
+
+    That is the rest of its own class and all of every linked one, so copies are never paired.
+    """
+    members = materialize(links.members)
+    sizes = members.groupBy("class_id").count()
+    ends = links.pairs.select(_PAIR).toDF("node", "other").select(both_ways())
+    linked = spread_join(ends, sizes.toDF("other", "count"), "other").select("node", "count")
+    totals = sizes.union(linked).groupBy("class_id").agg((F.sum("count") - 1).alias("n_links"))
+    return spread_join(members, totals, "class_id").select(*members.columns, "n_links")
+
+
 def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """Per ``doc_id``, ``n_shingles`` and ``component_id``: the smallest id that links lead to.
 

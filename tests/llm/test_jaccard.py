@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from collections import Counter
 from fractions import Fraction
 from itertools import combinations
 
@@ -10,7 +11,7 @@ import pytest
 
 from rollbook.llm import equivalent_sql as sql
 from rollbook.llm import jaccard, jobs, shingles
-from rollbook.llm.jaccard import Similarity, near_duplicate_groups, similar_pairs
+from rollbook.llm.jaccard import Similarity, link_counts, near_duplicate_groups, similar_pairs
 from tests.llm.corpus import assert_matches_sql, documents, odd_rows, prose
 
 
@@ -74,13 +75,16 @@ def test_no_link_between_different_sets_is_lost(spark, similarity):
     sets, links, _ = brute_force(rows, similarity)
     first = {held: doc_id for doc_id, held in reversed(sets.items()) if held}
 
-    members, pairs = similar_pairs(documents(spark, rows), similarity)
+    members, pairs = found = similar_pairs(documents(spark, rows), similarity)
 
     assert sorted(members.collect()) == [
         (n, len(held), first.get(held, n)) for n, held in sets.items()
     ]
     between = [(*pair, index) for pair, index in links.items() if set(pair) <= set(first.values())]
     assert sorted(pairs.collect()) == between
+    degrees = Counter(doc_id for pair in links for doc_id in pair)
+    counted = link_counts(found).select("doc_id", "n_links").collect()
+    assert sorted(counted) == [(doc_id, degrees[doc_id]) for doc_id in sets]
 
 
 def test_a_large_group_of_near_copies_takes_linear_work(spark, monkeypatch):
