@@ -53,10 +53,9 @@ _EM_STEPS = 100
 def learned_contact_matching(spark: SparkSession, data: Data, rare_holders: int = 10) -> DataFrame:
     """Pairs of contacts that may be one person: how they agree, and the chance ``p_same_person``.
 
-    Every pair is scored that has equal or close names and an area or email in common, that shares
-    both an email and a home, or that shares a name, email or home with at most ``rare_holders``
-    holders. A more common value is weak evidence by itself, so its holders are only paired with the
-    first of them on that ground. Such an email is a level of its own, whose weight is learned.
+    Every pair is scored that shares a name, an email or a home, however many others hold it too, or
+    that has close names and an area in common. An email with more than ``rare_holders`` holders is
+    weak evidence, so it is a level of its own, whose weight is learned.
     """
     tables = Tables.of(spark, data)
     names = tables.contacts.select("contact_id", match_key("sort_name").alias("name"))
@@ -114,7 +113,7 @@ def fit_classes(
 
 def _makes_candidate(name: str, email: str, address: str) -> bool:
     close_by = name == "close" and address == "same_area"
-    return name == "same" or email == "same" or address == "same_home" or close_by
+    return name == "same" or email != "none" or address == "same_home" or close_by
 
 
 def _posterior(shares: np.ndarray, chances: dict[str, np.ndarray]) -> Column:
@@ -154,26 +153,14 @@ def _facts(tables: Tables, names: DataFrame) -> DataFrame:
 
 
 def _candidates(facts: DataFrame, names: DataFrame) -> DataFrame:
-    kind = F.col("kind")
-    named = spread_join(facts.where(kind.isin("area", "email")), names.dropna(), "contact_id")
+    is_area = F.col("kind") == "area"
+    named = spread_join(facts.where(is_area), names.dropna(), "contact_id")
     alike = within_two_edits(named.select("contact_id", "value", "name")).drop("edits")
 
-    emails, homes = (
-        facts.where(kind == name).select("contact_id", F.col("value").alias(name))
-        for name in ("email", "home")
-    )
-    hoarders = hot_keys(facts, "contact_id")
-    both = grid_join(emails, homes, "contact_id", hot_left=hoarders, hot_right=hoarders)
-    single = facts.where(kind != "area")
-    blocks = materialize(
-        both.select(F.xxhash64("email", "home").alias("block"), "contact_id").union(
-            single.where("rare").select(F.xxhash64(*_FACT), "contact_id")
-        )
-    )
-    others, hot = blocks.toDF("block", "other_id"), hot_keys(blocks, "block")
-    mates = grid_join(blocks, others, "block", hot_left=hot, hot_right=hot)
-    ties = single.select("first_id", "contact_id")
-    pairs = mates.select(_PAIR).union(alike).union(ties)
+    blocks = materialize(facts.where(~is_area).select(*_FACT, "contact_id"))
+    others, hot = blocks.toDF(*_FACT, "other_id"), hot_keys(blocks, _FACT)
+    mates = grid_join(blocks, others, _FACT, hot_left=hot, hot_right=hot)
+    pairs = mates.select(_PAIR).union(alike)
     return pairs.where(F.col("contact_id") < F.col("other_id")).distinct()
 
 

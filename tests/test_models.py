@@ -295,6 +295,22 @@ def test_matching_scores_twins_although_others_held_their_facts_first(spark, tmp
     assert pairs[20, 21].email == "common" and pairs[20, 21].p_same_person < 0.01
 
 
+def test_matching_scores_all_holders_of_a_common_name_email_or_home(spark, tmp_path):
+    namesakes, mailbox, hostel = groups = range(12), range(20, 32), range(40, 52)
+    source = write_tables(
+        tmp_path,
+        contact=[(n, "Doe, Sam" if n in namesakes else str(n) * 4) for n in range(200)],
+        email=[(n, "none@x.test", 1) for n in mailbox],
+        address=[(n, None, None, "1 Elm St", None, "01234", 1) for n in hostel],
+        activity_contact=[(1, 5, 3), (1, 9, 3)],
+    )
+    pairs = {row[:2]: row for row in learned_contact_matching(spark, source).collect()}
+    assert pairs.keys() == {(a, b) for group in groups for a in group for b in group if a < b}
+    assert pairs[5, 9][2:6] == ("same", "none", "none", "shared")
+    assert pairs[25, 29][2:6] == ("different", "common", "none", "none")
+    assert pairs[45, 49][2:6] == ("different", "none", "same_home", "none")
+
+
 def test_matching_scores_every_pair_with_the_same_name_and_home(spark, large):
     twins = duck_rows(
         large,
