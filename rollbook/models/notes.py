@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import HashingTF, StopWordsRemover, StringIndexer
+from pyspark.ml.feature import IDF, HashingTF, StopWordsRemover, StringIndexer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -74,30 +74,23 @@ def type_classifier(
     )
 
 
-def note_topics(
-    spark: SparkSession, data: Data, topics: int = 10, stock_share: float = 0.06, seed: int = 0
-) -> DataFrame:
+def note_topics(spark: SparkSession, data: Data, topics: int = 10, seed: int = 0) -> DataFrame:
     """The recurring themes of dated live activities, and their share of each month.
 
     Themes are clusters of all the notes by the cosine of their hashed words, and are described by
-    their most frequent ``terms``. Words in more than ``stock_share`` of the notes are stock phrases
-    that tell no theme from another. An activity with no other word counts for topic -1, which has
-    no terms, so a month's rows add up to its activities. ``shift`` is the change in the theme's
-    share since the last month with activities.
+    their weightiest ``terms``. A word weighs less the more notes hold it, but never nothing. An
+    activity with no words but English stop words counts for topic -1, which has no terms, so a
+    month's rows add up to its activities. ``shift`` is the change in the theme's share since the
+    last month with activities.
     """
     words = F.array_union(_words("subject"), _words("details"))
     activities = use_all_cores(dated(live(Tables.of(spark, data).activities)))
+    notes = activities.select(month_of().alias("month_start"), words.alias("all_words"))
+    remover = StopWordsRemover(inputCol="all_words", outputCol="words", caseSensitive=True)
     notes, found = materialize_measuring(
-        activities.select(month_of().alias("month_start"), words.alias("all_words")),
-        notes=F.count("*"),
+        remover.transform(notes).drop("all_words"), worded=F.count_if(F.size("words") > 0)
     )
-    # There are no more of these than the words of an average note, divided by the share.
-    counts = notes.select(F.explode("all_words").alias("word")).groupBy("word").count()
-    stock = counts.where(F.col("count") > stock_share * found["notes"]).collect()
-    ignored = [row.word for row in stock] + StopWordsRemover.loadDefaultStopWords("english")
-    remover = StopWordsRemover(inputCol="all_words", outputCol="words", caseSensitive=True)
-    notes = remover.setStopWords(ignored).transform(notes).drop("all_words")
-    return _monthly_shares(materialize(_with_themes(notes, topics, seed)), topics)
+    return _monthly_shares(materialize(_with_themes(notes, topics, seed)), topics, found["worded"])
 
 
 def _with_themes(notes: DataFrame, topics: int, seed: int) -> DataFrame:
@@ -105,18 +98,26 @@ def _with_themes(notes: DataFrame, topics: int, seed: int) -> DataFrame:
     blank = notes.where(F.size("words") == 0).withColumn("topic_id", F.lit(NO_THEME))
     if worded.isEmpty():
         return blank
-    stages = [
-        HashingTF(inputCol="words", outputCol="features", numFeatures=_WORD_BUCKETS, binary=True),
-        KMeans(k=topics, seed=seed, distanceMeasure="cosine", predictionCol="topic_id", tol=1e-3),
-    ]
-    return Pipeline(stages=stages).fit(worded).transform(worded).drop("features").union(blank)
+    hasher = HashingTF(inputCol="words", outputCol="held", numFeatures=_WORD_BUCKETS, binary=True)
+    # One empty note keeps a word of all notes above zero, since a zero vector has no cosine.
+    empty = notes.sparkSession.range(1).select(F.array().cast("array<string>"))
+    counted = hasher.transform(worded.select("words").union(empty))
+    rarity = IDF(inputCol="held", outputCol="features").fit(counted)
+    weighted = rarity.transform(hasher.transform(worded))
+    means = KMeans(
+        k=topics, seed=seed, distanceMeasure="cosine", predictionCol="topic_id", tol=1e-3
+    )
+    return means.fit(weighted).transform(weighted).drop("held", "features").union(blank)
 
 
-def _monthly_shares(notes: DataFrame, topics: int) -> DataFrame:
+def _monthly_shares(notes: DataFrame, topics: int, worded: int) -> DataFrame:
     uses = notes.select("topic_id", F.explode("words").alias("word")).groupBy("topic_id", "word")
-    frequent = top_per_group(uses.count(), "topic_id", [F.desc("count"), "word"], _TERMS_PER_TOPIC)
+    holders = F.sum("count").over(Window.partitionBy("word"))
+    weight = F.col("count") * F.log((worded + 2) / (holders + 1))
+    weighted = uses.count().withColumn("weight", weight)
+    telling = top_per_group(weighted, "topic_id", [F.desc("weight"), "word"], _TERMS_PER_TOPIC)
     in_order = F.sort_array(F.collect_list(F.struct("rank_no", "word")))["word"]
-    terms = frequent.groupBy("topic_id").agg(F.array_join(in_order, ", ").alias("terms"))
+    terms = telling.groupBy("topic_id").agg(F.array_join(in_order, ", ").alias("terms"))
 
     ids = list(range(NO_THEME, topics))
     by_topic = F.array(*[F.count_if(F.col("topic_id") == topic) for topic in ids])

@@ -136,7 +136,7 @@ def test_topics_follow_a_change_of_theme(spark, tmp_path):
     ]
     rows += [activity(5000, "2024-01-01", subject=None), activity(5001, None, details="leak")]
 
-    found = note_topics(spark, write_tables(tmp_path, activity=rows), topics=2, stock_share=0.5)
+    found = note_topics(spark, write_tables(tmp_path, activity=rows), topics=2)
 
     january, february = sorted(found.where("share > 0.95").collect())
     assert set(january.terms.split(", ")[:4]) == set(themes["01"])
@@ -144,6 +144,12 @@ def test_topics_follow_a_change_of_theme(spark, tmp_path):
     assert (january.activities, january.shift) == (600, None) and february.shift > 0.9
 
 
+def test_a_campaign_that_fills_every_note_is_a_theme(spark, tmp_path):
+    rows = [activity(n, subject="Winter appeal") for n in range(40)]
+    [found] = note_topics(spark, write_tables(tmp_path, activity=rows)).where("share > 0").collect()
+    assert found.topic_id >= 0 and (found.terms, found.activities) == ("appeal, winter", 40)
+
+
 def test_the_topics_of_a_month_add_up_to_its_activities(spark, small):
     topics = note_topics(spark, small)
     assert topics.where("topic_id = -1 AND terms IS NULL AND activities > 0").count() > 0
