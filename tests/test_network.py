@@ -12,7 +12,9 @@ import pytest
 from rollbook.network import equivalent_sql as sql
 from rollbook.network import reach
 from rollbook.network.communities import contact_communities
+from rollbook.operators import modularity
 from rollbook.plans.equivalent_sql import IS_LIVE, linked
+from rollbook.workspace import materialize
 from tests.compare import assert_matches, duck_rows, each_job
 from tests.tables import activity, add_file, write_tables, written_plans
 
@@ -109,6 +111,51 @@ def test_two_constant_colleagues_end_up_together_whatever_their_ids(spark, tmp_p
     assert all(row.inside_share > 0 for row in found.values())
 
 
+def test_two_constant_colleagues_find_each_other_among_busier_people(spark, tmp_path):
+    guests = range(100, 180)
+    cast = [(1, 2, *guests[at : at + 4]) for at in range(0, len(guests), 4)]
+    cast += [(guest, guest + 40) for guest in guests[:40]] * 10
+    links = [(n, person, 1) for n, people in enumerate(cast) for person in people]
+    source = write_tables(
+        tmp_path,
+        activity=map(activity, range(len(cast))),
+        activity_contact=links,
+        contact={(person, None) for _, person, _ in links},
+    )
+    found = {row.contact_id: row for row in contact_communities(spark, source).collect()}
+    assert found[1].community_id == found[2].community_id
+    # Their tie to each other is a fifth of all that either has.
+    assert found[1].inside_share == found[2].inside_share == 0.2
+
+
+@pytest.mark.parametrize("spread", [150, 40, 5])
+def test_every_node_is_offered_its_best_move_also_in_crowds(spark, spread):
+    dice = random.Random(0)
+    groups = [dice.sample(range(110), dice.randint(2, 9)) for _ in range(70)]
+    groups += [dice.sample(range(150), size) for size in (33, 35, 40, 60, 150)]
+    seats, strength, volume, ties = [], Counter(), Counter(), Counter()
+    for number, group in enumerate(groups):
+        weight = (len(group) - 1) ** -2
+        seats += [(number, node, weight, 1, len(group) > 32) for node in group]
+        for node, other in product(group, group):
+            if node != other:
+                strength[node] += weight
+                volume[node % spread] += weight
+                ties[node, other % spread] += weight
+    seats = spark.createDataFrame(seats, ["group", "node", "weight", "seats", "crowd"])
+    labels = [(node, strength[node], node % spread) for node in strength]
+    labels = spark.createDataFrame(labels, ["node", "strength", "community"])
+
+    unmoved = modularity._Level(materialize(seats), volume.total(), 1.0, math.inf, True)
+
+    for row in unmoved.settled(materialize(labels)).labels.collect():
+        others = volume - Counter({row.community: row.strength})
+        discount = row.strength / volume.total()
+        worth = {target: ties[row.node, target] - discount * others[target] for target in volume}
+        offered = [worth[row.community], *(move.worth for move in (row.up, row.down) if move)]
+        assert max(offered) == pytest.approx(max(worth.values()), rel=1e-5)
+
+
 def test_everyone_who_met_someone_is_in_one_community(spark, awkward, as_if_large):
     met = duck_rows(
         awkward,
