@@ -14,6 +14,7 @@ _BYTE_ORDER_MARK = "\ufeff"
 _QUOTED = r'(?:[^"]++|"")*+'
 _FIELD = rf'(?:"{_QUOTED}"?)?+(?:[^,\r\n]++|\r(?!\n))*+'
 _RECORD = rf"(?!\r?\n|\z|\A{_BYTE_ORDER_MARK}){_FIELD}(?:,{_FIELD})*+"
+_LEFT_OPEN = rf'\A(?:{_FIELD},)*+"{_QUOTED}\z'
 # Text that follows a closing quote is misplaced, but it is kept rather than lost.
 _CONTENT_AFTER_COMMA = rf',"?+((?<="){_QUOTED}(?:"[^,]++)?+|[^,]*+)'
 
@@ -26,6 +27,11 @@ def records(text: Column) -> Column:
     return F.regexp_extract_all(text, F.lit(_RECORD), 0)
 
 
+def ends_in_quotes(line: Column, begins_in_quotes: bool) -> Column:
+    """Whether a quoted value is still open after a line. Only a field's first quote opens one."""
+    return (F.concat(F.lit('"'), line) if begins_in_quotes else line).rlike(_LEFT_OPEN)
+
+
 def escaped_fields(record: Column) -> Column:
     """A record's fields without their outer quotes. Inner quotes are still doubled."""
     return F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(_CONTENT_AFTER_COMMA), 1)

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from rollbook.functions.csv_text import ends_in_quotes
 from rollbook.operators.running import Running, Timeline
 from rollbook.operators.skew import frequent_keys, spread_join
 from rollbook.workspace import materialize
@@ -94,8 +95,13 @@ def _pieces_of_large_files(spark: SparkSession, path: str) -> DataFrame:
     ordered = F.sort_array(F.collect_list(F.when(whole, F.struct("at", "line"))))
     text = F.when(F.bool_and(whole), F.array_join(ordered["line"], ""))
     headers = lines.where("record_no = 0").groupBy("file_name").agg(text.alias("header"))
-    piece = F.when(F.col("record_no") > 1, F.floor(F.col("record_at") / _PIECE_BYTES)).otherwise(0)
-    pieces = lines.groupBy("file_name", "received_at", piece.alias("piece")).agg(
+    # An endless record moves on to a piece that it covers alone, so that it spoils no other.
+    record = ["file_name", "record_no"]
+    endless = lines.where(~whole).select(*record, F.lit(1).alias("moved")).distinct()
+    placed = lines.join(F.broadcast(endless), record, "left").fillna(0, "moved")
+    number = F.floor(F.col("record_at") / _PIECE_BYTES) + F.col("moved")
+    piece = F.when(F.col("record_no") > 1, number).otherwise(0)
+    pieces = placed.groupBy("file_name", "received_at", piece.alias("piece")).agg(
         text.alias("text"), F.greatest(F.min("record_no") - 1, F.lit(0)).alias("skipped")
     )
     headed = F.when(F.col("piece") > 0, F.concat("header", "text")).otherwise(F.col("text"))
@@ -107,7 +113,9 @@ def _pieces_of_large_files(spark: SparkSession, path: str) -> DataFrame:
 def _lines_of_large_files(spark: SparkSession, path: str) -> DataFrame:
     """Each ``line`` with the byte it is ``at``, and its record's ``record_no`` and ``record_at``.
 
-    Lines are read by many tasks. One begins a record if an even number of quotes came before it.
+    Lines are read by many tasks. One begins a record unless a quoted value is open before it. A
+    line either keeps that state, flips it, or settles it whatever it was. So the state follows from
+    the last line that settled it and the number of flips since.
     """
     text = spark.read.text(path, lineSep="\n", recursiveFileLookup=True)
     lines = text.where(F.col("_metadata.file_size") > _PIECE_BYTES).select(
@@ -117,13 +125,18 @@ def _lines_of_large_files(spark: SparkSession, path: str) -> DataFrame:
         F.concat("value", F.lit("\n")).alias("line"),
     )
     size, line = F.octet_length("line"), F.col("line")
-    quotes = size - F.octet_length(F.replace(line, F.lit('"'), F.lit("")))
-    at = F.col("bytes_so_far") - size
-    begins = ((F.col("quotes_so_far") - quotes) % 2 == 0) & ~line.isin("\n", "\r\n")
+    lines = lines.withColumn("opens", ends_in_quotes(line, begins_in_quotes=False)).withColumn(
+        "settles", F.col("opens") == ends_in_quotes(line, begins_in_quotes=True)
+    )
+    opens = F.col("opens").cast("int")
+    at, flips = F.col("bytes_so_far") - size, F.col("flips_so_far") - opens
+    outside = (flips - F.coalesce("void_flips", F.lit(0))) % 2 == 0
+    begins = outside & ~line.isin("\n", "\r\n")
     order, hot = ["file_block_start", "number"], frequent_keys(lines, "file_name")
     timeline = (
         Timeline.per_key(lines, "file_name", order, hot)
-        .with_running(bytes_so_far=Running.sum(size), quotes_so_far=Running.sum(quotes))
+        .with_running(bytes_so_far=Running.sum(size), flips_so_far=Running.sum(opens))
+        .with_running(void_flips=Running.max(F.when(F.col("settles"), flips), "before"))
         .with_running(
             begun=Running.sum(begins.cast("int")), record_at=Running.max(F.when(begins, at))
         )

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import csv
 import io
+import random
 
 import pytest
 from hypothesis import given, settings
@@ -110,6 +111,33 @@ def test_a_record_without_end_does_not_stop_the_other_files(spark, tmp_path, mon
     assert dict(judged.groupBy("reason").count().collect()) == {None: 91, "endless_record": 1}
 
 
+def test_stray_quotes_are_read_alike_at_every_size(spark, tmp_path, monkeypatch):
+    # Made up for the test: an inch mark in an unquoted field, and random jumbles of CSV syntax.
+    notes = [record(subject="INCH"), *[record(details='a\n"b",\nc')] * 90]
+    (tmp_path / "inch.csv").write_text(csv_text(*notes).replace("INCH", '5" pipe'), newline="")
+    dice = random.Random(0)
+    for number in range(5):
+        jumble = "".join(dice.choices(['"', '"', ",", "a", "\n", "\r", "\r\n"], k=4000))
+        (tmp_path / f"{number}.csv").write_text(f"{csv_text()}{jumble}\n", newline="")
+    whole = rows_of(records.judged_records(csv_files.read_deliveries(spark, str(tmp_path))))
+    monkeypatch.setattr(csv_files, "_PIECE_BYTES", 700)
+
+    pieces = csv_files.read_deliveries(spark, str(tmp_path))
+
+    assert rows_of(records.judged_records(pieces)) == whole
+    assert pieces.where("skipped > 0").count() > 20
+
+
+def test_a_record_without_end_spares_the_records_before_it(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(csv_files, "_PIECE_BYTES", 700)
+    monkeypatch.setattr(csv_files, "_LONGEST_RECORD", 2000)
+    # Made up for the test: a quote that is never closed, after three good records.
+    good = csv_text(*[record()] * 3)
+    (tmp_path / "stray.csv").write_text(good + '"' + csv_text(*[record()] * 90), newline="")
+    pieces = csv_files.read_deliveries(spark, str(tmp_path))
+    assert dict(pieces.select("skipped", "csv_text").collect()) == {0: good, 3: None}
+
+
 def test_import_sets_rejects_aside_with_reasons(spark, tmp_path):
     faulty = {
         "too_few_fields": record()[1:],
