@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import date
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 from rollbook.functions.lists import set_digest
 from rollbook.operators.participants import crowded_activities, participants
 from rollbook.operators.ranking import top_per_group
+from rollbook.operators.running import Running, Timeline
 from rollbook.operators.selection import is_before, live
 from rollbook.operators.skew import grid_join, hot_keys, spread_join, with_group_totals
 from rollbook.periods import parse_day
@@ -33,20 +35,50 @@ def assignee_recommendation(
     """
     tables = Tables.of(spark, data)
     targets, assignees = _paired_people(tables, parse_day(cutoff))
+    own = _pairing_scores(tables, targets, assignees)
+    mains = _main_assignees(own)
+    circles = _circle_shares(own, mains, count + 1)
     # One spare suggestion of each kind, because a member may turn out to be that assignee.
-    own = _pairing_scores(tables, targets, assignees, count + 1)
-    own = materialize(own.where(F.col("contact_id") != F.col("assignee_id")))
-    scores = (
-        own.union(_colleague_scores(own, count + 1))
-        .union(_fillers(targets, assignees, count + 1))
-        .where(F.col("contact_id") != F.col("assignee_id"))
-        .groupBy("contact_id", "assignee_id")
-        .agg(F.sum("score").alias("score"))
-    )
+    colleagues = _colleagues(own, mains, circles, count + 1)
+    candidates = own.including(colleagues.union(_fillers(targets, assignees, count + 1)))
+    candidates = materialize(candidates.where(F.col("contact_id") != F.col("assignee_id")))
+    scores = spread_join(
+        spread_join(candidates, mains, "contact_id"),
+        circles.select("main_id", "assignee_id", "share"),
+        ["main_id", "assignee_id"],
+        "left",
+    ).withColumn("score", F.col("score") + _NEIGHBOUR_WEIGHT * F.coalesce("share", F.lit(0.0)))
     ranked = top_per_group(scores, "contact_id", _best_first(), count)
     return ranked.select("contact_id", "rank_no", "assignee_id")
 
 
+class _Scores(NamedTuple):
+    """What each assignee scores with a ``key``: a ``personal`` part plus that of their crew.
+
+    ``crews`` has the ``crew`` of everyone who served on a large team, and their ``place`` in it.
+    """
+
+    key: str
+    personal: DataFrame
+    by_crew: DataFrame
+    crews: DataFrame
+
+    def including(self, named: DataFrame) -> DataFrame:
+        """The ``crew`` and whole ``score`` of the named pairs and of those with a personal part."""
+        pair = [self.key, "assignee_id"]
+        listed = self.personal.union(named.select(*pair, F.lit(0)))
+        listed = materialize(listed.groupBy(pair).agg(_total("score")))
+        placed = spread_join(listed, self.crews, "assignee_id", "left")
+        return spread_join(placed, self.by_crew, [self.key, "crew"], "left").select(
+            *pair, "crew", (F.col("score") + F.coalesce("crew_score", F.lit(0))).alias("score")
+        )
+
+
+def _total(score: str) -> Column:
+    """A sum that leaves enough digits free for further sums and products to stay exact."""
+    return F.sum(score).cast("decimal(24,7)").alias(score)
+
+
 def _best_first() -> list[Column]:
     return [F.desc("score"), F.asc("assignee_id")]
 
@@ -75,63 +107,99 @@ def _paired_people(tables: Tables, cutoff: date) -> tuple[DataFrame, DataFrame]:
     )
 
 
-def _pairing_scores(
-    tables: Tables, targets: DataFrame, assignees: DataFrame, count: int
-) -> DataFrame:
-    """The ``score`` of all pairings of a member with each assignee who can be among their best.
+def _pairing_scores(tables: Tables, targets: DataFrame, assignees: DataFrame) -> _Scores:
+    """The scores of all pairings of each member.
 
     Large teams are not paired person by person. Those who served on the same large teams form a
-    crew, and a member's score for the crew holds for everyone in it. So it is enough to name a
-    crew's first ``count`` people, and those whom the member has also met in a small team.
+    crew, and a member's score for the crew holds for everyone else in it.
     """
     # As decimals, scores add up to the same in any order, so ties break the same way every time.
     closeness = (1 / F.sqrt("targets") / F.sqrt("assignees")).cast("decimal(8,7)")
     teams = assignees.select("activity_id", "assignee_id", closeness.alias("score"))
-    pair, total = ["contact_id", "assignee_id"], F.sum("score").alias("score")
     events = crowded_activities(teams)
-    small = teams if events is None else tables.join_by_activity(teams, events, "left_anti")
-    personal = tables.join_by_activity(targets, small).select(*pair, "score")
-    if events is None:
-        return personal.groupBy(pair).agg(total)
+    small, large = teams, teams.limit(0)
+    if events is not None:
+        small = tables.join_by_activity(teams, events, "left_anti")
+        large = materialize(tables.join_by_activity(teams, events, "left_semi"))
+    personal = materialize(
+        tables.join_by_activity(targets, small)
+        .where(F.col("contact_id") != F.col("assignee_id"))
+        .groupBy("contact_id", "assignee_id")
+        .agg(_total("score"))
+    )
 
-    large = materialize(tables.join_by_activity(teams, events, "left_semi"))
     crews = materialize(large.groupBy("assignee_id").agg(set_digest("activity_id").alias("crew")))
     duties = materialize(spread_join(large, crews, "assignee_id").drop("assignee_id").distinct())
     served = grid_join(
         targets,
-        duties,
+        duties.withColumnRenamed("score", "crew_score"),
         "activity_id",
         hot_left=tables.hot("activity_id", TARGET),
         hot_right=hot_keys(duties, "activity_id"),
     )
-    by_crew = materialize(served.groupBy("contact_id", "crew").agg(total.alias("crew_score")))
-    named = spread_join(by_crew, top_per_group(crews, "crew", ["assignee_id"], count), "crew")
-    candidates = personal.union(named.select(*pair, F.lit(0))).groupBy(pair).agg(total)
-    placed = spread_join(materialize(candidates), crews, "assignee_id", "left")
-    return spread_join(placed, by_crew, ["contact_id", "crew"], "left").select(
-        *pair, (F.col("score") + F.coalesce("crew_score", F.lit(0))).alias("score")
-    )
+    by_crew = materialize(served.groupBy("contact_id", "crew").agg(_total("crew_score")))
+    by_id = Timeline.per_key(crews, "crew", ["assignee_id"], hot_keys(crews, "crew"))
+    placed = materialize(by_id.with_running(place=Running.sum(F.lit(1))).rows)
+    return _Scores("contact_id", personal, by_crew, placed)
+
+
+def _main_assignees(own: _Scores) -> DataFrame:
+    """Each member's best assignee. A crew's first two suffice, of whom one may be the member."""
+    named = spread_join(own.by_crew, own.crews.where(F.col("place") <= 2), "crew")
+    others = own.including(named).where(F.col("contact_id") != F.col("assignee_id"))
+    best = top_per_group(others, "contact_id", _best_first(), 1)
+    return materialize(best.select("contact_id", F.col("assignee_id").alias("main_id")))
 
 
-def _colleague_scores(own: DataFrame, count: int) -> DataFrame:
-    """For each member, the usual assignees of all members who have the same main assignee."""
-    best = top_per_group(own, "contact_id", _best_first(), 1)
-    mains = materialize(best.select("contact_id", F.col("assignee_id").alias("main_id")))
-    circles = (
-        spread_join(own, mains, "contact_id")
+def _circle_shares(own: _Scores, mains: DataFrame, count: int) -> DataFrame:
+    """Assignees' ``score`` and ``share`` in all pairings of the members with one ``main_id``.
+
+    Listed are all whom those members met in small teams, and at least each crew's best ``count``.
+    """
+    crew_score, circle_crew = F.col("crew_score"), ["main_id", "crew"]
+    # Members who were served by their own crew have no pairing with themselves.
+    staff = own.crews.select(F.col("assignee_id").alias("contact_id"), "crew", "assignee_id")
+    served = spread_join(own.by_crew, mains, "contact_id")
+    served = served.join(staff, ["contact_id", "crew"], "left")
+    personal = materialize(
+        spread_join(own.personal, mains, "contact_id")
+        .select("main_id", "assignee_id", "score")
+        .union(served.dropna(subset="assignee_id").select("main_id", "assignee_id", -crew_score))
         .groupBy("main_id", "assignee_id")
-        .agg(F.sum("score").alias("score"))
-    )
-    totals = circles.groupBy("main_id").agg(F.sum("score").alias("total"))
-    colleagues = top_per_group(circles, "main_id", _best_first(), count).join(totals, "main_id")
-    return spread_join(mains, colleagues, "main_id").select(
-        "contact_id", "assignee_id", _NEIGHBOUR_WEIGHT * F.col("score") / F.col("total")
+        .agg(_total("score"))
     )
+    # Those members fall behind the rest of their crew, so as many more of it are named.
+    needed = (F.count("assignee_id") + count).alias("needed")
+    by_crew = materialize(served.groupBy(circle_crew).agg(_total("crew_score"), needed))
+    places = by_crew.select(*circle_crew, F.explode(F.sequence(F.lit(1), "needed")).alias("place"))
+    named = spread_join(places, own.crews, ["crew", "place"])
+
+    sizes = own.crews.groupBy("crew").agg(F.count("*").cast("int").alias("size"))
+    of_crews = spread_join(by_crew, sizes, "crew").select("main_id", crew_score * F.col("size"))
+    parts = personal.select("main_id", F.col("score").alias("total")).union(of_crews)
+    totals = parts.groupBy("main_id").agg(_total("total"))
+    circles = _Scores("main_id", personal, by_crew, own.crews).including(named).where("score > 0")
+    share = F.col("score").cast("double") / F.col("total")
+    return materialize(spread_join(circles, totals, "main_id").withColumn("share", share))
+
+
+def _colleagues(own: _Scores, mains: DataFrame, circles: DataFrame, count: int) -> DataFrame:
+    """For each member, their circle's best overall and in each crew that has served the member.
+
+    Anyone else whom the member has not met in a small team ranks below ``count`` of these.
+    """
+
+    def best(members: DataFrame, *keys: str) -> DataFrame:
+        leading = top_per_group(circles, keys, _best_first(), count)
+        return spread_join(members, leading, keys).select("contact_id", "assignee_id")
+
+    served = spread_join(own.by_crew, mains, "contact_id")
+    return best(mains, "main_id").union(best(served, "main_id", "crew"))
 
 
 def _fillers(targets: DataFrame, assignees: DataFrame, count: int) -> DataFrame:
-    """For each member, the busiest assignees overall, with a score of 0."""
+    """For each member, the busiest assignees overall."""
     overall = assignees.groupBy("assignee_id").agg(F.count("*").alias("score"))
     busiest = overall.orderBy(_best_first()).limit(count).agg(F.collect_list("assignee_id"))
     members = targets.select("contact_id").distinct().withColumn("busiest", busiest.scalar())
-    return members.select("contact_id", F.explode("busiest"), F.lit(0.0))
+    return members.select("contact_id", F.explode("busiest"))

@@ -233,6 +233,41 @@ def test_a_member_gets_their_own_team_of_any_size_before_busier_strangers(spark,
     assert recommendations(spark, source) == expected | {1: [2, 3, 4], 5: [9008, 9007, 9000]}
 
 
+def test_recommendations_are_those_of_pairing_large_teams_person_by_person(spark, tmp_path):
+    dice, crews = random.Random(0), [range(30), range(20, 45), range(50, 57)]
+    visits = [(dice.sample(range(120), dice.randint(1, 9)), dice.choice(crews)) for _ in range(40)]
+    visits += [([dice.randrange(120)], dice.sample(range(60), 3)) for _ in range(70)]
+    visits += [(range(8), crews[0])]
+    own, circles = defaultdict(Counter), defaultdict(Counter)
+    for members, team in visits:
+        closeness = round(1e7 / (len(members) * len(team)) ** 0.5)
+        for member in members:
+            own[member].update({person: closeness for person in team if person != member})
+
+    def best(scores):
+        return sorted(scores, key=lambda person: (-scores[person], person))[:3]
+
+    for scores in own.values():
+        circles[best(scores)[0]].update(scores)
+    links = [(n, member, 3) for n, (members, _) in enumerate(visits) for member in members]
+    links += [(n, person, 1) for n, (_, team) in enumerate(visits) for person in team]
+    source = write_tables(
+        tmp_path,
+        activity=map(activity, range(len(visits))),
+        activity_contact=links,
+        contact=[(person, None) for person in range(120)],
+    )
+
+    found = recommendations(spark, source)
+
+    assert found.keys() == own.keys()
+    for member, scores in own.items():
+        circle = circles[best(scores)[0]]
+        shares = {person: circle[person] / circle.total() for person in circle if person != member}
+        expected = best({person: scores[person] / 1e7 + 5 * shares[person] for person in shares})
+        assert found[member][: len(expected)] == expected
+
+
 def test_segments_are_compact(spark, medium):
     members = frame(contact_segments(spark, medium))
     points = np.log1p(members.filter(like="touches").to_numpy())
