@@ -20,7 +20,11 @@ from rollbook.operators.skew import spread_join
 
 # Thai, kana and Han, which are written without blanks, so that each character counts as a word.
 _UNSPACED = r"\x{0E00}-\x{0E7F}\x{3040}-\x{30FF}\x{3400}-\x{9FFF}"
-WORDS = rf"[^\s{_UNSPACED}]+|[{_UNSPACED}]"
+_SPACED = rf"[^\s{_UNSPACED}]"
+# A longer run, such as base64 or minified code, is no word. It is read by characters too, so that
+# an edit leaves the tokens around it as they were.
+_LONGEST_WORD = 32
+WORDS = rf"(?<!{_SPACED}){_SPACED}{{1,{_LONGEST_WORD}}}+(?!{_SPACED})|\S"
 CHARACTERS = r"\S"
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from base64 import b64encode
 
 import pytest
 import xxhash
@@ -76,6 +77,15 @@ def test_likeness_follows_the_shared_part(spark):
     assert [found for _, found in measured] == pytest.approx([s for s, _ in measured], abs=0.03)
 
 
+def test_a_long_run_without_blanks_stays_alike_after_an_edit(spark):
+    # Random bytes, made up for the test.
+    blob = b64encode(random.Random(0).randbytes(4500)).decode()
+    rows = [(blob, f"x{blob}"), (blob[:4000], blob[2001:]), (blob[:3000], blob[3000:])]
+    texts = table(spark, rows, "a string, b string")
+    found = texts.select(likeness(*map(Syncmers().fingerprint, "ab"))).collect()
+    assert [row[0] for row in found] == pytest.approx([1, 1 / 3, 0], abs=0.03)
+
+
 def test_a_moved_passage_is_located(spark):
     dice = random.Random(0)
     passage = prose(dice, 100)
