@@ -16,8 +16,11 @@ _JOBS = {
         jobs.quality_scores,
         jobs.toxicity_scores,
         jobs.near_duplicates,
+        jobs.simhash_duplicates,
+        jobs.importance_sample,
         jobs.document_fingerprints,
         jobs.nearest_vectors,
+        jobs.whitened_embeddings,
         jobs.formatted_chats,
         jobs.piece_ids,
         jobs.token_file_counts,

@@ -74,3 +74,41 @@ WHERE said NOT IN (
     SELECT unnest(list_transform(range(1, len(said)), lambda n: said[1:n])) FROM whole)
 GROUP BY said, text, spans
 """
+
+# 3988292384 is the reflected polynomial of CRC-32, which starts and ends with all bits flipped.
+IMPORTANCE_SAMPLE = r"""
+WITH said AS (
+    SELECT doc_id, in_target, unnest(regexp_extract_all(
+        translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+        '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+')) AS word
+    FROM (SELECT doc_id, false AS in_target, text FROM documents
+          UNION ALL SELECT NULL, true, text FROM benchmark)
+), hashed AS (
+    SELECT word, xor(4294967295, list_reduce(
+        [get_bit(encode(word)::BIT, xor(place, 7)::INT)::BIGINT
+            FOR place IN range(8 * strlen(word))],
+        lambda crc, bit: xor(crc >> 1, (xor(crc, bit) & 1) * 3988292384), 4294967295
+    )) % 10000 AS bucket
+    FROM (SELECT DISTINCT word FROM said)
+), counts AS (
+    SELECT bucket, count(*) FILTER (in_target) AS t, count(*) FILTER (NOT in_target) AS s
+    FROM said JOIN hashed USING (word) GROUP BY bucket
+), gains AS (
+    SELECT bucket, floor(1000 * ln(
+        (t + 1) * (sum(s) OVER () + 10000) / ((s + 1) * (sum(t) OVER () + 10000)))) AS gain
+    FROM counts
+), weights AS (
+    SELECT doc_id, count(*) AS words, floor(sum(gain) / count(*))::BIGINT AS mean_gain
+    FROM said JOIN hashed USING (word) JOIN gains USING (bucket) GROUP BY doc_id
+), scored AS (
+    SELECT doc_id, coalesce(words, 0) AS n_features, coalesce(mean_gain, 0) AS weight,
+           weight + floor(-1000 * ln(-ln(
+               (('0x' || left(sha256('2024:' || doc_id), 8))::BIGINT + 0.5::DOUBLE) / 4294967296
+           )))::BIGINT AS score
+    FROM documents LEFT JOIN weights USING (doc_id)
+), drawn AS (
+    SELECT doc_id, row_number() OVER (ORDER BY score DESC, doc_id) AS rank
+    FROM scored WHERE n_features >= 20 QUALIFY rank <= 10 * count(*) OVER () // 100
+)
+SELECT * FROM scored LEFT JOIN drawn USING (doc_id)
+"""

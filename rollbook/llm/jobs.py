@@ -10,18 +10,21 @@ from pyspark.sql import functions as F
 from rollbook.llm import pieces
 from rollbook.llm.chats import format_chats
 from rollbook.llm.corpus import in_parallel, read_table
+from rollbook.llm.importance import Features, fit_importance, resample
 from rollbook.llm.jaccard import Similarity, near_duplicate_groups
 from rollbook.llm.packing import pack, pieces_of
 from rollbook.llm.piece_model import PieceModel
 from rollbook.llm.quality import QualityModel, fit_quality
 from rollbook.llm.screening import Screening
 from rollbook.llm.shards import ShardLayout, write_shards
+from rollbook.llm.simhash import SimHash, as_hex, simhash_groups
 from rollbook.llm.syncmers import Syncmers, fingerprints
 from rollbook.llm.token_counts import document_lengths
 from rollbook.llm.tokens import Tokenizer, tokenizer_path
 from rollbook.llm.top_k import quantized, top_k
 from rollbook.llm.toxicity import ToxicityModel, fit_toxicity
-from rollbook.workspace import scratch_path
+from rollbook.llm.whitening import fit_whitening, squared_deviation
+from rollbook.workspace import materialize, scratch_path
 
 VOCABULARY = "word_bpe_49k.json"
 END_OF_TEXT = "<|endoftext|>"
@@ -60,6 +63,30 @@ def near_duplicates(
     return near_duplicate_groups(docs, Similarity(words, threshold))
 
 
+def simhash_duplicates(
+    spark: SparkSession, folder: str, words: int = 3, max_distance: int = 2
+) -> DataFrame:
+    """Give every document its SimHash fingerprint, in hexadecimal, and its group of near copies."""
+    groups = simhash_groups(read_table(spark, folder, "documents"), SimHash(words, max_distance))
+    return groups.withColumn("fingerprint", as_hex("fingerprint"))
+
+
+def importance_sample(
+    spark: SparkSession,
+    folder: str,
+    longest_ngram: int = 1,
+    buckets: int = 10_000,
+    percent: int = 10,
+    min_words: int = 20,
+    seed: int = 2024,
+) -> DataFrame:
+    """Weigh every document by its likeness to ``benchmark``, and rank those that are drawn."""
+    docs, target = (read_table(spark, folder, name) for name in ("documents", "benchmark"))
+    importance = fit_importance(docs, target, Features(longest_ngram, buckets))
+    drawn = resample(docs, importance, percent, min_words, seed)
+    return drawn.select("doc_id", "n_features", "weight", "score", "rank")
+
+
 def document_fingerprints(spark: SparkSession, folder: str, k: int = 8, s: int = 2) -> DataFrame:
     """Fingerprint every document by its closed syncmers of ``k`` words."""
     return fingerprints(in_parallel(read_table(spark, folder, "documents")), Syncmers(k, s))
@@ -74,6 +101,37 @@ def nearest_vectors(
     return top_k(vectors.where(F.col("vec_id") % every == 0), vectors, k)
 
 
+def whitened_embeddings(
+    spark: SparkSession, folder: str, components: int = 4, scale: int = 256
+) -> DataFrame:
+    """Whiten every finite embedding, after a fit on the distinct ones; a row per component.
+
+    ``n`` counts the fitted vectors, ``deviation`` is the ``squared_deviation``, ``explained`` the
+    component's share of the variance, and ``identity_error`` is measured on the fitted vectors.
+    """
+    embeddings = read_table(spark, folder, "embeddings")
+    vectors = embeddings.select("vec_id", quantized("embedding", scale).alias("vector"))
+    vectors = vectors.dropna(subset="vector")
+    distinct = materialize(vectors.select("vector").distinct())
+    fitted = fit_whitening(distinct, components)
+    whitened = vectors.select(
+        "vec_id",
+        squared_deviation("vector", fitted).alias("deviation"),
+        fitted.whiten(spark).alias("values"),
+    )
+    # With a plain explode, Spark would whiten a second time to filter out the empty arrays.
+    per_component = whitened.select("vec_id", "deviation", F.posexplode_outer("values"))
+    return per_component.dropna(subset="pos").select(
+        "vec_id",
+        (F.col("pos") + 1).alias("component"),
+        F.lit(fitted.count).cast("long").alias("n"),
+        "deviation",
+        F.col("col").alias("whitened"),
+        F.lit(fitted.explained.tolist()).cast("array<double>")[F.col("pos")].alias("explained"),
+        F.lit(fitted.identity_error(distinct)).alias("identity_error"),
+    )
+
+
 def formatted_chats(spark: SparkSession, folder: str) -> DataFrame:
     """Render the conversations that are no earlier snapshot of another."""
     return format_chats(read_table(spark, folder, "conversations"))

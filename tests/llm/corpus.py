@@ -23,6 +23,7 @@ ODD_TEXTS = [
 CLASHING = (
     *("score", "label", "draw", "predicted", "held_out", "size", "count", "digest", "group", "row"),
     *("ids", "start", "word", "region", "block", "cell", "part", "copies", "position", "_metadata"),
+    *("fingerprint", "component", "component_id", "home", "anchor", "weight", "rank", "pos", "col"),
 )
 
 
@@ -50,7 +51,7 @@ def odd_rows() -> list[tuple]:
 
 def assert_matches_sql(result: DataFrame, folder: str, sql: str) -> None:
     with duckdb.connect() as connection:
-        for name in ("documents", "embeddings", "conversations"):
+        for name in ("documents", "embeddings", "conversations", "benchmark"):
             connection.execute(f"CREATE VIEW {name} AS FROM '{Path(folder) / name}.parquet'")
         expected = pa.table(connection.sql(sql))
     assert result.columns == expected.column_names
