@@ -19,3 +19,11 @@ class WriteConflictError(RollbookError):
 
 class UnreachableError(RollbookError):
     """A database is not there, or does not accept the login."""
+
+
+class SourceBusyError(RollbookError):
+    """A database never stayed the same for long enough to be read without locks."""
+
+
+class StaleIndexError(RollbookError):
+    """The source has changed in a way that a stored index no longer describes."""

@@ -81,11 +81,11 @@ class Folder:
     @contextmanager
     def disposable_subfolder(self) -> Iterator[Folder]:
         """A new subfolder that is removed when the block ends."""
-        folder = self / uuid.uuid4().hex
+        folder = OwnedFolder(self)
         try:
             yield folder
         finally:
-            self._files.delete(folder._path, True)
+            folder.remove()
 
     @contextmanager
     def attempt(self) -> Iterator[str]:
@@ -99,3 +99,13 @@ class Folder:
 
     def _last_number(self) -> int:
         return max((int(name) for name in self.names() if name.isdecimal()), default=0)
+
+
+class OwnedFolder(Folder):
+    """A subfolder under a new name. Nobody else's files can be in it, so it may be removed."""
+
+    def __init__(self, parent: Folder) -> None:
+        super().__init__(parent.spark, f"{parent.path}/{uuid.uuid4().hex}")
+
+    def remove(self) -> None:
+        self._files.delete(self._path, True)

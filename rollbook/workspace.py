@@ -14,7 +14,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from rollbook.errors import RollbookError
-from rollbook.sources.folders import Folder
+from rollbook.sources.folders import Folder, OwnedFolder
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
@@ -40,6 +40,11 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     return f"{_block_folder.get() or _application_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
+def owned_scratch(spark: SparkSession) -> OwnedFolder:
+    """A new folder that outlasts any block, until its owner removes it or the application ends."""
+    return OwnedFolder(Folder(spark, _application_folder(spark)))
+
+
 @contextmanager
 def short_lived_scratch(spark: SparkSession) -> Iterator[None]:
     """Remove the block's scratch data at its end, so that a long run does not pile it up."""
@@ -98,10 +103,13 @@ def materialize_measuring(
 
 
 def concurrently(
-    spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
+    spark: SparkSession,
+    action: Callable[[Item], Result],
+    items: Iterable[Item],
+    at_once: int | None = None,
 ) -> list[Result]:
-    """Submit a handful of independent Spark actions side by side, so none waits on a straggler."""
-    with ThreadPoolExecutor() as pool:
+    """Submit independent Spark actions, a handful side by side, so none waits on a straggler."""
+    with ThreadPoolExecutor(at_once) as pool:
         running = [
             pool.submit(copy_context().run, inheritable_thread_target(spark)(action), item)
             for item in items
