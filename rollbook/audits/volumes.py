@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from rollbook.defaults import END, PROBE_DAY, REPORTED_TYPES, START
 from rollbook.errors import ValidationError
 from rollbook.functions.dates import day_literal, days_of
-from rollbook.operators.selection import is_within, per_day, reported
+from rollbook.operators.pruning import reported_in
+from rollbook.operators.selection import is_within, per_day
 from rollbook.periods import Period
 from rollbook.sources.tables import Data, Tables
 
@@ -23,7 +24,7 @@ def require_report_rows(
 ) -> None:
     """Fail unless the report has a row for these days. Reading stops at the first one found."""
     period = Period.parse(start, end)
-    if reported(Tables.of(spark, data).activities, period).isEmpty():
+    if reported_in(Tables.of(spark, data), period).isEmpty():
         raise ValidationError(f"the report has no rows for {period}")
 
 
@@ -42,7 +43,7 @@ def source_smoke_check(
     periods = [Period.parse(*probe) for probe in probes]
     span = Period(min(period.first for period in periods), max(period.last for period in periods))
     return (
-        reported(Tables.of(spark, data).activities, span)
+        reported_in(Tables.of(spark, data), span)
         .agg(F.array(*map(probed, periods)).alias("probes"))
         .select(F.inline("probes"))
         .withColumn("passed", F.col("report_rows") > 0)
@@ -86,7 +87,7 @@ def volume_anomalies(
     """
     period = Period.parse(start, end)
     with_lead_in = Period(period.first - timedelta(weeks=weeks), period.last)
-    counts = per_day(reported(Tables.of(spark, data).activities, with_lead_in))
+    counts = per_day(reported_in(Tables.of(spark, data), with_lead_in))
     calendar = days_of(spark, with_lead_in, "activity_day")
     weekday = Window.partitionBy(F.weekday("activity_day")).orderBy("activity_day")
     activities, baseline = F.col("activities"), F.col("baseline")

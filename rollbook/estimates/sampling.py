@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from rollbook.defaults import END, START
 from rollbook.functions.dates import month_of
+from rollbook.operators.pruning import reported_in
 from rollbook.operators.ranking import top_per_group
-from rollbook.operators.selection import reported
 from rollbook.periods import Period
 from rollbook.sources.tables import Data, Tables
 
@@ -26,7 +26,7 @@ def audit_sample(
     Lots are drawn by hashing the seed with the id, so the sample does not depend on row order.
     """
     stratum = ["month_start", "activity_type_id"]
-    activities = reported(Tables.of(spark, data).activities, Period.parse(start, end)).select(
+    activities = reported_in(Tables.of(spark, data), Period.parse(start, end)).select(
         "activity_id", month_of().alias("month_start"), "activity_type_id"
     )
     sizes = activities.groupBy(stratum).agg(F.count("*").alias("stratum_size"))

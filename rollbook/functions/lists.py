@@ -43,16 +43,16 @@ def set_digest(column: str) -> Column:
     return F.array(F.count(column), *[F.bit_xor(F.xxhash64(column, F.lit(n))) for n in range(2)])
 
 
-def as_list(values: Column, separator: str = SEPARATOR, collation: str | None = None) -> Column:
+def as_list(values: Column, separator: str = SEPARATOR, classes: Column | None = None) -> Column:
     """The list of an array's distinct non-null values; null if there are none.
 
-    Text sorts by code point and numbers by size. Under a ``collation``, the smallest of the
-    spellings that it deems equal stands for them all.
+    Text sorts by code point and numbers by size. ``classes`` gives for each value another that it
+    counts as, or null. Of values that count as the same, the smallest stands for them all.
     """
     distinct = F.array_distinct(values)
-    if collation:
-        merged = _one_spelling_each(distinct, collation)
-        distinct = F.when(F.size(values) > 1, merged).otherwise(values)
+    if classes is not None:
+        merged = _one_spelling_each(values, F.zip_with(classes, values, F.nvl))
+        distinct = F.when(F.array_max(classes).isNotNull(), merged).otherwise(distinct)
     joined = F.array_join(F.sort_array(distinct).cast("array<string>"), separator)
     return F.when(F.array_max(values).isNotNull(), joined)
 
@@ -63,8 +63,19 @@ def distinct_list(
     """Aggregate: the list of a group's values; see ``as_list``.
 
     Repeats are dropped before the shuffle, so a task holds little more than the list it returns.
+    A ``collation`` is applied anew in every list. Where values recur, ``classed_list`` is faster.
     """
-    return as_list(F.collect_set(value), separator, collation)
+    values = F.collect_set(value)
+    if collation:
+        keys = F.transform(values, lambda text: F.struct(*spelling_keys(text, collation)))
+        values = _one_spelling_each(values, keys)
+    return as_list(values, separator)
+
+
+def classed_list(value: Column, value_class: Column, separator: str = SEPARATOR) -> Column:
+    """Aggregate: the list of a group's values, whose classes come from a dictionary."""
+    pairs = F.collect_set(F.struct(value.alias("value"), value_class.alias("class")))
+    return as_list(pairs["value"], separator, pairs["class"])
 
 
 def spelling_keys(text: Column, collation: str) -> list[Column]:
@@ -79,11 +90,10 @@ def spelling_keys(text: Column, collation: str) -> list[Column]:
     return keys
 
 
-def _one_spelling_each(values: Column, collation: str) -> Column:
-    """Sort and compare neighbours; ``array_distinct`` is quadratic on collated text."""
+def _one_spelling_each(values: Column, keys: Column) -> Column:
+    """The smallest value for each key. Sorting and comparing neighbours is never quadratic."""
 
-    def keyed(value: Column) -> Column:
-        key = F.struct(*spelling_keys(value, collation))
+    def keyed(key: Column, value: Column) -> Column:
         return F.struct(key.alias("key"), value.alias("spelling"))
 
     def first_of_each(ordered: Column) -> Column:
@@ -91,4 +101,4 @@ def _one_spelling_each(values: Column, collation: str) -> Column:
         return kept.spelling
 
     # Passing the sorted array as a lambda argument sorts it once, not once per element.
-    return F.transform(F.array(F.sort_array(F.transform(values, keyed))), first_of_each)[0]
+    return F.transform(F.array(F.sort_array(F.zip_with(keys, values, keyed))), first_of_each)[0]

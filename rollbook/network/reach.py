@@ -12,7 +12,7 @@ from rollbook.operators.participants import crowded_activities, existing, links_
 from rollbook.operators.selection import dated, live, reported
 from rollbook.periods import Period
 from rollbook.schemas import ASSIGNEE, SOURCE, TARGET
-from rollbook.sources.tables import Data, Tables
+from rollbook.sources.tables import Data, Scope, Tables
 from rollbook.workspace import materialize
 
 
@@ -64,8 +64,9 @@ def outreach_distance(
 
     Staff are the assignees of the reported activities, and only those activities make steps.
     """
-    tables = Tables.of(spark, data)
-    activities = reported(tables.activities, Period.parse(start, end))
+    period, names = Period.parse(start, end), ("activity", "activity_contact", "contact")
+    tables = Tables.of(spark, data).steady(Scope.of_report(names, period))
+    activities = reported(tables.activities, period)
     assignees = existing(tables, links_of(tables, activities.select("activity_id"), ASSIGNEE))
     reached = distances(
         contact_graph(tables, activities, SOURCE, TARGET), assignees.select("contact_id").distinct()

@@ -17,7 +17,7 @@ from rollbook.operators.selection import reported
 from rollbook.operators.skew import broadcast_limit, is_small
 from rollbook.periods import Period
 from rollbook.schemas import PERSONAL
-from rollbook.sources.tables import Data, Tables
+from rollbook.sources.tables import ALL_SOURCE_TABLES, Data, Scope, Tables
 from rollbook.workspace import materialize_measuring
 
 _ID_BYTES = 8
@@ -48,13 +48,28 @@ class IdRanges:
         return reduce(or_, (F.col(column).between(*ends) for ends in self.ranges), F.lit(False))
 
 
-def open_period(spark: SparkSession, data: Data, start: str, end: str) -> tuple[Tables, DataFrame]:
-    """How a job over a period begins: the tables within reach, and the reported activities."""
-    tables = Tables.of(spark, data)
-    activities = reported(tables.activities, Period.parse(start, end))
+def open_period(
+    spark: SparkSession,
+    data: Data,
+    start: str,
+    end: str,
+    names: tuple[str, ...] = ALL_SOURCE_TABLES,
+) -> tuple[Tables, DataFrame]:
+    """How a job over a period begins: the tables within reach, and the reported activities.
+
+    The named tables show one state of the source, even if that is a database in use.
+    """
+    period = Period.parse(start, end)
+    tables = Tables.of(spark, data).steady(Scope.of_report(names, period))
+    activities = reported(tables.activities, period)
     return within_reach(tables, activities), activities
 
 
+def reported_in(tables: Tables, period: Period) -> DataFrame:
+    """The reported activities alone. A database is asked for no others than those of the period."""
+    return reported(tables.during(period).activities, period)
+
+
 def within_reach(tables: Tables, activities: DataFrame) -> Tables:
     """The tables without links and people that cannot belong to any of these activities.
 

@@ -3,20 +3,20 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.defaults import END, REPORTED_TYPES, START
-from rollbook.functions.lists import as_list, items_within
+from rollbook.functions.lists import SEPARATOR, as_list, items_within
 from rollbook.operators.participants import distinct_emails, links_of, primary
 from rollbook.operators.pruning import open_period, within_reach
 from rollbook.operators.ranking import top_per_group
 from rollbook.operators.selection import reported
+from rollbook.operators.spellings import class_column, with_classes
 from rollbook.periods import Period
 from rollbook.schemas import ASSIGNEE, REPORT, ROLES, SOURCE, TARGET
-from rollbook.sources.tables import Data, Tables
+from rollbook.sources.tables import LISTED_TABLES, Data, Scope, Tables
 
 # Each list of the report: whose it is, and which of their values it holds.
 LISTS = {
@@ -45,14 +45,12 @@ def activity_report(
     ``nested_report`` keeps each person's values together. Activities without contacts stay.
     Text is compared exactly, unless a Spark ``collation`` is named.
     """
-    select = partial(reported, period=Period.parse(start, end), types=types)
-    tables = Tables.of(spark, data).steady(select)
-    return report_of(tables, select(tables.activities), collation)
+    return report_for(Tables.of(spark, data), Period.parse(start, end), types, collation)
 
 
 def nested_report(spark: SparkSession, data: Data, start: str = START, end: str = END) -> DataFrame:
     """The reported activities with an array of participants: role, id, name and emails of each."""
-    tables, activities = open_period(spark, data, start, end)
+    tables, activities = open_period(spark, data, start, end, LISTED_TABLES)
     people = tables.contacts.join(distinct_emails(tables), "contact_id", "left").withColumn(
         "emails", F.coalesce("emails", F.array())
     )
@@ -72,9 +70,15 @@ def nested_report(spark: SparkSession, data: Data, start: str = START, end: str
     )
 
 
-def report_for(tables: Tables, period: Period | None = None) -> DataFrame:
-    """The report for a period, or for every dated activity."""
-    return report_of(tables, reported(tables.activities, period))
+def report_for(
+    tables: Tables,
+    period: Period | None = None,
+    types: Sequence[int] = REPORTED_TYPES,
+    collation: str | None = None,
+) -> DataFrame:
+    """The report for a period, or for every dated activity, from one state of the source."""
+    tables = tables.steady(Scope.of_report(LISTED_TABLES, period, types))
+    return report_of(tables, reported(tables.activities, period, types), collation)
 
 
 def report_of(tables: Tables, activities: DataFrame, collation: str | None = None) -> DataFrame:
@@ -83,35 +87,44 @@ def report_of(tables: Tables, activities: DataFrame, collation: str | None = Non
     All roles are aggregated in one pass, so an activity costs the sum of its roles' sizes rather
     than their product. Its long texts join last and are shuffled at most once.
     """
-    lists = role_lists(listed_people(within_reach(tables, activities), activities), collation)
+    lists = role_lists(listed_people(within_reach(tables, activities), activities, collation))
     return activities.join(lists, "activity_id", "left").select(REPORT.names)
 
 
-def listed_people(tables: Tables, activities: DataFrame) -> DataFrame:
+def listed_people(tables: Tables, activities: DataFrame, collation: str | None = None) -> DataFrame:
     """The activities' links to existing contacts, with the name and each distinct primary email."""
     links = links_of(tables, activities.select("activity_id"), *ROLES)
-    return tables.join_by_contact(links, names_and_emails(tables))
+    return tables.join_by_contact(links, names_and_emails(tables, collation))
 
 
-def names_and_emails(tables: Tables) -> DataFrame:
-    """Each contact once per distinct primary email, or once with a null one."""
-    return tables.contacts.join(primary(tables["email"]).distinct(), "contact_id", "left")
+def names_and_emails(tables: Tables, collation: str | None = None) -> DataFrame:
+    """Each contact once per distinct primary email, or once with a null one.
+
+    Under a ``collation``, name and email each come with the class of their spelling.
+    """
+    names = with_classes(tables.contacts, "sort_name", collation)
+    emails = with_classes(primary(tables["email"]), "email", collation)
+    return names.join(emails.distinct(), "contact_id", "left")
 
 
-def role_lists(people: DataFrame, collation: str | None = None) -> DataFrame:
+def role_lists(people: DataFrame) -> DataFrame:
     """Collapse ``listed_people`` into the seven lists of each activity.
 
     Repeats are dropped before the shuffle, so a task holds little more than the row it returns.
     """
 
+    def with_class(column: str) -> list[str]:
+        return [name for name in (column, class_column(column)) if name in people.columns]
+
     def gathered(role: int) -> Column:
-        values = F.struct(*[column for owner, column in LISTS.values() if owner == role])
+        own = [column for owner, column in LISTS.values() if owner == role]
+        values = F.struct(*[name for column in own for name in with_class(column)])
         return F.collect_set(F.when(F.col("record_type_id") == role, values)).alias(f"role_{role}")
 
     def listed(name: str) -> Column:
         role, column = LISTS[name]
-        applied = None if is_id_list(name) else collation
-        return as_list(F.col(f"role_{role}.{column}"), collation=applied).alias(name)
+        values, *classes = (F.col(f"role_{role}.{field}") for field in with_class(column))
+        return as_list(values, SEPARATOR, *classes).alias(name)
 
     by_role = people.groupBy("activity_id").agg(*map(gathered, ROLES))
     return by_role.select("activity_id", *map(listed, LISTS))

@@ -8,12 +8,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.defaults import END, REPORTED_TYPES, START
-from rollbook.functions.lists import LENIENT_COLLATION, distinct_list
-from rollbook.operators.participants import contact_cards, contact_rows, links_of
-from rollbook.operators.pruning import open_period
+from rollbook.functions.lists import LENIENT_COLLATION, classed_list, distinct_list
+from rollbook.operators.participants import contact_cards, contact_rows, links_of, primary
+from rollbook.operators.pruning import open_period, reported_in
 from rollbook.operators.ranking import page, row_count
-from rollbook.operators.selection import dated, live, of_types, reported
+from rollbook.operators.selection import dated, live, of_types
 from rollbook.operators.shaping import downstream, with_headers
+from rollbook.operators.spellings import class_column, spelling_classes, with_classes
 from rollbook.periods import Period
 from rollbook.plans.pages import PAGE_SIZE, ids_with_contacts
 from rollbook.plans.report import activity_report, listed_people, role_lists
@@ -21,6 +22,7 @@ from rollbook.plans.roles import target_detail, with_attributes
 from rollbook.plans.staging import STAGED_COLUMNS, stacked_roles, stage, widened_targets
 from rollbook.schemas import ACTIVITY_ATTRIBUTES, ROLES, TARGET
 from rollbook.sources.tables import Data, Tables
+from rollbook.workspace import short_lived_scratch
 
 
 def live_records(spark: SparkSession, data: Data) -> DataFrame:
@@ -30,7 +32,8 @@ def live_records(spark: SparkSession, data: Data) -> DataFrame:
 
 def time_window(spark: SparkSession, data: Data, start: str = START, end: str = END) -> DataFrame:
     """The activities dated on these days, live or not."""
-    return dated(Tables.of(spark, data)["activity"], Period.parse(start, end))
+    period = Period.parse(start, end)
+    return dated(Tables.of(spark, data).during(period)["activity"], period)
 
 
 def activity_types(
@@ -79,8 +82,22 @@ def target_id_lists(spark: SparkSession, data: Data) -> DataFrame:
 
 def collated_name_lists(spark: SparkSession, data: Data) -> DataFrame:
     """For any activity with a target, the list of their names with spelling variants merged."""
-    names = distinct_list(F.col("sort_name"), collation=LENIENT_COLLATION)
-    return _target_list(spark, data, names.alias("target_name"))
+    tables = Tables.of(spark, data)
+    classed = tables.replacing(
+        contact=with_classes(tables["contact"], "sort_name", LENIENT_COLLATION)
+    )
+    names = classed_list(F.col("sort_name"), F.col(class_column("sort_name")))
+    return _target_list(spark, classed, names.alias("target_name"))
+
+
+def spelling_variants(spark: SparkSession, data: Data) -> DataFrame:
+    """The names and primary emails that the paged report merges with a smaller spelling."""
+    tables = Tables.of(spark, data)
+    names, emails = (
+        spelling_classes(rows, column, LENIENT_COLLATION).select(F.lit(column), "*")
+        for column, rows in (("sort_name", tables["contact"]), ("email", primary(tables["email"])))
+    )
+    return names.union(emails).toDF("column_name", "spelling", "smallest")
 
 
 def group_by_activity(
@@ -104,7 +121,7 @@ def activity_page(
     page_size: int = PAGE_SIZE,
 ) -> DataFrame:
     """One page of the reported activities themselves, with or without contacts."""
-    activities = reported(Tables.of(spark, data).activities, Period.parse(start, end))
+    activities = reported_in(Tables.of(spark, data), Period.parse(start, end))
     columns = activities.select("activity_id", *ACTIVITY_ATTRIBUTES)
     return page(columns, "activity_id", offset, page_size)
 
@@ -131,7 +148,8 @@ def staged_targets(
     view: str = "staged_targets",
 ) -> DataFrame:
     """The target detail, computed once and then read by name as a later statement would."""
-    stage(target_detail(spark, data, start, end), view)
+    with short_lived_scratch(spark):
+        stage(target_detail(spark, data, start, end), view)
     return spark.table(view)
 
 

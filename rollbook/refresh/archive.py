@@ -16,8 +16,8 @@ from rollbook.periods import Period, month_end
 from rollbook.plans.report import LISTS, report_for, report_of
 from rollbook.schemas import REPORT
 from rollbook.sources.stored import MonthlyTable
-from rollbook.sources.tables import Data, Tables
-from rollbook.workspace import materialize_measuring, scratch_path
+from rollbook.sources.tables import LISTED_TABLES, Data, Scope, Tables
+from rollbook.workspace import materialize_measuring, scratch_path, short_lived_scratch
 
 
 def backfill(
@@ -33,9 +33,12 @@ def backfill(
     missing = sorted(set(period.months()) - set(archive.months()))
     for at in range(0, len(missing), months_per_step):
         months = missing[at : at + months_per_step]
-        spanned = reported(tables.activities, Period(months[0], month_end(months[-1])))
-        activities = spanned.where(month_of().isin(*map(day_literal, months)))
-        archive.replace_months(report_of(tables, activities), months)
+        span = Period(months[0], month_end(months[-1]))
+        with short_lived_scratch(tables.spark):
+            steady = tables.steady(Scope.of_report(LISTED_TABLES, span))
+            spanned = reported(steady.activities, span)
+            activities = spanned.where(month_of().isin(*map(day_literal, months)))
+            archive.replace_months(report_of(steady, activities), months)
     return missing
 
 

@@ -61,6 +61,9 @@ _DETAIL_TEXTS = (
     "target_name target_email subject details street_name street_address city postal_code"
 )
 MERGED_ACTIVITY = _merged("activity", f"{ATTRIBUTES}, is_test, is_deleted, is_current_revision")
+MERGED_CONTACT = _merged("contact", "sort_name")
+ERASED_CONTACTS = f"""(
+    SELECT contact_id AS gone FROM {_latest("contact")} WHERE change_kind = 'delete')"""
 
 REPORT_SYNC = _target_after(report(), _IS_VALID)
 
@@ -179,7 +182,7 @@ ACTIVITY_MERGE = f"SELECT * FROM {MERGED_ACTIVITY}"
 
 INCREMENTAL_REPORT = f"""
     WITH stored AS {report()},
-    fresh AS {report(activity=MERGED_ACTIVITY, contact=_merged("contact", "sort_name"))},
+    fresh AS {report(activity=MERGED_ACTIVITY, contact=MERGED_CONTACT)},
     unchanged AS (FROM stored INTERSECT FROM fresh)
     SELECT *, CASE WHEN activity_id IN (SELECT activity_id FROM unchanged) THEN 'same'
         WHEN activity_id IN (SELECT activity_id FROM stored) THEN 'changed'
@@ -211,8 +214,7 @@ STATUS_HISTORY = """
     QUALIFY state <> 'absent'"""
 
 CONTACT_ERASURE = f"""
-    WITH erased AS (
-        SELECT contact_id AS gone FROM {_latest("contact")} WHERE change_kind = 'delete'),
+    WITH erased AS {ERASED_CONTACTS},
     kept AS (SELECT activity_id FROM activity_contact WHERE contact_id NOT IN (FROM erased))
     SELECT gone AS contact_id,
         (SELECT count(*) FROM contact WHERE id = gone) AS contact_rows,

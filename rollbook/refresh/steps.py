@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.defaults import END, PROBE_DAY, START
+from rollbook.operators.pruning import reported_in
 from rollbook.operators.rules import check_counts
-from rollbook.operators.selection import reported
 from rollbook.operators.shaping import with_headers
 from rollbook.periods import Period
 from rollbook.plans.roles import target_detail
@@ -24,7 +24,7 @@ def validate_non_empty(
     spark: SparkSession, data: Data, start: str = PROBE_DAY, end: str = PROBE_DAY
 ) -> DataFrame:
     """The check that the report has rows for these days."""
-    activities = reported(Tables.of(spark, data).activities, Period.parse(start, end))
+    activities = reported_in(Tables.of(spark, data), Period.parse(start, end))
     return check_counts(activities, row_count=F.count("*"))
 
 

@@ -126,8 +126,12 @@ class StoredTable(_VersionedTable):
 
     def read(self) -> DataFrame:
         """The rows as they are now. Later writes do not change what this frame returns."""
+        return self.read_with_marks()[0]
+
+    def read_with_marks(self) -> tuple[DataFrame, Marks]:
+        """The rows and the marks of one and the same version."""
         current = self._current()
-        return self._scan(current.parts, current.layout)
+        return self._scan(current.parts, current.layout), current.marks
 
     def replace(self, rows: DataFrame, marks: Marks | None = None) -> int:
         """Make these the only rows, and return how many they are."""

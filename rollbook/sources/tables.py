@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Callable, Iterable
-from contextlib import AbstractContextManager, nullcontext
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from rollbook.defaults import REPORTED_TYPES
 from rollbook.operators.skew import (
     NO_HOT_KEYS,
     HotKeys,
@@ -19,15 +20,53 @@ from rollbook.operators.skew import (
     is_small,
     spread_join,
 )
-from rollbook.schemas import ROLES, TABLES
+from rollbook.periods import Period
+from rollbook.schemas import ROLES, SOURCE_TABLES, TABLES
 
 # An optional extra column of ``activity``: the calendar day of its date. A table that is
-# partitioned by it, or a database that computes it, can skip the days that a job does not need.
+# partitioned by it can skip the days that a job does not need.
 DAY_COLUMN = "activity_day"
 
+ALL_SOURCE_TABLES = tuple(SOURCE_TABLES)
+# What the report's lists are made of.
+LISTED_TABLES = ("activity", "activity_contact", "contact", "email")
+
 Reader = Callable[[str], DataFrame]
 
 
+@dataclass(frozen=True)
+class Scope:
+    """The source rows that a job can come to read, so that a database need not send the others.
+
+    ``period``, ``types`` and the span of ``ids`` limit the activities. ``reportable`` leaves only
+    live ones, their links in the three roles, and primary emails and addresses.
+    """
+
+    tables: tuple[str, ...] = ALL_SOURCE_TABLES
+    period: Period | None = None
+    types: Sequence[int] | None = None
+    ids: tuple[int, int] | None = None
+    reportable: bool = False
+
+    @classmethod
+    def of_report(
+        cls,
+        tables: tuple[str, ...],
+        period: Period | None,
+        types: Sequence[int] = REPORTED_TYPES,
+        ids: tuple[int, int] | None = None,
+    ) -> Scope:
+        return cls(tables, period, types, ids, reportable=True)
+
+    def __or__(self, other: Scope) -> Scope:
+        """A scope that holds both."""
+        tables = tuple(name for name in SOURCE_TABLES if name in self.tables + other.tables)
+        periods = [scope.period for scope in (self, other) if "activity" in scope.tables]
+        if not periods or None in periods:
+            return Scope(tables)
+        return Scope(tables, Period(min(p.first for p in periods), max(p.last for p in periods)))
+
+
 def conform(rows: DataFrame, schema: StructType) -> DataFrame:
     """``rows`` with the schema's names, order and types, and the day column if they have it."""
     columns = [F.col(field.name).cast(field.dataType).alias(field.name) for field in schema]
@@ -39,6 +78,8 @@ def conform(rows: DataFrame, schema: StructType) -> DataFrame:
 class Tables:
     """Opens each table once, with its schema, and knows which keys overload the link table."""
 
+    is_steady = True
+
     def __init__(self, spark: SparkSession, read: Reader, read_as_stored: Reader | None = None):
         self.spark = spark
         self._read = read
@@ -86,12 +127,15 @@ class Tables:
             changed._hot = self._hot
         return changed
 
-    def held_still(self, names: Iterable[str]) -> AbstractContextManager:
-        """A block during which nobody changes the named tables. Files need nothing for that."""
-        return nullcontext()
+    def during(self, period: Period) -> Tables:
+        """Tables that may lack the activities outside a period. A database then sends no others.
+
+        Files are left as they are, since Spark hands a filter on the date to their scan.
+        """
+        return self
 
-    def steady(self, select: Callable[[DataFrame], DataFrame]) -> Tables:
-        """Tables from which to report on the ``select``-ed activities, that will not change.
+    def steady(self, scope: Scope = Scope()) -> Tables:
+        """Tables with at least the rows in scope, all in one state that will not change.
 
         Files are that already. A live database makes a consistent copy.
         """
