@@ -191,6 +191,18 @@ COLLATED_REPORT_PAGES = f"""
         ((row_number() OVER ids - 1) % 50 + 1)::INTEGER AS row_no, *
     FROM {_COLLATED_REPORT} WINDOW ids AS (ORDER BY activity_id)"""
 
+SECOND_PAGE = f"{PAGED_REPORT} OFFSET 50"
+
+PAGE_BOUNDARIES = f"""
+    SELECT page_no, min(activity_id) AS first_id FROM ({COLLATED_REPORT_PAGES}) GROUP BY page_no"""
+
+SPELLING_VARIANTS = f"""
+    SELECT column_name, item AS spelling,
+        min(item) OVER (PARTITION BY column_name, {_FOLDED_ITEM}) AS smallest
+    FROM (SELECT 'sort_name' AS column_name, sort_name AS item FROM contact
+        UNION SELECT 'email', email FROM {_PRIMARY_EMAIL} WHERE contact_id IS NOT NULL)
+    QUALIFY spelling <> smallest"""
+
 GLOBAL_LISTS = f"""
     WITH spellings AS (
         SELECT list_name, number, min(item) AS item FROM {list_items(_LINKS)}
