@@ -20,10 +20,13 @@ from rollbook.audits.volumes import require_report_rows
 from rollbook.defaults import PROBE_DAY
 from rollbook.deliveries.checks import validate_files
 from rollbook.deliveries.loading import REJECTS, import_path
+from rollbook.deliveries.salvage import LEDGER, salvage_path
 from rollbook.errors import RollbookError, ValidationError
 from rollbook.operators.rules import BASIC_RULES, DECLARED_RULES
 from rollbook.periods import Period
 from rollbook.plans.custom_sql import load_sql, run_sql
+from rollbook.plans.editions import publish_edition
+from rollbook.plans.page_index import PageIndex
 from rollbook.refresh.export import export_report, refresh_through_csv
 from rollbook.refresh.preflight import require_ready
 from rollbook.refresh.sync import Target, sync
@@ -31,6 +34,8 @@ from rollbook.schemas import DOWNSTREAM, HEADER_PREFIX
 from rollbook.session import build_session
 from rollbook.sources.csv_files import write_csv
 from rollbook.sources.database import Database, DatabaseTable
+from rollbook.sources.live import LOCKS, Consistency, LiveTables
+from rollbook.sources.mirror import Mirror
 from rollbook.sources.snapshot import Snapshot
 from rollbook.sources.stored import StoredTable
 from rollbook.sources.tables import Tables
@@ -86,6 +91,15 @@ def _import(spark: SparkSession, options: Namespace) -> dict:
     return asdict(summary)
 
 
+def _salvage(spark: SparkSession, options: Namespace) -> dict:
+    """Replace the target's rows with the sound records of damaged files, and account for the rest."""
+    target, ledger = _target(spark, options), StoredTable(spark, options.ledger, LEDGER)
+    summary = salvage_path(spark, options.input, target, ledger, options.header_prefix)
+    if not summary.records:
+        raise ValidationError(f"no record was recovered, so the target is unchanged: {summary}")
+    return asdict(summary)
+
+
 def _sync(spark: SparkSession, options: Namespace) -> dict:
     """Query, validate, and replace all the target's rows."""
     source, target = _source(spark, options), _target(spark, options)
@@ -116,6 +130,27 @@ def _extract(spark: SparkSession, options: Namespace) -> dict:
     return Snapshot(spark, options.snapshot).store(_source(spark, options))
 
 
+def _mirror(spark: SparkSession, options: Namespace) -> dict:
+    """Bring a mirror level with a source database. Other commands can take it as a source."""
+    source, mirror = _source(spark, options), Mirror(spark, options.mirror)
+    if not isinstance(source, LiveTables):
+        raise RollbookError("only a source database can be mirrored; give its JDBC URL")
+    changed = mirror.refresh(source).groupBy("table_name").count().collect()
+    return {"release": mirror.releases.latest(), "changed_records": dict(sorted(changed))}
+
+
+def _edition(spark: SparkSession, options: Namespace) -> dict:
+    """Publish the flat, staged, paged and SQL reports together, from one state of the source."""
+    source, start, end = _source(spark, options), options.start, options.end
+    return {"edition": publish_edition(spark, source, start, end, options.output, options.sql)}
+
+
+def _index(spark: SparkSession, options: Namespace) -> dict:
+    """Build the page index afresh, from which the job indexed_page serves any page."""
+    index = PageIndex(spark, options.index)
+    return {"pages": index.build(_source(spark, options), options.start, options.end)}
+
+
 def _run(spark: SparkSession, options: Namespace) -> dict:
     """Run any job, and write its result to a new folder of Parquet."""
     job = jobs.all_jobs().get(options.job)
@@ -129,7 +164,10 @@ def _run(spark: SparkSession, options: Namespace) -> dict:
 def _source(spark: SparkSession, options: Namespace) -> Tables:
     if options.source.startswith("jdbc:"):
         database = Database.from_environment("ROLLBOOK_SOURCE", options.source)
-        return database.tables(spark, options.table_prefix)
+        locks = options.locks or ("never" if options.run is _mirror else Consistency.locks)
+        return database.tables(spark, options.table_prefix, Consistency(locks))
+    if (mirror := Mirror(spark, options.source)).exists():
+        return mirror.tables()
     snapshot = Snapshot(spark, options.source)
     is_snapshot = snapshot.table("activity").exists()
     return snapshot.tables() if is_snapshot else Tables.from_parquet(spark, options.source)
@@ -144,7 +182,8 @@ def _target(spark: SparkSession, options: Namespace) -> Target:
 
 def _parser() -> ArgumentParser:
     source, target, days, headers, files = (ArgumentParser(add_help=False) for _ in range(5))
-    source.add_argument("--source", required=True, help="JDBC URL, snapshot or Parquet folder")
+    source.add_argument("--source", required=True, help="JDBC URL, mirror, snapshot or Parquet")
+    source.add_argument("--locks", choices=LOCKS, help="when a source's writers have to wait")
     source.add_argument("--table-prefix", default="", help="before the source's table names")
     target.add_argument("--target", required=True, help="JDBC URL, or folder of a stored table")
     target.add_argument("--table", default="activity_report", help="name in a target database")
@@ -170,6 +209,8 @@ def _parser() -> ArgumentParser:
     probe.add_argument("--end", default=PROBE_DAY)
     importing = add("import", _import, files, target, headers)
     importing.add_argument("--rejects", required=True, help="folder of the table of rejects")
+    salvage = add("salvage", _salvage, files, target, headers)
+    salvage.add_argument("--ledger", required=True, help="folder of the table of byte ranges")
     syncing = add("sync", _sync, source, target, days)
     syncing.add_argument("--dry-run", action="store_true", help="validate, but write nothing")
     syncing.add_argument("--narrow", action="store_true", help="also check the lists' lengths")
@@ -178,6 +219,13 @@ def _parser() -> ArgumentParser:
     refresh.add_argument("--exports", required=True, help="folder that keeps the exports")
     extract = add("extract", _extract, source)
     extract.add_argument("--snapshot", required=True, help="folder of the snapshot")
+    mirror = add("mirror", _mirror, source)
+    mirror.add_argument("--mirror", required=True, help="folder of the mirror")
+    edition = add("edition", _edition, source, days)
+    edition.add_argument("--output", required=True, help="folder that keeps the editions")
+    edition.add_argument("--sql", help="Spark SQL file that uses :start and :end")
+    index = add("index", _index, source, days)
+    index.add_argument("--index", required=True, help="folder of the page index")
     run = add("run", _run, source)
     run.add_argument("job")
     run.add_argument("--output", required=True, help="folder to create")

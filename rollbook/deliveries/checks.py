@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rollbook.deliveries.cells import in_pieces, per_file
 from rollbook.deliveries.records import delivered_files, expected_headers
 from rollbook.errors import ValidationError
 from rollbook.functions import csv_text
@@ -12,11 +13,11 @@ from rollbook.functions.text import computed_once
 from rollbook.operators.skew import with_group_totals
 from rollbook.schemas import HEADER_PREFIX
 from rollbook.sources.csv_files import read_deliveries
-from rollbook.sources.tables import Data
+from rollbook.sources.tables import Data, Tables
 from rollbook.workspace import materialize
 
 _FAULTS = {
-    "endless_record": "a record that does not end",
+    "endless_record": "a record that does not end, past which only a salvage can read",
     "no_header": "no header",
     "no_rows": "a header but no rows",
 }
@@ -26,22 +27,24 @@ _PART_NUMBERS = r"(?<=/part-)\d+-([0-9a-f-]{36})-c\d+"
 
 def csv_validation(spark: SparkSession, data: Data) -> DataFrame:
     """Per delivered file: its header's fields, its records, and whether it has both."""
-    return file_outcomes(delivered_files(spark, data)).drop("file_name")
+    files = delivered_files(spark, data)
+    counted = per_file(files, _counted(files), "records")
+    return counted.withColumn("outcome", _outcome()).drop("file_name")
 
 
-def file_outcomes(files: DataFrame) -> DataFrame:
-    """The ``outcome`` of each file: no_header, no_rows or ok. Names and widths are not checked."""
+def _counted(files: DataFrame, *kept: Column) -> DataFrame:
     text, found = F.col("csv_text"), F.col("found")
-    counted = files.withColumn("found", computed_once(F.size(csv_text.records(text)))).select(
+    return files.withColumn("found", computed_once(F.size(csv_text.records(text)))).select(
         "file_id",
         "file_name",
         F.size(csv_text.header(text)).alias("header_fields"),
         F.when(text.isNotNull(), F.greatest(found - 1, F.lit(0))).cast("long").alias("records"),
+        *kept,
     )
-    return counted.withColumn("outcome", _outcome())
 
 
 def _outcome() -> Column:
+    """What a file lacks, or ok. Names and widths are not checked."""
     return (
         F.when(F.col("records").isNull(), "endless_record")
         .when(F.col("header_fields") == 0, "no_header")
@@ -54,18 +57,26 @@ def validate_files(spark: SparkSession, path: str) -> int:
     """Fail unless every file at the path has a header and a record. Returns the record count.
 
     The part files of one export count as one file. Each needs a header, but Spark writes the first
-    of them even if all the rows are in the others.
+    of them even if all the rows are in the others. A record that is too long to hold is named by
+    its range of bytes.
     """
+    files, start = read_deliveries(spark, path), F.col("byte_start")
+    place = F.concat(F.lit(", bytes "), start, F.lit(" to "), F.col("byte_end"))
+    place = place if "byte_start" in files.columns else F.lit(None).cast("string")
     records = F.when(F.bool_and(F.col("records").isNotNull()), F.sum("records"))
     by_outcome = (
-        file_outcomes(read_deliveries(spark, path))
+        _counted(files, place.alias("place"))
         .groupBy(F.regexp_replace("file_name", _PART_NUMBERS, "*-$1-*").alias("file_name"))
-        .agg(F.min("header_fields").alias("header_fields"), records.alias("records"))
+        .agg(
+            F.min("header_fields").alias("header_fields"),
+            records.alias("records"),
+            F.min("place").alias("place"),
+        )
         .withColumn("outcome", _outcome())
         .groupBy("outcome")
         .agg(
             F.count("*").alias("files"),
-            F.min("file_name").alias("example"),
+            F.min(F.concat_ws("", "file_name", "place")).alias("example"),
             F.sum("records").alias("records"),
         )
         .collect()
@@ -91,9 +102,10 @@ def export_drift_audit(spark: SparkSession, data: Data, prefix: str = HEADER_PRE
     widths = F.transform(csv_text.records(text), lambda one: F.size(csv_text.escaped_fields(one)))
     short = F.filter("widths", lambda width: width < F.size(header))
     long = F.filter("widths", lambda width: width > F.size(header))
+    files = Tables.of(spark, data)["export_file"]
+    pieces = in_pieces(files.withColumn("content", F.sha2(text, 256)))
     audited = (
-        delivered_files(spark, data)
-        .withColumn("header", computed_once(csv_text.header(text)))
+        pieces.withColumn("header", computed_once(csv_text.header(text)))
         .withColumn("widths", computed_once(widths))
         .select(
             "file_id",
@@ -104,9 +116,10 @@ def export_drift_audit(spark: SparkSession, data: Data, prefix: str = HEADER_PRE
             F.size(long).cast("long").alias("long_records"),
             "office",
             "received_at",
-            F.sha2(text, 256).alias("content"),
+            "content",
         )
     )
+    audited = per_file(pieces, audited, "short_records", "long_records")
     earliest = F.min_by("file_id", F.struct("received_at", "file_id")).alias("earliest")
     return (
         with_group_totals(materialize(audited), ["office", "content"], earliest)

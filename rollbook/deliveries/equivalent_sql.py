@@ -46,8 +46,11 @@ def _time(text: str, form: str) -> str:
 
 _DATE = _field("activity_activity_date_time")
 
-JUDGED_RECORDS = f"""(
-    SELECT file_id, office, received_at, record_no,
+
+def judged(records: str) -> str:
+    """Rows of ``fields`` under a ``header``, with their values and whether they are accepted."""
+    return f"""(
+    SELECT *,
         {_field("contact_contact_assignee")} AS assignee_name,
         {_field("contact_contact_target")} AS target_name,
         {_field("email_contact_source_email")} AS source_email,
@@ -63,7 +66,10 @@ JUDGED_RECORDS = f"""(
             AND len(fields) = len(header) AND activity_type_id IS NOT NULL
             AND status_id IS NOT NULL AND activity_date_time IS NOT NULL
             AND coalesce(length(subject), 0) <= 255, false) AS accepted
-    FROM {_WITH_HEADER})"""
+    FROM {records})"""
+
+
+JUDGED_RECORDS = judged(_WITH_HEADER)
 
 CSV_VALIDATION = f"""
     SELECT file_id, len(header)::INTEGER AS header_fields, count(record_no) AS records,

@@ -16,8 +16,17 @@ from rollbook.sources.stored import StoredTable
 from rollbook.sources.tables import Data
 from rollbook.workspace import materialize_measuring, scratch_path
 
-# A row with record_no 0 rejects the file as a whole.
-REJECTS = layout(file_id=LONG, file_name=TEXT, record_no=INT, reason=TEXT, record_text=TEXT)
+# A row with record_no 0 rejects the file as a whole. A record that is too long to hold has a range
+# of bytes in place of its text, and ``lines.read_ranges`` reads it back.
+REJECTS = layout(
+    file_id=LONG,
+    file_name=TEXT,
+    record_no=INT,
+    reason=TEXT,
+    record_text=TEXT,
+    byte_start=LONG,
+    byte_end=LONG,
+)
 
 
 @dataclass(frozen=True)

@@ -5,14 +5,16 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rollbook.deliveries.cells import in_pieces
 from rollbook.functions import csv_text
 from rollbook.functions.dates import compact_time, exported_time
 from rollbook.functions.text import computed_once, whole_number
-from rollbook.operators.skew import use_all_cores
 from rollbook.schemas import DOWNSTREAM_NAMES, HEADER_PREFIX, HEADERS, REPORT, SUBJECT_WIDTH, TEXT
 from rollbook.sources.tables import Data, Tables
 
-_FILE_COLUMNS = ("file_id", "office", "file_name", "received_at")
+_FILE_COLUMNS = ("file_id", "office", "file_name", "received_at", "byte_start", "byte_end")
+# What only the pieces of a large file have, and the value for a whole one.
+_OF_PIECES = {"skipped": 0, "byte_start": None, "byte_end": None}
 _TEXT_COLUMNS = [column for column in DOWNSTREAM_NAMES if REPORT[column].dataType == TEXT]
 
 
@@ -34,29 +36,14 @@ def judged_records(files: DataFrame, prefix: str = HEADER_PREFIX) -> DataFrame:
     Each file also gives a row with ``record_no`` 0, which stands for the file as a whole. A row
     with a ``reason`` is rejected and keeps its ``record_text``. A file is rejected unless its
     header has each report header exactly once; their order and extra columns do not matter.
-    A file may come in the pieces that ``read_deliveries`` makes.
+    A file may come in pieces. One without text is rejected with the range of bytes that it takes.
     """
-    text, place, skipped = F.col("csv_text"), F.col("pos"), F.col("skipped").cast("int")
-    if "skipped" not in files.columns:
-        files = files.withColumn("skipped", F.lit(0))
-    split = (
-        files.withColumn("header", computed_once(csv_text.header(text)))
-        .withColumn("layout", computed_once(_layout(text, F.col("header"), prefix)))
-        .select(*_FILE_COLUMNS, "layout", "skipped", F.posexplode_outer(csv_text.records(text)))
-        .where((skipped == 0) | ~place.eqNullSafe(0))
-        .withColumn("fields", computed_once(csv_text.escaped_fields(F.col("col"))))
-        .withColumn("typed", _typed_values())
-        .withColumn("record_no", F.when(place > 0, place + skipped).otherwise(0))
-    )
-    reason = (
-        F.when(~is_record() | F.col("layout.fault").isNotNull(), F.col("layout.fault"))
-        .when(F.size("fields") < F.col("layout.width"), "too_few_fields")
-        .when(F.size("fields") > F.col("layout.width"), "too_many_fields")
-        .when(F.col("typed.activity_type_id").isNull(), "bad_type")
-        .when(F.col("typed.status_id").isNull(), "bad_status")
-        .when(F.col("typed.activity_date_time").isNull(), "bad_date")
-        .when(F.length("typed.subject") > SUBJECT_WIDTH, "long_subject")
+    text = F.col("csv_text")
+    laid_out = files.withColumn("header", computed_once(csv_text.header(text))).withColumn(
+        "layout", computed_once(header_layout(F.col("header"), prefix, text.isNull()))
     )
+    split = _split(laid_out, *_FILE_COLUMNS, "layout").withColumn("typed", typed_values())
+    reason = F.when(is_record(), record_fault()).otherwise(F.col("layout.fault"))
     return split.withColumn("reason", computed_once(reason)).select(
         *_FILE_COLUMNS,
         "record_no",
@@ -66,13 +53,59 @@ def judged_records(files: DataFrame, prefix: str = HEADER_PREFIX) -> DataFrame:
     )
 
 
+def header_layout(header: Column, prefix: str, is_endless: Column | bool = False) -> Column:
+    """A header's width, what is wrong with it if anything, and where each report column is."""
+    names = expected_headers(prefix)
+    known = F.filter(header, lambda name: name.isin(names))
+    fault = (
+        F.when(F.lit(is_endless), "endless_record")
+        .when(F.size(header) == 0, "no_header")
+        .when(F.size(F.array_distinct(known)) < len(names), "missing_headers")
+        .when(F.size(known) > len(names), "repeated_headers")
+    )
+    places = [
+        (F.array_position(header, name) - 1).cast("int").alias(column)
+        for column, name in zip(REPORT.names, names)
+    ]
+    return F.struct(F.size(header).alias("width"), fault.alias("fault"), *places)
+
+
+def typed_values() -> Column:
+    """The values of a row's ``fields`` under its ``layout``; null where they do not fit."""
+
+    def field(column: str) -> Column:
+        return csv_text.field_value(F.col("fields"), F.col(f"layout.{column}"))
+
+    return F.struct(
+        whole_number(field("activity_id"), 18, "long").alias("activity_id"),
+        whole_number(field("activity_type_id"), 9, "int").alias("activity_type_id"),
+        whole_number(field("status_id"), 9, "int").alias("status_id"),
+        exported_time(field("activity_date_time")).alias("activity_date_time"),
+        *[field(column).alias(column) for column in _TEXT_COLUMNS],
+    )
+
+
+def record_fault() -> Column:
+    """Why a row's ``fields`` and ``typed`` values are not accepted under its ``layout``, if so."""
+    return F.coalesce(
+        F.col("layout.fault"),
+        F.when(F.size("fields") < F.col("layout.width"), "too_few_fields")
+        .when(F.size("fields") > F.col("layout.width"), "too_many_fields")
+        .when(F.col("typed.activity_type_id").isNull(), "bad_type")
+        .when(F.col("typed.status_id").isNull(), "bad_status")
+        .when(F.col("typed.activity_date_time").isNull(), "bad_date")
+        .when(F.length("typed.subject") > SUBJECT_WIDTH, "long_subject"),
+    )
+
+
 def delivered_records(spark: SparkSession, data: Data) -> DataFrame:
     """Every record of every file as it is, unchecked: an array of texts, null where empty.
 
     A file's header is its record 0.
     """
     fields = F.transform("fields", csv_text.unescaped).alias("fields")
-    return _split(delivered_files(spark, data)).select("file_id", "record_no", fields)
+    records = _split(delivered_files(spark, data), "file_id").dropna(subset="pos")
+    return records.select("file_id", "record_no", fields)
 
 
 def compact_timestamp(spark: SparkSession, data: Data, prefix: str = HEADER_PREFIX) -> DataFrame:
@@ -80,10 +113,10 @@ def compact_timestamp(spark: SparkSession, data: Data, prefix: str = HEADER_PREF
 
     A value that names no real time gives null; it neither rolls over nor stops the job.
     """
-    files, fields = Tables.of(spark, data)["export_file"], F.col("fields")
+    files, fields = delivered_files(spark, data), F.col("fields")
     expected = [prefix + HEADERS[column] for column in ("activity_id", "activity_date_time")]
     return (
-        _split(files.where(csv_text.header(F.col("csv_text")) == F.lit(expected)))
+        _split(files.where(csv_text.header(F.col("csv_text")) == F.lit(expected)), "file_id")
         .where(is_record() & (F.size(fields) == len(expected)))
         .select(
             "file_id",
@@ -95,41 +128,18 @@ def compact_timestamp(spark: SparkSession, data: Data, prefix: str = HEADER_PREF
 
 
 def delivered_files(spark: SparkSession, data: Data) -> DataFrame:
-    """The table ``export_file``, dealt out for parsing."""
-    return use_all_cores(Tables.of(spark, data)["export_file"])
-
-
-def _split(files: DataFrame) -> DataFrame:
-    records = F.posexplode(csv_text.records(F.col("csv_text"))).alias("record_no", "record")
-    fields = computed_once(csv_text.escaped_fields(F.col("record")))
-    return files.select("file_id", records).withColumn("fields", fields)
-
-
-def _layout(text: Column, header: Column, prefix: str) -> Column:
-    """A header's width, what is wrong with it if anything, and where each report column is."""
-    names = expected_headers(prefix)
-    known = F.filter(header, lambda name: name.isin(names))
-    fault = (
-        F.when(text.isNull(), "endless_record")
-        .when(F.size(header) == 0, "no_header")
-        .when(F.size(F.array_distinct(known)) < len(names), "missing_headers")
-        .when(F.size(known) > len(names), "repeated_headers")
-    )
-    places = [
-        (F.array_position(header, name) - 1).cast("int").alias(column)
-        for column, name in zip(REPORT.names, names)
-    ]
-    return F.struct(F.size(header).alias("width"), fault.alias("fault"), *places)
+    """The table ``export_file``, dealt out for parsing. A huge file comes in pieces."""
+    return in_pieces(Tables.of(spark, data)["export_file"])
 
 
-def _typed_values() -> Column:
-    def field(column: str) -> Column:
-        return csv_text.field_value(F.col("fields"), F.col(f"layout.{column}"))
-
-    return F.struct(
-        whole_number(field("activity_id"), 18, "long").alias("activity_id"),
-        whole_number(field("activity_type_id"), 9, "int").alias("activity_type_id"),
-        whole_number(field("status_id"), 9, "int").alias("status_id"),
-        exported_time(field("activity_date_time")).alias("activity_date_time"),
-        *[field(column).alias(column) for column in _TEXT_COLUMNS],
+def _split(files: DataFrame, *kept: str) -> DataFrame:
+    """The ``fields`` of every record. A file without any has a row whose ``pos`` is null."""
+    absent = {name: value for name, value in _OF_PIECES.items() if name not in files.columns}
+    place, skipped = F.col("pos"), F.col("skipped").cast("int")
+    return (
+        files.withColumns({name: F.lit(value).cast("long") for name, value in absent.items()})
+        .select(*kept, "skipped", F.posexplode_outer(csv_text.records(F.col("csv_text"))))
+        .where((skipped == 0) | ~place.eqNullSafe(0))
+        .withColumn("fields", computed_once(csv_text.escaped_fields(F.col("col"))))
+        .withColumn("record_no", F.when(place > 0, place + skipped).otherwise(0))
     )

@@ -10,14 +10,26 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_BYTE_ORDER_MARK = "\ufeff"
+BYTE_ORDER_MARK = "\ufeff"
 _QUOTED = r'(?:[^"]++|"")*+'
 _FIELD = rf'(?:"{_QUOTED}"?)?+(?:[^,\r\n]++|\r(?!\n))*+'
-_RECORD = rf"(?!\r?\n|\z|\A{_BYTE_ORDER_MARK}){_FIELD}(?:,{_FIELD})*+"
+_RECORD = rf"(?!\r?\n|\z|\A{BYTE_ORDER_MARK}){_FIELD}(?:,{_FIELD})*+"
 _LEFT_OPEN = rf'\A(?:{_FIELD},)*+"{_QUOTED}\z'
 # Text that follows a closing quote is misplaced, but it is kept rather than lost.
 _CONTENT_AFTER_COMMA = rf',"?+((?<="){_QUOTED}(?:"[^,]++)?+|[^,]*+)'
 
+# The same without that leniency: a quote only encloses a whole field, and a lone CR is quoted.
+_STRICT_FIELD = rf'(?>"{_QUOTED}"|[^",\r\n]*+)'
+_STRICT_FIELDS = rf"\A{BYTE_ORDER_MARK}?+(?:{_STRICT_FIELD},)*+"
+_STRICTLY_LEFT_OPEN = rf'{_STRICT_FIELDS}"{_QUOTED}\z'
+_STRICT_RECORD = rf"\A{BYTE_ORDER_MARK}?+({_STRICT_FIELD}(?:,{_STRICT_FIELD})*+)(?:\r?\n)?+\z"
+
+# A parser is at the start of a field, in unquoted text, or in quotes. Each state is written as a
+# text that leads into it. Right after a closing quote, it acts as it does at the start of a field.
+STATES = ("", "x", '"')
+_IN_QUOTES = r'"[^"]*+"'
+_UNQUOTED = r'(?!")[^,\n]*+'
+
 
 def records(text: Column) -> Column:
     """A file's records, header included, without empty lines or a leading byte order mark.
@@ -32,6 +44,41 @@ def ends_in_quotes(line: Column, begins_in_quotes: bool) -> Column:
     return (F.concat(F.lit('"'), line) if begins_in_quotes else line).rlike(_LEFT_OPEN)
 
 
+def state_after(state: Column, text: Column) -> Column:
+    """Which of the ``STATES`` a parser is in after any text, if it was in the given one before."""
+    finished = rf"(?s)\A(?:{_IN_QUOTES}|{_UNQUOTED}[,\n])*+(.?)"
+    return F.regexp_replace(F.regexp_extract(F.concat(state, text), finished, 1), '[^"]', "x")
+
+
+def first_boundary(state: Column, text: Column) -> Column:
+    """The length of a text through its first line feed outside quotes; null if it has none."""
+    rest_of_record = rf"\A(?:{_IN_QUOTES}|{_UNQUOTED},)*+{_UNQUOTED}\n"
+    return F.length(F.regexp_substr(F.concat(state, text), F.lit(rest_of_record))) - F.length(state)
+
+
+def quote_roles(line: Column) -> dict[str, Column]:
+    """What a line, without its line feed, can be in a well-formed record of several lines.
+
+    It ``opens`` one if it can be the first, and ``closes`` one if it can be the last. It ``stops``
+    one unless it can lie in between.
+    """
+    has_quote, continued = line.contains('"'), F.concat(F.lit('"'), line)
+    return {
+        "opens": has_quote & line.rlike(_STRICTLY_LEFT_OPEN),
+        "stops": has_quote & ~continued.rlike(_STRICTLY_LEFT_OPEN),
+        "closes": has_quote & continued.rlike(rf"{_STRICT_FIELDS}{_STRICT_FIELD}\r?\z"),
+    }
+
+
+def fields_if_well_formed(text: Column) -> Column:
+    """The ``escaped_fields`` of a text that is exactly one RFC 4180 record in UTF-8; else null.
+
+    It may have a byte order mark and a line ending. An empty line is no record.
+    """
+    record = F.regexp_extract(F.try_validate_utf8(text), _STRICT_RECORD, 1)
+    return escaped_fields(F.nullif(record, F.lit("")))
+
+
 def escaped_fields(record: Column) -> Column:
     """A record's fields without their outer quotes. Inner quotes are still doubled."""
     return F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(_CONTENT_AFTER_COMMA), 1)

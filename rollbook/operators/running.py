@@ -15,12 +15,12 @@ from rollbook.workspace import materialize
 _BLOCK = "_block"
 _UNSPLIT = -1
 
-Frame = Literal["before", "through", "after"]
+Frame = Literal["before", "through", "after", "all"]
 
 
 @dataclass(frozen=True)
 class Running:
-    """An aggregate over the rows before, up to and including, or after the current one."""
+    """An aggregate over the rows before, through or after the current one, or over all."""
 
     aggregate: Callable[[Column], Column]
     combine: Callable[[Column, Column], Column]
@@ -52,7 +52,8 @@ class Timeline:
     _rows: DataFrame
     _keys: tuple[str, ...]
     _order: tuple[str, ...]
-    _split: bool
+    is_split: bool
+    _few_blocks: bool = True
 
     @classmethod
     def per_key(cls, rows: DataFrame, key: str, order: Sequence[str], hot: HotKeys) -> Timeline:
@@ -70,6 +71,16 @@ class Timeline:
         """All rows as one sequence."""
         return cls(_in_blocks(rows, order), (), tuple(order), True)
 
+    @classmethod
+    def of_blocks(cls, rows: DataFrame, key: str, order: Sequence[str], split: bool) -> Timeline:
+        """Rows that come in blocks of bounded size already, such as the splits of a file.
+
+        Their ``block`` column must rise along each sequence, and ``order`` holds within a block.
+        Without ``split``, the caller vouches that every sequence is short.
+        """
+        block = F.col("block") if split else F.lit(_UNSPLIT)
+        return cls(rows.withColumn(_BLOCK, block), (key,), tuple(order), split, _few_blocks=False)
+
     @property
     def rows(self) -> DataFrame:
         return self._rows.drop(_BLOCK)
@@ -77,6 +88,9 @@ class Timeline:
     def where(self, condition: Column) -> Timeline:
         return replace(self, _rows=self._rows.where(condition))
 
+    def with_columns(self, **columns: Column) -> Timeline:
+        return replace(self, _rows=self._rows.withColumns(columns))
+
     def with_running(self, **totals: Running) -> Timeline:
         """Add one column per running aggregate. It is null where its frame has no value."""
         in_block = [_BLOCK, *self._keys]
@@ -86,11 +100,15 @@ class Timeline:
                 for name, total in totals.items()
             }
         )
-        if self._split:
-            # Blocks are ranges, so this has no more rows than there are blocks plus hot keys.
-            carried = F.broadcast(self._carried_in(totals))
+        if self.is_split:
+            carried = self._carried_in(totals)
+            if self._few_blocks:
+                # Blocks are ranges, so this has no more rows than there are lanes plus hot keys.
+                carried = F.broadcast(carried)
             whole = {
-                name: total.combine(F.col(name), F.col(f"_carried.{name}"))
+                name: (F.coalesce if total.frame == "all" else total.combine)(
+                    F.col(f"_carried.{name}"), F.col(name)
+                )
                 for name, total in totals.items()
             }
             rows = rows.join(carried, in_block, "left").withColumns(whole).drop("_carried")
@@ -108,7 +126,8 @@ class Timeline:
         )
         carried = []
         for name, total in totals.items():
-            others = _window(self._keys, [_BLOCK], "after" if total.frame == "after" else "before")
+            frame = "before" if total.frame == "through" else total.frame
+            others = _window(self._keys, [_BLOCK], frame)
             carried.append(total.aggregate(F.col(name)).over(others).alias(name))
         return per_block.select(_BLOCK, *self._keys, F.struct(*carried).alias("_carried"))
 
@@ -126,4 +145,5 @@ def _window(partition: Sequence[str], order: Sequence[str], frame: Frame) -> Win
     # Spark recomputes a frame that reaches to the end for every row, so "after" sorts backwards.
     direction = F.desc if frame == "after" else F.asc
     ordered = Window.partitionBy(*partition).orderBy(*map(direction, order))
-    return ordered.rowsBetween(Window.unboundedPreceding, 0 if frame == "through" else -1)
+    last = {"through": Window.currentRow, "all": Window.unboundedFollowing}.get(frame, -1)
+    return ordered.rowsBetween(Window.unboundedPreceding, last)

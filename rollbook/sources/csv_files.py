@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rollbook.functions.csv_text import ends_in_quotes
-from rollbook.operators.running import Running, Timeline
-from rollbook.operators.skew import frequent_keys, spread_join
+from rollbook.operators.running import Running
+from rollbook.operators.skew import spread_join
+from rollbook.sources.lines import file_id, file_lines, file_name, joined_lines, listed_files
 from rollbook.workspace import materialize
 
 _DIALECT = {
@@ -30,7 +31,7 @@ _RECORDS_PER_FILE = 250_000
 # A delivered file that is larger than this is parsed in pieces of about this size.
 _PIECE_BYTES = 16 << 20
 # No record is this long, unless a stray quote has swallowed the rest of its file.
-_LONGEST_RECORD = 256 << 20
+LONGEST_RECORD = 256 << 20
 
 
 def write_csv(rows: DataFrame, path: str) -> None:
@@ -53,10 +54,10 @@ def read_deliveries(spark: SparkSession, path: str) -> DataFrame:
 
     ``path`` is a file, folder or glob. A file's office is the name of its folder, and its id is a
     hash of its path. A large file comes as several rows. Each holds the header and a run of whole
-    records, after the number of records that it has ``skipped``. A piece with a record that is too
-    long to hold has no text.
+    records, after the number of records that it has ``skipped``. A record that is too long to
+    hold is a piece without text, whose ``byte_start`` and ``byte_end`` say where the file has it.
     """
-    found = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
+    found = listed_files(spark, path)
     is_large = F.col("length") > _PIECE_BYTES
     contents = found.where(~is_large).select(
         *_identity(), F.col("content").cast("string").alias("csv_text")
@@ -66,17 +67,15 @@ def read_deliveries(spark: SparkSession, path: str) -> DataFrame:
     files = contents.unionByName(empty.withColumn("csv_text", F.lit("")), allowMissingColumns=True)
     files = files.withColumn("skipped", F.lit(0).cast("long"))
     if not found.where(is_large).isEmpty():
-        files = files.unionByName(_pieces_of_large_files(spark, path))
-    return files.select(
-        F.xxhash64("file_name").alias("file_id"),
-        F.split_part("file_name", F.lit("/"), F.lit(-2)).alias("office"),
-        "*",
-    )
+        pieces = _pieces_of_large_files(found.where(is_large).select(*_identity()), path)
+        files = files.unionByName(pieces, allowMissingColumns=True)
+    office = F.split_part("file_name", F.lit("/"), F.lit(-2)).alias("office")
+    return files.select(file_id(), office, "*")
 
 
 def _identity() -> list[Column]:
     return [
-        _plain_path(F.col("_metadata.file_path")).alias("file_name"),
+        file_name(),
         F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("received_at"),
     ]
 
@@ -86,27 +85,33 @@ def _listing(found: DataFrame) -> DataFrame:
     spark, jvm = found.sparkSession, found.sparkSession._jvm
     names = jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(found._jdf.inputFiles())
     listed = spark._jsparkSession.createDataset(names, jvm.org.apache.spark.sql.Encoders.STRING())
-    return DataFrame(listed.toDF(), spark).select(_plain_path(F.col("value")).alias("file_name"))
+    return DataFrame(listed.toDF(), spark).select(file_name("value"))
 
 
-def _pieces_of_large_files(spark: SparkSession, path: str) -> DataFrame:
-    lines = materialize(_lines_of_large_files(spark, path))
-    whole = F.col("at") + F.octet_length("line") - F.col("record_at") <= _LONGEST_RECORD
-    ordered = F.sort_array(F.collect_list(F.when(whole, F.struct("at", "line"))))
-    text = F.when(F.bool_and(whole), F.array_join(ordered["line"], ""))
-    headers = lines.where("record_no = 0").groupBy("file_name").agg(text.alias("header"))
+def _pieces_of_large_files(files: DataFrame, path: str) -> DataFrame:
+    lines = materialize(_lines_of_large_files(files.sparkSession, path))
+    whole = F.col("end") - F.col("record_at") <= LONGEST_RECORD
+    text = F.when(F.bool_and(whole), joined_lines(whole))
+    headers = lines.where("record_no = 0").groupBy("file_id").agg(text.alias("header"))
     # An endless record moves on to a piece that it covers alone, so that it spoils no other.
-    record = ["file_name", "record_no"]
+    record = ["file_id", "record_no"]
     endless = lines.where(~whole).select(*record, F.lit(1).alias("moved")).distinct()
-    placed = lines.join(F.broadcast(endless), record, "left").fillna(0, "moved")
+    placed = spread_join(lines, materialize(endless), record, "left").fillna(0, "moved")
     number = F.floor(F.col("record_at") / _PIECE_BYTES) + F.col("moved")
     piece = F.when(F.col("record_no") > 1, number).otherwise(0)
-    pieces = placed.groupBy("file_name", "received_at", piece.alias("piece")).agg(
-        text.alias("text"), F.greatest(F.min("record_no") - 1, F.lit(0)).alias("skipped")
+    pieces = placed.groupBy("file_id", piece.alias("piece")).agg(
+        text.alias("text"),
+        F.greatest(F.min("record_no") - 1, F.lit(0)).alias("skipped"),
+        F.min("at").alias("byte_start"),
+        F.max("end").alias("byte_end"),
     )
+    described = materialize(files.select(file_id(), "*").join(headers, "file_id", "left"))
     headed = F.when(F.col("piece") > 0, F.concat("header", "text")).otherwise(F.col("text"))
-    return spread_join(pieces, materialize(headers), "file_name", "left").select(
-        "file_name", "received_at", headed.alias("csv_text"), "skipped"
+    return spread_join(pieces, described, "file_id").select(
+        *files.columns,
+        headed.alias("csv_text"),
+        "skipped",
+        *[F.when(headed.isNull(), F.col(name)).alias(name) for name in ("byte_start", "byte_end")],
     )
 
 
@@ -117,40 +122,27 @@ def _lines_of_large_files(spark: SparkSession, path: str) -> DataFrame:
     line either keeps that state, flips it, or settles it whatever it was. So the state follows from
     the last line that settled it and the number of flips since.
     """
-    text = spark.read.text(path, lineSep="\n", recursiveFileLookup=True)
-    lines = text.where(F.col("_metadata.file_size") > _PIECE_BYTES).select(
-        *_identity(),
-        "_metadata.file_block_start",
-        F.monotonically_increasing_id().alias("number"),
-        F.concat("value", F.lit("\n")).alias("line"),
-    )
-    size, line = F.octet_length("line"), F.col("line")
-    lines = lines.withColumn("opens", ends_in_quotes(line, begins_in_quotes=False)).withColumn(
-        "settles", F.col("opens") == ends_in_quotes(line, begins_in_quotes=True)
-    )
-    opens = F.col("opens").cast("int")
-    at, flips = F.col("bytes_so_far") - size, F.col("flips_so_far") - opens
+    opens, stays = (ends_in_quotes(F.col("value"), begins) for begins in (False, True))
+    flips = F.coalesce("flips", F.lit(0))
     outside = (flips - F.coalesce("void_flips", F.lit(0))) % 2 == 0
-    begins = outside & ~line.isin("\n", "\r\n")
-    order, hot = ["file_block_start", "number"], frequent_keys(lines, "file_name")
-    timeline = (
-        Timeline.per_key(lines, "file_name", order, hot)
-        .with_running(bytes_so_far=Running.sum(size), flips_so_far=Running.sum(opens))
-        .with_running(void_flips=Running.max(F.when(F.col("settles"), flips), "before"))
-        .with_running(
-            begun=Running.sum(begins.cast("int")), record_at=Running.max(F.when(begins, at))
-        )
+    begins = outside & ~F.col("is_empty")
+    lines = file_lines(
+        spark,
+        path,
+        only=F.col("_metadata.file_size") > _PIECE_BYTES,
+        notes={"opens": opens, "settles": opens == stays, "is_empty": F.col("value").isin("", "\r")},
+        flips=Running.sum(F.col("opens").cast("int"), "before"),
     )
-    return timeline.rows.select(
-        "file_name",
-        "received_at",
+    numbered = lines.with_running(
+        void_flips=Running.max(F.when(F.col("settles"), flips), "before")
+    ).with_running(
+        begun=Running.sum(begins.cast("int")), record_at=Running.max(F.when(begins, F.col("at")))
+    )
+    return numbered.rows.select(
+        "file_id",
         "line",
-        at.alias("at"),
+        "at",
+        "end",
         (F.col("begun") - 1).alias("record_no"),
         F.coalesce("record_at", F.lit(0)).alias("record_at"),
     )
-
-
-def _plain_path(uri: Column) -> Column:
-    """A listing and a scan spell the same location with different numbers of slashes."""
-    return F.regexp_replace(uri, r"\A(\w+):///", "$1:/")
