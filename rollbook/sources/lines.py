@@ -87,7 +87,12 @@ def read_ranges(
         F.struct("byte_start", "byte_end", "file_name").alias("range"),
     )
     lines = file_lines(spark, path).rows.select("file_id", "at", "end", "line")
-    both = lines.unionByName(wanted, allowMissingColumns=True)
+    # The reader finds no line in a file that holds nothing but a byte order mark.
+    marks = listed_files(spark, path).where(F.col("length") == _MARK_BYTES)
+    marks = marks.where(F.col("content").cast("string") == BYTE_ORDER_MARK).select(
+        file_id(file_name()), F.lit(0), "length", F.lit(BYTE_ORDER_MARK)
+    )
+    both = lines.union(marks).unionByName(wanted, allowMissingColumns=True)
     in_blocks = both.withColumn("block", F.expr(f"`at` div {piece_bytes:d}"))
     # A range has no end here, and so sorts before its first line.
     placed = Timeline.of_blocks(in_blocks, "file_id", ["at", "end"], split=True).with_running(

@@ -11,13 +11,15 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from rollbook.deliveries import checks, consolidation, loading, records
+from rollbook.deliveries import cells, checks, consolidation, loading, records
 from rollbook.deliveries import equivalent_sql as sql
 from rollbook.errors import ValidationError
 from rollbook.schemas import DOWNSTREAM
 from rollbook.sources import csv_files
+from rollbook.sources.lines import read_ranges
 from rollbook.sources.stored import StoredTable
 from rollbook.sources.tables import Tables
+from rollbook.workspace import materialize
 from tests.awkward import awkward_tables
 from tests.compare import assert_matches, each_job, rows_of
 from tests.tables import at, csv_text, record, write_tables
@@ -104,7 +106,7 @@ def test_large_files_give_the_same_records_in_pieces(spark, tmp_path, monkeypatc
 
 def test_a_record_without_end_does_not_stop_the_other_files(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(csv_files, "_PIECE_BYTES", 700)
-    monkeypatch.setattr(csv_files, "_LONGEST_RECORD", 2000)
+    monkeypatch.setattr(csv_files, "LONGEST_RECORD", 2000)
     (tmp_path / "good.csv").write_text(csv_text(*[record()] * 90))
     (tmp_path / "stray.csv").write_text(csv_text() + '"' + csv_text(*[record()] * 90))
     judged = records.judged_records(csv_files.read_deliveries(spark, str(tmp_path)))
@@ -130,7 +132,7 @@ def test_stray_quotes_are_read_alike_at_every_size(spark, tmp_path, monkeypatch)
 
 def test_a_record_without_end_spares_the_records_before_it(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(csv_files, "_PIECE_BYTES", 700)
-    monkeypatch.setattr(csv_files, "_LONGEST_RECORD", 2000)
+    monkeypatch.setattr(csv_files, "LONGEST_RECORD", 2000)
     # Made up for the test: a quote that is never closed, after three good records.
     good = csv_text(*[record()] * 3)
     (tmp_path / "stray.csv").write_text(good + '"' + csv_text(*[record()] * 90), newline="")
@@ -138,6 +140,45 @@ def test_a_record_without_end_spares_the_records_before_it(spark, tmp_path, monk
     assert dict(pieces.select("skipped", "csv_text").collect()) == {0: good, 3: None}
 
 
+def test_a_record_without_end_is_rejected_with_its_range_of_bytes(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(csv_files, "_PIECE_BYTES", 700)
+    monkeypatch.setattr(csv_files, "LONGEST_RECORD", 2000)
+    # Made up for the test: a quote that is never closed, in a file without a last line feed.
+    good, endless = f"\ufeff{csv_text(record())}".encode(), b'"' + b"on\nand on" * 900
+    file = tmp_path / "stray.csv"
+    file.write_bytes(good + endless)
+    staging = StoredTable(spark, tmp_path / "staging", DOWNSTREAM)
+    rejects = StoredTable(spark, tmp_path / "rejects", loading.REJECTS)
+
+    assert loading.import_path(spark, str(file), staging, rejects).loaded_records == 1
+
+    assert read_ranges(spark, str(file), rejects.read()).select("content").collect() == [(endless,)]
+    with pytest.raises(ValidationError, match=f"bytes {len(good)} to {len(good + endless)}"):
+        checks.validate_files(spark, str(file))
+
+
+def test_many_tasks_parse_one_cell_into_the_same_records(spark, tmp_path, monkeypatch):
+    # Made up for the test: random jumbles of CSV syntax, and files with next to nothing in them.
+    dice, marks = random.Random(0), "\ufeff" * 2
+    syntax = ['"', '"', ",", "é", "🙂", "\n", "\r", "\r\n", "\ufeff"]
+    texts = ["".join(dice.choices(syntax, k=600)) for _ in range(30)]
+    texts += ["\n" * 300, "\n" * 300 + csv_text(), marks + csv_text(record()), '"' + "a\n" * 200, ""]
+    texts += [csv_text(*[record(activity_id=n, details='a\n"b",' * n) for n in range(60)])]
+    files = [(n, "office", "name", at("2024-01-01"), text) for n, text in enumerate(texts)]
+    whole = Tables.of(spark, write_tables(tmp_path, export_file=files))
+    jobs = (records.delivered_records, checks.csv_validation, loading.csv_import)
+    expected = [rows_of(job(spark, whole)) for job in jobs]
+    drift = checks.export_drift_audit(spark, whole)
+
+    pieces = materialize(cells.in_pieces(whole["export_file"], chunk_bytes=61))
+
+    last = pieces.where(F.col("file_id") == len(texts) - 1)
+    assert last.count() > 50 and last.select(F.spark_partition_id()).distinct().count() > 1
+    assert [rows_of(job(spark, whole.replacing(export_file=pieces))) for job in jobs] == expected
+    monkeypatch.setattr(cells, "CHUNK_BYTES", 500)
+    assert rows_of(checks.export_drift_audit(spark, whole)) == rows_of(drift)
+
+
 def test_import_sets_rejects_aside_with_reasons(spark, tmp_path):
     faulty = {
         "too_few_fields": record()[1:],
