@@ -58,7 +58,11 @@ class Screening:
         return fitted
 
     def report(self, docs: DataFrame, classifier: Classifier) -> DataFrame:
-        """Per row: ``doc_id``, ``held_out``, ``score`` and ``predicted``."""
+        """Per row: ``doc_id``, ``held_out``, and ``score`` and ``predicted`` of its whole text.
+
+        A null text scores as the empty one. Rows with a repeated id are each scored, and so are
+        those with a null id, for which ``held_out`` is null. No documents give no rows.
+        """
         scored = in_parallel(ids_and_texts(docs)).select(
             "doc_id",
             self.held_out().alias("held_out"),

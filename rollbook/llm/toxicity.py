@@ -1,58 +1,58 @@
 """A toxicity classifier: logistic regression on character n-grams scaled by naive Bayes.
 
-A feature counts an n-gram's first few occurrences, so one insult weighs as much in a book as in a
-line. It is multiplied by the n-gram's log-count ratio between toxic and clean texts (Wang and
-Manning, "Baselines and Bigrams", 2012). N-grams lie within words, and ignore case and punctuation.
+A feature is the logarithm of one plus an n-gram's count, so one insult weighs as much in a book as
+in a line. It is multiplied by the n-gram's log-count ratio between toxic and clean texts (Wang and
+Manning, "Baselines and Bigrams", 2012). Every n-gram of the examples is a feature, and may speak
+for either class. N-grams lie within words of any script, and ignore case and punctuation.
 """
 
 from __future__ import annotations
 
 import sys
-from collections.abc import Iterator, Sequence
+import unicodedata
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import cache, cached_property, partial
+from itertools import islice
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from rollbook.llm.batches import Batches, map_batches, offsets_of, run_starts, text_slices
+from rollbook.llm.batches import Batches, map_batches, run_starts
 from rollbook.llm.characters import BLANK, ngram_hashes, stretches
 from rollbook.llm.supervision import examples, from_npz, logistic, probability, to_npz
-from rollbook.workspace import materialize_measuring
 
-_COUNTED_BYTES = 1 << 20
 _SIEVE_BITS = 20
 _CERTAIN = 10.0
 _BIAS_SHRINKAGE = 0.1
-# Further occurrences of an n-gram in the same text add nothing.
-_MAX_COUNT = 4
+_EXAMPLES_PER_BLOCK = 256
+# The regression works on a set of features that starts at this size and doubles while it has to.
+_FIRST_WORKING_SET = 512
+_SWEEPS = 5
 
 
 @dataclass(frozen=True)
 class ToxicitySettings:
     """The model's shape and how it is fitted.
 
-    Fitting sees at most ``examples_per_class`` labelled texts of each class. All their n-grams are
-    counted; the ``max_features`` that set toxic texts apart most clearly enter the regression.
-    Both classes weigh the same in it. ``sparsity`` is its L1 penalty and ``shrinkage`` its L2.
+    Fitting sees at most ``examples_per_class`` labelled texts of each class. It takes no more of a
+    class once their distinct n-grams add up to ``ngrams_per_class``, which bounds its memory. Both
+    classes weigh the same. ``sparsity`` is the regression's L1 penalty and ``shrinkage`` its L2.
     """
 
-    ngram_lengths: tuple[int, ...] = (4, 5, 6, 7, 8)
+    ngram_lengths: tuple[int, ...] = (2, 3, 4, 5, 6, 7)
     examples_per_class: int = 8_000
-    max_features: int = 4_000
-    min_ratio: float = 1.0
+    ngrams_per_class: int = 8_000_000
     smoothing: float = 1.0
     sparsity: float = 2.0
     shrinkage: float = 10.0
-    iterations: int = 20
 
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """Chosen n-grams by their 64-bit hashes, sorted. An n-gram's place is its feature number."""
+    """N-grams by their 64-bit hashes, sorted. An n-gram's place is its feature number."""
 
     lengths: tuple[int, ...]
     hashes: np.ndarray
@@ -63,52 +63,51 @@ class Vocabulary:
         sieve[self.hashes >> (64 - _SIEVE_BITS)] = True
         return sieve
 
-    def find(self, texts: Sequence[str | None]) -> tuple[np.ndarray, np.ndarray]:
-        """A text's number and a feature for every occurrence that counts, in order."""
+    def find(self, texts: Sequence[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """A text's number, a feature and how often it occurs there, for each that does."""
         pairs = [np.zeros(0, np.int64)]
         for owners, hashes, fits in _ngrams(texts, self.lengths):
             likely = self._sieve.take((hashes >> (64 - _SIEVE_BITS)).view(np.int64))
             at = np.flatnonzero(likely & fits)
             features = np.searchsorted(self.hashes, hashes[at], "right") - 1
             known = self.hashes[features] == hashes[at]
-            pairs.append(_counted(owners[at][known].astype(np.int64) << 32 | features[known]))
-        return np.divmod(_counted(np.concatenate(pairs)), 1 << 32)
+            pairs.append(owners[at][known].astype(np.int64) << 32 | features[known])
+        distinct, counts = np.unique(np.concatenate(pairs), return_counts=True)
+        return *np.divmod(distinct, 1 << 32), counts
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Per n-gram, its learned weight times its log-count ratio.
-
-    Long texts hold more suspicious n-grams by chance, so the bias has a slope in the length.
-    """
+    """The n-grams whose learned weight is not zero, with that and their log-count ratio."""
 
     vocabulary: Vocabulary
     weights: np.ndarray
+    ratios: np.ndarray
     bias: float
-    length_slope: float = 0.0
 
     def score(self, spark: SparkSession, text: Column | str = "text") -> Column:
         """The probability that each whole text is toxic. A null text scores as the empty one."""
         return probability(spark, self.log_odds, text)
 
     def log_odds(self, texts: Sequence[str | None]) -> np.ndarray:
-        owners, features = self.vocabulary.find(texts)
-        evidence = np.bincount(owners, self.weights[features], len(texts))
-        return evidence + self.bias + self.length_slope * _extent(texts)
+        owners, features, counts = self.vocabulary.find(texts)
+        terms = self.weights[features] * self.ratios[features] * _damped(counts)
+        return np.bincount(owners, terms, len(texts)) + self.bias
 
     def to_bytes(self) -> bytes:
         return to_npz(
             lengths=self.vocabulary.lengths,
             hashes=self.vocabulary.hashes,
             weights=self.weights,
-            line=[self.bias, self.length_slope],
+            ratios=self.ratios,
+            bias=self.bias,
         )
 
     @classmethod
     def from_bytes(cls, content: bytes) -> ToxicityModel:
         stored = from_npz(content)
         vocabulary = Vocabulary(tuple(stored["lengths"].tolist()), stored["hashes"])
-        return cls(vocabulary, stored["weights"], *stored["line"].tolist())
+        return cls(vocabulary, stored["weights"], stored["ratios"], stored["bias"].item())
 
 
 def fit_toxicity(
@@ -116,130 +115,170 @@ def fit_toxicity(
 ) -> ToxicityModel:
     """Learn from the ``text`` of the documents whose ``doc_id`` has a ``label`` of 0 or 1.
 
-    Spark counts the n-grams and finds the chosen ones in the examples; only those feature numbers
-    are collected. Unless both classes have examples there is nothing to tell apart, and every text
-    gets the same score: near 1 if all examples are toxic, and otherwise near 0.
+    One task fits the bounded sample, in an order that does not depend on the partitioning. Unless
+    both classes have examples there is nothing to tell apart, and every text gets the same score:
+    near 1 if all examples are toxic, and otherwise near 0.
     """
-    cores = docs.sparkSession.sparkContext.defaultParallelism
-    sample, found = materialize_measuring(
-        examples(docs, labels, settings.examples_per_class).repartition(cores),
-        toxic=F.count_if(F.col("label") == 1),
-        clean=F.count_if(F.col("label") == 0),
-    )
-    if not found["toxic"] or not found["clean"]:
+    sample = examples(docs, labels, settings.examples_per_class)
+    in_order = sample.repartition(1).sortWithinPartitions("draw")
+    fitted = map_batches(in_order, partial(_fit, settings), "model binary").collect()
+    return ToxicityModel.from_bytes(fitted[0].model) if fitted else learn([], settings)
+
+
+def learn(labelled: Iterable[tuple[str, int]], settings: ToxicitySettings) -> ToxicityModel:
+    """Fit on whole texts with their labels, as far as ``ngrams_per_class`` admits them."""
+    design = _Design(_admitted(labelled, settings))
+    if len(classes := set(design.labels.tolist())) < 2:
         nothing = Vocabulary(settings.ngram_lengths, np.zeros(0, np.uint64))
-        return ToxicityModel(nothing, np.zeros(0), _CERTAIN if found["toxic"] else -_CERTAIN)
+        bias = _CERTAIN if 1 in classes else -_CERTAIN
+        return ToxicityModel(nothing, np.zeros(0), np.zeros(0), bias)
 
-    vocabulary, ratios = _telling_ngrams(sample, found["toxic"], found["clean"], settings)
-    schema = "draw long, label int, extent double, features array<int>"
-    design = map_batches(sample, partial(_describe, vocabulary), schema).toArrow().sort_by("draw")
-    weights, bias, slope = _regress(design, ratios, settings)
-    used = weights != 0
-    vocabulary = Vocabulary(settings.ngram_lengths, vocabulary.hashes[used])
-    return ToxicityModel(vocabulary, (weights * ratios)[used], bias, slope)
-
-
-def _telling_ngrams(
-    sample: DataFrame, toxic: int, clean: int, settings: ToxicitySettings
-) -> tuple[Vocabulary, np.ndarray]:
-    """The n-grams that speak most for toxicity, and their log-count ratios."""
-    sums = ("toxic", "clean", "toxic_texts")
-    schema = ", ".join(f"{name} long" for name in ("ngram", *sums))
-    counted = map_batches(sample, partial(_count, settings.ngram_lengths), schema)
-    counts = counted.groupBy("ngram").agg(*[F.sum(name).alias(name) for name in sums])
+    sizes = np.bincount(design.labels)
     # The same share is added on both sides, so that an n-gram nobody has seen has a ratio of 0.
-    unseen = settings.smoothing / max(toxic, clean)
-    ratio = F.log((F.col("toxic") / toxic + unseen) / (F.col("clean") / clean + unseen))
-    best = (
-        counts.withColumn("ratio", ratio)
-        .where((F.col("ratio") >= settings.min_ratio) & (F.col("toxic_texts") >= min(toxic, 2)))
-        .orderBy((F.col("toxic_texts") * F.col("ratio")).desc(), "ngram")
-        .limit(settings.max_features)
-        .toArrow()
+    clean, toxic = (
+        design.sums(design.labels == label) / sizes[label] + settings.smoothing / sizes.max()
+        for label in (0, 1)
     )
-    hashes = best["ngram"].to_numpy().view(np.uint64)
-    order = np.argsort(hashes)
-    return Vocabulary(settings.ngram_lengths, hashes[order]), best["ratio"].to_numpy()[order]
-
-
-def _count(lengths: tuple[int, ...], batches: Batches) -> Batches:
-    """Per slice of the examples, each n-gram's occurrences by class and its toxic texts."""
-    for batch in text_slices(batches, _COUNTED_BYTES):
-        held = [_counted_ngrams(text, lengths) for text in batch["text"].to_pylist()]
-        is_toxic = np.repeat(batch["label"].to_numpy() == 1, [len(each) for each in held])
-        is_first = np.concatenate([run_starts(each) for each in held])
-        held = np.concatenate(held).view(np.int64)
-        ngrams, total = np.unique(held, return_counts=True)
-        toxic, texts = (
-            np.diff(np.searchsorted(np.sort(held[chosen]), ngrams, "right"), prepend=0)
-            for chosen in (is_toxic, is_toxic & is_first)
-        )
-        yield pa.record_batch(
-            {"ngram": ngrams, "toxic": toxic, "clean": total - toxic, "toxic_texts": texts}
-        )
+    ratios = np.log(toxic / clean)
+    weights, bias = _Regression(design, ratios, settings).solve()
+    used = weights != 0
+    vocabulary = Vocabulary(settings.ngram_lengths, design.hashes[used])
+    return ToxicityModel(vocabulary, weights[used], ratios[used], bias)
+
+
+def _fit(settings: ToxicitySettings, batches: Batches) -> Batches:
+    rows = (row for batch in batches for row in zip(batch["text"], batch["label"]))
+    model = learn(((text.as_py(), label.as_py()) for text, label in rows), settings)
+    yield pa.record_batch({"model": [model.to_bytes()]})
 
 
-def _describe(vocabulary: Vocabulary, batches: Batches) -> Batches:
-    for batch in text_slices(batches, _COUNTED_BYTES):
-        texts = batch["text"].to_pylist()
-        owners, features = vocabulary.find(texts)
-        offsets = offsets_of(np.bincount(owners, minlength=len(texts)))
-        lists = pa.ListArray.from_arrays(offsets, features.astype(np.int32))
-        columns = [batch["draw"], batch["label"], pa.array(_extent(texts)), lists]
-        yield pa.record_batch(columns, ["draw", "label", "extent", "features"])
-
-
-def _regress(
-    design: pa.Table, ratios: np.ndarray, settings: ToxicitySettings
-) -> tuple[np.ndarray, float, float]:
-    """Logistic regression with non-negative weights, by damped Newton steps on one at a time."""
-    labels, extents = design["label"].to_numpy(), design["extent"].to_numpy()
-    balance = (np.bincount(labels).max() / np.bincount(labels))[labels]
-    lists = design["features"].combine_chunks()
-    features, rows = lists.flatten().to_numpy(), pc.list_parent_indices(lists).to_numpy()
-    ends = np.cumsum(np.bincount(features, minlength=len(ratios)))
-    by_feature = np.split(rows[np.argsort(features)], ends[:-1])
-    columns = [np.unique(holders, return_counts=True) for holders in by_feature]
-    base = np.column_stack([np.ones(len(labels)), extents])
-    weights, line, margins = np.zeros(len(ratios)), np.zeros(2), np.zeros(len(labels))
-
-    def derivatives(some: np.ndarray | slice = slice(None)) -> tuple[np.ndarray, np.ndarray]:
-        chance = logistic(margins[some])
-        return balance[some] * (labels[some] - chance), balance[some] * chance * (1 - chance)
-
-    for _ in range(settings.iterations):
-        slopes, bends = derivatives()
-        curvature = base.T @ (base * bends[:, None]) + _BIAS_SHRINKAGE * np.eye(2)
-        step = np.linalg.solve(curvature, base.T @ slopes - _BIAS_SHRINKAGE * line)
-        step /= max(np.abs(step).max(), 1)
-        line += step
-        margins += base @ step
-        pull = ratios * np.bincount(features, derivatives()[0][rows], len(ratios))
-        active = np.flatnonzero((weights > 0) | (pull > settings.sparsity))
-        for feature in active[np.argsort(-pull[active], kind="stable")]:
-            (holders, counts), ratio, weight = columns[feature], ratios[feature], weights[feature]
-            values, (slopes, bends) = counts * ratio, derivatives(holders)
-            slope = values @ slopes - settings.shrinkage * weight - settings.sparsity
-            bend = values**2 @ bends + settings.shrinkage
-            change = min(max(slope / bend, -weight, -1 / ratio), 1 / ratio)
-            weights[feature] += change
-            margins[holders] += change * values
-    return weights, float(line[0]), float(line[1])
-
-
-def _extent(texts: Sequence[str | None]) -> np.ndarray:
-    return np.log1p(np.array([len(text or "") for text in texts]) / 1000)
-
-
-def _counted_ngrams(text: str, lengths: tuple[int, ...]) -> np.ndarray:
-    return _counted(np.concatenate([hashes[fits] for _, hashes, fits in _ngrams([text], lengths)]))
-
-
-def _counted(values: np.ndarray) -> np.ndarray:
-    """The values in order, each at most ``_MAX_COUNT`` times."""
-    values = np.sort(values)
-    later = values[_MAX_COUNT:]
-    return np.concatenate([values[:_MAX_COUNT], later[later != values[: len(later)]]])
+class _Example(NamedTuple):
+    label: int
+    hashes: np.ndarray
+    counts: np.ndarray
+
+
+class _Block(NamedTuple):
+    """The entries of some examples, end to end. Example ``rows[i]`` has ``sizes[i]`` of them."""
+
+    rows: np.ndarray
+    sizes: np.ndarray
+    features: np.ndarray
+    counts: np.ndarray
+
+
+def _admitted(
+    labelled: Iterable[tuple[str, int]], settings: ToxicitySettings
+) -> Iterator[_Example]:
+    held = [0, 0]
+    for text, label in labelled:
+        if held[label] < settings.ngrams_per_class:
+            found = [hashes[fits] for _, hashes, fits in _ngrams([text], settings.ngram_lengths)]
+            hashes, counts = np.unique(np.concatenate(found), return_counts=True)
+            held[label] += len(hashes)
+            yield _Example(label, hashes, counts)
+
+
+class _Design:
+    """The sparse matrix of examples by features. ``hashes`` names the features."""
+
+    def __init__(self, sample: Iterator[_Example]) -> None:
+        labels, vocabularies, self.blocks = [], [], []
+        while some := list(islice(sample, _EXAMPLES_PER_BLOCK)):
+            own_labels, hashes, counts = zip(*some)
+            vocabulary, places = np.unique(np.concatenate(hashes), return_inverse=True)
+            rows, counts = len(labels) + np.arange(len(some)), np.concatenate(counts)
+            narrow = counts.astype(np.min_scalar_type(counts.max(initial=0)))
+            sizes = np.array([len(each) for each in hashes])
+            self.blocks.append(_Block(rows, sizes, places.astype(np.int32), narrow))
+            vocabularies.append(vocabulary)
+            labels += own_labels
+        self.labels = np.array(labels, int)
+        merged = np.concatenate([np.zeros(0, np.uint64), *vocabularies])
+        merged.sort()
+        self.hashes = merged[run_starts(merged)]
+        for block, vocabulary in zip(self.blocks, vocabularies):
+            block.features[:] = np.searchsorted(self.hashes, vocabulary)[block.features]
+
+    def sums(self, factors: np.ndarray) -> np.ndarray:
+        """Per feature, the sum of its values, each multiplied by its example's factor."""
+        totals = np.zeros(len(self.hashes))
+        for block in self.blocks:
+            terms = np.repeat(factors[block.rows], block.sizes) * _damped(block.counts)
+            np.add.at(totals, block.features, terms)
+        return totals
+
+    def columns(self, chosen: np.ndarray) -> dict[int, tuple[np.ndarray, np.ndarray]]:
+        """Per chosen feature, the examples that have it and its values there."""
+        wanted = np.zeros(len(self.hashes), bool)
+        wanted[chosen] = True
+        entries = [
+            (block.features[at], np.repeat(block.rows, block.sizes)[at], block.counts[at])
+            for block in self.blocks
+            for at in [np.flatnonzero(wanted.take(block.features))]
+        ]
+        features, rows, counts = map(np.concatenate, zip(*entries))
+        order = np.argsort(features, kind="stable")
+        runs = np.split(order, np.flatnonzero(run_starts(features[order]))[1:])
+        return {int(features[run[0]]): (rows[run], _damped(counts[run])) for run in runs}
+
+
+class _Regression:
+    """Logistic regression by damped Newton steps on one weight at a time.
+
+    The L1 penalty leaves most weights at zero, so the steps go only over a working set. After each
+    few sweeps, all features are checked, and those that pull hardest away from zero join the set.
+    That ends when none outside it pulls harder than the penalty.
+    """
+
+    def __init__(self, design: _Design, ratios: np.ndarray, settings: ToxicitySettings) -> None:
+        self.design, self.ratios, self.settings = design, ratios, settings
+        sizes = np.bincount(design.labels)
+        self.balance = (sizes.max() / sizes)[design.labels]
+        self.weights, self.bias = np.zeros(len(ratios)), 0.0
+        self.margins = np.zeros(len(design.labels))
+
+    def solve(self) -> tuple[np.ndarray, float]:
+        """The weight of each feature, and the bias."""
+        working: dict[int, tuple[np.ndarray, np.ndarray]] = {}
+        while True:
+            for _ in range(_SWEEPS):
+                self._step_bias()
+                for feature, (holders, values) in working.items():
+                    self._step(feature, holders, values * self.ratios[feature])
+            pull = np.abs(self.ratios * self.design.sums(self._derivatives(slice(None))[0]))
+            pull[list(working)] = 0
+            waiting = np.flatnonzero(pull > self.settings.sparsity)
+            if not len(waiting):
+                return self.weights, self.bias
+            waiting = waiting[np.argsort(-pull[waiting], kind="stable")]
+            joining = waiting[: max(len(working), _FIRST_WORKING_SET)]
+            columns = self.design.columns(joining)
+            working |= {feature: columns[feature] for feature in joining.tolist()}
+
+    def _derivatives(self, some: np.ndarray | slice) -> tuple[np.ndarray, np.ndarray]:
+        chance, balance = logistic(self.margins[some]), self.balance[some]
+        return balance * (self.design.labels[some] - chance), balance * chance * (1 - chance)
+
+    def _step_bias(self) -> None:
+        slope, bend = map(np.sum, self._derivatives(slice(None)))
+        step = min(max((slope - _BIAS_SHRINKAGE * self.bias) / (bend + _BIAS_SHRINKAGE), -1), 1)
+        self.bias += float(step)
+        self.margins += step
+
+    def _step(self, feature: int, holders: np.ndarray, values: np.ndarray) -> None:
+        weight, (slopes, bends) = self.weights[feature], self._derivatives(holders)
+        bend = values**2 @ bends + self.settings.shrinkage
+        aim = weight * bend + values @ slopes - self.settings.shrinkage * weight
+        best = np.sign(aim) * max(abs(aim) - self.settings.sparsity, 0) / bend
+        if best != weight:
+            reach = 1 / abs(self.ratios[feature])
+            self.weights[feature] = min(max(best, weight - reach), weight + reach)
+            self.margins[holders] += (self.weights[feature] - weight) * values
+
+
+def _damped(counts: np.ndarray) -> np.ndarray:
+    return np.log2(counts + 1.0)
 
 
 def _ngrams(
@@ -249,14 +288,16 @@ def _ngrams(
     for stretch in stretches([text and text.lower() for text in texts]):
         codes = _blanked().take(stretch.codes)
         blanks = np.append(np.flatnonzero(codes == BLANK), len(codes))
-        next_blank = np.repeat(blanks, np.diff(blanks, prepend=0))
-        room = np.minimum(stretch.room, next_blank - np.arange(len(codes)) + 1)
+        to_blank = np.repeat(blanks, np.diff(blanks, prepend=0)) - np.arange(len(codes))
+        room = np.minimum(stretch.room, to_blank + 1)
+        room[(codes == BLANK) & (to_blank == 1)] = 0
         for hashes, fits in ngram_hashes(codes, room, lengths):
             yield stretch.owners, hashes, fits
 
 
 @cache
 def _blanked() -> np.ndarray:
-    """For each code point: itself if it is a letter or a digit, and otherwise a blank."""
+    """For each code point: itself if it is a letter, a mark or a digit, and otherwise a blank."""
     codes = np.arange(sys.maxunicode + 1, dtype="<u4")
-    return np.where(np.char.isalnum(codes.view("<U1")), codes, BLANK)
+    in_words = (unicodedata.category(chr(code))[0] in "LMN" for code in range(len(codes)))
+    return np.where(np.fromiter(in_words, bool, len(codes)), codes, BLANK)

@@ -32,6 +32,14 @@ def prose(dice: random.Random, words: int) -> str:
     return " ".join("".join(dice.choices(syllables, k=dice.randint(1, 4))) for _ in range(words))
 
 
+def scrambled(number: int) -> int:
+    """SplitMix64's mixing of the lowest 64 bits, in plain integers."""
+    number %= 2**64
+    number = (number ^ number >> 30) * 0xBF58476D1CE4E5B9 % 2**64
+    number = (number ^ number >> 27) * 0x94D049BB133111EB % 2**64
+    return number ^ number >> 31
+
+
 def table(spark: SparkSession, rows: Iterable[tuple], schema: str, files: int = 3) -> DataFrame:
     """The rows as a stored table that also has columns with clashing names."""
     frame = spark.createDataFrame(list(rows), schema).coalesce(files)

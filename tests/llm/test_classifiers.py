@@ -2,11 +2,17 @@
 
 from __future__ import annotations
 
+import math
 import random
+import string
 import zlib
+from collections import Counter
+from functools import reduce
+from itertools import pairwise
 
 import numpy as np
 import pytest
+import regex
 
 from rollbook.errors import RollbookError
 from rollbook.llm import jobs
@@ -14,8 +20,8 @@ from rollbook.llm.characters import ngram_hashes, stretches
 from rollbook.llm.corpus import read_table
 from rollbook.llm.quality import fit_quality
 from rollbook.llm.supervision import examples
-from rollbook.llm.toxicity import fit_toxicity
-from tests.llm.corpus import documents, odd_rows, prose, table
+from rollbook.llm.toxicity import ToxicitySettings, fit_toxicity, learn
+from tests.llm.corpus import ODD_TEXTS, documents, odd_rows, prose, scrambled, table
 
 INSULTS = ["dolt", "numpty", "wazzock"]
 
@@ -73,6 +79,90 @@ def test_an_insult_is_found_anywhere_in_a_long_text_and_in_any_case(spark):
     assert max(found[:2]) < 0.5 < min(found[2:])
 
 
+def ngram_hash(ngram):
+    return reduce(lambda h, letter: (h + ord(letter) + 1) * 0x9E3779B97F4A7C15 % 2**64, ngram, 0)
+
+
+def ngrams_of(text, lengths):
+    return [text[at : at + n] for n in lengths for at in range(len(text) - n + 1)]
+
+
+def test_quality_scores_are_the_softmax_of_the_mean_vector(spark):
+    dice = random.Random(0)
+    texts = [prose(dice, 60) if n % 2 else junk(dice) for n in range(40)]
+    model, texts = fit_quality(*labelled(spark, texts)), [*texts[:4], *ODD_TEXTS]
+
+    def expected(text):
+        words = [
+            scrambled(sum(scrambled(at << 32 | ord(letter)) for at, letter in enumerate(word)))
+            for word in regex.findall(r"[^\x00-\x20]+", text)
+        ]
+        hashes = [*words, *((second - first) % 2**64 for first, second in pairwise(words))]
+        hashes += map(ngram_hash, ngrams_of(f" {text} ", model.settings.ngram_lengths))
+        buckets = [1, *(each >> 64 - model.settings.bucket_bits for each in hashes)]
+        poor, good = model.vectors[buckets].mean(axis=0, dtype=float) @ model.output + model.bias
+        return 1 / (1 + math.exp(poor - good))
+
+    assert scores(spark, model, texts) == pytest.approx([expected(t or "") for t in texts], rel=1e-3)
+
+
+def test_toxicity_ratios_and_scores_match_brute_force(spark):
+    def values(text):
+        words = regex.findall(r"[\p{L}\p{M}\p{N}]+", (text or "").lower())
+        held = [ngram for word in words for ngram in ngrams_of(f" {word} ", model.vocabulary.lengths)]
+        return Counter({ngram_hash(g): math.log2(1 + n) for g, n in Counter(held).items()})
+
+    dice = random.Random(0)
+    texts = [f"{prose(dice, 9)}, {' DOLT!' * (n % 4) if n % 2 else 'kind'}" for n in range(61)]
+    model = fit_toxicity(*labelled(spark, texts))
+
+    clean, toxic = (sum(map(values, texts[label::2]), Counter()) for label in (0, 1))
+    hashes = model.vocabulary.hashes.tolist()
+    ratios = [math.log((toxic[h] / 30 + 1 / 31) / (clean[h] / 31 + 1 / 31)) for h in hashes]
+    assert model.ratios == pytest.approx(ratios) and min(ratios) < 0 < max(ratios)
+    texts = [*texts[:8], *ODD_TEXTS]
+    margins = [
+        model.bias + sum(w * r * held[h] for h, w, r in zip(hashes, model.weights, ratios))
+        for held in map(values, texts)
+    ]
+    assert scores(spark, model, texts) == pytest.approx([1 / (1 + math.exp(-m)) for m in margins])
+
+
+def many_insults(dice, number):
+    insult = random.Random(number // 2 % 400).choices(string.ascii_lowercase, k=7)
+    return f"{prose(dice, 12)} {''.join(insult) * (number % 2)}"
+
+
+def harmless_in_context(dice, number):
+    return f"{prose(dice, 12)} kill {'process' * (1 - number % 2)}"
+
+
+def combining_vowels(dice, number):
+    words = ["".join(dice.choices(["का", "कि", "नी", "टो", "ला", "पे"], k=2)) for _ in range(12)]
+    return " ".join([*words, "टिलूपो" * (number % 2)])
+
+
+def without_blanks(dice, number):
+    first, last = ("".join(dice.choices("天地山水木火石花", k=12)) for _ in range(2))
+    return first + "笨瓜" * (number % 2) + last
+
+
+@pytest.mark.parametrize(
+    "write, size",
+    [
+        (many_insults, 16_000),
+        (harmless_in_context, 400),
+        (combining_vowels, 400),
+        (without_blanks, 400),
+    ],
+)
+def test_no_kind_of_evidence_is_lost(write, size):
+    dice = random.Random(0)
+    model = learn([(write(dice, n), n % 2) for n in range(size)], ToxicitySettings())
+    flagged = model.log_odds([write(dice, n) for n in range(800)]) >= 0
+    assert flagged[1::2].mean() > 0.99 and flagged[::2].mean() < 0.01
+
+
 @pytest.mark.parametrize("screening", [jobs.QUALITY, jobs.TOXICITY], ids=lambda each: each.label)
 def test_every_odd_row_is_scored_by_its_text_and_not_by_held_out_labels(spark, screening):
     rows = odd_rows()
@@ -106,6 +196,7 @@ def test_with_one_class_or_none_all_texts_score_alike(spark, fit, label, expecte
         documents(spark, [(1, "text")]), table(spark, [(1, label)], "doc_id long, label int")
     )
     assert scores(spark, model, ["text", "other", None]) == pytest.approx([expected] * 3, abs=1e-3)
+    assert jobs.QUALITY.report(documents(spark, []), model).collect() == []
 
 
 @pytest.mark.parametrize("job", [jobs.quality_scores, jobs.toxicity_scores])
