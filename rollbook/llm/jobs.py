@@ -181,12 +181,14 @@ def training_shards(
 ) -> DataFrame:
     """Pack all documents, write the sequences as shuffled shards, and return the shards' index.
 
-    Without ``output`` the shards go into scratch space, and last as long as the application.
+    The same documents and key always give the same bytes. A null or empty text is its end id, and
+    every row is packed. Without ``output`` the shards last only as long as the application.
     """
     tokenizer = Tokenizer.load(tokenizer_path(VOCABULARY, tokenizers), END_OF_TEXT)
-    sequences = pack(read_table(spark, folder, "documents"), tokenizer, SEQUENCE_LENGTH)
+    docs = read_table(spark, folder, "documents")
+    sequences = pack(docs, tokenizer, SEQUENCE_LENGTH, reproducible=True)
     return write_shards(
-        sequences.select("ids", F.col("pieces.doc_id").alias("doc_ids")),
+        sequences.select("sequence_id", "ids", F.col("pieces.doc_id").alias("doc_ids")),
         output or scratch_path(spark, "shards"),
         key,
         ShardLayout(SEQUENCE_LENGTH, tokenizer.dtype, tokenizer.end_id),

@@ -3,12 +3,13 @@
 The packer keeps, for every fill level, the number of unfinished sequences at that level. A document
 goes where the sum of the squares of those numbers comes out smallest, which keeps gaps of all sizes
 in stock for the documents to come (Csirik et al., "On the Sum-of-Squares Algorithm for Bin
-Packing", 2006). The rule is online, so each task packs its documents as it tokenizes them, and
-nothing is shuffled.
+Packing", 2006). The rule is online, so each task packs its documents as it tokenizes them.
+Nothing is shuffled, unless the result has to be the same however the documents are stored.
 """
 
 from __future__ import annotations
 
+import math
 from collections import defaultdict, deque
 from collections.abc import Iterable, Iterator
 from functools import partial
@@ -20,10 +21,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rollbook.llm.batches import Batches, map_batches, text_slices
+from rollbook.llm.batches import Batches, groups, map_batches, text_slices
 from rollbook.llm.corpus import ids_and_texts, in_parallel
 from rollbook.llm.tokens import Tokenizer
 
+# The low bits of a sequence id count from 0 within the lot of documents that the high bits name.
+SEQUENCE_BITS = 33
+
+# Reproducible lots hold this much text, or less so that a small corpus still makes a few dozen.
+_LARGEST_LOT_BYTES, _SMALLEST_LOT_BYTES, _FEW_LOTS = 128 << 20, 2 << 20, 48
 _TOKENIZED_BYTES = 4 << 20
 _TOKENS_PER_BATCH = 1 << 20
 _PIECE_FIELDS = ("doc_id", "start", "length", "doc_tokens", "offset")
@@ -49,29 +55,36 @@ def pack(
     capacity: int = 2048,
     max_open: int = 16_384,
     fill_gaps: bool = True,
+    reproducible: bool = False,
 ) -> DataFrame:
     """One row per sequence: ``sequence_id``, ``n_tokens``, ``ids`` (bytes, unpadded), ``pieces``.
 
     A document is its ids and the end id, so a null or empty text is one token. Every row is packed,
     also one whose ``doc_id`` is null or repeated. A document longer than ``capacity`` gives full
-    sequences and a tail. Each task holds at most ``max_open`` unfinished sequences; at that number
-    and at its end it closes them all. With ``fill_gaps`` it then cuts up the emptiest to fill the
-    others, which leaves one short sequence. Without, no document that fits a sequence is ever cut.
+    sequences and a tail. At ``max_open`` unfinished sequences, and at the end of a lot of
+    documents, all are closed. With ``fill_gaps`` the emptiest are then cut up to fill the others,
+    which leaves one short sequence. Without, no document that fits a sequence is ever cut.
 
-    The same partitions give the same sequences. No documents give no sequences.
+    A lot is a partition as it arrives. If the result is to be ``reproducible``, a shuffle deals the
+    documents into lots by their content, so that files, partitions and cores change nothing.
+    No documents give no sequences.
     """
     if capacity < 1 or max_open < 1:
         raise ValueError("capacity and max_open must be positive")
+    texts = ids_and_texts(docs)
+    if reproducible:
+        lots = _in_stable_lots(texts)
+    else:
+        lots = in_parallel(texts).withColumn("lot", F.spark_partition_id())
     # A fixed order, so that a task that runs again packs as it did before, and a shuffled one, so
     # that documents stored by length do not arrive by length.
-    arriving = in_parallel(ids_and_texts(docs)).sortWithinPartitions(F.xxhash64("doc_id"), "text")
+    arriving = lots.sortWithinPartitions("lot", F.xxhash64("doc_id"), "text")
     fields = ", ".join(f"{name} long" for name in _PIECE_FIELDS)
-    sequences = map_batches(
+    return map_batches(
         arriving,
-        partial(_pack_partition, tokenizer, capacity, max_open, fill_gaps),
-        f"n_tokens long, ids binary, pieces array<struct<{fields}>>",
+        partial(_pack_lots, tokenizer, capacity, max_open, fill_gaps),
+        f"sequence_id long, n_tokens long, ids binary, pieces array<struct<{fields}>>",
     )
-    return sequences.select(F.monotonically_increasing_id().alias("sequence_id"), "*")
 
 
 def pieces_of(sequences: DataFrame, tokenizer: Tokenizer) -> DataFrame:
@@ -154,19 +167,32 @@ def packed(
     yield from packer.close(fill_gaps)
 
 
-def _pack_partition(
+def _in_stable_lots(texts: DataFrame) -> DataFrame:
+    """Add a ``lot`` that follows from a row and the total length of all texts, and from no more."""
+    size = texts.agg(F.sum(F.octet_length("text") + 1)).first()[0] or 1
+    lots = math.ceil(max(size / _LARGEST_LOT_BYTES, min(size / _SMALLEST_LOT_BYTES, _FEW_LOTS)))
+    lot = F.pmod(F.xxhash64("text", "doc_id"), F.lit(lots)).cast("int")
+    tasks = min(lots, int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    return texts.withColumn("lot", lot).repartitionById(tasks, F.col("lot") % tasks)
+
+
+def _pack_lots(
     tokenizer: Tokenizer, capacity: int, max_open: int, fill_gaps: bool, batches: Batches
 ) -> Batches:
-    sequences = packed(_documents(tokenizer, batches), capacity, max_open, fill_gaps)
-    while some := list(islice(sequences, max(_TOKENS_PER_BATCH // capacity, 1))):
-        ids = [b"".join(piece.ids.tobytes() for piece in sequence) for sequence in some]
-        yield pa.record_batch(
-            {
-                "n_tokens": [len(each) // tokenizer.width for each in ids],
-                "ids": ids,
-                "pieces": pa.array([list(_layout(sequence)) for sequence in some], _PIECES),
-            }
-        )
+    for lot, rows in groups(batches, "lot"):
+        sequences = packed(_documents(tokenizer, rows), capacity, max_open, fill_gaps)
+        first = lot << SEQUENCE_BITS
+        while some := list(islice(sequences, max(_TOKENS_PER_BATCH // capacity, 1))):
+            ids = [b"".join(piece.ids.tobytes() for piece in sequence) for sequence in some]
+            yield pa.record_batch(
+                {
+                    "sequence_id": first + np.arange(len(some)),
+                    "n_tokens": [len(each) // tokenizer.width for each in ids],
+                    "ids": ids,
+                    "pieces": pa.array([list(_layout(sequence)) for sequence in some], _PIECES),
+                }
+            )
+            first += len(some)
 
 
 def _documents(tokenizer: Tokenizer, batches: Batches) -> Iterator[Piece]:

@@ -23,13 +23,12 @@ from pyspark.sql import functions as F
 from rollbook.errors import RollbookError, WriteConflictError
 from rollbook.llm.batches import Batches, groups, map_batches, mixed, offsets_of
 from rollbook.llm.files import read_range, whole_file
+from rollbook.llm.packing import SEQUENCE_BITS
 from rollbook.sources.folders import Folder
-from rollbook.workspace import materialize
+from rollbook.workspace import materialize, short_lived_shuffles
 
 _MANIFEST = "_manifest.json"
 _FEISTEL_PASSES = 8
-# The low bits of a monotonically increasing id count the rows of a partition.
-_ROW_BITS = 33
 _READ_BYTES = 8 << 20
 
 
@@ -78,18 +77,24 @@ def write_shards(
     ``byte_offset``, ``n_tokens`` (without padding), ``crc32`` (with it) and ``doc_ids``. Every row
     gets a slot, repeated ones too; null ids are all padding, and too many ids are an error. The
     manifest appears last, also when there are no sequences. A folder that has one is refused.
+
+    The permutation starts from the order of ``sequence_id``, if the rows are all those of a
+    ``pack`` and have that column. Otherwise it starts from the order in which they arrive.
     """
     spark = sequences.sparkSession
     target = Folder(spark, folder)
     if target.holds(_MANIFEST):
         raise WriteConflictError(f"{folder} already holds shards")
-    # Stored once, so that the numbering holds when tasks run again.
+    # A monotonically increasing id has the form of a sequence id, with partitions for lots.
+    is_packed = "sequence_id" in sequences.columns
     numbered = sequences.select(
-        F.monotonically_increasing_id().alias("row"),
+        (F.col("sequence_id") if is_packed else F.monotonically_increasing_id()).alias("row"),
         "ids",
         F.col("doc_ids").cast("array<long>").alias("doc_ids"),
     )
-    staged = materialize(numbered, compression="zstd")
+    # Stored once, so that the numbering holds when tasks run again.
+    with short_lived_shuffles(spark):
+        staged = materialize(numbered, compression="zstd")
     firsts = _first_numbers(staged)
     total = int(firsts[-1])
 
@@ -125,9 +130,13 @@ def read_shards(spark: SparkSession, folder: str, first_slot: int = 0) -> DataFr
 
 
 def _first_numbers(staged: DataFrame) -> np.ndarray:
-    """How many rows lie before each partition, and how many in all. One count per task is read."""
-    counts = staged.groupBy(F.shiftright("row", _ROW_BITS).alias("part")).count().toArrow()
-    sizes = np.bincount(counts["part"].to_numpy(), counts["count"].to_numpy())
+    """How many rows lie before each lot, and how many in all. One count per lot is read."""
+    lot, place = F.shiftright("row", SEQUENCE_BITS), F.col("row") % (1 << SEQUENCE_BITS)
+    counts = staged.groupBy(lot).agg(F.count("*"), F.max(place) + 1).toArrow()
+    lots, rows, ends = (column.to_numpy() for column in counts.columns)
+    if (rows != ends).any():
+        raise ValueError("some sequence ids are missing or repeated; drop that column")
+    sizes = np.bincount(lots, rows)
     return offsets_of(sizes.astype(np.int64))
 
 
@@ -142,7 +151,7 @@ def _place(layout: ShardLayout, firsts: np.ndarray, key: str, batches: Batches)
 
     for batch in batches:
         frames = [compressed(ids.as_py() or b"") for ids in batch["ids"]]
-        part, place = np.divmod(batch["row"].to_numpy(), 1 << _ROW_BITS)
+        part, place = np.divmod(batch["row"].to_numpy(), 1 << SEQUENCE_BITS)
         slots = permuted(firsts[part] + place, int(firsts[-1]), key)
         yield pa.record_batch({"slot": slots, "ids": frames, "doc_ids": batch["doc_ids"]})
 

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import hashlib
 import random
+import struct
 import zlib
 from collections import Counter, defaultdict
 from functools import cache
@@ -16,14 +18,15 @@ from hypothesis import strategies as st
 from pyspark.errors import PythonException
 
 from rollbook.errors import RollbookError, WriteConflictError
-from rollbook.llm import jobs, tokens
+from rollbook.llm import jobs, packing, tokens
 from rollbook.llm.corpus import read_table
 from rollbook.llm.packing import Piece, SumOfSquares, packed
 from rollbook.llm.shards import ShardLayout, permuted, read_shards, write_shards
 from rollbook.llm.token_counts import document_lengths
 from rollbook.llm.tokens import Tokenizer, tokenizer_path
 from tests.compare import plan_of
-from tests.llm.corpus import ODD_TEXTS, documents, odd_rows, table
+from tests.llm.corpus import ODD_TEXTS, documents, odd_rows, prose, scrambled, table
+from tests.tables import settings as session_settings
 from tests.test_lost_executors import lose_all_shuffle_output
 
 FRAGMENTS = [*"ab Z'st\n\t\r.,!1é\u0301\u00a0\u2003\u0085Σİ漢가🙂|", "  ", "<|endoftext|>", " the"]
@@ -133,6 +136,16 @@ def test_the_permutation_is_one(size):
     assert sorted(permuted(np.arange(size), size, "key")) == list(range(size))
 
 
+def test_the_permutation_is_a_feistel_network_that_walks_its_cycles():
+    def slot(number):
+        left, right = divmod(number, 32)
+        for subkey in struct.unpack("<8Q", hashlib.shake_128(b"key").digest(64)):
+            left, right = right, left ^ scrambled(right + subkey) % 32
+        return walked if (walked := 32 * left + right) < 300 else slot(walked)
+
+    assert permuted(np.arange(300), 300, "key").tolist() == list(map(slot, range(300)))
+
+
 def test_the_permutation_mixes_and_follows_its_key():
     numbers = np.arange(20_000)
     one, other = (permuted(numbers, len(numbers), key) for key in "ab")
@@ -172,6 +185,26 @@ def test_a_failed_write_leaves_no_shards_to_read_and_an_empty_one_does(spark, tm
     assert read_shards(spark, folder).count() == 0
 
 
+def test_odd_rows_give_the_same_shards_however_they_are_stored(spark, tmp_path, monkeypatch):
+    def shards(files, partitions):
+        folder = tmp_path / str(files)
+        stored = documents(spark, dice.sample(rows, len(rows))).repartition(files)
+        stored.write.parquet(f"{folder}/documents.parquet")
+        with session_settings(spark, {"spark.sql.shuffle.partitions": partitions}):
+            index = sorted(jobs.training_shards(spark, str(folder), f"{folder}/out").collect())
+        return index, [file.read_bytes() for file in sorted(folder.glob("out/*.bin"))]
+
+    dice = random.Random(0)
+    rows = [*odd_rows(), *[(n, prose(dice, dice.randint(1, 400))) for n in range(100, 300)]]
+    monkeypatch.setattr(packing, "_SMALLEST_LOT_BYTES", 50_000)
+
+    index, content = shards(files=1, partitions="2")
+
+    assert shards(files=8, partitions="5") == (index, content)
+    tokens_in_all = sum(len(ids_of(text, match_specials=False)) for _, text in rows)
+    assert sum(entry.n_tokens for entry in index) == tokens_in_all
+
+
 def test_the_training_shards_hold_every_token_of_the_corpus(spark, small, tmp_path):
     index = sorted(jobs.training_shards(spark, small, str(tmp_path)).collect())
     slots = read_shards(spark, str(tmp_path)).collect()
