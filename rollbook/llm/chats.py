@@ -9,13 +9,14 @@ middle of another. Only hashes are shuffled for that; texts move once, to be ren
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.operators.running import Running, Timeline
 from rollbook.operators.skew import HotKeys, hot_keys, spread_join
-from rollbook.workspace import materialize, materialize_measuring
+from rollbook.workspace import materialize
 
 _LAST = 2**63 - 1
 _TURN = ["conv_id", "turn", "digest"]
@@ -36,34 +37,39 @@ class ChatTemplate:
     closing: str = "<|im_end|>"
     separator: str = "\n"
     trained_role: str = "assistant"
+    asking_role: str = "user"
+    system_role: str = "system"
 
 
 def format_chats(
-    conversations: DataFrame, template: ChatTemplate = ChatTemplate(), max_turns: int = 1024
+    conversations: DataFrame, template: ChatTemplate = ChatTemplate(), part_turns: int | None = None
 ) -> DataFrame:
-    """Render the conversations that no other one continues.
+    """Render the conversations that no other one continues, each whole in one row.
 
     ``conversations`` has ``conv_id``, ``turn``, ``role`` and ``text``. The result has ``conv_id``,
-    ``part``, ``n_turns``, ``copies``, ``text`` and ``trained_spans``, each span a ``start`` (from
-    0) and a ``length`` in characters. Equal conversations give one, under the smallest id, and
-    ``copies`` counts them. One of over ``max_turns`` turns continues in rows with a higher
-    ``part``.
+    ``part``, ``n_turns``, ``copies``, ``text``, ``trained_spans`` and ``escaped``. A span is a
+    ``start`` (from 0) and a ``length`` in characters. Equal conversations give one, under the
+    smallest id, and ``copies`` counts them.
+
+    No text or role can pass for a turn: a marker in it has its first character percent-encoded, and
+    the row is ``escaped``. With ``part_turns``, a long conversation comes in rows of about so many
+    turns, with rising ``part``. Each later one begins with a question, after the system turn if the
+    conversation opens with one.
 
     Turn numbers only give the order: nulls come last, and ties are put in the order of a digest of
     role and text. Repeated rows count once. A null role is ``unknown``, a null text is empty, and
-    rows without a ``conv_id`` are left out. Texts are rendered whole and unchanged.
+    rows without a ``conv_id`` are left out.
     """
-    if max_turns < 1:
-        raise ValueError("max_turns must be positive")
+    if part_turns is not None and part_turns < 1:
+        raise ValueError("part_turns must be positive")
     turns = _turns(conversations)
     hot = hot_keys(turns, "conv_id")
-    prefixes, found = materialize_measuring(_prefixes(turns, hot), longest=F.max("position"))
+    prefixes = materialize(_prefixes(turns, hot))
     kept = spread_join(turns, materialize(_maximal(prefixes)), "conv_id", hot=hot)
-    if (found["longest"] or 0) <= max_turns:
+    if part_turns is None:
         return _rendered(kept.withColumn("part", F.lit(0)), template)
-    later = prefixes.where(F.col("position") > max_turns)
-    parts = later.select(*_TURN, F.expr(f"int((position - 1) div {max_turns:d})").alias("part"))
-    return _rendered(spread_join(kept, parts, _TURN, "left").fillna(0, "part"), template)
+    roles = prefixes.join(turns.select(*_TURN, "role").distinct(), _TURN)
+    return _rendered(spread_join(kept, _parts(roles, template, part_turns, hot), _TURN), template)
 
 
 def _turns(conversations: DataFrame) -> DataFrame:
@@ -105,6 +111,28 @@ def _maximal(prefixes: DataFrame) -> DataFrame:
     return whole.join(continued, _PREFIX, "left_anti").drop(*_PREFIX)
 
 
+def _parts(turns: DataFrame, template: ChatTemplate, size: int, hot: HotKeys) -> DataFrame:
+    """The ``part`` of each turn: that in which its exchange begins. A system turn is in all."""
+    role, position = F.col("role"), F.col("position")
+    asked = F.when(role == template.asking_role, position)
+    exchanges = Timeline.per_key(turns, "conv_id", ["position"], hot).with_running(
+        first=Running.min(asked), latest=Running.max(asked)
+    )
+    part = F.expr(f"int(coalesce(latest - first, 0) div {size:d})").alias("part")
+    placed = materialize(exchanges.rows.select(*_TURN, part, role, position))
+    opening = placed.where((position == 1) & (role == template.system_role)).select(_TURN)
+    later = placed.where(F.col("part") > 0).select("conv_id", "part").distinct()
+    return placed.select(*_TURN, "part").unionByName(spread_join(later, opening, "conv_id", hot=hot))
+
+
+def _escaped(text: Column, *markers: str) -> Column:
+    def without(text: Column, marker: str) -> Column:
+        encoded = "".join(f"%{byte:02X}" for byte in marker[0].encode())
+        return F.replace(text, F.lit(marker), F.lit(encoded + marker[1:]))
+
+    return reduce(without, filter(None, markers), text)
+
+
 def _rendered(turns: DataFrame, template: ChatTemplate) -> DataFrame:
     def heading(turn: Column) -> Column:
         return F.concat(F.lit(template.opening), turn["role"], F.lit(template.after_role))
@@ -120,8 +148,13 @@ def _rendered(turns: DataFrame, template: ChatTemplate) -> DataFrame:
         end = start + length + len(template.separator)
         return F.struct(end.alias("end"), spans.alias("spans"))
 
-    in_order = F.sort_array(F.collect_set(F.struct("turn", "digest", "role", "text")))
-    grouped = turns.groupBy("conv_id", "part", "copies").agg(in_order.alias("turns"))
+    role = _escaped(F.col("role"), template.opening, template.closing, template.after_role)
+    text = _escaped(F.col("text"), template.opening, template.closing)
+    safe = F.struct("turn", "digest", role.alias("role"), text.alias("text"))
+    grouped = turns.groupBy("conv_id", "part", "copies").agg(
+        F.sort_array(F.collect_set(safe)).alias("turns"),
+        F.bool_or((role != F.col("role")) | (text != F.col("text"))).alias("escaped"),
+    )
     no_spans = F.array().cast("array<struct<start int, length int>>")
     nothing = F.struct(F.lit(0).alias("end"), no_spans.alias("spans"))
     return grouped.select(
@@ -131,4 +164,5 @@ def _rendered(turns: DataFrame, template: ChatTemplate) -> DataFrame:
         "copies",
         F.array_join(F.transform("turns", in_full), "").alias("text"),
         F.aggregate("turns", nothing, advance)["spans"].alias("trained_spans"),
+        "escaped",
     )

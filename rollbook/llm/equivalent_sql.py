@@ -48,10 +48,14 @@ SELECT doc_id, coalesce(any_value(size), 0) AS n_shingles, min(found) AS compone
 FROM reached LEFT JOIN sizes USING (doc_id) GROUP BY doc_id
 """
 
-FORMATTED_CHATS = """
-WITH turns AS (
-    SELECT DISTINCT conv_id, turn, coalesce(role, 'unknown') AS role, coalesce(text, '') AS text
+FORMATTED_CHATS = r"""
+WITH logged AS (
+    SELECT DISTINCT conv_id, turn, [coalesce(role, 'unknown'), coalesce(text, '')] AS raw
     FROM conversations WHERE conv_id IS NOT NULL
+), turns AS (
+    SELECT *, [regexp_replace(part, '<(\|im_(start|end)\|>)', '%3C\1', 'g') FOR part IN raw] AS safe,
+           replace(safe[1], chr(10), '%0A') AS role, safe[2] AS text
+    FROM logged
 ), placed AS (
     SELECT *, '<|im_start|>' || role || chr(10) || text || '<|im_end|>' || chr(10) AS rendered,
            row_number() OVER in_order AS place,
@@ -59,20 +63,20 @@ WITH turns AS (
     FROM turns
     WINDOW in_order AS (
         PARTITION BY conv_id
-        ORDER BY turn NULLS LAST, md5(concat_ws(':', length(role), role, text)))
+        ORDER BY turn NULLS LAST, md5(concat_ws(':', length(raw[1]), raw[1], raw[2])))
 ), whole AS (
-    SELECT conv_id, list([role, text] ORDER BY place) AS said,
+    SELECT conv_id, list(raw ORDER BY place) AS said, bool_or(raw <> [role, text]) AS escaped,
            string_agg(rendered, '' ORDER BY place) AS text,
            list({'start': (ends_at - length(text) - 11)::INT, 'length': (length(text) + 10)::INT}
                 ORDER BY place) FILTER (role = 'assistant') AS spans
     FROM placed GROUP BY conv_id
 )
 SELECT min(conv_id) AS conv_id, 0 AS part, len(said)::INT AS n_turns, count(*) AS copies, text,
-       coalesce(spans, []) AS trained_spans
+       coalesce(spans, []) AS trained_spans, escaped
 FROM whole
 WHERE said NOT IN (
     SELECT unnest(list_transform(range(1, len(said)), lambda n: said[1:n])) FROM whole)
-GROUP BY said, text, spans
+GROUP BY said, text, spans, escaped
 """
 
 # 3988292384 is the reflected polynomial of CRC-32, which starts and ends with all bits flipped.
