@@ -8,11 +8,12 @@ from collections.abc import Callable, Mapping, Sequence
 import numpy as np
 import pyarrow as pa
 from numpy.typing import ArrayLike
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rollbook.llm.batches import byte_lengths, column_function, slices
 from rollbook.llm.corpus import ids_and_texts
+from rollbook.workspace import materialize
 
 LogOdds = Callable[[Sequence[str | None]], np.ndarray]
 
@@ -46,6 +47,15 @@ def examples(docs: DataFrame, labels: DataFrame, per_class: int) -> DataFrame:
     )
 
 
+def within_length(sample: DataFrame, characters: int) -> DataFrame:
+    """Each class's whole ``examples``, in the order of their draw, until they are so long in all."""
+    stored, size = materialize(sample.withColumn("size", F.length("text"))), F.col("size")
+    before = F.sum(size).over(Window.partitionBy("label").orderBy("draw")) - size
+    # The sample is bounded, and so are these few numbers for each of its rows.
+    taken = stored.withColumn("fits", before < characters).where("fits").select("draw")
+    return stored.join(F.broadcast(taken), "draw", "left_semi").select(sample.columns)
+
+
 def probability(spark: SparkSession, log_odds: LogOdds, text: Column | str) -> Column:
     """A model's probability for each text. The model is broadcast, so its size must be fixed."""
     shared = spark.sparkContext.broadcast(log_odds)

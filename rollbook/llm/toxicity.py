@@ -22,7 +22,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 
 from rollbook.llm.batches import Batches, map_batches, run_starts
 from rollbook.llm.characters import BLANK, ngram_hashes, stretches
-from rollbook.llm.supervision import examples, from_npz, logistic, probability, to_npz
+from rollbook.llm.supervision import (
+    examples,
+    from_npz,
+    logistic,
+    probability,
+    to_npz,
+    within_length,
+)
 
 _SIEVE_BITS = 20
 _CERTAIN = 10.0
@@ -37,14 +44,14 @@ _SWEEPS = 5
 class ToxicitySettings:
     """The model's shape and how it is fitted.
 
-    Fitting sees at most ``examples_per_class`` labelled texts of each class. It takes no more of a
-    class once their distinct n-grams add up to ``ngrams_per_class``, which bounds its memory. Both
-    classes weigh the same. ``sparsity`` is the regression's L1 penalty and ``shrinkage`` its L2.
+    Fitting sees at most ``examples_per_class`` labelled texts of each class, and takes no more of
+    one once they add up to ``characters_per_class``. That bounds its memory. Both classes weigh the
+    same. ``sparsity`` is the regression's L1 penalty and ``shrinkage`` its L2.
     """
 
     ngram_lengths: tuple[int, ...] = (2, 3, 4, 5, 6, 7)
     examples_per_class: int = 8_000
-    ngrams_per_class: int = 8_000_000
+    characters_per_class: int = 5_000_000
     smoothing: float = 1.0
     sparsity: float = 2.0
     shrinkage: float = 10.0
@@ -120,14 +127,15 @@ def fit_toxicity(
     near 1 if all examples are toxic, and otherwise near 0.
     """
     sample = examples(docs, labels, settings.examples_per_class)
+    sample = within_length(sample, settings.characters_per_class)
     in_order = sample.repartition(1).sortWithinPartitions("draw")
     fitted = map_batches(in_order, partial(_fit, settings), "model binary").collect()
     return ToxicityModel.from_bytes(fitted[0].model) if fitted else learn([], settings)
 
 
 def learn(labelled: Iterable[tuple[str, int]], settings: ToxicitySettings) -> ToxicityModel:
-    """Fit on whole texts with their labels, as far as ``ngrams_per_class`` admits them."""
-    design = _Design(_admitted(labelled, settings))
+    """Fit on whole texts with their labels, all of which one process has to hold."""
+    design = _Design(_example(text, label, settings.ngram_lengths) for text, label in labelled)
     if len(classes := set(design.labels.tolist())) < 2:
         nothing = Vocabulary(settings.ngram_lengths, np.zeros(0, np.uint64))
         bias = _CERTAIN if 1 in classes else -_CERTAIN
@@ -167,16 +175,9 @@ class _Block(NamedTuple):
     counts: np.ndarray
 
 
-def _admitted(
-    labelled: Iterable[tuple[str, int]], settings: ToxicitySettings
-) -> Iterator[_Example]:
-    held = [0, 0]
-    for text, label in labelled:
-        if held[label] < settings.ngrams_per_class:
-            found = [hashes[fits] for _, hashes, fits in _ngrams([text], settings.ngram_lengths)]
-            hashes, counts = np.unique(np.concatenate(found), return_counts=True)
-            held[label] += len(hashes)
-            yield _Example(label, hashes, counts)
+def _example(text: str, label: int, lengths: tuple[int, ...]) -> _Example:
+    found = [hashes[fits] for _, hashes, fits in _ngrams([text], lengths)]
+    return _Example(label, *np.unique(np.concatenate(found), return_counts=True))
 
 
 class _Design:
