@@ -156,6 +156,19 @@ def test_every_node_is_offered_its_best_move_also_in_crowds(spark, spread):
         assert max(offered) == pytest.approx(max(worth.values()), rel=1e-5)
 
 
+@pytest.mark.parametrize("mailings", [1, 3])
+def test_the_ties_of_a_mailing_grow_only_with_its_recipients(spark, mailings):
+    nodes = spark.range(2000).selectExpr("id AS node", "1D AS strength", "id AS community")
+    seats = nodes.selectExpr(
+        f"explode(sequence(1, {mailings})) AS group", "node", "1D / 1999 AS weight", "1L AS seats"
+    ).selectExpr("*", "true AS crowd")
+    level = modularity._Level(seats, 2000.0, 1.0, math.inf, True)
+
+    ties = level._ties(nodes.selectExpr("*", "1D AS volume"), {"node": set(), "group": set()})
+
+    assert 2 * 2000 <= ties.count() <= 3 * 2000
+
+
 def test_everyone_who_met_someone_is_in_one_community(spark, awkward, as_if_large):
     met = duck_rows(
         awkward,
