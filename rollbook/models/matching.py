@@ -8,7 +8,9 @@ of agreement occurs.
 from __future__ import annotations
 
 import math
+from collections import Counter
 from collections.abc import Mapping
+from functools import reduce
 from itertools import product
 
 import numpy as np
@@ -45,34 +47,60 @@ _FIRST_GUESS = {
     },
     "activities": {"shared": (0.10, 0.10, 0.05), "none": (0.90, 0.90, 0.95)},
 }
+# The pattern of a pair that shares one kind of fact and nothing else.
+_SHARING_ONLY = {
+    "name": ("same", "none", "none", "none"),
+    "common": ("different", "common", "none", "none"),
+    "home": ("different", "none", "same_home", "none"),
+}
 _GUESS_WEIGHT = 20
 _SAME_PERSON, _HOUSEHOLD, _STRANGERS = range(3)
 _EM_STEPS = 100
 
 
-def learned_contact_matching(spark: SparkSession, data: Data, rare_holders: int = 10) -> DataFrame:
-    """Pairs of contacts that may be one person: how they agree, and the chance ``p_same_person``.
+def learned_contact_matching(
+    spark: SparkSession, data: Data, rare_holders: int = 10, listed_holders: int = 64
+) -> DataFrame:
+    """Contacts that may be one person: how they agree, and the chance ``p_same_person``.
 
     Every pair is scored that shares a name, an email or a home, however many others hold it too, or
     that has close names and an area in common. An email with more than ``rare_holders`` holders is
     weak evidence, so it is a level of its own, whose weight is learned.
+
+    Where more than ``listed_holders`` contacts share the same facts, they are scored as a class: a
+    row per member, with ``class_id`` and ``class_size`` and without ``other_id``. A pair that has no
+    row of its own agrees as the closest class that both are in, and in nothing more.
     """
+    if listed_holders < rare_holders:
+        raise ValueError("listed_holders must be at least rare_holders")
     tables = Tables.of(spark, data)
     names = tables.contacts.select("contact_id", match_key("sort_name").alias("name"))
-    holders = F.col("holders")
-    is_common_email = (F.col("kind") == "email") & (holders > rare_holders)
+    kind, holders = F.col("kind"), F.col("holders")
+    is_crowd = (kind != "area") & (holders > listed_holders)
+    by_rarity = F.when((kind == "email") & (holders > rare_holders), "common").otherwise(kind)
     facts, found = materialize_measuring(
-        _facts(tables, names).withColumn("rare", holders <= rare_holders),
-        common_email_pairs=F.sum(F.when(is_common_email, (holders - 1) / 2)),
+        _facts(tables, names).withColumn("kind", by_rarity),
+        crowded=F.array_join(F.collect_set(F.when(is_crowd, kind)), " "),
+        **{each: F.sum(F.when(kind == each, (holders - 1) / 2)) for each in _SHARING_ONLY},
     )
-    pairs = materialize(_candidates(facts, names))
-    compared = materialize(_compared(tables, pairs, names, facts))
+    pairs, classes = _candidates(facts.where(~is_crowd), names), None
+    if found["crowded"]:
+        classes, closer = _classes(tables, facts.where(is_crowd), facts, names, listed_holders)
+        pairs = pairs.union(closer)
+    scored = materialize(_compared(tables, materialize(pairs.distinct()), names, facts))
+
     # One row per combination of levels: 72 at the most.
-    patterns = {row[:-1]: row[-1] for row in compared.groupBy(*_FIRST_GUESS).count().collect()}
+    listed = {row[:-1]: row[-1] for row in scored.groupBy(*_FIRST_GUESS).count().collect()}
     all_pairs = math.comb(names.count(), 2)
-    by_chance = (found["common_email_pairs"] or 0) / max(all_pairs, 1)
-    shares, chances = fit_classes(patterns, all_pairs, by_chance)
-    return compared.withColumn("p_same_person", _posterior(shares, chances))
+    patterns = _with_unlisted(listed, {k: found[k] for k in found["crowded"].split()}, all_pairs)
+    shares, chances = fit_classes(patterns, all_pairs, (found["common"] or 0) / max(all_pairs, 1))
+
+    scored = scored.withColumns(dict.fromkeys(["class_id", "class_size"], F.lit(None).cast("long")))
+    if classes is not None:
+        name = F.when(F.array_contains("kinds", "name"), "same").otherwise("different")
+        described = classes.withColumns({"name": name, **_shared_levels()}).drop("kinds")
+        scored = scored.unionByName(described, allowMissingColumns=True)
+    return scored.withColumn("p_same_person", _posterior(shares, chances))
 
 
 def fit_classes(
@@ -88,13 +116,16 @@ def fit_classes(
     unseen = np.array([not _makes_candidate(*pattern[:3]) for pattern in patterns])
     guesses = {field: np.array(list(levels.values())) for field, levels in _FIRST_GUESS.items()}
     # Any two contacts may share a common email by chance, whatever their class.
-    guesses["email"][list(_FIRST_GUESS["email"]).index("common")] += common_email_share
+    odds = common_email_share / max(1 - common_email_share, 1e-9)
+    guesses["email"][list(_FIRST_GUESS["email"]).index("common")] += odds
     guesses["email"] /= guesses["email"].sum(axis=0)
     has_level = {
         field: np.array([[pattern[at] == level for level in levels] for pattern in patterns])
         for at, (field, levels) in enumerate(_FIRST_GUESS.items())
     }
-    shares = np.array([counts.sum() / 2, counts.sum() / 2, all_pairs]) + 1
+    # Related pairs are about as many as the contacts, however many pairs a placeholder makes.
+    related = min(counts.sum() / 2, math.sqrt(2 * all_pairs))
+    shares = np.array([related, related, all_pairs]) + 1
     chances = dict(guesses)
     for _ in range(_EM_STEPS):
         joint = shares * np.prod([has_level[field] @ chances[field] for field in chances], axis=0)
@@ -111,6 +142,17 @@ def fit_classes(
     return shares, chances
 
 
+def _with_unlisted(
+    listed: Mapping[tuple[str, ...], int], sharing: Mapping[str, float], all_pairs: int
+) -> Counter:
+    """Count in the pairs of classes, as agreeing in one fact, from all that are ``sharing`` one."""
+    patterns = Counter(listed)
+    for field, (kind, pattern) in enumerate(_SHARING_ONLY.items()):
+        seen = sum(pairs for other, pairs in listed.items() if other[field] == pattern[field])
+        patterns[pattern] += min(max(sharing.get(kind, 0) - seen, 0), all_pairs - patterns.total())
+    return patterns
+
+
 def _makes_candidate(name: str, email: str, address: str) -> bool:
     close_by = name == "close" and address == "same_area"
     return name == "same" or email != "none" or address == "same_home" or close_by
@@ -129,7 +171,7 @@ def _posterior(shares: np.ndarray, chances: dict[str, np.ndarray]) -> Column:
 
 
 def _facts(tables: Tables, names: DataFrame) -> DataFrame:
-    """What contacts share with others: its ``kind``, ``value``, ``holders`` and ``first_id``."""
+    """What contacts share with others: its ``kind``, its number as ``item``, and its ``holders``."""
 
     def facts(rows: DataFrame, kind: str, value: Column) -> DataFrame:
         return rows.select("contact_id", F.lit(kind).alias("kind"), value.alias("value"))
@@ -149,40 +191,98 @@ def _facts(tables: Tables, names: DataFrame) -> DataFrame:
         F.min("contact_id").alias("first_id"),
         F.count("*").alias("holders"),
     )
-    return grouped.where(F.col("holders") > 1)
+    # The first holder and a hash of the value name a fact in eight bytes.
+    item = F.xxhash64("first_id", *_FACT).alias("item")
+    return grouped.where(F.col("holders") > 1).select("contact_id", "kind", item, "holders")
 
 
 def _candidates(facts: DataFrame, names: DataFrame) -> DataFrame:
     is_area = F.col("kind") == "area"
     named = spread_join(facts.where(is_area), names.dropna(), "contact_id")
-    alike = within_two_edits(named.select("contact_id", "value", "name")).drop("edits")
+    alike = within_two_edits(named.select("contact_id", "item", "name")).drop("edits")
+    return _pairs_within(facts.where(~is_area).select("item", "contact_id")).union(alike)
+
+
+def _pairs_within(blocks: DataFrame) -> DataFrame:
+    """The pairs in stored rows of a block and a contact, where every block is of bounded size."""
+    mates = blocks.toDF("block", "contact_id").join(blocks.toDF("block", "other_id"), "block")
+    return mates.where(F.col("contact_id") < F.col("other_id")).select(_PAIR)
+
+
+def _classes(
+    tables: Tables, crowds: DataFrame, facts: DataFrame, names: DataFrame, listed: int
+) -> tuple[DataFrame, DataFrame]:
+    """The members of every class, and the pairs in them that agree in more than any class does.
+
+    The holders of a crowded fact are divided by each fact that they have in another field. A part
+    that is still too large to list is a class too, and is divided again.
+    """
+    kind, size = F.col("kind"), F.col("class_size")
+    members = crowds.select("contact_id", "item", F.array(kind), "holders")
+    classes = [members.toDF("contact_id", "class_id", "kinds", "class_size")]
+    pairs = [_close_names(spread_join(classes[0], names.dropna(), "contact_id"))]
+    held = _held(tables, crowds.select("contact_id").distinct(), facts)
+    in_its_field = F.when(kind.isin("home", "area"), F.lit(["home", "area"])).otherwise(F.array(kind))
+    while True:
+        finer = (
+            spread_join(held, classes[-1], "contact_id")
+            .where(~F.arrays_overlap("kinds", in_its_field))
+            .select(
+                "contact_id",
+                F.col("class_id").bitwiseXOR(F.col("item")).alias("class_id"),
+                F.sort_array(F.array_append("kinds", kind)).alias("kinds"),
+            )
+        )
+        counted = F.count("*").alias("class_size")
+        sized = with_group_totals(materialize(finer.distinct()), "class_id", counted)
+        sized, found = materialize_measuring(sized.where(size > 1), large=F.count_if(size > listed))
+        pairs.append(_pairs_within(sized.where(size <= listed).select("class_id", "contact_id")))
+        if not found["large"]:
+            return reduce(DataFrame.unionByName, classes), reduce(DataFrame.union, pairs)
+        classes.append(sized.where(size > listed))
+
+
+def _close_names(members: DataFrame) -> DataFrame:
+    """The pairs of a class whose names differ by a typo. Namesakes stand in as one until the end."""
+    spelled = materialize(members.withColumn("spelling", F.xxhash64("class_id", "name")))
+    close = within_two_edits(spelled.select("spelling", "class_id", "name").distinct())
+    pairs, bearers = close.toDF("one", "other", "edits"), spelled.select("spelling", "contact_id")
+    for end in ("one", "other"):
+        pairs = spread_join(bearers.toDF(end, f"{end}_id"), pairs, end)
+    return pairs.select(F.least("one_id", "other_id"), F.greatest("one_id", "other_id")).toDF(*_PAIR)
+
+
+def _held(tables: Tables, people: DataFrame, facts: DataFrame) -> DataFrame:
+    """The shared facts, and the activities of some people, as a ``kind`` and an ``item`` each."""
+    attended = tables.join_by_contact(tables.links(), people, "left_semi").select(
+        "contact_id", F.lit("activity").alias("kind"), F.xxhash64("activity_id").alias("item")
+    )
+    return materialize(attended.distinct().union(facts.drop("holders")))
+
 
-    blocks = materialize(facts.where(~is_area).select(*_FACT, "contact_id"))
-    others, hot = blocks.toDF(*_FACT, "other_id"), hot_keys(blocks, _FACT)
-    mates = grid_join(blocks, others, _FACT, hot_left=hot, hot_right=hot)
-    pairs = mates.select(_PAIR).union(alike)
-    return pairs.where(F.col("contact_id") < F.col("other_id")).distinct()
+def _shared_levels() -> dict[str, Column]:
+    """The levels of the fields other than the name, from the ``kinds`` of fact that are shared."""
+
+    def share(kind: str) -> Column:
+        return F.array_contains("kinds", kind)
+
+    levels = {
+        "email": F.when(share("email"), "same").when(share("common"), "common"),
+        "address": F.when(share("home"), "same_home").when(share("area"), "same_area"),
+        "activities": F.when(share("activity"), "shared"),
+    }
+    return {field: level.otherwise("none") for field, level in levels.items()}
 
 
 def _compared(tables: Tables, pairs: DataFrame, names: DataFrame, facts: DataFrame) -> DataFrame:
     """Each pair with its level of agreement in every field of the model."""
     involved = pairs.select(F.explode(F.array(*_PAIR)).alias("contact_id")).distinct()
-    attended = tables.join_by_contact(tables.links(), involved, "left_semi").select(
-        "contact_id", F.lit("activity").alias("kind"), F.col("activity_id").alias("item")
-    )
-    kind = F.when((F.col("kind") == "email") & ~F.col("rare"), "common").otherwise(F.col("kind"))
-    # The first holder and a hash of the value name a fact in eight bytes.
-    described = facts.select("contact_id", kind, F.xxhash64("first_id", "value"))
-    shared = _kinds_in_common(pairs, materialize(attended.union(described).distinct()))
+    shared = _kinds_in_common(pairs, _held(tables, involved, facts))
 
     named = spread_join(pairs, names, "contact_id")
     others = names.toDF("other_id", "other")
     named = spread_join(named, others, "other_id", hot=hot_keys(pairs, "other_id"))
     edits = F.levenshtein("name", "other", 2)
-
-    def share(kind: str) -> Column:
-        return F.array_contains("kinds", kind)
-
     return named.join(shared, _PAIR, "left").select(
         *_PAIR,
         F.when(edits == 0, "same")
@@ -190,15 +290,7 @@ def _compared(tables: Tables, pairs: DataFrame, names: DataFrame, facts: DataFra
         .when(edits < 0, "different")
         .otherwise("unknown")
         .alias("name"),
-        F.when(share("email"), "same")
-        .when(share("common"), "common")
-        .otherwise("none")
-        .alias("email"),
-        F.when(share("home"), "same_home")
-        .when(share("area"), "same_area")
-        .otherwise("none")
-        .alias("address"),
-        F.when(share("activity"), "shared").otherwise("none").alias("activities"),
+        *[level.alias(field) for field, level in _shared_levels().items()],
     )
 
 

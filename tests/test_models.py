@@ -352,6 +352,38 @@ def test_matching_scores_all_holders_of_a_common_name_email_or_home(spark, tmp_p
     assert pairs[45, 49][2:6] == ("different", "none", "same_home", "none")
 
 
+def test_a_placeholder_is_scored_as_classes_that_keep_all_further_evidence(spark, tmp_path):
+    everyone, mailed = range(3000), range(100, 300)
+    dice = random.Random(0)
+    names = {n: "".join(dice.choices(ascii_lowercase, k=12)) for n in everyone}
+    names |= {1: "Doe, Sam", 2: "Doe, Pam", 3: "Doe, Pam"}
+    source = write_tables(
+        tmp_path,
+        contact=names.items(),
+        email=[(n, "none@x.test", 1) for n in everyone],
+        address=[(n, None, None, f"{n} Elm St", None, "01234", 1) for n in (7, 100, 101)],
+        activity_contact=[(1, 5, 3), (1, 9, 3), *[(2, n, 3) for n in mailed]],
+    )
+
+    found = learned_contact_matching(spark, source).collect()
+
+    assert sorted(row[:6] for row in found if row.class_id is None) == [
+        (1, 2, "close", "common", "none", "none"),
+        (1, 3, "close", "common", "none", "none"),
+        (2, 3, "same", "common", "none", "none"),
+        (5, 9, "different", "common", "none", "shared"),
+        (7, 100, "different", "common", "same_area", "none"),
+        (7, 101, "different", "common", "same_area", "none"),
+        (100, 101, "different", "common", "same_area", "shared"),
+    ]
+    members = [row for row in found if row.class_id is not None]
+    assert sorted((row.class_size, row.activities, row.contact_id) for row in members) == [
+        *[(len(mailed), "shared", n) for n in mailed],
+        *[(len(everyone), "none", n) for n in everyone],
+    ]
+    assert all(row.email == "common" and row.p_same_person < 0.01 for row in members)
+
+
 def test_matching_scores_every_pair_with_the_same_name_and_home(spark, large):
     twins = duck_rows(
         large,
