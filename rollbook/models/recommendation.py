@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import date
 from typing import NamedTuple
 
@@ -56,12 +57,14 @@ class _Scores(NamedTuple):
     """What each assignee scores with a ``key``: a ``personal`` part plus that of their crew.
 
     ``crews`` has the ``crew`` of everyone who served on a large team, and their ``place`` in it.
+    ``store`` keeps a table that derives from the crews, or does away with it if there are none.
     """
 
     key: str
     personal: DataFrame
     by_crew: DataFrame
     crews: DataFrame
+    store: Callable[[DataFrame], DataFrame]
 
     def including(self, named: DataFrame) -> DataFrame:
         """The ``crew`` and whole ``score`` of the named pairs and of those with a personal part."""
@@ -79,6 +82,12 @@ def _total(score: str) -> Column:
     return F.sum(score).cast("decimal(24,7)").alias(score)
 
 
+def _emptied(rows: DataFrame) -> DataFrame:
+    """No rows in the same layout, in a form that lets Spark drop every join with them."""
+    nulls = [F.lit(None).cast(column.dataType).alias(column.name) for column in rows.schema]
+    return rows.sparkSession.range(1).select(*nulls).where(F.lit(False))
+
+
 def _best_first() -> list[Column]:
     return [F.desc("score"), F.asc("assignee_id")]
 
@@ -100,10 +109,11 @@ def _paired_people(tables: Tables, cutoff: date) -> tuple[DataFrame, DataFrame]:
     def has_another(role: str) -> Column:
         return (F.col(f"{role}s") > 1) | (F.col(f"first_{role}") != person)
 
-    assignees = people.where(~is_target & has_another("target"))
+    is_paired = F.when(is_target, has_another("assignee")).otherwise(has_another("target"))
+    paired = materialize(people.where(is_paired).drop("first_target", "first_assignee"))
     return (
-        people.where(is_target & has_another("assignee")).select("activity_id", "contact_id"),
-        assignees.withColumnRenamed("contact_id", "assignee_id"),
+        paired.where(is_target).select("activity_id", "contact_id"),
+        paired.where(~is_target).withColumnRenamed("contact_id", "assignee_id"),
     )
 
 
@@ -117,8 +127,9 @@ def _pairing_scores(tables: Tables, targets: DataFrame, assignees: DataFrame) ->
     closeness = (1 / F.sqrt("targets") / F.sqrt("assignees")).cast("decimal(8,7)")
     teams = assignees.select("activity_id", "assignee_id", closeness.alias("score"))
     events = crowded_activities(teams)
-    small, large = teams, teams.limit(0)
+    small, large, store = teams, _emptied(teams), _emptied
     if events is not None:
+        store = materialize
         small = tables.join_by_activity(teams, events, "left_anti")
         large = materialize(tables.join_by_activity(teams, events, "left_semi"))
     personal = materialize(
@@ -128,8 +139,8 @@ def _pairing_scores(tables: Tables, targets: DataFrame, assignees: DataFrame) ->
         .agg(_total("score"))
     )
 
-    crews = materialize(large.groupBy("assignee_id").agg(set_digest("activity_id").alias("crew")))
-    duties = materialize(spread_join(large, crews, "assignee_id").drop("assignee_id").distinct())
+    crews = store(large.groupBy("assignee_id").agg(set_digest("activity_id").alias("crew")))
+    duties = store(spread_join(large, crews, "assignee_id").drop("assignee_id").distinct())
     served = grid_join(
         targets,
         duties.withColumnRenamed("score", "crew_score"),
@@ -137,10 +148,10 @@ def _pairing_scores(tables: Tables, targets: DataFrame, assignees: DataFrame) ->
         hot_left=tables.hot("activity_id", TARGET),
         hot_right=hot_keys(duties, "activity_id"),
     )
-    by_crew = materialize(served.groupBy("contact_id", "crew").agg(_total("crew_score")))
+    by_crew = store(served.groupBy("contact_id", "crew").agg(_total("crew_score")))
     by_id = Timeline.per_key(crews, "crew", ["assignee_id"], hot_keys(crews, "crew"))
-    placed = materialize(by_id.with_running(place=Running.sum(F.lit(1))).rows)
-    return _Scores("contact_id", personal, by_crew, placed)
+    placed = store(by_id.with_running(place=Running.sum(F.lit(1))).rows)
+    return _Scores("contact_id", personal, by_crew, placed, store)
 
 
 def _main_assignees(own: _Scores) -> DataFrame:
@@ -170,7 +181,7 @@ def _circle_shares(own: _Scores, mains: DataFrame, count: int) -> DataFrame:
     )
     # Those members fall behind the rest of their crew, so as many more of it are named.
     needed = (F.count("assignee_id") + count).alias("needed")
-    by_crew = materialize(served.groupBy(circle_crew).agg(_total("crew_score"), needed))
+    by_crew = own.store(served.groupBy(circle_crew).agg(_total("crew_score"), needed))
     places = by_crew.select(*circle_crew, F.explode(F.sequence(F.lit(1), "needed")).alias("place"))
     named = spread_join(places, own.crews, ["crew", "place"])
 
@@ -178,7 +189,8 @@ def _circle_shares(own: _Scores, mains: DataFrame, count: int) -> DataFrame:
     of_crews = spread_join(by_crew, sizes, "crew").select("main_id", crew_score * F.col("size"))
     parts = personal.select("main_id", F.col("score").alias("total")).union(of_crews)
     totals = parts.groupBy("main_id").agg(_total("total"))
-    circles = _Scores("main_id", personal, by_crew, own.crews).including(named).where("score > 0")
+    of_circles = own._replace(key="main_id", personal=personal, by_crew=by_crew)
+    circles = of_circles.including(named).where("score > 0")
     share = F.col("score").cast("double") / F.col("total")
     return materialize(spread_join(circles, totals, "main_id").withColumn("share", share))
 

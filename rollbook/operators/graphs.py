@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from functools import cached_property, reduce
+from functools import cached_property, partial, reduce
 from itertools import accumulate, count
 
 from pyspark.sql import Column, DataFrame
@@ -20,6 +20,8 @@ _RANK_STEPS_PER_PASS = 5
 _CHEAP_PAIRS = 1_000_000
 # Most searches end within this many steps, and need no shortcuts.
 _PLAIN_STEPS = 2
+# A search whose front grows or shrinks by this factor in a step will soon end without them, too.
+_FAST = 3
 
 
 class Graph:
@@ -124,53 +126,58 @@ def page_rank(graph: Graph, iterations: int, damping: float = 0.85) -> DataFrame
 def distances(graph: Graph, seeds: DataFrame) -> DataFrame:
     """Each reachable ``node`` with its ``hops`` from the nearest seed, and that seed as ``origin``.
 
-    Of equally near seeds the smallest counts. Each pass extends the routes that have just improved,
-    and drops the edges into nodes whose route is final. Two edges in a row also get a shortcut,
-    which doubles the hops that a pass covers. So long chains take few passes.
+    Of equally near seeds the smallest counts. Each pass extends the routes that have just improved.
+    While their number neither falls nor rises fast, the search is in long chains. It then drops the
+    edges into nodes whose route is final, and gives two edges in a row a shortcut, which doubles
+    the hops that a pass covers.
     """
     value, weight = F.col("value"), F.col("weight")
+    has_hubs = graph.exits is not None
     start = F.struct(F.lit(0).alias("length"), F.col("seed").alias("origin")).alias("value")
-    routes = seeds.toDF("seed").select(_place("seed", False).alias("node"), start)
+    routes = seeds.toDF("seed").select(_place("seed", False, has_hubs).alias("node"), start)
     graph = _with_hubs_as_nodes(graph)
     affordable = max(graph.edges.count(), _CHEAP_PAIRS)
-    routes, finished = routes.withColumn("improved", F.lit(True)), []
+    routes, finished, before = routes.withColumn("improved", F.lit(True)), [], 0
     for steps in count():
         nearest = F.min(F.when(F.col("improved"), value["length"]))
-        routes, found = materialize_measuring(routes, nearest=nearest)
-        if found["nearest"] is None:
+        routes, found = materialize_measuring(routes, nearest=nearest, now=F.count_if("improved"))
+        if not found["now"]:
             break
-        # Every route still to be found extends an improved one, and so is longer than these.
-        is_final = value["length"] <= found["nearest"]
-        finished.append(routes.where(is_final))
-        closed = finished[-1].select(F.col("node").alias("next"))
-        graph = Graph(spread_join(graph.edges, closed, "next", "left_anti"))
-        if steps >= _PLAIN_STEPS:
-            graph = _with_shortcuts(graph, affordable)
-        extended = value.withField("length", value["length"] + weight)
+        waiting = routes
+        if steps >= _PLAIN_STEPS and before / _FAST < found["now"] < before * _FAST:
+            # Every route still to be found extends an improved one, and so is longer than these.
+            is_final = value["length"] <= found["nearest"]
+            finished.append(routes.where(is_final))
+            closed = finished[-1].select(F.col("node").alias("next"))
+            graph = Graph(spread_join(graph.edges, closed, "next", "left_anti"))
+            graph, waiting = _with_shortcuts(graph, affordable), routes.where(~is_final)
+        extended, before = value.withField("length", value["length"] + weight), found["now"]
         arrived = graph.advance(routes.where("improved"), extended, F.min)
-        waiting = routes.where(~is_final).select("node", value.alias("known"))
-        routes = waiting.join(arrived, "node", "full").select(
+        routes = waiting.select("node", value.alias("known")).join(arrived, "node", "full")
+        routes = routes.select(
             "node",
             F.least("known", value).alias("value"),
             F.coalesce(value < F.col("known"), value.isNotNull()).alias("improved"),
         )
-    people = reduce(DataFrame.union, finished, routes).where(~F.col("node.is_hub"))
-    hops = F.shiftright(value["length"], 1).alias("hops")
-    return people.select(F.col("node.id").alias("node"), hops, "value.origin")
+    people = reduce(DataFrame.union, finished, routes)
+    if has_hubs:
+        people = people.where(~F.col("node.is_hub")).withColumn("node", F.col("node.id"))
+    return people.select("node", F.shiftright(value["length"], 1).alias("hops"), "value.origin")
 
 
-def _place(column: str, is_hub: Column | bool) -> Column:
-    return F.struct(F.col(column).alias("id"), F.lit(is_hub).alias("is_hub"))
+def _place(column: str, is_hub: Column | bool, has_hubs: bool) -> Column:
+    """A plain id joins faster, and does unless a hub can have the same."""
+    tagged = F.struct(F.col(column).alias("id"), F.lit(is_hub).alias("is_hub"))
+    return tagged if has_hubs else F.col(column)
 
 
 def _with_hubs_as_nodes(graph: Graph) -> Graph:
     """The graph with lengths for weights: a hop is 2 long, and a hub lies halfway along it."""
-    to_hub = F.col("to_hub")
+    to_hub, place = F.col("to_hub"), partial(_place, has_hubs=graph.exits is not None)
     length = F.when(to_hub, 1).otherwise(2)
-    edges = graph.planned.select(_place("node", False), _place("next", to_hub), length)
+    edges = graph.planned.select(place("node", False), place("next", to_hub), length)
     if graph.exits is not None:
-        exits = graph.exits.select(_place("hub", True), _place("next", False), F.lit(1))
-        edges = edges.union(exits)
+        edges = edges.union(graph.exits.select(place("hub", True), place("next", False), F.lit(1)))
     return Graph(edges.toDF("node", "next", "weight").withColumn("to_hub", F.lit(False)))
 
 

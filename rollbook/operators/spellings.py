@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rollbook.functions.lists import spelling_keys
-from rollbook.operators.skew import spread_join
+from rollbook.operators.skew import is_small, spread_join
 
 
 def class_column(column: str) -> str:
@@ -20,8 +20,12 @@ def class_column(column: str) -> str:
 def spelling_classes(rows: DataFrame, column: str, collation: str) -> DataFrame:
     """Each ``spelling`` in a column that equals a smaller one, with the ``smallest`` of its class."""
     spelling = F.col("spelling")
-    spellings = rows.select(F.col(column).alias("spelling")).dropna().distinct()
-    keyed = spellings.select(spelling, *spelling_keys(spelling, collation))
+    spellings = rows.select(F.col(column).alias("spelling")).dropna()
+    if is_small(rows):
+        # What is small enough to broadcast is folded sooner than it is shuffled twice.
+        spellings = spellings.coalesce(1)
+    keyed = spellings.distinct().select(spelling, *spelling_keys(spelling, collation))
+    # The collated key comes last, so that a sort compares by it only where the others tie.
     alike = Window.partitionBy(*keyed.columns[:0:-1])
     classes = keyed.select(spelling, F.min(spelling).over(alike).alias("smallest"))
     return classes.where(spelling != F.col("smallest"))
