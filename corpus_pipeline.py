@@ -3,7 +3,7 @@
 Every stage takes the session, the documents that its predecessor kept and the folder of tables.
 All but the last return the kept rows unchanged, with whatever columns they have. No documents give
 no rows. The classifiers learn from the folder's labelled documents, so a document gets the same
-verdict whatever reaches a stage with it.
+verdict whatever reaches a stage with it. Every stage reads whole texts, however long they are.
 """
 
 from __future__ import annotations
