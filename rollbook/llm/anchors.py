@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rollbook.operators.skew import spread_join
+from rollbook.operators.skew import NO_HOT_KEYS, HotKeys, hot_keys, spread_join
 from rollbook.workspace import materialize, materialize_measuring
 
 COVERING_RADIUS = 1
@@ -90,8 +90,11 @@ def near_pairs(fingerprints: DataFrame, max_distance: int, crowd: int = 1024) ->
             "fingerprint", "home", F.col("count").isNotNull().alias("crowded")
         )
     )
-    among_crowds = _compared(_homed(marked.where("crowded"), LONG_CODE), LONG_CODE, max_distance)
-    return _compared(marked, SHORT_CODE, max_distance).union(among_crowds)
+    crowds = marked.where("crowded")
+    among_crowds = _compared(_homed(crowds, LONG_CODE), LONG_CODE, max_distance)
+    # An anchor is visited from a fixed number of homes, so only a crowd can make it a hot key.
+    hot = hot_keys(_copies(crowds, SHORT_CODE, max_distance), "anchor")
+    return _compared(marked, SHORT_CODE, max_distance, hot).union(among_crowds)
 
 
 def _homed(fingerprints: DataFrame, code: HammingCode) -> DataFrame:
@@ -99,24 +102,33 @@ def _homed(fingerprints: DataFrame, code: HammingCode) -> DataFrame:
     return fingerprints.select("fingerprint", home, F.lit(False).alias("crowded"))
 
 
-def _compared(homed: DataFrame, code: HammingCode, max_distance: int) -> DataFrame:
-    """The pairs of which at least one is not ``crowded``."""
-    visitor, resident = F.col("fingerprint"), F.col("resident")
-    anchor, home, crowded = F.col("anchor"), F.col("home"), F.col("crowded")
-    steps = code.steps(homed.sparkSession, COVERING_RADIUS + max_distance)
-    copies = (
-        homed.withColumn("syndrome", code.syndrome(visitor))
+def _copies(homed: DataFrame, code: HammingCode, max_distance: int) -> DataFrame:
+    """Each ``fingerprint`` at every ``anchor`` in reach, but for visits that repeat a meeting."""
+    spark, fingerprint = homed.sparkSession, F.col("fingerprint")
+    steps = code.steps(spark, COVERING_RADIUS + max_distance)
+    # A file split holds millions of fingerprints, which is too many for one task to multiply.
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return (
+        homed.repartition(tasks, fingerprint)
+        .withColumn("syndrome", code.syndrome(fingerprint))
         .join(F.broadcast(steps), "syndrome")
-        .withColumn("anchor", code.word(visitor).bitwiseXOR(F.col("flips")))
-        # Two residents would meet at both their homes, so half the copies need not be shuffled.
-        .where(crowded | (anchor >= home))
-        .select(anchor, visitor)
+        .withColumn("anchor", code.word(fingerprint).bitwiseXOR(F.col("flips")))
+        # Two residents would meet at both their homes, so the copies for the lower one are dropped.
+        .where(F.col("crowded") | (F.col("anchor") >= F.col("home")))
+        .select("anchor", fingerprint)
     )
-    residents = homed.where(~crowded).select(home.alias("anchor"), visitor.alias("resident"))
+
+
+def _compared(
+    homed: DataFrame, code: HammingCode, max_distance: int, hot: HotKeys = NO_HOT_KEYS
+) -> DataFrame:
+    """The pairs of which at least one is not ``crowded``."""
+    visitor, resident, anchor = F.col("fingerprint"), F.col("resident"), F.col("anchor")
+    residents = homed.where(~F.col("crowded")).select("home", visitor).toDF("anchor", "resident")
     distance = F.bit_count(visitor.bitwiseXOR(resident))
     from_elsewhere = F.bit_count(code.word(visitor).bitwiseXOR(anchor)) > COVERING_RADIUS
     return (
-        spread_join(copies, residents, "anchor")
+        spread_join(_copies(homed, code, max_distance), residents, "anchor", hot=hot)
         .where((distance <= max_distance) & (from_elsewhere | (visitor < resident)))
         .select(
             F.least(visitor, resident).alias("fingerprint"),
