@@ -8,10 +8,9 @@ from __future__ import annotations
 
 import os
 import string
-from collections.abc import Iterable, Iterator
+from array import array
 from dataclasses import dataclass, field
 from functools import lru_cache
-from itertools import pairwise
 from operator import itemgetter
 from pathlib import Path
 
@@ -28,6 +27,8 @@ _REMEMBERED_BYTES = 32 << 20
 _ENTRIES = pa.schema({"word": pa.string(), "ids": pa.binary()})
 _MAX_CHUNKS = 256
 _WORDS_PER_LINE = 64
+# Words like these can be written one after another without their tokens changing.
+_PLAIN_WORD = r"^[ \n]\pL+[,.]?$"
 _PROBE = "It's  a probe,\n\nof words:12 cafés...   (and\tthe_rest).\n"
 
 
@@ -95,8 +96,9 @@ class Tokenizer:
 def _word_starts(data: np.ndarray, firsts: np.ndarray) -> np.ndarray:
     """A word begins at the last blank before it, and at punctuation that follows a letter."""
     starts = np.zeros(len(data), bool)
-    starts[:-1] = _GAP[data[:-1]] & _SOLID[data[1:]] & ~firsts[1:]
-    starts[1:] |= _LETTER[data[:-1]] & _PUNCTUATION[data[1:]]
+    starts[:-1] = _GAP.take(data[:-1]) & _SOLID.take(data[1:]) & ~firsts[1:]
+    marks = np.flatnonzero(_PUNCTUATION.take(data[1:]))
+    starts[marks + 1] = _LETTER[data[marks]]
     return starts
 
 
@@ -120,30 +122,35 @@ class _Memory:
             self._known = self._known[: len(self._known) // 2]
         if self._known["word"].num_chunks > _MAX_CHUNKS:
             self._known = self._known.combine_chunks()
-        found = self._known.filter(pc.is_in(self._known["word"], words))
-        new = words.filter(pc.invert(pc.is_in(words, found["word"])))
-        encoded = dict(self._encode(new.to_numpy(zero_copy_only=False)))
-        learned = pa.table([list(encoded), list(encoded.values())], schema=_ENTRIES)
-        self._known, found = (pa.concat_tables([each, learned]) for each in (self._known, found))
-        return found["ids"].combine_chunks().take(pc.index_in(words, found["word"]))
-
-    def _encode(self, words: Iterable[str]) -> Iterator[tuple[str, bytes]]:
-        """A call costs as much as a word, so words of a blank and letters go many to a line."""
-        plain = []
-        for word in words:
-            if word[0] == " " and word[1:].isalpha():
-                plain.append(word)
-            else:
-                ids = self._parsed.encode(word, add_special_tokens=False).ids
-                yield word, np.array(ids, self._dtype).tobytes()
-        for start in range(0, len(plain), _WORDS_PER_LINE):
-            line = plain[start : start + _WORDS_PER_LINE]
-            encoding = self._parsed.encode("".join(line), add_special_tokens=False)
-            ids = np.array(encoding.ids, self._dtype)
-            ends = list(map(itemgetter(1), encoding.offsets))
-            bounds = np.searchsorted(ends, offsets_of(list(map(len, line))), "right")
-            content, cuts = ids.tobytes(), (bounds * ids.itemsize).tolist()
-            yield from zip(line, [content[a:b] for a, b in pairwise(cuts)])
+        places = pc.index_in(self._known["word"], words)
+        found = self._known["ids"].filter(places.is_valid())
+        is_new = np.ones(len(words), bool)
+        is_new[places := places.drop_null().to_numpy()] = False
+        new = np.flatnonzero(is_new)
+        is_plain = np.asarray(pc.match_substring_regex(words.take(new), _PLAIN_WORD))
+        new = np.concatenate([new[is_plain], new[~is_plain]])
+        learned = self._encode(words.take(new), int(is_plain.sum()))
+        self._known = pa.concat_tables([self._known, learned])
+        order = np.empty(len(words), np.int64)
+        order[np.concatenate([places, new])] = np.arange(len(words))
+        return pa.concat_arrays([*found.chunks, *learned["ids"].chunks]).take(order)
+
+    def _encode(self, words: pa.Array, plain: int) -> pa.Table:
+        """A call costs as much as a word, so the first ``plain`` words go many to a line."""
+        breaks = np.r_[0:plain:_WORDS_PER_LINE, plain : len(words) + 1]
+        ids, ends, sizes = array("q"), array("q"), array("q")
+        for line in concatenated(words, breaks).cast(pa.string()).to_pylist():
+            encoding = self._parsed.encode(line, add_special_tokens=False)
+            ids.fromlist(encoding.ids)
+            ends.extend(map(itemgetter(1), encoding.offsets))
+            sizes.append(len(encoding))
+        # A token belongs to the word in which it ends, and never to one of another line.
+        starts = offsets_of(pc.utf8_length(words).to_numpy())
+        first, last = (np.repeat(starts[at], sizes) for at in (breaks[:-1], breaks[1:]))
+        bounds = np.searchsorted(np.clip(first + ends, first + 1, last), starts, "right")
+        numbers = np.array(ids, self._dtype)
+        packed = concatenated(pa.array(numbers).view(pa.binary(numbers.itemsize)), bounds)
+        return pa.table([words, packed], schema=_ENTRIES)
 
 
 @lru_cache(maxsize=1)
