@@ -60,7 +60,7 @@ class HammingCode:
         return self.word(number).bitwiseXOR(flips[self.syndrome(number)])
 
     def steps(self, spark: SparkSession, reach: int) -> DataFrame:
-        """Every set of up to ``reach`` ``flips``, by the ``syndrome`` that it takes to an anchor."""
+        """Every set of up to ``reach`` ``flips``, with the ``syndrome`` that it cancels."""
         places = range(1, self.length + 1)
         chosen = [some for size in range(reach + 1) for some in combinations(places, size)]
         syndromes = pa.array((reduce(xor, some, 0) for some in chosen), pa.int32())

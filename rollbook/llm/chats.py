@@ -122,7 +122,8 @@ def _parts(turns: DataFrame, template: ChatTemplate, size: int, hot: HotKeys) ->
     placed = materialize(exchanges.rows.select(*_TURN, part, role, position))
     opening = placed.where((position == 1) & (role == template.system_role)).select(_TURN)
     later = placed.where(F.col("part") > 0).select("conv_id", "part").distinct()
-    return placed.select(*_TURN, "part").unionByName(spread_join(later, opening, "conv_id", hot=hot))
+    repeated = spread_join(later, opening, "conv_id", hot=hot)
+    return placed.select(*_TURN, "part").unionByName(repeated)
 
 
 def _escaped(text: Column, *markers: str) -> Column:

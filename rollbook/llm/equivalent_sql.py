@@ -53,7 +53,8 @@ WITH logged AS (
     SELECT DISTINCT conv_id, turn, [coalesce(role, 'unknown'), coalesce(text, '')] AS raw
     FROM conversations WHERE conv_id IS NOT NULL
 ), turns AS (
-    SELECT *, [regexp_replace(part, '<(\|im_(start|end)\|>)', '%3C\1', 'g') FOR part IN raw] AS safe,
+    SELECT *,
+           [regexp_replace(part, '<(\|im_(start|end)\|>)', '%3C\1', 'g') FOR part IN raw] AS safe,
            replace(safe[1], chr(10), '%0A') AS role, safe[2] AS text
     FROM logged
 ), placed AS (

@@ -48,7 +48,7 @@ def examples(docs: DataFrame, labels: DataFrame, per_class: int) -> DataFrame:
 
 
 def within_length(sample: DataFrame, characters: int) -> DataFrame:
-    """Each class's whole ``examples``, in the order of their draw, until they are so long in all."""
+    """Each class's whole ``examples``, in the order drawn, until they are so long in all."""
     stored, size = materialize(sample.withColumn("size", F.length("text"))), F.col("size")
     before = F.sum(size).over(Window.partitionBy("label").orderBy("draw")) - size
     # The sample is bounded, and so are these few numbers for each of its rows.

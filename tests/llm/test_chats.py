@@ -5,8 +5,6 @@ from __future__ import annotations
 import random
 from collections import Counter
 
-import pytest
-
 from rollbook.llm import equivalent_sql as sql
 from rollbook.llm import jobs
 from rollbook.llm.chats import ChatTemplate, format_chats

@@ -103,13 +103,14 @@ def test_quality_scores_are_the_softmax_of_the_mean_vector(spark):
         poor, good = model.vectors[buckets].mean(axis=0, dtype=float) @ model.output + model.bias
         return 1 / (1 + math.exp(poor - good))
 
-    assert scores(spark, model, texts) == pytest.approx([expected(t or "") for t in texts], rel=1e-3)
+    recomputed = [expected(text or "") for text in texts]
+    assert scores(spark, model, texts) == pytest.approx(recomputed, rel=1e-3)
 
 
 def test_toxicity_ratios_and_scores_match_brute_force(spark):
     def values(text):
         words = regex.findall(r"[\p{L}\p{M}\p{N}]+", (text or "").lower())
-        held = [ngram for word in words for ngram in ngrams_of(f" {word} ", model.vocabulary.lengths)]
+        held = [g for word in words for g in ngrams_of(f" {word} ", model.vocabulary.lengths)]
         return Counter({ngram_hash(g): math.log2(1 + n) for g, n in Counter(held).items()})
 
     dice = random.Random(0)

@@ -88,7 +88,7 @@ def test_the_drawn_documents_resemble_the_target(spark):
     def about(*topic):
         return " ".join(dice.choices(topic, k=30))
 
-    rows = [(n, about("star", "orbit") if n % 5 == 0 else about("oven", "salt")) for n in range(500)]
+    rows = [(n, about("oven", "salt") if n % 5 else about("star", "orbit")) for n in range(500)]
     docs = documents(spark, rows)
     importance = fit_importance(docs, target_of(spark, [about("star", "orbit")] * 200))
 
