@@ -92,7 +92,7 @@ def _import(spark: SparkSession, options: Namespace) -> dict:
 
 
 def _salvage(spark: SparkSession, options: Namespace) -> dict:
-    """Replace the target's rows with the sound records of damaged files, and account for the rest."""
+    """Replace the target's rows with the sound records of damaged files, and list the rest."""
     target, ledger = _target(spark, options), StoredTable(spark, options.ledger, LEDGER)
     summary = salvage_path(spark, options.input, target, ledger, options.header_prefix)
     if not summary.records:

@@ -46,7 +46,7 @@ def per_file(pieces: DataFrame, counted: DataFrame, *totals: str) -> DataFrame:
 
 
 def _chunks(files: DataFrame, others: list[str], size: int) -> DataFrame:
-    """Each ``chunk`` of ``bytes``, with the state that it ``exits`` in for each that it enters in."""
+    """Each ``chunk`` of ``bytes``, with its ``exits``: the state after it for each before it."""
     cell, chunk = F.col("cell"), F.col("chunk")
     cut = (
         files.select(*others, computed_once(F.col("csv_text").cast("binary")).alias("cell"))
@@ -69,16 +69,17 @@ def _pieces(chunks: DataFrame, others: list[str]) -> DataFrame:
     )
     boundary = F.when(chunk == 0, 0).otherwise(csv_text.first_boundary(F.col("state"), _bytewise()))
     place = ["file_id", "chunk"]
-    cuts = materialize(chunks.join(materialize(states), place).select(*place, boundary.alias("cut")))
+    entered = chunks.join(materialize(states), place)
+    cuts = materialize(entered.select(*place, boundary.alias("cut")))
     owner = F.max(F.when(cut.isNotNull(), chunk)).over(before)
     head, rest = (
-        F.struct(piece.alias("piece"), part.alias("part"))
+        F.struct(piece.alias("piece"), part.cast("string").alias("part"))
         for piece, part in (
             (F.col("owner"), F.coalesce(F.substring(content, F.lit(1), cut), content)),
             (chunk, F.substring(content, cut + 1, F.length(content))),
         )
     )
-    parts = F.sort_array(F.collect_list(F.struct(chunk, F.col("part").cast("string").alias("part"))))
+    parts = F.sort_array(F.collect_list(F.struct(chunk, "part")))
     return (
         chunks.join(materialize(cuts.withColumn("owner", owner)), place)
         .select(*others, chunk, F.inline(F.array(head, rest)))
@@ -108,11 +109,11 @@ def _headed(pieces: DataFrame) -> DataFrame:
     telling = F.when(total == 0, F.col("piece") == 0).otherwise(found > 0)
     places = materialize(counted.where(telling).drop("found"))
     placed = pieces.join(places, ["file_id", "piece"])
-    headers = materialize(placed.where(before == 0).select("file_id", F.col("first").alias("header")))
+    headers = placed.where(before == 0).select("file_id", F.col("first").alias("header"))
     kept = placed.where((before + found > 1) | (total <= 1))
     # A mark before the header and a CRLF after it keep one that it may have at either end.
     header = F.concat(F.lit(csv_text.BYTE_ORDER_MARK), "header", F.lit("\r\n"))
-    return spread_join(kept, headers, "file_id").withColumns(
+    return spread_join(kept, materialize(headers), "file_id").withColumns(
         {
             "csv_text": F.concat(F.when(before > 0, header).otherwise(""), "text"),
             "skipped": F.greatest(before - 1, F.lit(0)),

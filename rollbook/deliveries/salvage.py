@@ -68,8 +68,8 @@ def salvage_path(
     """Replace a nine-column table's rows with the records of the files at a path, repeats included.
 
     A record must be well-formed UTF-8 CSV: a misplaced or unclosed quote, or a lone CR outside
-    quotes, fails it. It is a header if a field names the activity id. Any other must pass the checks
-    of an import under the latest header, at first the report's own. A span of over
+    quotes, fails it. It is a header if a field names the activity id. Any other must pass the
+    checks of an import under the latest header, at first the report's own. A span of over
     ``longest_record`` bytes counts as unclosed. If no record is found, the table keeps its rows.
 
     The ``ledger`` gets every header, record and longest run of rejected bytes. The files are not
@@ -180,7 +180,7 @@ class _Walk:
         return stored.where(~F.col("contested")).union(contested.select(stored.columns))
 
     def judged(self, candidates: DataFrame, keep: list[str] | None = None) -> DataFrame:
-        """Each candidate's ``typed`` values, and whether it is ``good`` to take if it is reached."""
+        """Each candidate's ``typed`` values, and whether it is ``good`` to take if reached."""
         declared = F.when(F.col("in_force"), F.struct("byte_start", "declares"))
         at_first = header_layout(F.lit(expected_headers(self.prefix)), self.prefix)
         fields, is_header = F.col("fields"), F.col("is_header")

@@ -68,8 +68,8 @@ def learned_contact_matching(
     weak evidence, so it is a level of its own, whose weight is learned.
 
     Where more than ``listed_holders`` contacts share the same facts, they are scored as a class: a
-    row per member, with ``class_id`` and ``class_size`` and without ``other_id``. A pair that has no
-    row of its own agrees as the closest class that both are in, and in nothing more.
+    row per member, with ``class_id`` and ``class_size`` and without ``other_id``. A pair that has
+    no row of its own agrees as the closest class that both are in, and in nothing more.
     """
     if listed_holders < rare_holders:
         raise ValueError("listed_holders must be at least rare_holders")
@@ -171,7 +171,7 @@ def _posterior(shares: np.ndarray, chances: dict[str, np.ndarray]) -> Column:
 
 
 def _facts(tables: Tables, names: DataFrame) -> DataFrame:
-    """What contacts share with others: its ``kind``, its number as ``item``, and its ``holders``."""
+    """What contacts share with others: its ``kind``, a number as ``item``, and ``holders``."""
 
     def facts(rows: DataFrame, kind: str, value: Column) -> DataFrame:
         return rows.select("contact_id", F.lit(kind).alias("kind"), value.alias("value"))
@@ -222,7 +222,8 @@ def _classes(
     classes = [members.toDF("contact_id", "class_id", "kinds", "class_size")]
     pairs = [_close_names(spread_join(classes[0], names.dropna(), "contact_id"))]
     held = _held(tables, crowds.select("contact_id").distinct(), facts)
-    in_its_field = F.when(kind.isin("home", "area"), F.lit(["home", "area"])).otherwise(F.array(kind))
+    address = ["home", "area"]
+    in_its_field = F.when(kind.isin(address), F.lit(address)).otherwise(F.array(kind))
     while True:
         finer = (
             spread_join(held, classes[-1], "contact_id")
@@ -243,13 +244,14 @@ def _classes(
 
 
 def _close_names(members: DataFrame) -> DataFrame:
-    """The pairs of a class whose names differ by a typo. Namesakes stand in as one until the end."""
+    """The pairs of a class whose names differ by a typo. Namesakes count as one until the end."""
     spelled = materialize(members.withColumn("spelling", F.xxhash64("class_id", "name")))
     close = within_two_edits(spelled.select("spelling", "class_id", "name").distinct())
     pairs, bearers = close.toDF("one", "other", "edits"), spelled.select("spelling", "contact_id")
     for end in ("one", "other"):
         pairs = spread_join(bearers.toDF(end, f"{end}_id"), pairs, end)
-    return pairs.select(F.least("one_id", "other_id"), F.greatest("one_id", "other_id")).toDF(*_PAIR)
+    ids = ["one_id", "other_id"]
+    return pairs.select(F.least(*ids), F.greatest(*ids)).toDF(*_PAIR)
 
 
 def _held(tables: Tables, people: DataFrame, facts: DataFrame) -> DataFrame:

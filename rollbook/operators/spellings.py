@@ -18,7 +18,7 @@ def class_column(column: str) -> str:
 
 
 def spelling_classes(rows: DataFrame, column: str, collation: str) -> DataFrame:
-    """Each ``spelling`` in a column that equals a smaller one, with the ``smallest`` of its class."""
+    """Each ``spelling`` in a column that equals a smaller one, with its class's ``smallest``."""
     spelling = F.col("spelling")
     spellings = rows.select(F.col(column).alias("spelling")).dropna()
     if is_small(rows):

@@ -11,8 +11,9 @@ from rollbook.functions.text import match_key
 from rollbook.operators.participants import areas, links_of, primary
 from rollbook.operators.pruning import open_period
 from rollbook.operators.skew import NO_HOT_KEYS, grid_join, hot_keys
+from rollbook.periods import Period
 from rollbook.schemas import TARGET
-from rollbook.sources.tables import Data, Tables
+from rollbook.sources.tables import ALL_SOURCE_TABLES, Data, Scope, Tables
 from rollbook.workspace import materialize
 
 
@@ -21,7 +22,8 @@ def area_coverage(spark: SparkSession, data: Data, start: str = START, end: str
 
     A contact counts in every area of a primary address. Those without one form the null area.
     """
-    tables = Tables.of(spark, data)
+    scope = Scope.of_report(ALL_SOURCE_TABLES, Period.parse(start, end))
+    tables = Tables.of(spark, data).steady(scope)
     crowded = hot_keys(tables["address"], "contact_id")
     everyone = tables.contacts.select("contact_id")
     residents = grid_join(

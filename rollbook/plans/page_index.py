@@ -75,7 +75,8 @@ class PageIndex:
     def _within(
         self, data: Data, period: Period, span: tuple[int, int]
     ) -> tuple[Tables, DataFrame]:
-        tables = Tables.of(self.spark, data).steady(Scope.of_report(LISTED_TABLES, period, ids=span))
+        scope = Scope.of_report(LISTED_TABLES, period, ids=span)
+        tables = Tables.of(self.spark, data).steady(scope)
         in_span = F.col("activity_id").between(*span)
         links = tables.links().where(in_span)
         people = people_within(tables, IdRanges.of(links, "contact_id"))

@@ -122,7 +122,8 @@ def _lines_of_large_files(spark: SparkSession, path: str) -> DataFrame:
     line either keeps that state, flips it, or settles it whatever it was. So the state follows from
     the last line that settled it and the number of flips since.
     """
-    opens, stays = (ends_in_quotes(F.col("value"), begins) for begins in (False, True))
+    text = F.col("value")
+    opens, stays = (ends_in_quotes(text, begins) for begins in (False, True))
     flips = F.coalesce("flips", F.lit(0))
     outside = (flips - F.coalesce("void_flips", F.lit(0))) % 2 == 0
     begins = outside & ~F.col("is_empty")
@@ -130,7 +131,7 @@ def _lines_of_large_files(spark: SparkSession, path: str) -> DataFrame:
         spark,
         path,
         only=F.col("_metadata.file_size") > _PIECE_BYTES,
-        notes={"opens": opens, "settles": opens == stays, "is_empty": F.col("value").isin("", "\r")},
+        notes={"opens": opens, "settles": opens == stays, "is_empty": text.isin("", "\r")},
         flips=Running.sum(F.col("opens").cast("int"), "before"),
     )
     numbered = lines.with_running(

@@ -162,8 +162,8 @@ def test_many_tasks_parse_one_cell_into_the_same_records(spark, tmp_path, monkey
     dice, marks = random.Random(0), "\ufeff" * 2
     syntax = ['"', '"', ",", "é", "🙂", "\n", "\r", "\r\n", "\ufeff"]
     texts = ["".join(dice.choices(syntax, k=600)) for _ in range(30)]
-    texts += ["\n" * 300, "\n" * 300 + csv_text(), marks + csv_text(record()), '"' + "a\n" * 200, ""]
-    texts += [csv_text(*[record(activity_id=n, details='a\n"b",' * n) for n in range(60)])]
+    texts += ["\n" * 300, "\n" * 300 + csv_text(), marks + csv_text(record()), '"' + "a\n" * 200]
+    texts += ["", csv_text(*[record(activity_id=n, details='a\n"b",' * n) for n in range(60)])]
     files = [(n, "office", "name", at("2024-01-01"), text) for n, text in enumerate(texts)]
     whole = Tables.of(spark, write_tables(tmp_path, export_file=files))
     jobs = (records.delivered_records, checks.csv_validation, loading.csv_import)

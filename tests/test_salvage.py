@@ -104,7 +104,8 @@ def jumble(dice):
         order = dice.choice(layouts) if dice.random() < 0.2 or not parts else order
         pasted = "".join(line(fields[dice.choice(layouts)]) for fields in (HEADERS, record()))
         note = dice.choice(["é🙂", 'a "b"\r\nc', "\n", f"\n{pasted}", "\n\n;x"])
-        text = line(record(activity_id=number, assignee_name=dice.choice("x\n"), details=note)[order])
+        fields = record(activity_id=number, assignee_name=dice.choice("x\n"), details=note)
+        text = line(fields[order])
         damage = [line(HEADERS[order]), line([*HEADERS[order], "\n"]), MARK + text, "\r\n", '"\n']
         damage += [text[: dice.randrange(len(text))] + "\n", text[:-2] + "\n", text[:-1] + "\r"]
         parts.append(dice.choice([*damage, *[text] * 6, line(HEADERS[order])]))
@@ -134,7 +135,7 @@ def test_jumbled_files_in_many_splits_lose_no_byte(spark, tmp_path):
         "not-utf8.csv": good + good.replace("\n", "\udce9\n") + good,
         "chained.csv": line(record(assignee_name="\n", details="\n"))[:-2] * 80,
         "endless.csv": good + '"' + "never closed\n" * 3000 + good,
-        "too-long.csv": line(record(details="x\n" + good * 300)) + line(record(details="\n" * 5000)),
+        "long.csv": line(record(details="x\n" + good * 300)) + line(record(details="\n" * 5000)),
     }
 
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "9000"}):

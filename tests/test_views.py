@@ -35,7 +35,7 @@ def test_a_view_is_altered_and_added_to_and_goes_with_its_block(spark):
         view.replace(spark.table("notes").withColumn("note", F.lit("old")))
         view.append(spark.range(7, 8))
         with pytest.raises(Exception, match="made to fail"):
-            view.replace(spark.range(1).select(F.raise_error("made to fail").cast("int").alias("n")))
+            view.replace(spark.sql("SELECT int(raise_error('made to fail')) AS id"))
         assert sorted(spark.table("notes").collect()) == [(0, "old"), (1, "old"), (7, None)]
         assert len(scratch_folders(spark) - before) == 2
 

@@ -26,7 +26,7 @@ JANUARY, JUNE = date(2024, 1, 1), date(2024, 6, 1)
 
 @pytest.fixture(scope="module")
 def club(tmp_path_factory):
-    """Contacts 9 and 10 share a home, 20 is staff, and neither contact 99 nor activity 77 exists."""
+    """Contacts 9 and 10 share a home, 20 is staff, and contact 99 and activity 77 do not exist."""
     return write_tables(
         tmp_path_factory.mktemp("club"),
         activity=[
