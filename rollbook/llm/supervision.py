@@ -8,7 +8,7 @@ from collections.abc import Callable, Mapping, Sequence
 import numpy as np
 import pyarrow as pa
 from numpy.typing import ArrayLike
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.llm.batches import byte_lengths, column_function, slices
@@ -49,11 +49,13 @@ def examples(docs: DataFrame, labels: DataFrame, per_class: int) -> DataFrame:
 
 def within_length(sample: DataFrame, characters: int) -> DataFrame:
     """Each class's whole ``examples``, in the order drawn, until they are so long in all."""
-    stored, size = materialize(sample.withColumn("size", F.length("text"))), F.col("size")
-    before = F.sum(size).over(Window.partitionBy("label").orderBy("draw")) - size
-    # The sample is bounded, and so are these few numbers for each of its rows.
-    taken = stored.withColumn("fits", before < characters).where("fits").select("draw")
-    return stored.join(F.broadcast(taken), "draw", "left_semi").select(sample.columns)
+    stored = materialize(sample.withColumn("size", F.length("text")))
+    held, last_draws = [0, 0], [0, 0]
+    # The sample is bounded, and so are these three numbers for each of its rows.
+    for draw, label, size in sorted(stored.select("draw", "label", "size").collect()):
+        if held[label] < characters:
+            held[label], last_draws[label] = held[label] + size, draw
+    return stored.where(F.col("draw") <= F.lit(last_draws)[F.col("label")]).drop("size")
 
 
 def probability(spark: SparkSession, log_odds: LogOdds, text: Column | str) -> Column:
