@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rollbook.deliveries.cells import in_pieces
 from rollbook.deliveries.loading import REJECTS, accepted_rows, rejected_rows
 from rollbook.deliveries.records import is_accepted, is_record, judged_records
 from rollbook.schemas import DOWNSTREAM, LONG, TIME, layout
@@ -21,6 +22,7 @@ def stream_csv_import(
     """Append arriving files' records to ``staging`` or ``rejects``, and return the ``ledger``.
 
     The ledger has one row per file. It is written last, so a file in it has been fully dealt with.
+    A huge file is parsed in pieces by many tasks, and still loaded in one batch.
     """
     store = store or scratch_path(spark, "file-import")
     staging = StoredTable(spark, f"{store}/staging", DOWNSTREAM)
@@ -37,6 +39,6 @@ def stream_csv_import(
         batch.append(rejects, rejected_rows(batch.rows))
         batch.append(ledger, entries)
 
-    records = judged_records(read_stream(spark, folder, "export_file", pace))
-    run_stream(records, load, store, pace)
+    arrivals = read_stream(spark, folder, "export_file", pace)
+    run_stream(arrivals, load, store, pace, prepare=lambda files: judged_records(in_pieces(files)))
     return ledger.read()

@@ -110,16 +110,25 @@ def seen_rows(stream: DataFrame, store: str) -> StoredTable:
 
 
 def run_stream(
-    stream: DataFrame, apply: Callable[[Batch], None], store: str, pace: Pace, mode: str = "append"
+    stream: DataFrame,
+    apply: Callable[[Batch], None],
+    store: str,
+    pace: Pace,
+    mode: str = "append",
+    prepare: Callable[[DataFrame], DataFrame] = lambda rows: rows,
 ) -> None:
-    """Hand each batch to ``apply`` until the stream has caught up, or for ever."""
+    """Hand each batch to ``apply`` until the stream has caught up, or for ever.
+
+    ``prepare`` first does to a batch what a streaming plan cannot. It may read the batch more than
+    once, so it is for streams without state.
+    """
     spark = stream.sparkSession
 
-    def handle(rows: DataFrame, number: int) -> None:
+    def handle(arrived: DataFrame, number: int) -> None:
         # Once stored, the batch can be read repeatedly without advancing the state again, and by
         # the caller's session, in which adaptive execution is not switched off.
         with short_lived_scratch(spark):
-            path = scratch_path(spark, "batch")
+            rows, path = prepare(arrived), scratch_path(spark, "batch")
             rows.write.parquet(path)
             apply(Batch(spark.read.schema(rows.schema).parquet(path), number))
 

@@ -12,7 +12,9 @@ from itertools import count
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from rollbook.deliveries import cells
 from rollbook.deliveries.equivalent_sql import CSV_IMPORT
+from rollbook.deliveries.loading import REJECTS
 from rollbook.schemas import DOWNSTREAM
 from rollbook.sources.folders import Folder
 from rollbook.sources.stored import StoredTable
@@ -21,7 +23,17 @@ from rollbook.streaming import equivalent_sql as sql
 from rollbook.streaming.runner import Pace
 from tests.awkward import awkward_tables
 from tests.compare import assert_matches, each_job
-from tests.tables import Stop, activity, add_file, at, change, write_tables, written_plans
+from tests.tables import (
+    Stop,
+    activity,
+    add_file,
+    at,
+    change,
+    csv_text,
+    record,
+    write_tables,
+    written_plans,
+)
 
 JOBS = {
     files.stream_csv_import: (sql.FILE_LEDGER, ["export_file"]),
@@ -85,6 +97,31 @@ def test_shuffled_batches_with_crashes_match_the_sql(spark, tmp_path, job, expec
         assert_matches(staging.read(), folder, CSV_IMPORT)
 
 
+def test_a_huge_file_is_parsed_in_pieces_and_loaded_once(spark, tmp_path, monkeypatch):
+    records = [record(activity_id=n, details='a\n"b",' * n) for n in range(40)]
+    records[25] = record(status_id="")
+    texts = [csv_text(*records), csv_text(record())]
+    delivered = [(n, "office", "name", at("2024-01-01"), text) for n, text in enumerate(texts)]
+    folder, store = write_tables(tmp_path / "tables", export_file=delivered), f"{tmp_path}/store"
+    parsed, judge = [], files.judged_records
+
+    def noting(pieces):
+        parsed.append(pieces.where("file_id = 0").count())
+        return judge(pieces)
+
+    monkeypatch.setattr(cells, "CHUNK_BYTES", 500)
+    monkeypatch.setattr(files, "judged_records", noting)
+    with stopping_after(1):
+        files.stream_csv_import(spark, folder, store)
+    ledger = files.stream_csv_import(spark, folder, store)
+
+    assert min(parsed) > 10
+    assert sorted(row[:3] for row in ledger.collect()) == [(0, 39, 1), (1, 1, 0)]
+    assert_matches(StoredTable(spark, f"{store}/staging", DOWNSTREAM).read(), folder, CSV_IMPORT)
+    rejects = StoredTable(spark, f"{store}/rejects", REJECTS).read()
+    assert rejects.select("file_id", "record_no", "reason").collect() == [(0, 26, "bad_status")]
+
+
 @pytest.mark.parametrize(
     "job, tables",
     [
