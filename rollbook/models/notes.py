@@ -77,20 +77,18 @@ def type_classifier(
 def note_topics(spark: SparkSession, data: Data, topics: int = 10, seed: int = 0) -> DataFrame:
     """The recurring themes of dated live activities, and their share of each month.
 
-    Themes are clusters of all the notes by the cosine of their hashed words, and are described by
-    their weightiest ``terms``. A word weighs less the more notes hold it, but never nothing. An
-    activity with no words but English stop words counts for topic -1, which has no terms, so a
-    month's rows add up to its activities. ``shift`` is the change in the theme's share since the
-    last month with activities.
+    Themes are clusters of all the notes by the cosine of their hashed words. A word weighs less the
+    more notes hold it, but never nothing. A theme's ``terms`` are the words that set it apart from
+    the others. An activity with no words but English stop words counts for topic -1, which has no
+    terms, so a month's rows add up to its activities. ``shift`` is the change in the theme's share
+    since the last month with activities.
     """
     words = F.array_union(_words("subject"), _words("details"))
     activities = use_all_cores(dated(live(Tables.of(spark, data).activities)))
     notes = activities.select(month_of().alias("month_start"), words.alias("all_words"))
     remover = StopWordsRemover(inputCol="all_words", outputCol="words", caseSensitive=True)
-    notes, found = materialize_measuring(
-        remover.transform(notes).drop("all_words"), worded=F.count_if(F.size("words") > 0)
-    )
-    return _monthly_shares(materialize(_with_themes(notes, topics, seed)), topics, found["worded"])
+    notes = materialize(remover.transform(notes).drop("all_words"))
+    return _monthly_shares(materialize(_with_themes(notes, topics, seed)), topics)
 
 
 def _with_themes(notes: DataFrame, topics: int, seed: int) -> DataFrame:
@@ -110,15 +108,27 @@ def _with_themes(notes: DataFrame, topics: int, seed: int) -> DataFrame:
     return means.fit(weighted).transform(weighted).drop("held", "features").union(blank)
 
 
-def _monthly_shares(notes: DataFrame, topics: int, worded: int) -> DataFrame:
+def telling_terms(notes: DataFrame) -> DataFrame:
+    """Per ``topic_id``, as ``terms``, those of its notes' ``words`` that set it apart most.
+
+    A word weighs its share of the theme's notes times the log of its lift over the other themes.
+    Half a note is added to every count, so that a word which no other theme has is finite too.
+    """
+    sizes = notes.where(F.col("topic_id") != NO_THEME).groupBy("topic_id").count()
+    sizes = sizes.toDF("topic_id", "size")
     uses = notes.select("topic_id", F.explode("words").alias("word")).groupBy("topic_id", "word")
-    holders = F.sum("count").over(Window.partitionBy("word"))
-    weight = F.col("count") * F.log((worded + 2) / (holders + 1))
-    weighted = uses.count().withColumn("weight", weight)
+    held, size = F.col("count"), F.col("size")
+    held_in_all, worded = F.sum(held).over(Window.partitionBy("word")), sizes.agg(F.sum(size))
+    within = (held + 0.5) / (size + 1)
+    elsewhere = (held_in_all - held + 0.5) / (worded.scalar() - size + 1)
+    weighted = uses.count().join(sizes, "topic_id")
+    weighted = weighted.withColumn("weight", within * F.log(within / elsewhere))
     telling = top_per_group(weighted, "topic_id", [F.desc("weight"), "word"], _TERMS_PER_TOPIC)
     in_order = F.sort_array(F.collect_list(F.struct("rank_no", "word")))["word"]
-    terms = telling.groupBy("topic_id").agg(F.array_join(in_order, ", ").alias("terms"))
+    return telling.groupBy("topic_id").agg(F.array_join(in_order, ", ").alias("terms"))
+
 
+def _monthly_shares(notes: DataFrame, topics: int) -> DataFrame:
     ids = list(range(NO_THEME, topics))
     by_topic = F.array(*[F.count_if(F.col("topic_id") == topic) for topic in ids])
     counts = F.map_from_arrays(F.lit(ids), by_topic)
@@ -127,7 +137,7 @@ def _monthly_shares(notes: DataFrame, topics: int, worded: int) -> DataFrame:
         notes.groupBy("month_start")
         .agg(F.count("*").alias("notes"), counts.alias("counts"))
         .select("month_start", "notes", F.explode("counts").alias("topic_id", "activities"))
-        .join(terms, "topic_id", "left")
+        .join(telling_terms(notes), "topic_id", "left")
         .withColumn("share", F.col("activities") / F.col("notes"))
         .withColumn("shift", F.col("share") - earlier_share)
         .select("month_start", "topic_id", "terms", "activities", "share", "shift")

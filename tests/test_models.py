@@ -20,7 +20,7 @@ from rollbook.models.completion import completion_model
 from rollbook.models.forecast import volume_forecast
 from rollbook.models.lapse import lapse_model
 from rollbook.models.matching import learned_contact_matching
-from rollbook.models.notes import note_topics, type_classifier
+from rollbook.models.notes import note_topics, telling_terms, type_classifier
 from rollbook.models.recommendation import assignee_recommendation
 from rollbook.models.segments import contact_segments
 from rollbook.outreach.equivalent_sql import TOUCHES
@@ -150,6 +150,13 @@ def test_a_campaign_that_fills_every_note_is_a_theme(spark, tmp_path):
     assert found.topic_id >= 0 and (found.terms, found.activities) == ("appeal, winter", 40)
 
 
+def test_a_filler_of_all_themes_comes_after_the_words_of_the_largest(spark):
+    themes = [(0, ["boiler", "leak"])] * 9 + [(1, ["raffle"])]
+    rows = [(topic, words + filler) for topic, words in themes for filler in (["said"], [], [])]
+    notes = spark.createDataFrame([*rows * 10, (-1, [])], "topic_id int, words array<string>")
+    assert dict(telling_terms(notes).collect()) == {0: "boiler, leak, said", 1: "raffle, said"}
+
+
 def test_the_topics_of_a_month_add_up_to_its_activities(spark, small):
     topics = note_topics(spark, small)
     assert topics.where("topic_id = -1 AND terms IS NULL AND activities > 0").count() > 0
