@@ -18,9 +18,11 @@ _JOBS = {
         jobs.near_duplicates,
         jobs.simhash_duplicates,
         jobs.importance_sample,
+        jobs.selected_documents,
         jobs.document_fingerprints,
         jobs.nearest_vectors,
         jobs.whitened_embeddings,
+        jobs.whitened_vectors,
         jobs.formatted_chats,
         jobs.piece_ids,
         jobs.token_file_counts,

@@ -77,33 +77,78 @@ def near_pairs(fingerprints: DataFrame, max_distance: int, crowd: int = 1024) ->
     The ``fingerprint`` column must hold distinct longs and be cheap to scan; nulls are left out.
     ``crowd`` is the most that share a home under the short code. No result depends on it.
     """
+    _check(max_distance)
+    homed = _homed(fingerprints.dropna(subset="fingerprint"), SHORT_CODE)
+    marked = _with_crowds(homed, crowd)
+    if marked is None:
+        return _compared(homed, SHORT_CODE, max_distance)
+    among_crowds = _compared(_homed(marked.where("crowded"), LONG_CODE), LONG_CODE, max_distance)
+    hot = _hot_anchors(marked, max_distance)
+    return _compared(marked, SHORT_CODE, max_distance, hot).union(among_crowds)
+
+
+def near_matches(
+    probes: DataFrame, stored: DataFrame, max_distance: int, crowd: int = 1024
+) -> DataFrame:
+    """Every probing ``fingerprint`` with each stored ``other`` in reach, and their ``distance``.
+
+    Only the probes are copied to anchors, and stored fingerprints never meet one another. Each
+    match comes once, also of equal ones. Both inputs and ``crowd`` are as for ``near_pairs``.
+    """
+
+    def matched(copies: DataFrame, residents: DataFrame, hot: HotKeys = NO_HOT_KEYS) -> DataFrame:
+        met = _met(copies, residents, max_distance, hot)
+        return met.select("fingerprint", F.col("resident").alias("other"), "distance")
+
+    _check(max_distance)
+    asking, homed = (
+        _homed(rows.dropna(subset="fingerprint"), SHORT_CODE) for rows in (probes, stored)
+    )
+    visits = _visits(asking, SHORT_CODE, max_distance)
+    hot = _hot_anchors(_with_crowds(asking, crowd), max_distance)
+    marked = _with_crowds(homed, crowd)
+    if marked is None:
+        return matched(visits, homed, hot)
+    crowds = marked.where("crowded")
+    full = crowds.select(F.col("home").alias("anchor")).distinct()
+    callers = spread_join(visits, full, "anchor", "left_semi", hot=hot).select("fingerprint")
+    again = _visits(_homed(callers.distinct(), LONG_CODE), LONG_CODE, max_distance)
+    return matched(visits, marked, hot).union(matched(again, _homed(crowds, LONG_CODE)))
+
+
+def _check(max_distance: int) -> None:
     if not 0 <= max_distance <= LONGEST_DISTANCE:
         raise ValueError(f"the distance must be 0 to {LONGEST_DISTANCE}, not {max_distance}")
-    homed = _homed(fingerprints.dropna(subset="fingerprint"), SHORT_CODE)
+
+
+def _homed(fingerprints: DataFrame, code: HammingCode) -> DataFrame:
+    home = code.home(F.col("fingerprint")).alias("home")
+    return fingerprints.select("fingerprint", home, F.lit(False).alias("crowded"))
+
+
+def _with_crowds(homed: DataFrame, crowd: int) -> DataFrame | None:
+    """The rows, ``crowded`` where over so many share a home; none if that is nowhere so."""
     crowded_homes, found = materialize_measuring(
         homed.groupBy("home").count().where(F.col("count") > crowd), homes=F.count("*")
     )
     if not found["homes"]:
-        return _compared(homed, SHORT_CODE, max_distance)
-    marked = materialize(
+        return None
+    return materialize(
         spread_join(homed, crowded_homes, "home", "left").select(
             "fingerprint", "home", F.col("count").isNotNull().alias("crowded")
         )
     )
-    crowds = marked.where("crowded")
-    among_crowds = _compared(_homed(crowds, LONG_CODE), LONG_CODE, max_distance)
-    # An anchor is visited from a fixed number of homes, so only a crowd can make it a hot key.
-    hot = hot_keys(_copies(crowds, SHORT_CODE, max_distance), "anchor")
-    return _compared(marked, SHORT_CODE, max_distance, hot).union(among_crowds)
 
 
-def _homed(fingerprints: DataFrame, code: HammingCode) -> DataFrame:
-    home = code.home(F.col("fingerprint")).alias("home")
-    return fingerprints.select("fingerprint", home, F.lit(False).alias("crowded"))
+def _hot_anchors(marked: DataFrame | None, max_distance: int) -> HotKeys:
+    """An anchor is visited from a fixed number of homes, so only a crowd can make it a hot key."""
+    if marked is None:
+        return NO_HOT_KEYS
+    return hot_keys(_copies(marked.where("crowded"), SHORT_CODE, max_distance), "anchor")
 
 
-def _copies(homed: DataFrame, code: HammingCode, max_distance: int) -> DataFrame:
-    """Each ``fingerprint`` at every ``anchor`` in reach, but for visits that repeat a meeting."""
+def _visits(homed: DataFrame, code: HammingCode, max_distance: int) -> DataFrame:
+    """Each row at every ``anchor`` in reach."""
     spark, fingerprint = homed.sparkSession, F.col("fingerprint")
     steps = code.steps(spark, COVERING_RADIUS + max_distance)
     # A file split holds millions of fingerprints, which is too many for one task to multiply.
@@ -113,9 +158,23 @@ def _copies(homed: DataFrame, code: HammingCode, max_distance: int) -> DataFrame
         .withColumn("syndrome", code.syndrome(fingerprint))
         .join(F.broadcast(steps), "syndrome")
         .withColumn("anchor", code.word(fingerprint).bitwiseXOR(F.col("flips")))
-        # Two residents would meet at both their homes, so the copies for the lower one are dropped.
-        .where(F.col("crowded") | (F.col("anchor") >= F.col("home")))
-        .select("anchor", fingerprint)
+    )
+
+
+def _copies(homed: DataFrame, code: HammingCode, max_distance: int) -> DataFrame:
+    """Two residents would meet at both their homes, so the visits to the lower one are dropped."""
+    needed = F.col("crowded") | (F.col("anchor") >= F.col("home"))
+    return _visits(homed, code, max_distance).where(needed).select("anchor", "fingerprint")
+
+
+def _met(copies: DataFrame, homed: DataFrame, max_distance: int, hot: HotKeys) -> DataFrame:
+    """Each copy with the ``distance`` to every near ``resident`` of its anchor, unless crowded."""
+    residents = homed.where(~F.col("crowded")).select("home", "fingerprint")
+    visitors = copies.select("anchor", "fingerprint")
+    return (
+        spread_join(visitors, residents.toDF("anchor", "resident"), "anchor", hot=hot)
+        .withColumn("distance", F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("resident"))))
+        .where(F.col("distance") <= max_distance)
     )
 
 
@@ -124,15 +183,13 @@ def _compared(
 ) -> DataFrame:
     """The pairs of which at least one is not ``crowded``."""
     visitor, resident, anchor = F.col("fingerprint"), F.col("resident"), F.col("anchor")
-    residents = homed.where(~F.col("crowded")).select("home", visitor).toDF("anchor", "resident")
-    distance = F.bit_count(visitor.bitwiseXOR(resident))
     from_elsewhere = F.bit_count(code.word(visitor).bitwiseXOR(anchor)) > COVERING_RADIUS
     return (
-        spread_join(_copies(homed, code, max_distance), residents, "anchor", hot=hot)
-        .where((distance <= max_distance) & (from_elsewhere | (visitor < resident)))
+        _met(_copies(homed, code, max_distance), homed, max_distance, hot)
+        .where(from_elsewhere | (visitor < resident))
         .select(
             F.least(visitor, resident).alias("fingerprint"),
             F.greatest(visitor, resident).alias("other"),
-            distance.alias("distance"),
+            "distance",
         )
     )

@@ -12,7 +12,7 @@ from __future__ import annotations
 import math
 import zlib
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass
 from functools import partial
 from itertools import accumulate
 from typing import NamedTuple
@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 
 from rollbook.llm.batches import Batches, map_batches, offsets_of, text_slices
 from rollbook.llm.corpus import ids_and_texts, in_parallel, one_per_id
+from rollbook.llm.supervision import from_npz, to_npz
 from rollbook.operators.running import Running, Timeline
 from rollbook.workspace import materialize
 
@@ -105,6 +106,14 @@ class Importance:
         schema = "doc_id long, n_words long, n_features long, weight long"
         return map_batches(in_parallel(ids_and_texts(docs)), partial(_weigh, shared), schema)
 
+    def to_bytes(self) -> bytes:
+        return to_npz(features=astuple(self.features), gains=self.gains)
+
+    @classmethod
+    def from_bytes(cls, content: bytes) -> Importance:
+        stored = from_npz(content)
+        return cls(Features(*stored["features"].tolist()), stored["gains"])
+
 
 def fit_importance(
     docs: DataFrame, target: DataFrame, features: Features = Features()

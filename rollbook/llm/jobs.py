@@ -10,20 +10,21 @@ from pyspark.sql import functions as F
 from rollbook.llm import pieces
 from rollbook.llm.chats import format_chats
 from rollbook.llm.corpus import in_parallel, read_table
-from rollbook.llm.importance import Features, fit_importance, resample
+from rollbook.llm.importance import Features, Importance, drawn_documents, fit_importance, resample
 from rollbook.llm.jaccard import Similarity, near_duplicate_groups
 from rollbook.llm.packing import pack, pieces_of
 from rollbook.llm.piece_model import PieceModel
 from rollbook.llm.quality import QualityModel, fit_quality
+from rollbook.llm.saved import fitted_or_saved
 from rollbook.llm.screening import Screening
 from rollbook.llm.shards import ShardLayout, write_shards
-from rollbook.llm.simhash import SimHash, as_hex, simhash_groups
+from rollbook.llm.simhash import SimHash, as_hex, extended_groups, from_hex, simhash_groups
 from rollbook.llm.syncmers import Syncmers, fingerprints
 from rollbook.llm.token_counts import document_lengths
 from rollbook.llm.tokens import Tokenizer, tokenizer_path
 from rollbook.llm.top_k import quantized, top_k
 from rollbook.llm.toxicity import ToxicityModel, fit_toxicity
-from rollbook.llm.whitening import fit_whitening, squared_deviation
+from rollbook.llm.whitening import Whitening, fit_whitening, squared_deviation
 from rollbook.workspace import materialize, scratch_path
 
 VOCABULARY = "word_bpe_49k.json"
@@ -64,10 +65,23 @@ def near_duplicates(
 
 
 def simhash_duplicates(
-    spark: SparkSession, folder: str, words: int = 3, max_distance: int = 2
+    spark: SparkSession,
+    folder: str,
+    words: int = 3,
+    max_distance: int = 2,
+    earlier: str | None = None,
 ) -> DataFrame:
-    """Give every document its SimHash fingerprint, in hexadecimal, and its group of near copies."""
-    groups = simhash_groups(read_table(spark, folder, "documents"), SimHash(words, max_distance))
+    """Give every document its SimHash fingerprint, in hexadecimal, and its group of near copies.
+
+    ``earlier`` is where this job's result for the corpus so far is stored. The folder then holds
+    only the new documents, and the result covers old and new.
+    """
+    docs, settings = read_table(spark, folder, "documents"), SimHash(words, max_distance)
+    if earlier:
+        stored = spark.read.parquet(earlier).withColumn("fingerprint", from_hex("fingerprint"))
+        groups = extended_groups(stored, docs, settings)
+    else:
+        groups = simhash_groups(docs, settings)
     return groups.withColumn("fingerprint", as_hex("fingerprint"))
 
 
@@ -87,6 +101,34 @@ def importance_sample(
     return drawn.select("doc_id", "n_features", "weight", "score", "rank")
 
 
+def selected_documents(
+    spark: SparkSession,
+    folder: str,
+    longest_ngram: int = 1,
+    buckets: int = 10_000,
+    percent: int = 10,
+    min_words: int = 20,
+    seed: int = 2024,
+    model_path: str | None = None,
+    retrain: bool = True,
+) -> DataFrame:
+    """The documents that ``importance_sample`` draws, with all their columns.
+
+    The gains are saved at ``model_path``. Without ``retrain``, the latest ones there weigh the
+    documents, by the features that they were fitted with, and ``benchmark`` is not read.
+    """
+    docs, features = read_table(spark, folder, "documents"), Features(longest_ngram, buckets)
+    importance = fitted_or_saved(
+        spark,
+        lambda: fit_importance(docs, read_table(spark, folder, "benchmark"), features),
+        Importance.from_bytes,
+        name="importance",
+        model_path=model_path,
+        retrain=retrain,
+    )
+    return drawn_documents(docs, importance, percent, min_words, seed)
+
+
 def document_fingerprints(spark: SparkSession, folder: str, k: int = 8, s: int = 2) -> DataFrame:
     """Fingerprint every document by its closed syncmers of ``k`` words."""
     return fingerprints(in_parallel(read_table(spark, folder, "documents")), Syncmers(k, s))
@@ -132,6 +174,30 @@ def whitened_embeddings(
     )
 
 
+def whitened_vectors(
+    spark: SparkSession,
+    folder: str,
+    components: int | None = None,
+    model_path: str | None = None,
+    retrain: bool = True,
+) -> DataFrame:
+    """The table ``embeddings`` with every vector whitened, unrounded; null unless it is finite.
+
+    The fit covers all rows and is saved at ``model_path``. Without ``retrain``, the latest one
+    there is applied, so that later vectors lie in the same space as the earlier ones.
+    """
+    embeddings = read_table(spark, folder, "embeddings")
+    fitted = fitted_or_saved(
+        spark,
+        lambda: fit_whitening(embeddings, components, "embedding"),
+        Whitening.from_bytes,
+        name="whitening",
+        model_path=model_path,
+        retrain=retrain,
+    )
+    return embeddings.withColumn("embedding", fitted.whiten(spark, "embedding"))
+
+
 def formatted_chats(spark: SparkSession, folder: str) -> DataFrame:
     """Render the conversations that are no earlier snapshot of another."""
     return format_chats(read_table(spark, folder, "conversations"))

@@ -8,11 +8,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rollbook.errors import RollbookError
 from rollbook.llm.corpus import ids_and_texts, in_parallel, read_table
 from rollbook.llm.quality import QualityModel
+from rollbook.llm.saved import fitted_or_saved
 from rollbook.llm.toxicity import ToxicityModel
-from rollbook.sources.folders import Folder
 
 Classifier = QualityModel | ToxicityModel
 
@@ -47,15 +46,16 @@ class Screening:
         Without ``retrain``, the latest version there is loaded, and no table is read. Each label
         has a subfolder of its own, so one path can hold the classifiers for several.
         """
-        versions = Folder(spark, model_path) / self.label if model_path else None
-        if not retrain:
-            if not (stored := versions and versions.latest_version()):
-                raise RollbookError(f"no classifier for {self.label!r} is saved at {model_path}")
-            return self.restore(stored)
-        fitted = self.learn(*(read_table(spark, folder, name) for name in ("documents", "labels")))
-        if versions:
-            versions.publish_version(fitted.to_bytes())
-        return fitted
+        tables = (read_table(spark, folder, name) for name in ("documents", "labels"))
+        return fitted_or_saved(
+            spark,
+            lambda: self.learn(*tables),
+            self.restore,
+            name=self.label,
+            model_path=model_path,
+            retrain=retrain,
+            kind="classifier",
+        )
 
     def report(self, docs: DataFrame, classifier: Classifier) -> DataFrame:
         """Per row: ``doc_id``, ``held_out``, and ``score`` and ``predicted`` of its whole text.

@@ -18,7 +18,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rollbook.llm.anchors import near_pairs
+from rollbook.llm.anchors import near_matches, near_pairs
 from rollbook.llm.batches import Batches, map_batches, run_starts, text_slices
 from rollbook.llm.corpus import ids_and_texts, in_parallel, one_per_id
 from rollbook.operators.forests import components
@@ -30,6 +30,7 @@ _SPLIT_BYTES = 4 << 20
 _SHINGLES_AT_ONCE = 1 << 15
 _LANE_BITS = 16
 _LOWEST_OF_EACH_LANE = np.uint64(0x0001_0001_0001_0001)
+_LINK = ["fingerprint", "other"]
 
 
 @dataclass(frozen=True)
@@ -68,19 +69,30 @@ def simhash_groups(docs: DataFrame, settings: SimHash = SimHash()) -> DataFrame:
     """
     with short_lived_shuffles(docs.sparkSession):
         printed = materialize(fingerprints(docs, settings))
-        classes = materialize(printed.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")))
-        links = near_pairs(classes, settings.max_distance).select("fingerprint", "other")
-        connected = components(links).toDF("fingerprint", "component")
-        grouped = materialize(
-            classes.join(connected, "fingerprint", "left").withColumn(
-                "component", F.coalesce("component", "fingerprint")
-            )
-        )
-        smallest = F.min("first_id").alias("component_id")
-        named = with_group_totals(grouped, "component", smallest)
-        labels = materialize(named.select("fingerprint", "component_id"))
-    labelled = spread_join(printed, labels, "fingerprint")
-    return labelled.select("doc_id", "fingerprint", "component_id")
+        classes = _classes(printed)
+        return _labelled(printed, classes, near_pairs(classes, settings.max_distance))
+
+
+def extended_groups(
+    earlier: DataFrame, docs: DataFrame, settings: SimHash = SimHash()
+) -> DataFrame:
+    """The ``simhash_groups`` of a corpus that has grown by ``docs``, from its ``earlier`` ones.
+
+    Those must have been found with the same settings, and be cheap to scan. Their texts are not
+    needed, and only fingerprints that are new are copied to anchors. A new document may join two
+    earlier groups, or give one a smaller id. All rows of both inputs are returned, also if one is
+    empty or they share ids. Other columns are ignored.
+    """
+    with short_lived_shuffles(docs.sparkSession):
+        arrived = materialize(fingerprints(docs, settings))
+        printed = earlier.select(arrived.columns).union(arrived)
+        classes = _classes(printed)
+        # Groups without any id cannot be told apart, so their links are looked for again.
+        known = materialize(earlier.select("fingerprint", "component_id").dropna().distinct())
+        probes = materialize(classes.join(known, "fingerprint", "left_anti"))
+        kept = with_group_totals(known, "component_id", F.min("fingerprint").alias("other"))
+        found = near_matches(probes, classes, settings.max_distance)
+        return _labelled(printed, classes, kept.select(_LINK).union(found.select(_LINK)))
 
 
 def drop_simhash_duplicates(docs: DataFrame, settings: SimHash = SimHash()) -> DataFrame:
@@ -99,6 +111,29 @@ def as_hex(fingerprint: Column | str) -> Column:
     return F.lower(F.lpad(F.hex(fingerprint), 16, "0"))
 
 
+def from_hex(digits: Column | str) -> Column:
+    """The fingerprint that ``as_hex`` has spelled."""
+    return F.conv(digits, 16, -10).cast("long")
+
+
+def _classes(printed: DataFrame) -> DataFrame:
+    return materialize(printed.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")))
+
+
+def _labelled(printed: DataFrame, classes: DataFrame, links: DataFrame) -> DataFrame:
+    """Give every row the smallest id among the classes that links connect with its own."""
+    connected = components(links.select(_LINK)).toDF("fingerprint", "component")
+    grouped = materialize(
+        classes.join(connected, "fingerprint", "left").withColumn(
+            "component", F.coalesce("component", "fingerprint")
+        )
+    )
+    named = with_group_totals(grouped, "component", F.min("first_id").alias("component_id"))
+    labels = materialize(named.select("fingerprint", "component_id"))
+    labelled = spread_join(printed, labels, "fingerprint")
+    return labelled.select("doc_id", "fingerprint", "component_id")
+
+
 def _fingerprints(settings: SimHash, batches: Batches) -> Batches:
     for batch in text_slices(batches, _SPLIT_BYTES):
         votes, voters = _votes(batch["text"], settings)

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import random
+
 import numpy as np
+import pytest
 
 from rollbook.llm import jobs
 from rollbook.llm.__main__ import main
 from rollbook.llm.tokens import Tokenizer, tokenizer_path
-from tests.llm.corpus import documents
+from tests.llm.corpus import documents, prose, table
 
 
 def run(spark, job, folder, *options):
@@ -29,3 +32,41 @@ def test_the_documents_of_token_files_are_counted(spark, tmp_path):
     np.array([5, 6, 7, end, end, 8], tokenizer.dtype).tofile(tmp_path / "in" / "tokens.bin")
     found = run(spark, "token_file_counts", tmp_path).select("start", "n_tokens", "terminated")
     assert sorted(found.collect()) == [(0, 3, True), (4, 0, True), (5, 1, False)]
+
+
+def test_later_vectors_are_whitened_into_the_saved_space(spark, tmp_path):
+    vectors = np.random.default_rng(0).normal(size=(200, 3)) @ [[3, 1, 0], [0, 2, 1], [0, 0, 1]] + 5
+    rows = [*enumerate(vectors.tolist()), (200, None), (201, [1.0, float("nan"), 0.0])]
+    for name, some in (("first", rows), ("later", rows[195:])):
+        stored = table(spark, some, "vec_id long, embedding array<double>")
+        stored.write.parquet(f"{tmp_path}/{name}/in/embeddings.parquet")
+    saved = ("--set", f"model_path={tmp_path}/models")
+
+    def whitened(name, *options):
+        result = run(spark, "whitened_vectors", tmp_path / name, *saved, *options)
+        return dict(result.select("vec_id", "embedding").collect())
+
+    with pytest.raises(SystemExit):
+        whitened("later", "--set", "retrain=false")
+    first, later = whitened("first"), whitened("later", "--set", "retrain=false")
+
+    matrix = np.array([first[n] for n in range(200)])
+    assert matrix.T @ matrix / 200 == pytest.approx(np.eye(3), abs=1e-9)
+    assert np.array([later[n] for n in range(195, 200)]) == pytest.approx(matrix[195:])
+    assert later[200] is later[201] is None
+
+
+def test_saved_gains_select_the_same_documents_without_the_target(spark, tmp_path):
+    dice = random.Random(0)
+    docs = documents(spark, [(n, prose(dice, 30)) for n in range(60)])
+    for name in ("first", "later"):
+        docs.write.parquet(f"{tmp_path}/{name}/in/documents.parquet")
+    docs.where("doc_id < 9").write.parquet(f"{tmp_path}/first/in/benchmark.parquet")
+    saved = ("--set", f"model_path={tmp_path}/models")
+
+    first = run(spark, "selected_documents", tmp_path / "first", *saved, "--set", "longest_ngram=2")
+    later = run(spark, "selected_documents", tmp_path / "later", *saved, "--set", "retrain=false")
+
+    ranked = jobs.importance_sample(spark, f"{tmp_path}/first/in", longest_ngram=2).dropna()
+    expected = sorted(docs.join(ranked, "doc_id", "left_semi").collect())
+    assert sorted(first.collect()) == sorted(later.collect()) == expected and len(expected) == 6

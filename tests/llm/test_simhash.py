@@ -12,8 +12,8 @@ import xxhash
 from pyspark.sql import functions as F
 
 from rollbook.llm import jobs
-from rollbook.llm.anchors import HammingCode, near_pairs
-from rollbook.llm.simhash import SimHash, drop_simhash_duplicates, simhash_groups
+from rollbook.llm.anchors import HammingCode, near_matches, near_pairs
+from rollbook.llm.simhash import SimHash, drop_simhash_duplicates, extended_groups, simhash_groups
 from tests.compare import plan_of
 from tests.llm.corpus import documents, odd_rows, prose, table
 
@@ -119,3 +119,50 @@ def test_one_whole_row_of_each_group_is_kept(spark):
 
 def test_no_documents_give_no_groups(spark):
     assert simhash_groups(documents(spark, [])).collect() == []
+
+
+@pytest.mark.parametrize("crowd", [1024, 9])
+def test_every_match_of_a_probe_is_found_once(spark, as_if_large, crowd):
+    dice = random.Random(crowd)
+    centres = [0, ALL_BITS, *(dice.getrandbits(64) for _ in range(20))]
+
+    def drawn():
+        values = {flipped(dice, centre, dice.randint(0, 2)) for centre in centres * 12}
+        values |= {flipped(dice, centres[2], dice.randint(1, 3), range(24, 64)) for _ in range(200)}
+        return sorted(map(signed, values))
+
+    probes, stored = drawn(), drawn()
+    sides = [table(spark, zip([*values, None]), "fingerprint long") for values in (probes, stored)]
+
+    assert sorted(near_matches(*sides, 2, crowd).collect()) == [
+        (one, other, distance)
+        for one in probes
+        for other in stored
+        if (distance := ((one ^ other) & ALL_BITS).bit_count()) <= 2
+    ]
+
+
+def test_new_documents_join_and_bridge_the_groups_of_an_earlier_run(spark, tmp_path):
+    dice = random.Random(1)
+    words, chain = prose(dice, 900).split(), []
+    for _ in range(60):
+        words[dice.randrange(900)] = prose(dice, 1)
+        chain.append(" ".join(words))
+    rows = list(zip(dice.sample(range(100, 999), len(chain)), chain))
+    old = [*odd_rows(), *rows[::10], *rows[1::10]]
+    new = [*(row for row in rows if row not in old), rows[0], (50, "nameless"), (None, None)]
+    earlier = [(doc_id, f"{bits:016x}", component) for doc_id, bits, component in groups(old)]
+    stored = table(spark, earlier, "doc_id long, fingerprint string, component_id long")
+    stored.write.parquet(f"{tmp_path}/earlier")
+    documents(spark, new).write.parquet(f"{tmp_path}/documents.parquet")
+
+    found = jobs.simhash_duplicates(spark, str(tmp_path), earlier=f"{tmp_path}/earlier").collect()
+
+    expected = [(doc_id, f"{bits:016x}", group) for doc_id, bits, group in groups(old + new)]
+    assert sorted(map(tuple, found), key=str) == sorted(expected, key=str)
+    assert len({row[2] for row in expected[: len(old)]}) < len({row[2] for row in earlier})
+
+
+def test_nothing_extended_by_nothing_has_no_groups(spark):
+    earlier = table(spark, [], "doc_id long, fingerprint long, component_id long")
+    assert extended_groups(earlier, documents(spark, [])).collect() == []
