@@ -25,11 +25,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.llm.batches import Batches, map_batches, offsets_of, slices
-from rollbook.llm.corpus import ids_and_texts, in_parallel, one_per_id
-from rollbook.llm.shingles import private_counts, set_digests, shingle_sets
+from rollbook.llm.corpus import ids_and_texts, one_per_id
+from rollbook.llm.shingles import set_summaries, shingle_sets
 from rollbook.operators.forests import both_ways, components
 from rollbook.operators.skew import grid_join, hot_keys, spread_join, with_group_totals
-from rollbook.workspace import materialize, materialize_measuring, short_lived_shuffles
+from rollbook.workspace import materialize, short_lived_shuffles
 
 # The suffix filter compares how many shingles two suffixes have in each of this many hash ranges.
 _SUFFIX_RANGES = 32
@@ -127,22 +127,16 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
 def _index(docs: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFrame, DataFrame]:
     """The members of all classes, the sets that may have a partner, and their prefixes."""
     texts = one_per_id(ids_and_texts(docs))
-    digests, found = materialize_measuring(
-        set_digests(in_parallel(texts), similarity.words),
-        documents=F.count("*"),
-        shingles=F.coalesce(F.sum("size"), F.lit(0)),
-    )
+    digests = materialize(set_summaries(texts, similarity.words))
     size, first = F.col("size"), F.min("doc_id").alias("first")
     members = with_group_totals(digests, "digest", first).select(
         "doc_id",
         size.alias("n_shingles"),
         F.when(size > 0, F.col("first")).otherwise(F.col("doc_id")).alias("class_id"),
     )
-    classes = digests.where(size > 0).groupBy("digest", "size").agg(first.alias("doc_id"))
-    private = private_counts(in_parallel(texts), similarity.words, **found)
-    hopeful = classes.join(private, "doc_id", "left").where(
-        similarity.covers(size - F.coalesce("private", F.lit(0)), size)
-    )
+    private = F.min("private").alias("private")
+    classes = digests.where(size > 0).groupBy("digest", "size").agg(first.alias("doc_id"), private)
+    hopeful = classes.where(similarity.covers(size - F.col("private"), size))
     chosen = texts.join(materialize(hopeful.select("doc_id")), "doc_id", "left_semi")
     sets = _rare_first(materialize(shingle_sets(chosen, similarity.words)), similarity)
     schema = "shingle long, doc_id long, size long, rest long, suffix array<int>"

@@ -24,10 +24,15 @@ from rollbook.llm.batches import (
     run_starts,
     text_slices,
 )
+from rollbook.llm.corpus import in_parallel
 
 _SHINGLED_BYTES = 4 << 20
 _SHINGLES_PER_BUCKET = 2_000_000
 _DOCUMENTS_PER_BUCKET = 16_384
+# The usual length of a word with its blank. It is at least 2, which bounds how full a bucket gets.
+_BYTES_PER_SHINGLE = 5
+# A document's card has its id, the size of its set, and the two halves of the set's digest.
+_CARD_LONGS = 4
 
 
 class Sets(NamedTuple):
@@ -62,39 +67,32 @@ def shingle(texts: pa.Array, width: int) -> Sets:
     return Sets(hashes[first], np.bincount(owners[first], minlength=len(texts)))
 
 
-def set_digests(docs: DataFrame, width: int) -> DataFrame:
-    """Per ``doc_id``, the ``size`` of its set and a 128-bit ``digest`` that equal sets share."""
-    return map_batches(docs, partial(_digests, width), "doc_id long, size long, digest binary")
-
-
 def shingle_sets(docs: DataFrame, width: int) -> DataFrame:
     """Per ``doc_id``, its ``shingles`` as an array."""
     return map_batches(docs, partial(_sets, width), "doc_id long, shingles array<long>")
 
 
-def private_counts(docs: DataFrame, width: int, documents: int, shingles: int) -> DataFrame:
-    """Per ``doc_id``, a number of ``private`` shingles that certainly no other document has.
+def set_summaries(docs: DataFrame, width: int) -> DataFrame:
+    """Per distinct ``doc_id``: the ``size`` of its set, a 128-bit ``digest`` that equal sets share,
+    and a number of ``private`` shingles that certainly no other document has.
 
     This is the one step in which all shingles of the corpus meet, so they travel in arrays, as a
     bucket and 32 more bits. A collision makes a private shingle look shared, never the reverse. A
-    shingle that several documents of a slice hold is sent once, so none is a hot key. The numbers
-    of ``documents`` and ``shingles`` say how many buckets it takes to keep each small.
+    shingle that several documents of a slice hold is sent once, so none is a hot key. Sizes and
+    digests ride along on cards, so that the texts are shingled only once for all three.
     """
-    buckets = max(math.ceil(shingles / _SHINGLES_PER_BUCKET), 1)
+    documents, text_bytes = docs.agg(F.count("*"), F.sum(F.octet_length("text") + 1)).first()
+    buckets = max(math.ceil((text_bytes or 0) / _BYTES_PER_SHINGLE / _SHINGLES_PER_BUCKET), 1)
     homes = max(math.ceil(documents / _DOCUMENTS_PER_BUCKET), 1)
-    tallies = "bucket int, owners array<long>, counts array<int>"
+    tallies = "bucket int, cards array<long>, owners array<long>, counts array<int>"
     sent = map_batches(
-        docs, partial(_send, width, buckets), f"{tallies}, keys array<int>, shared array<int>"
+        in_parallel(docs),
+        partial(_send, width, buckets),
+        f"{tallies}, keys array<int>, shared array<int>",
     )
     sifted = map_batches(_by_bucket(sent, buckets), partial(_sift, homes), tallies)
-    return map_batches(_by_bucket(sifted, homes), _add_up, "doc_id long, private long")
-
-
-def _digests(width: int, batches: Batches) -> Batches:
-    for batch in text_slices(batches, _SHINGLED_BYTES):
-        hashes, sizes = shingle(batch["text"], width)
-        digests = [xxhash.xxh3_128_digest(hashes[a:b]) for a, b in pairwise(offsets_of(sizes))]
-        yield pa.record_batch({"doc_id": batch["doc_id"], "size": sizes, "digest": digests})
+    summary = "doc_id long, size long, digest binary, private long"
+    return map_batches(_by_bucket(sifted, homes), _add_up, summary)
 
 
 def _sets(width: int, batches: Batches) -> Batches:
@@ -113,10 +111,13 @@ def _send(width: int, buckets: int, batches: Batches) -> Batches:
         bucket, keys, owners = _sorted_by(*_split(hashes[alone], buckets), owners)
         shared_bucket, shared = _sorted_by(*_split(np.unique(hashes[~alone]), buckets))
         runs = np.flatnonzero(run_starts(bucket, owners))
-        used = np.union1d(bucket[run_starts(bucket)], shared_bucket)
+        cards = _cards(batch["doc_id"].to_numpy(), Sets(hashes, sizes))
+        card_bucket, cards = _sorted_by(_place_of(cards[:, 0], buckets), cards)
+        used = np.unique(np.concatenate([bucket[run_starts(bucket)], shared_bucket, card_bucket]))
         yield pa.record_batch(
             {
                 "bucket": used.astype(np.int32),
+                "cards": _lists(used, card_bucket.repeat(_CARD_LONGS), cards.ravel()),
                 "owners": _lists(used, bucket[runs], owners[runs]),
                 "counts": _lists(used, bucket[runs], np.diff(runs, append=len(keys)).astype("i4")),
                 "keys": _lists(used, bucket, keys),
@@ -127,16 +128,19 @@ def _send(width: int, buckets: int, batches: Batches) -> Batches:
 
 def _sift(homes: int, batches: Batches) -> Batches:
     """Count each owner's keys that occur once in their bucket, and address that to its home."""
-    for owners, counts, keys, shared in _buckets(batches, "owners", "counts", "keys", "shared"):
+    columns = ("cards", "owners", "counts", "keys", "shared")
+    for cards, owners, counts, keys, shared in _buckets(batches, *columns):
         alone = _occur_once(np.concatenate([keys, shared]))[: len(keys)]
         private = np.diff(offsets_of(alone)[offsets_of(counts)]).astype(np.int32)
         owners, private = owners[private > 0], private[private > 0]
-        home, _ = _split(mixed(owners.view(np.uint64)), homes)
-        home, owners, private = _sorted_by(home, owners, private)
-        used = home[run_starts(home)]
+        home, owners, private = _sorted_by(_place_of(owners, homes), owners, private)
+        cards = cards.reshape(-1, _CARD_LONGS)
+        card_home, cards = _sorted_by(_place_of(cards[:, 0], homes), cards)
+        used = np.union1d(home[run_starts(home)], card_home)
         yield pa.record_batch(
             {
                 "bucket": used.astype(np.int32),
+                "cards": _lists(used, card_home.repeat(_CARD_LONGS), cards.ravel()),
                 "owners": _lists(used, home, owners),
                 "counts": _lists(used, home, private),
             }
@@ -144,10 +148,28 @@ def _sift(homes: int, batches: Batches) -> Batches:
 
 
 def _add_up(batches: Batches) -> Batches:
-    for owners, counts in _buckets(batches, "owners", "counts"):
-        doc_ids, place = np.unique(owners, return_inverse=True)
-        private = np.bincount(place, counts).astype(np.int64)
-        yield pa.record_batch({"doc_id": doc_ids, "private": private})
+    for cards, owners, counts in _buckets(batches, "cards", "owners", "counts"):
+        cards = cards.reshape(-1, _CARD_LONGS)
+        doc_ids, sizes, digests = _sorted_by(cards[:, 0], cards[:, 1], cards[:, 2:])
+        private = np.bincount(np.searchsorted(doc_ids, owners), counts, len(doc_ids))
+        yield pa.record_batch(
+            {
+                "doc_id": doc_ids,
+                "size": sizes,
+                "digest": [halves.tobytes() for halves in digests],
+                "private": private.astype(np.int64),
+            }
+        )
+
+
+def _cards(doc_ids: np.ndarray, sets: Sets) -> np.ndarray:
+    bounds = pairwise(offsets_of(sets.sizes))
+    digests = b"".join(xxhash.xxh3_128_digest(sets.hashes[start:stop]) for start, stop in bounds)
+    return np.column_stack([doc_ids, sets.sizes, np.frombuffer(digests, np.int64).reshape(-1, 2)])
+
+
+def _place_of(doc_ids: np.ndarray, places: int) -> np.ndarray:
+    return _split(mixed(doc_ids.view(np.uint64)), places)[0]
 
 
 def _by_bucket(rows: DataFrame, buckets: int) -> DataFrame:

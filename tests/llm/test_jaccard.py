@@ -105,3 +105,20 @@ def test_a_large_group_of_near_copies_takes_linear_work(spark, monkeypatch):
 def test_documents_without_words_stay_apart(spark, rows):
     found = near_duplicate_groups(documents(spark, rows)).collect()
     assert sorted(found) == [(doc_id, 0, doc_id) for doc_id, _ in rows]
+
+
+def test_one_pass_gives_sizes_digests_and_private_shingles(spark, monkeypatch):
+    monkeypatch.setattr(shingles, "_SHINGLES_PER_BUCKET", 2000)
+    monkeypatch.setattr(shingles, "_DOCUMENTS_PER_BUCKET", 20)
+    rows = list(enumerate((text or "" for _, text in drifting_copies(0)), -9))
+    sets = {doc_id: shingles_of(text, 3) for doc_id, text in rows}
+    holders = Counter(shingle for held in sets.values() for shingle in held)
+
+    found = shingles.set_summaries(documents(spark, rows), 3).collect()
+
+    assert sorted((row.doc_id, row.size, row.private) for row in found) == [
+        (doc_id, len(held), sum(holders[shingle] == 1 for shingle in held))
+        for doc_id, held in sets.items()
+    ]
+    named = {(bytes(row.digest), sets[row.doc_id]) for row in found}
+    assert len(named) == len(dict(named)) == len(set(sets.values()))
