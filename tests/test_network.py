@@ -146,7 +146,7 @@ def test_every_node_is_offered_its_best_move_also_in_crowds(spark, spread):
     labels = [(node, strength[node], node % spread) for node in strength]
     labels = spark.createDataFrame(labels, ["node", "strength", "community"])
 
-    unmoved = modularity._Level(materialize(seats), volume.total(), 1.0, math.inf, True)
+    unmoved = modularity._Level.of(materialize(seats), volume.total(), 1.0, math.inf, True)
 
     for row in unmoved.settled(materialize(labels)).labels.collect():
         others = volume - Counter({row.community: row.strength})
@@ -162,13 +162,47 @@ def test_the_ties_of_a_mailing_grow_only_with_its_recipients(spark, mailings):
     seats = nodes.selectExpr(
         f"explode(sequence(1, {mailings})) AS group", "node", "1D / 1999 AS weight", "1L AS seats"
     ).selectExpr("*", "true AS crowd")
-    level = modularity._Level(seats, 2000.0, 1.0, math.inf, True)
+    level = modularity._Level.of(seats, 2000.0, 1.0, math.inf, True)
 
     ties = level._ties(nodes.selectExpr("*", "1D AS volume"), {"node": set(), "group": set()})
 
     assert 2 * 2000 <= ties.count() <= 3 * 2000
 
 
+def found_in(spark, groups):
+    seats = [
+        (number, node, len(group), (len(group) - 1.0) ** -2)
+        for number, group in enumerate(groups)
+        for node in group
+    ]
+    memberships = spark.createDataFrame(seats, ["group", "node", "size", "weight"])
+    return {row.node: row for row in modularity.communities(memberships).collect()}
+
+
+def test_people_who_meet_only_in_crowds_form_those_crowds_communities(spark):
+    halls = [range(40), range(100, 150)]
+    found = found_in(spark, halls * 3)
+    first, second = ({found[node].community for node in hall} for hall in halls)
+    assert len(first) == len(second) == 1 and first != second
+    assert all(row.inside == pytest.approx(row.strength) for row in found.values())
+
+
+def test_a_slight_mailing_still_places_its_recipients_and_counts_inside(spark):
+    groups = [(0, 1, 2), (3, 4, 5)] * 150 + [(0, 1, 2, *range(100, 140))]
+
+    found, inside = found_in(spark, groups), Counter()
+
+    for group in groups:
+        for node, other in product(group, group):
+            if node != other and found[node].community == found[other].community:
+                inside[node] += (len(group) - 1) ** -2
+    assert {node: row.inside for node, row in found.items()} == pytest.approx(
+        {node: inside[node] for node in found}
+    )
+    assert found[0].community == found[2].community != found[3].community
+    assert sum(inside[node] > 0 for node in range(100, 140)) >= 39
+
+
 def test_everyone_who_met_someone_is_in_one_community(spark, awkward, as_if_large):
     met = duck_rows(
         awkward,
