@@ -176,7 +176,7 @@ def _source(spark: SparkSession, options: Namespace) -> Tables:
 def _target(spark: SparkSession, options: Namespace) -> Target:
     if options.target.startswith("jdbc:"):
         database = Database.from_environment("ROLLBOOK_TARGET", options.target)
-        return DatabaseTable(spark, database, options.table)
+        return DatabaseTable(spark, database, options.table, resumable=options.resumable)
     return StoredTable(spark, options.target, DOWNSTREAM)
 
 
@@ -187,6 +187,9 @@ def _parser() -> ArgumentParser:
     source.add_argument("--table-prefix", default="", help="before the source's table names")
     target.add_argument("--target", required=True, help="JDBC URL, or folder of a stored table")
     target.add_argument("--table", default="activity_report", help="name in a target database")
+    target.add_argument(
+        "--resumable", action="store_true", help="keep what reaches a database for the next try"
+    )
     days.add_argument("--start", required=True, help="first day, YYYYMMDD")
     days.add_argument("--end", required=True, help="last day, YYYYMMDD")
     headers.add_argument("--header-prefix", default=HEADER_PREFIX, help="before each CSV header")
