@@ -169,6 +169,18 @@ def test_the_ties_of_a_mailing_grow_only_with_its_recipients(spark, mailings):
     assert 2 * 2000 <= ties.count() <= 3 * 2000
 
 
+def test_a_pass_lists_a_few_ties_per_node_however_many_it_meets(spark):
+    nodes = spark.range(300).selectExpr("id AS node", "29D AS strength", "id AS community")
+    seats = nodes.selectExpr(
+        "node DIV 30 AS group", "node", "1D AS weight", "1L AS seats", "false AS crowd"
+    )
+    level = modularity._Level.of(seats, 300 * 29.0, 1.0, math.inf, False)
+
+    ties = level._ties(nodes.selectExpr("*", "29D AS volume"), {"node": set()})
+
+    assert 2 * 300 <= ties.count() <= 3 * 300
+
+
 def found_in(spark, groups):
     seats = [
         (number, node, len(group), (len(group) - 1.0) ** -2)
@@ -179,6 +191,23 @@ def found_in(spark, groups):
     return {row.node: row for row in modularity.communities(memberships).collect()}
 
 
+def test_blocks_and_hubs_do_not_change_the_communities(spark, monkeypatch):
+    dice, desk = random.Random(0), -(2**62)
+    teams = [range(start, start + 12) for start in (-30, 0, 50, 2**62)]
+    groups = [dice.sample(team, dice.randint(2, 5)) for team in teams * 20]
+    groups += [[desk, *dice.sample(team, 2)] for team in dice.choices(teams, k=90)]
+    groups.append([*teams[0], *range(100, 125)])
+    whole = found_in(spark, groups)
+
+    monkeypatch.setattr("rollbook.operators.links._BLOCK_LINKS", 200)
+    split = found_in(spark, groups)
+
+    assert split.keys() == whole.keys()
+    for node, row in whole.items():
+        assert split[node].community == row.community
+        assert split[node].inside == pytest.approx(row.inside)
+
+
 def test_people_who_meet_only_in_crowds_form_those_crowds_communities(spark):
     halls = [range(40), range(100, 150)]
     found = found_in(spark, halls * 3)
