@@ -25,6 +25,8 @@ _MAX_LANES = 4096
 _SAMPLE_BYTES = 4 * 1024 * 1024
 _MIN_SAMPLE_FRACTION = 0.001
 _WIDE_ROW_BYTES = 16 * 1024
+# Ids take a few bytes in a compressed file, and dozens in each hash table or sort.
+_TASK_BYTES = 2 * 1024 * 1024
 _UNKNOWN_SIZE = 2**63 - 1
 _LANE, _MATCHED = "_lane", "_matched"
 
@@ -179,6 +181,25 @@ def with_group_totals(
     return spread_join(rows, rows.groupBy(*key_names(keys)).agg(*totals), keys, hot=hot)
 
 
+def spread_distinct(rows: DataFrame, key: str, tasks: int, hot: HotKeys) -> DataFrame:
+    """The distinct rows, found in so many tasks. A key's rows end up together unless it is hot."""
+    if not hot:
+        return rows.repartition(tasks, key).distinct()
+    dealt = rows.withColumn(_LANE, F.when(is_hot(key, hot), F.hash(*rows.columns)))
+    return dealt.repartition(tasks, key, _LANE).distinct().drop(_LANE)
+
+
+def task_count(rows: DataFrame) -> int:
+    """Enough tasks that each can hold its share of a table of ids in memory, whatever its size.
+
+    Adaptive execution would size them by compressed bytes, and never exceed the shuffle's width.
+    """
+    size, spark = input_bytes(rows), rows.sparkSession
+    if size >= _UNKNOWN_SIZE:
+        return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(math.ceil(size / _TASK_BYTES), spark.sparkContext.defaultParallelism)
+
+
 def lane_count(spark: SparkSession) -> int:
     """Several lanes per shuffle partition, so that hashing them onto partitions comes out even."""
     return min(4 * int(spark.conf.get("spark.sql.shuffle.partitions")), _MAX_LANES)

@@ -18,7 +18,7 @@ from rollbook.operators.participants import (
 from rollbook.operators.pruning import open_period
 from rollbook.operators.ranking import top_per_group, with_rank
 from rollbook.operators.selection import dated, is_before, live
-from rollbook.operators.skew import grid_join, hot_keys, spread_join
+from rollbook.operators.skew import grid_join, hot_keys, spread_distinct, spread_join, task_count
 from rollbook.periods import parse_day
 from rollbook.schemas import ASSIGNEE, COMPLETED, SCHEDULED, SOURCE, TARGET
 from rollbook.sources.tables import Data, Tables
@@ -35,10 +35,12 @@ def activity_rollup(spark: SparkSession, data: Data) -> DataFrame:
     cell = ["month_start", "activity_type_id", "status_id"]
     activities = dated(live(tables.activities)).withColumn("month_start", month_of())
     activities = activities.select("activity_id", *cell)
-    reached = existing(tables, links_of(tables, activities, TARGET)).select(*cell, "contact_id")
+    linked = links_of(tables, activities, TARGET).select(*cell, "contact_id")
+    tasks = task_count(tables.links())
+    reached = spread_distinct(linked, "contact_id", tasks, tables.hot("contact_id", TARGET))
     # A contact has one row per cell at the most. With those in one partition, all eight groupings
     # are deduplicated in place, where a cube would shuffle eight copies of every row.
-    by_contact = reached.distinct().repartition("contact_id")
+    by_contact = existing(tables, reached).repartition(tasks, "contact_id")
     people = _in_every_grouping(by_contact, cell, "contact_id").distinct()
     counted = _in_every_grouping(activities.groupBy(cell).count(), cell, "count")
     return (
