@@ -25,6 +25,8 @@ _MARKUP = r"</?[A-Za-z][^<>]*+>|&#?\w++;"
 _WORD = r"[\p{L}\p{M}]{2,}+"
 _TERMS_PER_TOPIC = 8
 _WORD_BUCKETS = 2**16
+# What a vector takes in memory, for itself and for each word, and how much of that a task may read.
+_VECTOR_BYTES, _WORD_BYTES, _PARTITION_BYTES = 150, 12, 48 * 1024 * 1024
 
 
 def type_classifier(
@@ -87,11 +89,15 @@ def note_topics(spark: SparkSession, data: Data, topics: int = 10, seed: int = 0
     activities = use_all_cores(dated(live(Tables.of(spark, data).activities)))
     notes = activities.select(month_of().alias("month_start"), words.alias("all_words"))
     remover = StopWordsRemover(inputCol="all_words", outputCol="words", caseSensitive=True)
-    notes = materialize(remover.transform(notes).drop("all_words"))
-    return _monthly_shares(materialize(_with_themes(notes, topics, seed)), topics)
+    notes, found = materialize_measuring(
+        remover.transform(notes).drop("all_words"),
+        vector_bytes=F.sum(_VECTOR_BYTES + _WORD_BYTES * F.size("words").cast("long")),
+    )
+    tasks = (found["vector_bytes"] or 0) // _PARTITION_BYTES + 1
+    return _monthly_shares(materialize(_with_themes(notes, topics, seed, tasks)), topics)
 
 
-def _with_themes(notes: DataFrame, topics: int, seed: int) -> DataFrame:
+def _with_themes(notes: DataFrame, topics: int, seed: int, tasks: int) -> DataFrame:
     worded = notes.where(F.size("words") > 0)
     blank = notes.where(F.size("words") == 0).withColumn("topic_id", F.lit(NO_THEME))
     if worded.isEmpty():
@@ -105,7 +111,10 @@ def _with_themes(notes: DataFrame, topics: int, seed: int) -> DataFrame:
     means = KMeans(
         k=topics, seed=seed, distanceMeasure="cosine", predictionCol="topic_id", tol=1e-3
     )
-    return means.fit(weighted).transform(weighted).drop("held", "features").union(blank)
+    # The fit keeps a partition's vectors as one block, many times the size of its stored words.
+    dealt = worded.repartition(tasks) if tasks > worded.rdd.getNumPartitions() else worded
+    themes = means.fit(rarity.transform(hasher.transform(dealt)))
+    return themes.transform(weighted).drop("held", "features").union(blank)
 
 
 def telling_terms(notes: DataFrame) -> DataFrame:

@@ -13,6 +13,7 @@ from string import ascii_lowercase
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.ml.clustering import KMeans
 from pyspark.sql import functions as F
 
 from rollbook.errors import RollbookError
@@ -144,6 +145,24 @@ def test_topics_follow_a_change_of_theme(spark, tmp_path):
     assert (january.activities, january.shift) == (600, None) and february.shift > 0.9
 
 
+def test_themes_are_fitted_on_all_notes_in_partitions_of_bounded_size(spark, tmp_path, monkeypatch):
+    fit, sizes = KMeans.fit, []
+
+    def noting(means, notes):
+        sizes.extend(dict(notes.groupBy(F.spark_partition_id()).count().collect()).values())
+        return fit(means, notes)
+
+    monkeypatch.setattr(KMeans, "fit", noting)
+    monkeypatch.setattr("rollbook.models.notes._PARTITION_BYTES", 16 * 1024, raising=False)
+    rows = [activity(n, subject=text) for n, text in enumerate(["boiler leak", "raffle"] * 1000)]
+
+    found = note_topics(spark, write_tables(tmp_path, activity=rows), topics=2).where("share > 0")
+
+    assert sum(sizes) == 2000 and max(sizes) <= 125
+    themes = sorted(found.select("terms", "activities").collect())
+    assert themes == [("boiler, leak", 1000), ("raffle", 1000)]
+
+
 def test_a_campaign_that_fills_every_note_is_a_theme(spark, tmp_path):
     rows = [activity(n, subject="Winter appeal") for n in range(40)]
     [found] = note_topics(spark, write_tables(tmp_path, activity=rows)).where("share > 0").collect()
