@@ -12,7 +12,7 @@ from rollbook.functions.dates import duration, in_seconds, month_of
 from rollbook.operators.participants import links_of, touches, with_mailbox
 from rollbook.operators.running import Running, Timeline
 from rollbook.operators.selection import dated, is_before, live
-from rollbook.operators.skew import frequent_keys
+from rollbook.operators.skew import frequent_keys, spread_distinct, task_count
 from rollbook.periods import add_months, parse_day
 from rollbook.schemas import COMPLETED, LEFT_MESSAGE, TARGET, UNREACHABLE
 from rollbook.sources.tables import Data, Tables
@@ -22,9 +22,10 @@ def contact_engagement(spark: SparkSession, data: Data, as_of: str = AS_OF) -> D
     """A record per contact: active if reached in the year before ``as_of``, lapsed, or never."""
     tables, cutoff = Tables.of(spark, data), parse_day(as_of)
     past = live(tables.activities).where(is_before(cutoff))
+    linked = links_of(tables, past.select("activity_id", "activity_date_time"), TARGET)
+    tasks, hot = task_count(tables.links()), tables.hot("contact_id", TARGET)
     history = (
-        links_of(tables, past.select("activity_id", "activity_date_time"), TARGET)
-        .distinct()
+        spread_distinct(linked.drop("record_type_id"), "contact_id", tasks, hot)
         .groupBy("contact_id")
         .agg(
             F.count("*").alias("touches"),
