@@ -81,7 +81,8 @@ def test_a_long_run_without_blanks_stays_alike_after_an_edit(spark):
     # Random bytes, made up for the test.
     blob = b64encode(random.Random(0).randbytes(4500)).decode()
     rows = [(blob, f"x{blob}"), (blob[:4000], blob[2001:]), (blob[:3000], blob[3000:])]
-    texts = table(spark, rows, "a string, b string")
+    numbered = [(number, *pair) for number, pair in enumerate(rows)]
+    texts = table(spark, numbered, "pair_no int, a string, b string").orderBy("pair_no")
     found = texts.select(likeness(*map(Syncmers().fingerprint, "ab"))).collect()
     assert [row[0] for row in found] == pytest.approx([1, 1 / 3, 0], abs=0.03)
 
